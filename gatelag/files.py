@@ -1,0 +1,63 @@
+"""Folder listings and small marker files, on whichever file system Spark resolves a path to."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        root = self._hadoop_path(str(path))
+        self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._fs.makeQualified(root).toString()
+
+    def path(self, name: str) -> str:
+        return f"{self.uri}/{name}"
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._at(name))
+
+    def children(self, name: str = "") -> list[str]:
+        """Sorted names directly below `name`; none if it is absent."""
+        if not self.exists(name):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
+
+    def write_text(self, name: str, text: str = "") -> None:
+        stream = self._fs.create(self._at(name), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def make_temporary(self, name: str) -> str:
+        """Create a new subfolder that disappears when the application ends, and return its path."""
+        self._fs.deleteOnExit(self._make_new(name))
+        return self.path(name)
+
+    @contextmanager
+    def removed_on_success(self, name: str) -> Iterator[None]:
+        """Create a new subfolder for the block. It is left behind only if the block fails."""
+        created = self._make_new(name)
+        yield
+        self._fs.delete(created, True)
+
+    def _make_new(self, name: str):
+        if self.exists(name):
+            raise FileExistsError(self.path(name))
+        self._fs.mkdirs(self._at(name))
+        return self._at(name)
+
+    def _at(self, name: str):
+        return self._hadoop_path(self.path(name))

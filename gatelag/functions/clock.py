@@ -1,0 +1,87 @@
+"""Wall-clock arithmetic on timestamps without zone.
+
+`date_trunc`, `timestamp_diff` and `date_format` pass through the session time zone, which moves
+times that daylight saving skips. Nothing here does, so every day has 24 hours in any session.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gatelag.functions import ColumnOrName, as_column
+from gatelag.functions.numeric import band
+
+WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+TIMES_OF_DAY = ("Overnight", "Morning", "Afternoon", "Evening", "Late night")
+# The first hour of every time of day but the first.
+TIME_OF_DAY_SPLITS = (5, 12, 17, 21)
+SEASONS = ("Winter", "Spring", "Summer", "Autumn")
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def hhmm_minutes(hhmm: ColumnOrName) -> Column:
+    """Minutes after midnight of an HHMM number. Overfull clocks roll over, so 1275 is 13:15."""
+    clock = as_column(hhmm).try_cast("int")
+    return F.floor(clock / 100) * 60 + F.pmod(clock, F.lit(100))
+
+
+def hhmm_timestamp(day: ColumnOrName, hhmm: ColumnOrName) -> Column:
+    """A date plus an HHMM clock; 2400 is the next midnight."""
+    return F.timestamp_add("MINUTE", hhmm_minutes(hhmm), as_column(day).cast("timestamp_ntz"))
+
+
+def hour_timestamp(day: ColumnOrName, hour: ColumnOrName) -> Column:
+    """A date plus a number of hours."""
+    return F.timestamp_add("HOUR", hour, as_column(day).cast("timestamp_ntz"))
+
+
+def add_hours(time: ColumnOrName, hours: int) -> Column:
+    return F.timestamp_add("HOUR", F.lit(hours), time)
+
+
+def previous_hour(time: ColumnOrName, lag_hours: int = 1) -> Column:
+    """The start of the clock hour `lag_hours` before the one holding `time`: 14:35 gives 13:00."""
+    time = as_column(time)
+    return hour_timestamp(time.cast("date"), F.hour(time) - lag_hours)
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds from `start` to `end`."""
+    return (as_column(end) - as_column(start)).cast("bigint")
+
+
+def period_index(time: ColumnOrName, seconds: int) -> Column:
+    """The number of the period of `seconds` holding `time`. It never falls as time goes on."""
+    return F.floor(seconds_between(F.expr(_EPOCH), time) / seconds)
+
+
+def age_minutes(time: ColumnOrName, source_time: ColumnOrName) -> Column:
+    """Fractional minutes from `source_time` to `time`."""
+    return (as_column(time) - as_column(source_time)).cast("decimal(18,6)").cast("double") / 60
+
+
+def iso_weekday(time: ColumnOrName) -> Column:
+    """Monday is 1 and Sunday 7."""
+    return F.weekday(as_column(time).cast("date")) + 1
+
+
+def calendar_parts(time: ColumnOrName) -> dict[str, Column]:
+    """Year, quarter, month, day and the short English month and day names of a date or time."""
+    day = as_column(time).cast("date")
+    return {
+        "year": F.year(day),
+        "quarter": F.quarter(day),
+        "month": F.month(day),
+        "day": F.dayofmonth(day),
+        "month_name": F.monthname(day),
+        "day_name": F.dayname(day),
+    }
+
+
+def time_of_day(hour: ColumnOrName) -> Column:
+    return band(hour, TIME_OF_DAY_SPLITS, TIMES_OF_DAY)
+
+
+def season(month: ColumnOrName) -> Column:
+    """Meteorological seasons: winter runs from December to February."""
+    return band(as_column(month) % 12, (3, 6, 9), SEASONS)

@@ -1,0 +1,65 @@
+"""Small numeric and labelling expressions that keep nulls null."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gatelag.functions import ColumnOrName, as_column
+
+# Differences below this are floating-point noise, not data.
+TOLERANCE = 1e-9
+COMPARED_DECIMALS = 9
+
+
+def without_noise(value: ColumnOrName) -> Column:
+    """A computed number at nine decimals, so that it can be compared or grouped."""
+    scale = 10.0**COMPARED_DECIMALS
+    return F.rint(as_column(value) * scale) / scale
+
+
+def snap_to_zero(value: ColumnOrName) -> Column:
+    """Replace noise around zero, minus zero included, by an exact 0."""
+    value = as_column(value)
+    return F.when(F.abs(value) < TOLERANCE, 0.0).otherwise(value)
+
+
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """100 times `part` over `whole`; null if `whole` is 0."""
+    return F.try_divide(as_column(part) * 100.0, whole)
+
+
+def total(terms: Iterable[Column]) -> Column:
+    """The sum of the terms in a row; null if any of them is."""
+    return reduce(add, terms)
+
+
+def is_binary(value: ColumnOrName) -> Column:
+    """True for exactly 0 or 1, and false for anything else, null included."""
+    return F.coalesce(as_column(value).isin(0, 1), F.lit(False))
+
+
+def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
+    """The value of the first true condition. Null if there is none, unless `otherwise` follows."""
+    (condition, value), *rest = cases
+    return reduce(lambda chain, case: chain.when(*case), rest, F.when(condition, value))
+
+
+def band(value: ColumnOrName, splits: Sequence[float], labels: Sequence) -> Column:
+    """The label of the left-closed band holding `value`; there is one more label than splits."""
+    value = as_column(value)
+    below = [(value < split, label) for split, label in zip(splits, labels[:-1], strict=True)]
+    return first_match([*below, (value.isNotNull(), labels[-1])])
+
+
+def map_labels(value: ColumnOrName, labels: Mapping) -> Column:
+    """Look a value up in a short mapping; other values become null."""
+    value = as_column(value)
+    return first_match((value == key, label) for key, label in labels.items())
+
+
+def total_traffic(departures: ColumnOrName, arrivals: ColumnOrName) -> Column:
+    """Scheduled movements in an hour; null if either count is."""
+    return F.try_add(departures, arrivals)

@@ -1,0 +1,31 @@
+"""Airport and carrier codes, and the natural order of file names."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gatelag.functions import ColumnOrName, as_column
+
+# The forms that airport codes take in flight records and in hourly reports.
+FLIGHT_AIRPORT_CODE = "[A-Z]{3}"
+REPORT_AIRPORT_CODE = "[A-Z0-9]{3,4}"
+
+
+def normalize_code(code: ColumnOrName) -> Column:
+    """Strip outer white space of any kind and upper-case."""
+    return F.upper(F.regexp_replace(code, r"(?U)^\s+|\s+\z", ""))
+
+
+def is_valid_code(code: ColumnOrName, pattern: str = FLIGHT_AIRPORT_CODE) -> Column:
+    """Whether the whole text matches `pattern`; null is invalid."""
+    return F.coalesce(as_column(code).rlike(rf"^(?:{pattern})\z"), F.lit(False))
+
+
+def natural_sort_key(path: ColumnOrName) -> Column:
+    """A key that orders digit runs as numbers of any length, and other text regardless of case."""
+
+    def run_key(run: Column) -> Column:
+        digits = F.regexp_extract(run, r"0*([0-9]*)\z", 1)
+        text = F.regexp_extract(run, "^[^0-9]*", 0)
+        return F.struct(text.alias("text"), F.length(digits).alias("width"), digits.alias("digits"))
+
+    return F.transform(F.regexp_extract_all(F.lower(path), F.lit("[^0-9]*[0-9]+|[^0-9]+"), 0), run_key)

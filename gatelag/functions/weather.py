@@ -1,0 +1,77 @@
+"""Decoding of weather reports."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gatelag.functions import ColumnOrName, as_column
+from gatelag.functions.numeric import TOLERANCE, band, total
+from gatelag.functions.parsing import to_number
+
+# How stations write a trace of precipitation, and the inches that stand for it.
+TRACE_TEXTS = ("T", "0.00T")
+TRACE_INCHES = 0.001
+
+# Present-weather codes. Freezing counts anywhere in the text, the others only as whole words.
+CONDITION_CODES = {
+    "rain": "RA",
+    "drizzle": "DZ",
+    "snow": "SN",
+    "fog": "FG",
+    "mist": "BR",
+    "thunderstorm": "TS",
+    "freezing_precip": "FZ",
+    "showers": "SH",
+}
+WET_FLAGS = ("rain", "snow", "drizzle")
+
+# Visibility bands and the miles at which they split.
+VISIBILITY_BANDS = ("Very low (<2)", "Low (2–5)", "Moderate (5–8)", "Good (8+)")
+VISIBILITY_SPLITS = (2, 5, 8)
+
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+
+
+def trace_precipitation(text: ColumnOrName) -> Column:
+    """Inches of precipitation, with a trace as a small positive amount."""
+    text = as_column(text)
+    return F.when(text.isin(*TRACE_TEXTS), TRACE_INCHES).otherwise(to_number(text))
+
+
+def weather_flags(text: ColumnOrName) -> dict[str, Column]:
+    """Eight 0/1 flags from present-weather text. A fused code such as 'TSRA' sets neither part."""
+    codes = F.upper(text)
+
+    def flag(name: str, code: str) -> Column:
+        whole_word = rf"(?<!{_WORD_CHARACTER}){code}(?!{_WORD_CHARACTER})"
+        return F.when(codes.rlike(code if name == "freezing_precip" else whole_word), 1).otherwise(0)
+
+    return {name: flag(name, code) for name, code in CONDITION_CODES.items()}
+
+
+def precip_occurred(amount: ColumnOrName, flags: Iterable[ColumnOrName] = WET_FLAGS) -> Column:
+    """1 if the amount is positive or one of the wet flags is set, else 0."""
+    return F.when((as_column(amount) > 0) | F.lit(1).isin(*map(as_column, flags)), 1).otherwise(0)
+
+
+def condition_count(flags: Iterable[ColumnOrName] = CONDITION_CODES) -> Column:
+    """How many flags are set; a departure without a weather match has none."""
+    zero = F.lit(0)
+    return total(F.coalesce(flag, zero) for flag in flags)
+
+
+def adverse_weather(flags: Iterable[ColumnOrName] = CONDITION_CODES) -> Column:
+    """1 if any flag is set, else 0."""
+    return (condition_count(flags) > 0).cast("int")
+
+
+def visibility_band(miles: ColumnOrName) -> Column:
+    """The band of a visibility. An interpolated 1.9999999999 counts as the 2 that it stands for."""
+    return band(miles, [split - TOLERANCE / 2 for split in VISIBILITY_SPLITS], VISIBILITY_BANDS)
+
+
+def wind_heading(degrees: ColumnOrName) -> tuple[Column, Column]:
+    """East and north parts of the unit vector along which a wind from `degrees` blows."""
+    angle = F.radians(degrees)
+    return -F.sin(angle), -F.cos(angle)

@@ -1,0 +1,67 @@
+"""Pearson correlations with nulls removed pair by pair.
+
+Sixteen measures would need well over a thousand SQL aggregates. Instead each task reduces its rows
+to centred moments with matrix arithmetic, and Spark pools those per group and pair.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gatelag.functions.numeric import TOLERANCE, snap_to_zero
+from gatelag.operators.partials import partial_summaries
+
+_MOMENTS = ("n", "mean_a", "mean_b", "square_a", "square_b", "product", "low_a", "low_b", "high_a", "high_b")
+
+
+def correlation_matrix(df: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per group and ordered pair of measures. A measure that is constant in a pair gives null."""
+
+    def pair_moments(values: np.ndarray) -> np.ndarray:
+        """Row (a, b) describes measures a and b over the rows where both are known."""
+        values = np.ascontiguousarray(values.T)
+        known = ~np.isnan(values)
+        zeroed = np.where(known, values, 0.0)
+        n = known.astype(float) @ known.T
+        mean = zeroed @ known.T / np.maximum(n, 1)
+        square, product, low, high = (np.empty_like(n) for _ in range(4))
+        for a, measure in enumerate(zeroed):
+            both = known & known[a]
+            own = (measure - mean[a][:, None]) * both
+            square[a] = np.einsum("ij,ij->i", own, own)
+            product[a] = np.einsum("ij,ij->i", own, zeroed - mean[:, a][:, None])
+            low[a] = np.where(both, measure, np.inf).min(axis=1)
+            high[a] = np.where(both, measure, -np.inf).max(axis=1)
+        return np.stack([n, mean, mean.T, square, square.T, product, low, low.T, high, high.T], axis=-1)
+
+    size, width = len(measures), len(_MOMENTS)
+    parts = (
+        partial_summaries(df, measures, by, pair_moments)
+        .select(*by, F.expr(f"posexplode(transform(sequence(0, {size * size - 1}), i -> slice(summary, i * {width} + 1, {width})))"))
+        .selectExpr(*by, "pos AS pair", *(f"col[{i}] AS {name}" for i, name in enumerate(_MOMENTS)))
+    )
+    pair = Window.partitionBy(*by, "pair")
+    shifts = {
+        f"shift_{side}": F.col(f"mean_{side}") - F.try_divide(F.sum(F.expr(f"n * mean_{side}")).over(pair), F.sum("n").over(pair))
+        for side in "ab"
+    }
+    pooled = (
+        parts.withColumns(shifts)
+        .groupBy(*by, "pair")
+        .agg(
+            F.expr("bigint(sum(n)) AS n_pairs"),
+            F.expr("sum(product + n * shift_a * shift_b) AS product"),
+            F.expr("sqrt(sum(square_a + n * shift_a * shift_a) * sum(square_b + n * shift_b * shift_b)) AS scale"),
+            F.expr("least(max(high_a) - min(low_a), max(high_b) - min(low_b)) AS narrowest"),
+        )
+    )
+    names = F.lit(list(measures))
+    return pooled.select(
+        *by,
+        F.get(names, F.expr(f"int(pair div {size})")).alias("measure_a"),
+        F.get(names, F.expr(f"pair % {size}")).alias("measure_b"),
+        "n_pairs",
+        F.when(F.col("narrowest") >= TOLERANCE, snap_to_zero(F.try_divide("product", "scale"))).alias("correlation"),
+    )

@@ -1,0 +1,108 @@
+"""Filling the gaps of ordered series, however long the series or the gaps are.
+
+Rows look for known values inside their own block. Each block's first and last known values are
+also handed on through a table of one row per block, which serves gaps that cross a border.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gatelag.operators.ordering import BLOCK, BLOCK_ROWS, sequence_block, sorted_blocks
+
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def with_known_neighbours(
+    df: DataFrame,
+    columns: Sequence[str],
+    seq: str,
+    by: Sequence[str],
+    details: Sequence[str] = (),
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Add `row_index`, the row's place in its group along `seq`, and two structs per column.
+
+    `<column>_before` and `<column>_after` describe the nearest row on either side where the column
+    is known: its `row_index`, its `value` and its `details` columns. They are null without one.
+    """
+    in_block = f"PARTITION BY {_names(*by, BLOCK)} ORDER BY `{seq}`"
+    in_group = f"PARTITION BY {_names(*by)} ORDER BY {BLOCK}"
+    payload = ["value", *details]
+
+    def known(column: str) -> str:
+        fields = ", ".join(["row_index", f"`{column}` AS value", *(f"`{name}`" for name in details)])
+        return f"IF(`{column}` IS NULL, NULL, struct({fields}))"
+
+    def shifted(anchor: str) -> str:
+        fields = ", ".join(f"`{anchor}`.`{name}` AS `{name}`" for name in payload)
+        return f"IF(`{anchor}` IS NULL, NULL, struct(`{anchor}`.row_index + _offset AS row_index, {fields}))"
+
+    rows = df.withColumn(BLOCK, sequence_block(seq, block_rows))
+    rows = rows.withColumn("row_index", F.expr(f"row_number() OVER ({in_block})"))
+    ends = [f"{end}({known(c)}) AS `_{end}_{c}`" for c in columns for end in ("min", "max")]
+    carry = (
+        rows.groupBy(*by, BLOCK)
+        .agg(F.count("*").alias("_size"), *map(F.expr, ends))
+        .withColumn("_offset", F.expr(f"sum(_size) OVER ({in_group}) - _size"))
+        .selectExpr(
+            *(f"`{name}`" for name in (*by, BLOCK, "_offset")),
+            *(f"last({shifted(f'_max_{c}')}, true) OVER ({in_group} {_BEFORE}) AS `_before_{c}`" for c in columns),
+            *(f"lead({shifted(f'_min_{c}')}) IGNORE NULLS OVER ({in_group}) AS `_after_{c}`" for c in columns),
+        )
+    )
+    local = rows.selectExpr(
+        "*",
+        *(f"last({known(c)}, true) OVER ({in_block} {_BEFORE}) AS `{c}_before`" for c in columns),
+        *(f"lead({known(c)}) IGNORE NULLS OVER ({in_block}) AS `{c}_after`" for c in columns),
+    )
+    sides = [(f"{c}_{side}", f"_{side}_{c}") for c in columns for side in ("before", "after")]
+    nearest = {own: F.expr(f"coalesce({shifted(own)}, `{carried}`)") for own, carried in sides}
+    return (
+        local.join(carry, [*by, BLOCK], "left")
+        .withColumns({"row_index": F.expr("row_index + _offset"), **nearest})
+        .drop(BLOCK, "_offset", *(carried for _, carried in sides))
+    )
+
+
+def interpolate_linear(
+    df: DataFrame, columns: Sequence[str], seq: str, by: Sequence[str], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Fill nulls linearly by row position along the unique whole number `seq`, not by time.
+
+    Leading and trailing gaps take the nearest known value, and a wholly null series stays null.
+    """
+
+    def filled(column: str):
+        before, after = f"`{column}_before`", f"`{column}_after`"
+        slope = f"({after}.value - {before}.value) / ({after}.row_index - {before}.row_index)"
+        between = f"{before}.value + {slope} * (row_index - {before}.row_index)"
+        return F.expr(f"coalesce(`{column}`, {between}, {before}.value, {after}.value)")
+
+    return (
+        with_known_neighbours(df, columns, seq, by, block_rows=block_rows)
+        .withColumns({column: filled(column) for column in columns})
+        .drop("row_index", *(f"{column}_{side}" for column in columns for side in ("before", "after")))
+    )
+
+
+def fill_forward(
+    df: DataFrame, columns: Sequence[str], keys: Sequence[str], seq: str, by: Sequence[str]
+) -> DataFrame:
+    """Fill nulls with the last known value in the order of `keys`, then `seq`, however old it is."""
+    rows = sorted_blocks(df, keys, seq, by)
+    in_block = f"PARTITION BY {_names(*by, BLOCK)} ORDER BY _row {_SO_FAR}"
+    in_group = f"PARTITION BY {_names(*by)} ORDER BY {BLOCK} {_BEFORE}"
+    carry = (
+        rows.groupBy(*by, BLOCK)
+        .agg(*(F.expr(f"max_by(`{c}`, IF(`{c}` IS NULL, NULL, _row)) AS `_last_{c}`") for c in columns))
+        .withColumns({f"_last_{c}": F.expr(f"last(`_last_{c}`, true) OVER ({in_group})") for c in columns})
+    )
+    filled = {c: F.expr(f"coalesce(last(`{c}`, true) OVER ({in_block}), `_last_{c}`)") for c in columns}
+    return rows.join(carry, [*by, BLOCK]).withColumns(filled).select(*df.columns)
+
+
+def _names(*columns: str) -> str:
+    return ", ".join(f"`{column}`" for column in columns)

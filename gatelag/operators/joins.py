@@ -1,0 +1,124 @@
+"""Point-in-time joins.
+
+Both are plain left equi-joins against a lookup in which at most one row fits any left row. Spark
+therefore broadcasts the lookup while it is small, and otherwise shuffles by group and hour and
+splits any hour that is still too heavy. Left rows are never sorted by time or windowed.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gatelag.functions.clock import period_index, previous_hour
+
+_SLOTS_PER_BLOCK = 24
+_TICK = timedelta(microseconds=1)
+
+
+def unique_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key no other row shares."""
+    values = [F.expr(f"first(`{c}`) AS `{c}`") for c in df.columns if c not in key]
+    return df.groupBy(*key).agg(F.count("*").alias("_copies"), *values).where("_copies = 1").drop("_copies")
+
+
+def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key the whole row that comes last in `order`, which must break all ties.
+
+    It is an aggregate, so each task reduces the copies of a key before the shuffle.
+    """
+    rank = f"`{order[0]}`" if len(order) == 1 else f"struct({', '.join(f'`{c}`' for c in order)})"
+    return df.groupBy(*key).agg(*(F.expr(f"max_by(`{c}`, {rank}) AS `{c}`") for c in df.columns if c not in key))
+
+
+def same_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on a key in which nulls equal each other, keeping the left side's key columns."""
+    renamed = {column: f"_right_{column}" for column in key}
+    condition = " AND ".join(f"`{column}` <=> `{alias}`" for column, alias in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def previous_hour_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_time: str,
+    right_time: str,
+    by: Sequence[str],
+    lag_hours: int = 1,
+    lookup: str = "lookup_hour",
+) -> DataFrame:
+    """Attach the right row of the clock hour before `left_time`, named in the new column `lookup`.
+
+    `right` must hold each group and hour once (see `unique_rows`). A missing hour gives nulls;
+    an older hour never stands in for it.
+    """
+    left = left.withColumn(lookup, previous_hour(left_time, lag_hours))
+    return _left_join(left, right, by, F.col(lookup) == F.col(right_time))
+
+
+@dataclass(frozen=True)
+class AsOfIndex:
+    """Timed rows, each with the span in which it is the latest one and still fresh enough.
+
+    A row is listed under every time slot that its span touches, which turns the as-of condition
+    into an equi-join. `spans` may be stored and reused, as streams do for each of their batches.
+    """
+
+    spans: DataFrame
+    time: str
+    by: Sequence[str]
+    slot_seconds: int
+
+    @classmethod
+    def build(cls, rows: DataFrame, time: str, tolerance: timedelta, tie: str, by: Sequence[str]) -> "AsOfIndex":
+        if tolerance < timedelta(0):
+            raise ValueError("The tolerance must not be negative.")
+        slot_seconds = max(int(tolerance.total_seconds()), 60)
+        block_seconds = slot_seconds * _SLOTS_PER_BLOCK
+        start, expiry = F.col(time), F.col(time) + F.lit(tolerance)
+
+        # A row also enters the next block if it is still fresh there, so no block needs another.
+        blocks = F.sequence(period_index(start, block_seconds), period_index(expiry, block_seconds))
+        replaced = F.lead(time).over(Window.partitionBy(*by, "_block").orderBy(time)) - F.lit(_TICK)
+        block_start = F.col("_block") * _SLOTS_PER_BLOCK
+        first_slot = F.greatest(period_index(start, slot_seconds), block_start)
+        last_slot = F.least(period_index("_through", slot_seconds), block_start + (_SLOTS_PER_BLOCK - 1))
+        spans = (
+            latest_rows(rows.where(start.isNotNull()), [*by, time], [tie])
+            .withColumn("_block", F.explode(blocks))
+            .withColumn("_through", F.least(expiry, replaced))
+            .withColumn("_slot", F.explode(F.when(first_slot <= last_slot, F.sequence(first_slot, last_slot))))
+            .drop("_block")
+        )
+        return cls(spans, time, by, slot_seconds)
+
+    def attach(self, left: DataFrame, left_time: str) -> DataFrame:
+        """Add to each left row the columns of the row whose span holds `left_time`, or nulls."""
+        left = left.withColumn("_left_slot", period_index(left_time, self.slot_seconds))
+        condition = F.expr(f"_left_slot = _slot AND `{left_time}` BETWEEN `{self.time}` AND _through")
+        return _left_join(left, self.spans, self.by, condition).drop("_left_slot", "_slot", "_through")
+
+
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_time: str,
+    right_time: str,
+    tolerance: timedelta,
+    tie: str,
+    by: Sequence[str],
+) -> DataFrame:
+    """Attach the latest right row at or before `left_time` that is at most `tolerance` old.
+
+    Among right rows of one time the highest `tie` wins. The match is taken whole, so its nulls
+    aren't filled from older rows, and every left row comes out exactly once.
+    """
+    return AsOfIndex.build(right, right_time, tolerance, tie, by).attach(left, left_time)
+
+
+def _left_join(left: DataFrame, right: DataFrame, by: Sequence[str], condition: Column) -> DataFrame:
+    renamed = {column: f"_right_{column}" for column in by}
+    same_group = [F.expr(f"`{column}` = `{alias}`") for column, alias in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), [*same_group, condition], "left").drop(*renamed.values())

@@ -1,0 +1,51 @@
+"""Map-side aggregation with NumPy, for statistics that are matrices."""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
+CHUNK_ROWS = 100_000
+
+
+def partial_summaries(
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    summarize: Callable[[np.ndarray], np.ndarray],
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Reduce the rows where they lie, without a shuffle, to a flat `summary` per group and chunk.
+
+    `summarize` receives about `chunk_rows` rows of one group at most, as a matrix of `columns` (names
+    or SQL expressions) with NaN for null. The caller pools the summaries of each group.
+    """
+    n_keys = len(by)
+    rows = df.selectExpr(*(f"`{key}`" for key in by), *(f"double({c}) AS _{i}" for i, c in enumerate(columns)))
+    schema = StructType([*rows.schema.fields[:n_keys], StructField("summary", ArrayType(DoubleType()))])
+
+    def summarize_chunk(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        chunk = pa.concat_batches(batches)
+        keys = chunk.select(range(n_keys))
+        changes = np.zeros(len(chunk) - 1, dtype=bool)
+        for key in keys.columns:
+            changes |= pc.not_equal(key[1:], key[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(changes) + 1
+        matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in chunk.columns[n_keys:]])
+        summaries = pa.array([summarize(part).ravel() for part in np.split(matrix, starts)], pa.list_(pa.float64()))
+        return keys.take(np.r_[0, starts]).append_column("summary", summaries)
+
+    def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in filter(len, batches):
+            pending.append(batch)
+            if sum(map(len, pending)) >= chunk_rows:
+                yield summarize_chunk(pending)
+                pending = []
+        if pending:
+            yield summarize_chunk(pending)
+
+    return rows.sortWithinPartitions(*by).mapInArrow(summarize_task, schema)

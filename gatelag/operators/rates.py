@@ -1,0 +1,103 @@
+"""Counts and outcome rates by category."""
+
+from collections.abc import Mapping, Sequence
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gatelag.functions.numeric import map_labels, percent
+from gatelag.operators.ordering import first_rows
+from gatelag.operators.reshape import complete_categories
+
+COUNT = "n_flights"
+
+
+def rate_aggregates(rates: Mapping[str, str]) -> list[Column]:
+    """The row count, and for each output name 100 times the mean of its target's non-null values."""
+    return [F.count("*").alias(COUNT), *((F.avg(target) * 100).alias(name) for name, target in rates.items())]
+
+
+def rates_by(df: DataFrame, categories: Sequence[str], rates: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """Count and rates per observed category. Rows with a null category are left out."""
+    return df.dropna(subset=list(categories)).groupBy(*by, *categories).agg(*rate_aggregates(rates))
+
+
+def rates_where(
+    df: DataFrame, conditions: Mapping[str, Column], rates: Mapping[str, str], by: Sequence[str], name: str = "label"
+) -> DataFrame:
+    """Count, share of the group and rates under each named condition, all in one pass.
+
+    Conditions may overlap. One that never holds still gets its row, with count 0 and null rates.
+    """
+
+    def entry(label: str, condition: Column) -> Column:
+        count = F.count_if(condition)
+        return F.struct(
+            F.lit(label).alias(name),
+            count.alias(COUNT),
+            percent(count, F.count("*")).alias("share_pct"),
+            *((F.avg(F.when(condition, F.col(target))) * 100).alias(rate) for rate, target in rates.items()),
+        )
+
+    entries = F.array(*(entry(label, condition) for label, condition in conditions.items()))
+    return df.groupBy(*by).agg(entries.alias("_entries")).select(*by, F.inline_outer("_entries"))
+
+
+def busiest(summary: DataFrame, categories: Sequence[str], n: int, by: Sequence[str], count: str = COUNT) -> DataFrame:
+    """Each group's `n` summary rows with the highest counts, ties going to the lower category."""
+    return first_rows(summary, [F.desc(count), *categories], n, by)
+
+
+def category_rate(
+    df: DataFrame,
+    categories: Sequence[str],
+    target: str,
+    by: Sequence[str] = (),
+    min_count: int = 1,
+    top_n: int | None = None,
+) -> DataFrame:
+    """Count and mean target (`delay_share`, a fraction) of every category with enough rows."""
+    summary = (
+        df.dropna(subset=list(categories))
+        .groupBy(*by, *categories)
+        .agg(F.count("*").alias(COUNT), F.avg(target).alias("delay_share"))
+        .where(F.col(COUNT) >= min_count)
+    )
+    return summary if top_n is None else busiest(summary, categories, top_n, by).drop("position")
+
+
+def value_counts(
+    df: DataFrame, column: str, by: Sequence[str], keep_null: bool = False, count: str = "n_rows"
+) -> DataFrame:
+    """How often each value occurs in each group."""
+    rows = df if keep_null else df.where(F.col(column).isNotNull())
+    return rows.groupBy(*by, column).agg(F.count("*").alias(count))
+
+
+def top_k_frequent(df: DataFrame, column: str, k: int, by: Sequence[str], count: str = "n_rows") -> DataFrame:
+    """Each group's `k` most frequent non-null values, with their counts and positions."""
+    return busiest(value_counts(df, column, by, count=count), [column], k, by, count)
+
+
+def keep_top_categories(df: DataFrame, column: str, n: int, by: Sequence[str]) -> DataFrame:
+    """The rows whose category is among their group's `n` most frequent."""
+    return df.join(top_k_frequent(df, column, n, by), [*by, column], "left_semi")
+
+
+def with_share(summary: DataFrame, by: Sequence[str], count: str = COUNT) -> DataFrame:
+    """Add each summary row's `share_pct` of its group's total count."""
+    return summary.withColumn("share_pct", percent(count, F.sum(count).over(Window.partitionBy(*by))))
+
+
+def crosstab(df: DataFrame, axes: Mapping[str, tuple[str, Mapping]], by: Sequence[str]) -> DataFrame:
+    """Count and share of every combination of labels, empty ones included.
+
+    `axes` maps an output name to a column and the labels of its values. A row with an unlabelled
+    value on any axis is left out.
+    """
+    labelled = df.select(*by, *(map_labels(column, labels).alias(name) for name, (column, labels) in axes.items()))
+    cells = labelled.dropna(subset=list(axes)).groupBy(*by, *axes).agg(F.count("*").alias(COUNT))
+    combinations = product(*(labels.values() for _, labels in axes.values()))
+    categories = dict(zip(axes, zip(*combinations, strict=True), strict=True))
+    return with_share(complete_categories(cells, categories, by, [COUNT]), by)

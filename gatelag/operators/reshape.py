@@ -1,0 +1,113 @@
+"""Choosing, renaming and rearranging columns and rows."""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def find_empty_columns(df: DataFrame) -> list[str]:
+    """The columns that are null in every row. This runs one aggregate over `df`."""
+    counts = df.selectExpr(*(f"count(`{column}`)" for column in df.columns)).first()
+    return [column for column, filled in zip(df.columns, counts, strict=True) if not filled]
+
+
+def drop_empty_columns(df: DataFrame, keep: Iterable[str] = ()) -> tuple[DataFrame, list[str]]:
+    """Remove the wholly null columns other than `keep`, and list all that are wholly null."""
+    empty = find_empty_columns(df)
+    return df.drop(*(set(empty) - set(keep))), empty
+
+
+def drop_listed_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Remove a deny list. Names that `df` lacks are ignored, and unlisted columns survive."""
+    return df.drop(*names)
+
+
+def has_values(columns: Sequence[str]) -> Column:
+    """Whether any of the columns is non-null."""
+    return F.expr(" OR ".join(f"`{column}` IS NOT NULL" for column in columns))
+
+
+def drop_empty_rows(df: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Remove the rows in which everything but `keys` is null."""
+    keys = set(keys)
+    return df.where(has_values([column for column in df.columns if column not in keys]))
+
+
+def prefix_columns(
+    df: DataFrame, prefix: str, keep: Iterable[str] = (), overrides: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Prefix every name but `keep`, with underscores for spaces; `overrides` gives whole names."""
+    names = {column: column for column in keep} | dict(overrides or {})
+    return df.toDF(*(names.get(column, prefix + column.replace(" ", "_")) for column in df.columns))
+
+
+def tag_and_select(df: DataFrame, tags: Mapping[str, object], columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Put constant label columns in front of the listed ones."""
+    return df.select(*(F.lit(value).alias(name) for name, value in tags.items()), *columns)
+
+
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that one of them lacks is null there."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def union_tagged(tag: str, frames: Mapping[object, DataFrame]) -> DataFrame:
+    """Stack frames, with each one's key in the leading column `tag`."""
+    return union_by_name(tag_and_select(df, {tag: label}) for label, df in frames.items())
+
+
+def join_summaries(frames: Iterable[DataFrame], by: Sequence[str], how: str = "left") -> DataFrame:
+    """Put summaries of one row per group side by side."""
+    return reduce(lambda left, right: left.join(right, list(by), how), frames)
+
+
+def unpivot_measures(
+    df: DataFrame, ids: Sequence[str], measures: Sequence[str], name: str = "measure", value: str = "value"
+) -> DataFrame:
+    """Turn numeric columns into one row of name and value each. Nulls stay."""
+    return df.unpivot(list(ids), [F.expr(f"double(`{m}`) AS `{m}`") for m in measures], name, value)
+
+
+def per_column(
+    df: DataFrame,
+    columns: Sequence[str],
+    aggregates: Callable[[Column], Mapping[str, Column]],
+    by: Sequence[str],
+    name: str = "column_name",
+) -> DataFrame:
+    """Apply the same named aggregates to many columns in one pass; one row per group and column."""
+
+    def entry(column: str) -> Column:
+        fields = {name: F.lit(column), **aggregates(F.expr(f"`{column}`"))}
+        return F.named_struct(*(part for field, value in fields.items() for part in (F.lit(field), value)))
+
+    entries = df.groupBy(*by).agg(F.array(*map(entry, columns)).alias("_entries"))
+    return entries.select(*by, F.inline_outer("_entries"))
+
+
+def complete_categories(
+    summary: DataFrame, categories: Mapping[str, Sequence], by: Sequence[str], counts: Sequence[str] = ()
+) -> DataFrame:
+    """Give every group one row for each listed category, and for no other.
+
+    `categories` holds parallel lists, one per category column. In a row that `summary` lacks, the
+    `counts` columns are 0 and the other figures null.
+    """
+    listed = F.arrays_zip(*(F.lit(list(values)).alias(column) for column, values in categories.items()))
+    spine = summary.select(*by).distinct().select(*by, F.inline(listed))
+    keys = [*by, *(column for column in categories if column in summary.columns)]
+    return spine.join(summary, keys, "left").fillna(0, list(counts))
+
+
+def pivot_grid(
+    summary: DataFrame, rows: Sequence[str], column: str, value: str, headings: Mapping[object, str]
+) -> DataFrame:
+    """Lay `value` out with one column per heading, without aggregating; a repeated cell is an error."""
+    repeated = F.concat(F.lit("The summary repeats the cell "), F.concat_ws(", ", *rows, column))
+    only_value = F.when(F.count("*") > 1, F.raise_error(repeated)).otherwise(F.first(value))
+    cells = summary.groupBy(*rows, column).agg(only_value.alias(value))
+    return cells.groupBy(*rows).agg(
+        *(F.max(F.when(F.col(column) == key, F.col(value))).alias(heading) for key, heading in headings.items())
+    )

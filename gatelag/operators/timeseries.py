@@ -1,0 +1,90 @@
+"""Timelines: daily volumes, spacing of reports and missing hours."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gatelag.functions.clock import add_hours, period_index, seconds_between
+from gatelag.operators.rates import top_k_frequent
+
+HOUR_SECONDS = 3600
+WEEK_SECONDS = 7 * 24 * HOUR_SECONDS
+
+
+def distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct combinations of `columns` that hold no null."""
+    return df.select(*columns).dropna().distinct()
+
+
+def with_each_day(df: DataFrame, start: str, end: str, name: str) -> DataFrame:
+    """Repeat each row for every day from `start` to `end` inclusive; a reversed range has no days."""
+    days = F.when(F.col(start) <= F.col(end), F.sequence(F.unix_date(start), F.unix_date(end)))
+    return df.withColumn(name, F.explode(days)).withColumn(name, F.date_from_unix_date(name))
+
+
+def daily_volume(df: DataFrame, time: str, by: Sequence[str], day: str = "day", count: str = "n_rows") -> DataFrame:
+    """Rows per calendar day from each group's first day to its last, empty days as 0."""
+    counts = df.where(F.col(time).isNotNull()).groupBy(*by, F.col(time).cast("date").alias("_day")).count()
+    before_next = F.date_sub(F.lead("_day").over(Window.partitionBy(*by).orderBy("_day")), 1)
+    days = with_each_day(counts.withColumn("_until", F.coalesce(before_next, "_day")), "_day", "_until", day)
+    return days.select(*by, day, F.when(F.col(day) == F.col("_day"), F.col("count")).otherwise(0).alias(count))
+
+
+def rolling_mean(series: DataFrame, column: str, order: str, n: int, by: Sequence[str], name: str) -> DataFrame:
+    """Add the mean of a row and the `n - 1` before it to a calendar series such as `daily_volume`."""
+    return series.withColumn(name, F.avg(column).over(Window.partitionBy(*by).orderBy(order).rowsBetween(1 - n, 0)))
+
+
+def consecutive_times(df: DataFrame, time: str, by: Sequence[str]) -> DataFrame:
+    """Each pair of neighbouring distinct times of a group, as `earlier` and `later`.
+
+    Times are paired week by week, and the pairs that span weeks come from each week's extremes.
+    """
+    times = distinct_keys(df, [*by, time]).withColumn("_week", period_index(time, WEEK_SECONDS))
+    in_week = F.lag(time).over(Window.partitionBy(*by, "_week").orderBy(time))
+    week_before = F.lag("_last").over(Window.partitionBy(*by).orderBy("_week"))
+    weeks = times.groupBy(*by, "_week").agg(F.min(time).alias("later"), F.max(time).alias("_last"))
+    return (
+        times.select(*by, in_week.alias("earlier"), F.col(time).alias("later"))
+        .unionByName(weeks.select(*by, week_before.alias("earlier"), "later"))
+        .where("earlier IS NOT NULL")
+    )
+
+
+def interval_frequencies(df: DataFrame, time: str, by: Sequence[str], k: int = 10) -> DataFrame:
+    """The `k` commonest gaps between a group's consecutive distinct times."""
+    gaps = consecutive_times(df, time, by).withColumn("gap_seconds", seconds_between("earlier", "later"))
+    return top_k_frequent(gaps, "gap_seconds", k, by, "n_gaps").select(*by, "position", "gap_seconds", "n_gaps")
+
+
+def hourly_coverage(df: DataFrame, hour: str, by: Sequence[str]) -> DataFrame:
+    """Per timeline its first and last hour, and how many hours between them are there and missing."""
+    return (
+        distinct_keys(df, [*by, hour])
+        .groupBy(*by)
+        .agg(F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour"), F.count("*").alias("observed_hours"))
+        .withColumn("expected_hours", _hours_between("first_hour", "last_hour") + 1)
+        .withColumn("missing_hours", F.expr("expected_hours - observed_hours"))
+    )
+
+
+def hour_gaps(df: DataFrame, hour: str, by: Sequence[str]) -> DataFrame:
+    """Every unbroken stretch of missing hours inside a timeline."""
+    gaps = consecutive_times(df, hour, by).select(
+        *by,
+        add_hours("earlier", 1).alias("gap_start"),
+        add_hours("later", -1).alias("gap_end"),
+        (_hours_between("earlier", "later") - 1).alias("n_hours"),
+    )
+    return gaps.where("n_hours > 0")
+
+
+def missing_timestamps(df: DataFrame, hour: str, by: Sequence[str]) -> DataFrame:
+    """Every single `missing_hour` inside a timeline."""
+    steps = hour_gaps(df, hour, by).withColumn("_step", F.expr("explode(sequence(0, n_hours - 1))"))
+    return steps.select(*by, F.timestamp_add("HOUR", "_step", "gap_start").alias("missing_hour"))
+
+
+def _hours_between(start: str, end: str):
+    return F.floor(seconds_between(start, end) / HOUR_SECONDS)

@@ -1,0 +1,23 @@
+"""A Spark session with the settings that suit these jobs. Any other session gives the same results."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A hub airport can dominate a join, and splitting it is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording a call site for every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report compiles more than the default hundred classes, and reports share most of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def build_session(
+    app_name: str = "gatelag", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. Without `master`, the choice is left to spark-submit."""
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -1,0 +1,97 @@
+"""Headed CSV for exchange with other tools: plain scans, and a folder of AIRPORT_YEAR datasets."""
+
+import re
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gatelag.files import Folder
+from gatelag.functions.parsing import is_infinity, is_number, null_if_missing, value_kind
+from gatelag.schemas import DATASET, ddl
+from gatelag.sources.store import replacing_partitions
+
+# Standard quoting, with padding kept and with null told apart from empty text.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
+# An unquoted empty field is null anyway. A null text that never occurs keeps a quoted one empty.
+_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\x00", "lineSep": "\n"}
+_DATASET_FOLDER = re.compile(r"dataset=(.+)_(-?[0-9]+)")
+
+
+def csv_scan(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
+    """Read headed CSV files of one layout, with blanks and tokens such as `NA` as null.
+
+    A column whose values are all whole numbers, all numbers or all booleans gets that type, at the
+    price of one more pass. Spark's own inference would take a single `NA` for text.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).csv(str(path))
+    names = raw.columns
+    texts = raw.toDF(*(f"_{i}" for i in range(len(names))))
+    texts = texts.select(*(null_if_missing(column).alias(column) for column in texts.columns))
+    if not infer_types:
+        return texts.toDF(*names)
+
+    def narrowest_type(column: str):
+        whole = F.col(column).try_cast("bigint").isNotNull() & is_number(column)
+        return (
+            F.when(F.count(column) == 0, "string")
+            .when(F.count_if(whole) == F.count(column), "bigint")
+            .when(F.bool_and(is_number(column) | is_infinity(column)), "double")
+            .when(F.bool_and(value_kind(column) == "boolean"), "boolean")
+            .otherwise("string")
+        )
+
+    types = texts.agg(*map(narrowest_type, texts.columns)).first()
+    return texts.select(*(F.col(c).cast(kind) for c, kind in zip(texts.columns, types, strict=True))).toDF(*names)
+
+
+class CsvCatalog:
+    """One CSV dataset per airport-year, in folders named `dataset=AIRPORT_YEAR`.
+
+    The airport and the year are stored in the name only. `columns` gives the types of the rest.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, columns: Mapping[str, str]):
+        self.spark = spark
+        self.folder = Folder(spark, root)
+        self.columns = {name: data_type for name, data_type in columns.items() if name not in DATASET}
+
+    def write(self, df: DataFrame, order: Sequence[str] = ()) -> None:
+        """Replace the datasets that `df` has rows for. Each file is sorted by `order`."""
+        named = df.select(F.concat_ws("_", *DATASET).alias("dataset"), *self.columns)
+        laid_out = named.hint("rebalance", "dataset").sortWithinPartitions("dataset", *order)
+        replacing_partitions(laid_out, ["dataset"]).options(**CSV_OPTIONS).csv(self.folder.uri)
+
+    def datasets(self) -> list[tuple[str, int]]:
+        """The stored airport-years in order, found by name without opening a file."""
+        matches = map(_DATASET_FOLDER.fullmatch, self.folder.children())
+        return sorted((match[1], int(match[2])) for match in matches if match)
+
+    def load_all(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """Every dataset with its airport and year. Only the chosen columns are parsed."""
+        return self._scan(self.folder.uri, columns)
+
+    def load(self, airport: str, year: int, columns: Sequence[str] | None = None) -> DataFrame:
+        """One dataset, by a code in any case. No other dataset's files are listed or read."""
+        airport, stored = airport.upper(), self.datasets()
+        for kind, value, known in (("airport", airport, {a for a, _ in stored}), ("year", year, {y for _, y in stored})):
+            if value not in known:
+                raise ValueError(f"Unknown {kind} {value!r}; the catalog has {sorted(known)}.")
+        if (airport, year) not in stored:
+            raise FileNotFoundError(f"No dataset {airport}_{year} in {self.folder.uri}.")
+        return self._scan(self.folder.path(f"dataset={airport}_{year}"), columns)
+
+    def _scan(self, path: str, columns: Sequence[str] | None) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**self.columns, "dataset": "string"}))
+        rows = reader.options(**_READ_OPTIONS, basePath=self.folder.uri).csv(path)
+        return rows.select(
+            F.regexp_extract("dataset", "(?s)^(.*)_", 1).alias("ds_airport"),
+            F.substring_index("dataset", "_", -1).cast("int").alias("ds_year"),
+            *(self.columns if columns is None else columns),
+        )

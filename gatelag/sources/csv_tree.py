@@ -1,0 +1,131 @@
+"""A folder tree of CSV files, each read by its own header.
+
+Spark's CSV reader applies one header to all files by position, and so misreads a file that adds,
+drops or swaps a column. It has no record numbers either. Here every line keeps its file's header
+and its place in the file. Records don't span lines.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from gatelag.files import Folder
+from gatelag.functions.parsing import csv_fields
+from gatelag.functions.text import natural_sort_key
+from gatelag.workspace import materialize, spread
+
+# Inputs lie in a subfolder of a top folder. Files directly in a top folder are earlier outputs.
+NESTED_CSV = r"(?s)^[^/]*/.*/.*\.csv\z"
+
+
+@dataclass(frozen=True)
+class CsvTree:
+    """`headers` has a row per file: file_path, names. `lines` adds record_no and line per record."""
+
+    headers: DataFrame
+    lines: DataFrame
+
+    @classmethod
+    def from_texts(cls, files: DataFrame, pattern: str = NESTED_CSV) -> "CsvTree":
+        """Read a table of whole files, with the columns file_path and csv_text."""
+        inputs = spread(files.where(F.col("file_path").rlike(pattern)))
+        inputs = inputs.withColumn("names", _header_names(F.regexp_extract("csv_text", r"^[^\r\n]*", 0)))
+        records = F.regexp_extract_all("csv_text", F.lit(r"[\r\n]([^\r\n]+)"))
+        lines = inputs.select("file_path", "names", F.posexplode(records).alias("record_no", "line"))
+        return cls(inputs.select("file_path", "names"), lines.withColumn("record_no", F.expr("record_no + 1L")))
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str, pattern: str = NESTED_CSV) -> "CsvTree":
+        """Read the files whose path below `root` matches `pattern`. Large files are read in splits."""
+        folder = Folder(spark, root)
+        paths = spark.createDataFrame([(path,) for path in folder.files()], "file_path string")
+        lines = (
+            spark.read.text(folder.uri, recursiveFileLookup=True, pathGlobFilter="*.csv")
+            .select(
+                relative_path(folder).alias("file_path"),
+                F.col("_metadata.file_block_start").alias("_split"),
+                F.monotonically_increasing_id().alias("_line_id"),
+                F.col("value").alias("line"),
+            )
+            .where(F.col("file_path").rlike(pattern))
+        )
+        lines = materialize(_numbered_in_split(lines), "csv-lines")
+        splits = lines.groupBy("file_path", "_split").agg(
+            F.max("record_no").alias("_records"), F.max(F.when(F.col("_is_header"), F.col("line"))).alias("_header")
+        )
+        in_file = Window.partitionBy("file_path").orderBy("_split")
+        splits = materialize(
+            splits.select(
+                "file_path",
+                "_split",
+                (F.sum("_records").over(in_file) - F.col("_records")).alias("_records_before"),
+                _header_names(F.first("_header").over(in_file)).alias("names"),
+            )
+        )
+        headers = paths.where(F.col("file_path").rlike(pattern)).join(splits.where("_split = 0"), "file_path", "left")
+        records = lines.where("NOT _is_header AND line != ''").join(splits, ["file_path", "_split"])
+        return cls(
+            headers.select("file_path", F.expr("coalesce(names, array()) AS names")),
+            records.select("file_path", "names", F.expr("_records_before + record_no AS record_no"), "line"),
+        )
+
+    def where(self, condition: Column) -> "CsvTree":
+        """Keep the files whose file_path meets a condition."""
+        return CsvTree(self.headers.where(condition), self.lines.where(condition))
+
+    def check_headers(self, required: Sequence[str]) -> DataFrame:
+        """Give each file its top `folder` and a `verdict` on its header.
+
+        The first that applies is given: 'empty', 'missing columns', 'different header' from that
+        of the folder's first file in natural order, or 'ok'.
+        """
+        files = self.headers.withColumn("folder", top_folder("file_path"))
+        first_names = F.min_by("names", F.struct(natural_sort_key("file_path"), "file_path"))
+        verdict = (
+            F.when(F.size("names") == 0, "empty")
+            .when(F.size(F.array_except(F.lit(list(required)), "names")) > 0, "missing columns")
+            .when(F.col("names") != F.col("_first_names"), "different header")
+            .otherwise("ok")
+        )
+        firsts = files.groupBy("folder").agg(first_names.alias("_first_names"))
+        return files.join(firsts, "folder").select("file_path", "folder", "names", verdict.alias("verdict"))
+
+
+def top_folder(path: str) -> Column:
+    return F.substring_index(path, "/", 1)
+
+
+def relative_path(root: Folder) -> Column:
+    """The path below `root` of the file that a scanned row comes from."""
+    encoded = F.regexp_replace(F.col("_metadata.file_path"), r"^[^:/]+:(//[^/]*)?", "")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(urlparse(root.uri, allow_fragments=False).path.rstrip("/")) + 2))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Split each line into `fields`, once: a generator keeps later filters from repeating the work."""
+    return lines.withColumn("fields", F.explode(F.array(csv_fields("line"))))
+
+
+def field(name: str) -> Column:
+    """The text under a header name, the leftmost if repeated; null if the file or record lacks it."""
+    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+
+
+def select_fields(lines: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """file_path, record_no and one text column per entry of `names`, which gives its header name."""
+    return with_fields(lines).select("file_path", "record_no", *(field(n).alias(c) for c, n in names.items()))
+
+
+def _header_names(line: Column) -> Column:
+    header = F.regexp_replace(line, "^﻿", "")
+    return F.when(header != "", csv_fields(header)).otherwise(F.array())
+
+
+def _numbered_in_split(lines: DataFrame) -> DataFrame:
+    in_split = Window.partitionBy("file_path", "_split").orderBy("_line_id")
+    lines = lines.withColumn("_is_header", (F.col("_split") == 0) & (F.row_number().over(in_split) == 1))
+    return lines.withColumn("record_no", F.count_if(F.expr("NOT _is_header AND line != ''")).over(in_split))

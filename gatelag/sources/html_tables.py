@@ -1,0 +1,154 @@
+"""Flat HTML tables as arrays of cell texts.
+
+A page is taken apart by column expressions inside its own row, so nothing is shuffled. Nested
+tables and unclosed elements aren't supported.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gatelag.files import Folder
+from gatelag.functions import ColumnOrName
+from gatelag.functions.numeric import first_match, total
+from gatelag.sources.csv_tree import relative_path
+
+EMPTY_TABLE_SCORE = -100
+SEARCHED_ROWS = 5
+# A table earns these points for having enough rows, and again for having enough columns.
+SHAPE_POINTS, SHAPE_ROWS, SHAPE_COLUMNS = 4, 10, 4
+# The HTML standard's limit on colspan.
+MAX_COLSPAN = 1000
+
+# The rest of an opening tag; a quoted attribute value may hold '>'.
+_ATTRIBUTES = r"""(?=[\s/>])[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>"""
+_HIDDEN = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)"
+_BREAK = rf"(?i)<br{_ATTRIBUTES}"
+_INLINE_TAG = rf"(?i)</?(?!(?:t[dhr]|thead)[\s/>])[a-z][^\s/>]*+{_ATTRIBUTES}"
+_WHITE_SPACE = r"(?U)\s+"
+_COLSPAN = r"""(?i)^<[^<]*?\scolspan ?= ?["']? ?([0-9]{1,9})"""
+
+
+def _element(tag: str) -> str:
+    """A pattern for a whole element, whose first group is the content."""
+    return rf"(?i)<{tag}{_ATTRIBUTES}([^<]*+(?:<(?!/{tag}\s*>)[^<]*+)*+)</{tag}\s*>"
+
+
+def read_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The .html files below a folder: file_path relative to it, saved_at and html."""
+    folder = Folder(spark, root)
+    files = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html")
+    saved_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+    html = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.select(relative_path(folder).alias("file_path"), saved_at.alias("saved_at"), html.alias("html"))
+
+
+def page_tables(html: ColumnOrName) -> Column:
+    """A page's tables, each with its column `names` and its data `rows` of cell texts.
+
+    A name is the text in the last row of `thead`, or the column's number if there is no such row.
+    It is null where the column is to be dropped, being blank or 'unnamed'.
+    """
+    tables = F.regexp_extract_all(F.regexp_replace(html, _HIDDEN, ""), F.lit(_element("table")))
+    return F.transform(F.transform(F.transform(tables, _bare_markup), _head_and_rows), _name_columns)
+
+
+def table_scores(tables: ColumnOrName, weights: Mapping[str, int]) -> Column:
+    """For each of `page_tables`: n_rows, n_columns and a score for its shape and its terms.
+
+    A term of `weights` counts once if it occurs in the lower-cased names or first rows.
+    """
+
+    def searched(table: Column) -> Column:
+        names = table["names"]
+
+        def kept_text(row: Column) -> Column:
+            return F.array_join(F.zip_with(row, names, lambda cell, name: F.when(name.isNotNull(), cell)), " ")
+
+        rows = F.array_prepend(F.slice(table["rows"], 1, SEARCHED_ROWS), names)
+        return F.struct(
+            F.size(table["rows"]).alias("n_rows"),
+            F.size(F.array_compact(names)).alias("n_columns"),
+            F.lower(F.array_join(F.transform(rows, kept_text), " ")).alias("text"),
+        )
+
+    def scored(table: Column) -> Column:
+        n_rows, n_columns, text = table["n_rows"], table["n_columns"], table["text"]
+        earned = [(n_rows >= SHAPE_ROWS, SHAPE_POINTS), (n_columns >= SHAPE_COLUMNS, SHAPE_POINTS)]
+        earned += [(text.contains(term), points) for term, points in weights.items()]
+        score = total(F.when(condition, points).otherwise(0) for condition, points in earned)
+        score = F.when((n_rows == 0) | (n_columns == 0), EMPTY_TABLE_SCORE).otherwise(score)
+        return F.struct(n_rows.alias("n_rows"), n_columns.alias("n_columns"), score.alias("score"))
+
+    return F.transform(F.transform(tables, searched), scored)
+
+
+def best_table(scores: Column, min_score: int) -> Column:
+    """The index of the first highest of `table_scores`; null if none reaches `min_score`."""
+    best = F.array_max(scores["score"])
+    return F.when(best >= min_score, (F.array_position(scores["score"], best) - 1).cast("int"))
+
+
+def error_phrase(lower_html: ColumnOrName, phrases: Sequence[str]) -> Column:
+    """The first listed phrase that a lower-cased page holds, with any white space between words."""
+    patterns = ("(?U)" + r"\s+".join(rf"\Q{word}\E" for word in phrase.split()) for phrase in phrases)
+    return first_match((F.rlike(lower_html, F.lit(p)), phrase) for p, phrase in zip(patterns, phrases, strict=True))
+
+
+def table_cells(pages: DataFrame, keys: Sequence[str] = ("file_path",)) -> DataFrame:
+    """One row per data cell of a named column, in every table of every page."""
+    cells = (
+        pages.select(*keys, F.posexplode(page_tables("html")).alias("table_no", "table"))
+        .select(*keys, "table_no", "table.names", F.posexplode("table.rows").alias("row_index", "row"))
+        .select(*keys, "table_no", "row_index", "names", F.posexplode("row").alias("column_no", "cell"))
+    )
+    return cells.selectExpr(
+        *keys,
+        "table_no",
+        "row_index + 1 AS row_no",
+        "column_no",
+        "get(names, column_no) AS column_name",
+        "nullif(cell, '') AS cell_text",
+    ).where("column_name IS NOT NULL")
+
+
+def _bare_markup(table: Column) -> Column:
+    """Keep only the tags that give a table its shape, and single spaces."""
+    without_tags = F.regexp_replace(F.regexp_replace(table, _BREAK, " "), _INLINE_TAG, "")
+    return F.regexp_replace(without_tags, _WHITE_SPACE, " ")
+
+
+def _head_and_rows(table: Column) -> Column:
+    head = F.array_join(F.regexp_extract_all(table, F.lit(_element("thead"))), "")
+    body = F.regexp_replace(table, _element("thead"), "")
+    head_rows, rows = (F.transform(F.regexp_extract_all(part, F.lit(_element("tr"))), _cells) for part in (head, body))
+    return F.struct(F.try_element_at(head_rows, F.lit(-1)).alias("head"), rows.alias("rows"))
+
+
+def _cells(row: Column) -> Column:
+    """The texts of a row's cells. Most rows have no spans or entities and need a single match."""
+    cell = _element("t[dh]")
+
+    def spanned(element: Column) -> Column:
+        span = F.coalesce(F.regexp_extract(element, _COLSPAN, 1).try_cast("int"), F.lit(1))
+        return F.array_repeat(_decode(F.regexp_extract(element, cell, 1)), F.least(span, F.lit(MAX_COLSPAN)))
+
+    in_full = F.flatten(F.transform(F.regexp_extract_all(row, F.lit(cell), 0), spanned))
+    texts = F.when(row.rlike("(?i)&|colspan"), in_full).otherwise(F.regexp_extract_all(row, F.lit(cell)))
+    return F.transform(texts, lambda text: F.trim(text))
+
+
+def _decode(text: Column) -> Column:
+    """Decode entities with the text library that ships with Spark; a broken one leaves the text as is."""
+    decoder = F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4")
+    decoded = F.try_reflect(*decoder, F.replace(text, F.lit("&apos;"), F.lit("&#39;")))
+    return F.regexp_replace(F.coalesce(decoded, text), _WHITE_SPACE, " ")
+
+
+def _name_columns(table: Column) -> Column:
+    head, rows = table["head"], table["rows"]
+    named = F.transform(head, lambda name: F.when(~name.rlike(r"(?i)^(?:unnamed|\z)"), name))
+    width = F.coalesce(F.array_max(F.transform(rows, lambda row: F.size(row))), F.lit(0))
+    numbered = F.transform(F.array_repeat(F.lit(0), width), lambda _, index: index.cast("string"))
+    return F.struct(F.coalesce(named, numbered).alias("names"), rows.alias("rows"))

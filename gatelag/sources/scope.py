@@ -1,0 +1,36 @@
+"""The airport-years that a job works on."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Scope:
+    """A choice of airports and years; an empty choice means all of them."""
+
+    airports: tuple[str, ...] = ()
+    years: tuple[int, ...] = ()
+
+    @classmethod
+    def of(cls, airports: Iterable[str] | None = None, years: Iterable[int] | None = None) -> "Scope":
+        """Build a scope from codes in any case and order."""
+        codes = {airport.strip().upper() for airport in airports or ()}
+        return cls(tuple(sorted(codes)), tuple(sorted({int(year) for year in years or ()})))
+
+    @property
+    def label(self) -> str:
+        """A folder name for the results of this scope, such as `all` or `JFK_2023`."""
+        return "_".join(filter(None, ["-".join(self.airports), "-".join(map(str, self.years))])) or "all"
+
+    def apply(self, df: DataFrame, airport: str | None = "ds_airport", year: str | None = "ds_year") -> DataFrame:
+        """Filter on the named columns. On a stored table this prunes whole folders."""
+        for column, values in ((airport, self.airports), (year, self.years)):
+            if column and values:
+                df = df.where(F.col(column).isin(*values))
+        return df
+
+
+EVERYTHING = Scope()

@@ -1,0 +1,150 @@
+"""The output folder of the jobs: partitioned Parquet tables and versioned results."""
+
+import json
+import re
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from gatelag.files import Folder
+from gatelag.schemas import DATASET
+from gatelag.workspace import run_together, scratch_folder
+
+_SCHEMA_FILE = "_schema.json"
+_VERSION = re.compile(r"v[0-9]{6}")
+
+
+class Store:
+    """Named tables below one root folder.
+
+    A *table* is split into partitions, normally airport-years, and a write replaces just those it
+    has rows for. A *result*, such as an audit or a report, is written whole as a new version each
+    time, so earlier findings stay and nobody reads a half-written one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.folder = Folder(spark, root)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, label: str) -> "Store":
+        """A new store in the shared checkpoint folder, which lasts as long as the application."""
+        return cls(spark, scratch_folder(spark, label))
+
+    def path(self, name: str) -> str:
+        return self.folder.path(name)
+
+    def child(self, name: str) -> "Store":
+        return Store(self.spark, self.path(name))
+
+    def exists(self, name: str) -> bool:
+        return self.folder.exists(f"{name}/{_SCHEMA_FILE}")
+
+    def declare(self, name: str, schema: StructType) -> None:
+        """Record a table's schema, which keeps an empty table readable and a code like '1E5' text."""
+        self.folder.write_text(f"{name}/{_SCHEMA_FILE}", schema.json())
+
+    def read(self, name: str) -> DataFrame:
+        if not self.exists(name):
+            raise FileNotFoundError(f"No table at {self.path(name)}; run the job that writes it first.")
+        schema = StructType.fromJson(json.loads(self.folder.read_text(f"{name}/{_SCHEMA_FILE}")))
+        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*(f"`{c}`" for c in schema.names))
+
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = DATASET, order: Sequence[str] = ()) -> None:
+        """Replace the partitions that `df` has rows for; a large one is written by many tasks.
+
+        With `order`, a partition's files hold its rows in that order when taken by name.
+        """
+        laid_out = df.orderBy(*partition_by, *order) if order else df.hint("rebalance", *partition_by)
+        self.write_as_is(name, laid_out, partition_by)
+
+    def write_as_is(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+        """Like `write` without its shuffle, for rows that already lie grouped by partition."""
+        replacing_partitions(df, partition_by).parquet(self.path(name))
+        self.declare(name, df.schema)
+
+    def read_partitions_of(self, name: str, rows: DataFrame, partition_by: Sequence[str] = DATASET) -> DataFrame:
+        """The stored rows of the partitions that `rows` fall into. Only their names are collected."""
+        label = F.concat_ws("/", *partition_by)
+        touched = [row[0] for row in rows.select(*partition_by).distinct().select(label).collect()]
+        return self.read(name).where(label.isin(touched))
+
+    def merge(
+        self,
+        name: str,
+        updates: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        partition_by: Sequence[str] = DATASET,
+    ) -> None:
+        """Rebuild the partitions that `updates` touch as `combine(stored rows, updates)`.
+
+        Swapping partition folders isn't atomic, so the rebuilt rows are staged in full first. If a
+        run stops during the swap, the next merge finishes it from the staged copy before it reads.
+        """
+        if not self.exists(name):
+            self.declare(name, updates.schema)
+        staging = self.child(f"_staging/{name}")
+        for version in staging.folder.children():
+            if staging.exists(version) and not staging.folder.exists(f"{version}/_applied"):
+                self.write_as_is(name, staging.read(version), partition_by)
+                staging.folder.write_text(f"{version}/_applied")
+
+        rebuilt = combine(self.read_partitions_of(name, updates, partition_by), updates)
+        version = staging.next_version("")
+        with staging.folder.removed_on_success(version):
+            staged = staging.write_new(version, rebuilt.hint("rebalance", *partition_by))
+            self.write_as_is(name, staged, partition_by)
+            staging.folder.write_text(f"{version}/_applied")
+
+    def upsert(self, name: str, updates: DataFrame, key: Sequence[str], partition_by: Sequence[str] = DATASET) -> None:
+        """Replace or add rows by a non-null key that never moves between partitions."""
+
+        def replace_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return new.unionByName(stored.join(new.select(*key), list(key), "left_anti"))
+
+        self.merge(name, updates, replace_rows, partition_by)
+
+    def write_new(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an unpartitioned table that must not exist yet, and return a scan of it."""
+        df.write.parquet(self.path(name))
+        self.declare(name, df.schema)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
+    def publish(self, name: str, result: DataFrame) -> DataFrame:
+        """Write the next version of a result and return a scan of it."""
+        return self.write_new(f"{name}/{self.next_version(name)}", result)
+
+    def publish_all(self, results: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build and publish independent results side by side."""
+
+        def build_and_publish(name: str) -> DataFrame:
+            return self.publish(name, results[name]())
+
+        return run_together(self.spark, {name: partial(build_and_publish, name) for name in results})
+
+    def latest(self, name: str) -> DataFrame:
+        """The newest complete version of a result."""
+        return self.read(f"{name}/{self.latest_version(name, _SCHEMA_FILE)}")
+
+    def next_version(self, name: str) -> str:
+        return f"v{max((int(version[1:]) for version in self._versions(name)), default=0) + 1:06d}"
+
+    def latest_version(self, name: str, marker: str) -> str:
+        """The newest version that holds `marker`, the file that its writer creates last."""
+        for version in reversed(self._versions(name)):
+            if self.folder.exists(f"{name}/{version}/{marker}"):
+                return version
+        raise FileNotFoundError(f"Nothing complete at {self.path(name)}; run the job that writes it first.")
+
+    def _versions(self, name: str) -> list[str]:
+        return [child for child in self.folder.children(name) if _VERSION.fullmatch(child)]
+
+
+def replacing_partitions(df: DataFrame, partition_by: Sequence[str]):
+    """A writer that replaces the partitions present in `df` and leaves all others alone."""
+    if not partition_by:
+        raise ValueError("A table needs at least one partition column.")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)

@@ -1,0 +1,77 @@
+"""The raw source tables: one Parquet file or folder per table, read against a declared schema."""
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gatelag.schemas import SOURCE_TABLES, UNUSED_COLUMNS, ddl
+from gatelag.sources.scope import EVERYTHING, Scope
+
+
+class SchemaError(ValueError):
+    """A table lacks a needed column or stores one in another type."""
+
+
+@dataclass(frozen=True)
+class SourceTables:
+    """The tables `<folder>/<name>.parquet`, narrowed to a scope."""
+
+    spark: SparkSession
+    folder: str
+    scope: Scope = EVERYTHING
+
+    def flights(self) -> DataFrame:
+        return self.scope.apply(self.read("flights"), airport=None, year="flight_year")
+
+    def airport_hours(self) -> DataFrame:
+        return self.scope.apply(self.read("airport_hours"))
+
+    def weather_obs(self) -> DataFrame:
+        return self.scope.apply(self.read("weather_obs"), airport=None)
+
+    def stations(self) -> DataFrame:
+        """The airports that get datasets, each with its weather station."""
+        return self.scope.apply(self.read("stations"), airport="airport", year=None)
+
+    def read(self, name: str) -> DataFrame:
+        """A whole table, with NaN read as null."""
+        return _nan_to_null(self.spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(self.path(name)), name)
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table as a stream that takes up every new file once."""
+        reader = self.spark.readStream.schema(ddl(SOURCE_TABLES[name]))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A stream refuses the path of a single file but accepts a pattern that matches only it.
+        folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(self.folder))
+        return _nan_to_null(reader.parquet(f"{folder}/{{{name}.parquet}}"), name)
+
+    def validate(self, name: str) -> None:
+        """Check the stored columns and types. Columns that no stage uses may be absent."""
+        stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
+        optional = UNUSED_COLUMNS.get(name, ())
+        problems = [
+            f"{column} is {stored.get(column, 'missing')}, expected {declared}"
+            for column, declared in SOURCE_TABLES[name].items()
+            if stored.get(column, declared if column in optional else None) != declared
+        ]
+        if problems:
+            raise SchemaError(f"Table {name}: {'; '.join(problems)}")
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+
+def require_columns(df: DataFrame, columns: tuple[str, ...], table: str) -> None:
+    """Stop with the names of any absent columns."""
+    absent = [column for column in columns if column not in df.columns]
+    if absent:
+        raise SchemaError(f"Table {table} lacks the columns {', '.join(absent)}")
+
+
+def _nan_to_null(df: DataFrame, name: str) -> DataFrame:
+    columns = SOURCE_TABLES[name]
+    if "double" not in columns.values():
+        return df
+    return df.selectExpr(*(f"nanvl({c}, NULL) AS {c}" if kind == "double" else c for c, kind in columns.items()))
