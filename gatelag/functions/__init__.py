@@ -1,10 +1 @@
-"""Column expressions. All are built from Spark's own functions, so they run inside the JVM."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-ColumnOrName = Column | str
-
-
-def as_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+"""Column expressions that several jobs share. All are built from Spark's own functions."""

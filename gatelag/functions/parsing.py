@@ -1,84 +1,43 @@
-"""Strict readers of raw text. Whatever isn't exactly what it should be becomes null."""
+"""Strict readers of raw text. Whatever isn't exactly what it should be becomes null.
+
+Spark's casts alone are too lenient: they take '1d' and 'NaN' as numbers and '2024-1-5' as a date.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType
 
-from gatelag.functions import ColumnOrName, as_column
-
-# Field texts that CSV exports use for "no value".
-MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
-
-# Spark's casts alone are too lenient: they take '1d' and 'NaN' as numbers and '2024-1-5' as a date.
-_DECIMAL = r"^ *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-_INFINITY = r"(?i)^ *[+-]?inf(?:inity)? *\z"
-_BOOLEAN = r"(?i)^ *(?:true|false) *\z"
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_MISSING = rf"^(?:{'|'.join(MISSING_TOKENS)})\z"
-_CSV_FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
-
-
-def null_if_missing(text: ColumnOrName) -> Column:
-    """Null for an empty field or a token such as `NA`; other text is unchanged."""
-    text = as_column(text)
-    return F.when(~text.rlike(_MISSING), text)
-
-
-def is_number(text: ColumnOrName) -> Column:
-    """ASCII digits with an optional sign, point, exponent and outer spaces."""
-    return as_column(text).rlike(_DECIMAL)
-
-
-def is_infinity(text: ColumnOrName) -> Column:
-    return as_column(text).rlike(_INFINITY)
-
-
-def value_kind(text: ColumnOrName) -> Column:
-    """'number' (infinities included), 'boolean' or 'other'; null for a missing value."""
-    text = as_column(text)
-    return (
-        F.when(is_number(text) | is_infinity(text), "number")
-        .when(text.rlike(_BOOLEAN), "boolean")
-        .when(~text.rlike(_MISSING), "other")
-    )
-
-
-def to_number(text: ColumnOrName) -> Column:
-    """A decimal number as a double. Flagged readings such as '45s' are null."""
-    text = as_column(text)
-    return F.when(is_number(text), text.try_cast("double"))
-
-
-def to_whole_number(number: ColumnOrName, data_type: str = "int") -> Column:
-    """A double as an integer type, or null if that type can't hold it exactly."""
-    number = as_column(number)
-    return F.when(number == F.rint(number), number.try_cast(data_type))
+DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def to_day(text: ColumnOrName) -> Column:
-    """A real yyyy-MM-dd as a date."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"^{_DAY}\z"), text.try_cast("date"))
+def parse_number(text: Column) -> Column:
+    """A decimal number, with or without outer spaces. Flagged readings such as '45s' are null."""
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def to_wall_time(text: ColumnOrName) -> Column:
-    """A real yyyy-MM-ddTHH:mm:ss as a timestamp without zone."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"^{_DAY}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z"), text.try_cast("timestamp_ntz"))
+def parse_date(text: Column) -> Column:
+    """Exactly a real yyyy-MM-dd."""
+    return F.when(text.rlike(rf"^{ISO_DAY}\z"), text.try_cast("date"))
 
 
-def parse_as(text: ColumnOrName, data_type: str) -> Column:
-    """Read text as one of the types that the source tables declare."""
-    if data_type in ("int", "bigint"):
-        return to_whole_number(to_number(text), data_type)
-    readers = {"string": as_column, "double": to_number, "date": to_day, "timestamp_ntz": to_wall_time}
-    return readers[data_type](text)
+def parse_time(text: Column) -> Column:
+    """Exactly a real yyyy-MM-ddTHH:mm:ss, as a timestamp without zone."""
+    return F.when(text.rlike(rf"^{ISO_DAY}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z"), text.try_cast("timestamp_ntz"))
 
 
-def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of one CSV line with their quoting undone, however many there are."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
-    return F.transform(quoted, _unquote)
+def parse_as(text: Column, data_type: DataType) -> Column:
+    """Read a field as its declared type. An integer may be written '77.00'; fractions and overflows are null."""
+    if data_type == IntegerType():
+        number = text.try_cast("double")
+        return F.when(text.rlike(DECIMAL_NUMBER) & (number % 1 == 0), number.try_cast("int"))
+    if data_type == DoubleType():
+        return parse_number(text)
+    if data_type == DateType():
+        return parse_date(text)
+    return text
 
 
-def _unquote(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, '^"|"("?)', "$1")).otherwise(field)
+def normalize_code(code: Column) -> Column:
+    """An airport or carrier code in upper case, without outer white space of any kind."""
+    return F.upper(F.regexp_replace(code, r"(?U)^\s+|\s+\z", ""))

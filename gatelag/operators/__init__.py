@@ -1,6 +1 @@
-"""Table operators that know nothing about flights.
-
-Most take `by`: the columns that name a dataset, such as airport and year. Every dataset is then
-treated as if it were alone, all in one job. Those columns must not be null. No operator sends a
-whole dataset to one task, because one of them may hold a large share of all rows.
-"""
+"""Table operations that Spark lacks, written so that no group has to fit into one task."""

@@ -1,206 +1,111 @@
-"""Building blocks of data-quality audits. They report what is wrong and never repair it."""
+"""Checks that apply to any table: its columns, its missing values, its numbers and its repeats.
 
-from collections.abc import Iterable, Mapping, Sequence
+Audits report and never repair. Each is an aggregate that combines before its shuffle, so neither
+a dominant airport nor a row with millions of copies overloads a task.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, TimestampNTZType
-
-from gatelag.functions import ColumnOrName, as_column
-from gatelag.functions.numeric import COMPARED_DECIMALS, is_binary, percent
-from gatelag.functions.parsing import is_infinity, is_number, null_if_missing, value_kind
-from gatelag.operators.joins import same_key
-from gatelag.operators.ordering import first_rows
-from gatelag.operators.reshape import per_column
-from gatelag.workspace import materialize
-
-# Sketches of 2^14 registers have a relative standard error of 0.8 percent.
-SKETCH_PRECISION = 14
-
-
-def violations(rules: Mapping[str, Column]) -> list[Column]:
-    """Aggregates that count the rows breaking each rule; a rule that gives null passes.
-
-    Any number of them share one scan.
-    """
-    return [F.count_if(broken).alias(name) for name, broken in rules.items()]
-
-
-def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """A rule that two values are present and equal."""
-    return unless(as_column(left) == as_column(right))
-
-
-def unless(condition: Column) -> Column:
-    """A rule that is broken unless the condition is true, so a null fails it."""
-    return ~F.coalesce(condition, F.lit(False))
-
-
-def time_span(time: str, year: str, null_name: str, first_name: str, last_name: str) -> list[Column]:
-    """Aggregates for a date or time column: nulls, values outside the row's year, and extremes."""
-    rules = {null_name: F.isnull(time), "outside_year": F.year(time) != F.col(year)}
-    return [*violations(rules), F.min(time).alias(first_name), F.max(time).alias(last_name)]
-
-
-def schema_findings(df: DataFrame, expected: Iterable[str], ignore: Iterable[str] = ()) -> list[Column]:
-    """Constant columns that give the column count and the sorted missing and unexpected names."""
-    present, expected = set(df.columns) - set(ignore), set(expected)
-    return [
-        F.lit(len(present)).alias("n_columns"),
-        F.lit(", ".join(sorted(expected - present))).alias("missing_columns"),
-        F.lit(", ".join(sorted(present - expected))).alias("unexpected_columns"),
-    ]
-
-
-def audit_schema(df: DataFrame, expected: Iterable[str], by: Sequence[str], ignore: Iterable[str] = ()) -> DataFrame:
-    """Each group's row count beside the table's column findings."""
-    return df.groupBy(*by).agg(F.count("*").alias("n_rows"), *schema_findings(df, expected, [*by, *ignore]))
-
-
-def audit_missing(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per group and column, the rows and how many of them are null."""
-    nulls = ", ".join(f"count_if(`{column}` IS NULL)" for column in columns)
-    counts = df.groupBy(*by).agg(F.count("*").alias("n_rows"), F.expr(f"array({nulls}) AS n_missing"))
-    entries = F.arrays_zip(F.lit(list(columns)).alias("column_name"), "n_missing")
-    return counts.select(*by, F.inline(entries), "n_rows").withColumn("missing_pct", percent("n_missing", "n_rows"))
-
-
-def audit_clocks(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per HHMM column, the missing, fractional and impossible clock times. 2400 is allowed."""
-
-    def findings(clock: Column) -> dict[str, Column]:
-        overfull = (clock != 2400) & ((clock > 2359) | (clock % 100 >= 60))
-        return {
-            "n_missing": F.count_if(F.isnull(clock)),
-            "n_fractional": F.count_if(clock % 1 != 0),
-            "n_invalid": F.count_if((clock < 0) | overfull),
-        }
-
-    return per_column(df, columns, findings, by)
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-def audit_binary_flags(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per flag, the missing values and those that aren't 0 or 1; a null counts in both."""
+from gatelag.functions.measures import without_noise
 
-    def findings(flag: Column) -> dict[str, Column]:
-        return {"n_missing": F.count_if(F.isnull(flag)), "n_not_binary": F.count_if(~is_binary(flag))}
 
-    return per_column(df, columns, findings, by)
+def compare_columns(df: DataFrame, by: Sequence[str], found: Sequence[str], expected: Sequence[str]) -> DataFrame:
+    """Per group: its rows, and the column names that are missing from `found` or unexpected in it."""
+    return df.groupBy(*by).agg(
+        F.count("*").alias("n_rows"),
+        F.lit(len(found)).alias("n_columns"),
+        F.lit(sorted(set(expected) - set(found))).cast("array<string>").alias("missing_columns"),
+        F.lit(sorted(set(found) - set(expected))).cast("array<string>").alias("unexpected_columns"),
+    )
 
 
-def audit_infinities(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per floating-point column, the values that are infinite."""
-    columns = [name for name, data_type in df.dtypes if data_type in ("double", "float")]
-    return per_column(df, columns, lambda number: {"n_infinite": F.count_if(F.abs(number) == float("inf"))}, by)
+def count_missing(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group and column, with the group's `n_rows` and the column's `n_missing` and `missing_pct`."""
+    n_missing = F.col("n_rows") - F.col("n_filled")
+    return (
+        df.groupBy(*by)
+        .agg(F.count("*").alias("n_rows"), *[F.count(column).alias(column) for column in columns])
+        .unpivot([*by, "n_rows"], list(columns), "column_name", "n_filled")
+        .select(
+            *by,
+            "column_name",
+            "n_rows",
+            n_missing.alias("n_missing"),
+            (n_missing * 100 / F.col("n_rows")).alias("missing_pct"),
+        )
+    )
 
 
-def audit_numeric_text(cells: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
-    """Sort the raw texts of each group into missing, numeric, infinite and unreadable."""
-    distinct = cells.groupBy(*by, text).count().withColumn(text, null_if_missing(text))
-    classes = {
-        "n_missing": F.isnull(text),
-        "n_numeric": is_number(text),
-        "n_infinite": is_infinity(text),
-        "n_failed": ~(is_number(text) | is_infinity(text)),
-    }
-    return distinct.groupBy(*by).agg(*_weighted_counts(classes))
+def find_empty_columns(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group and raw column that is null or NaN in all of the group's `n_rows` rows."""
+    null = F.lit(None)
+    without_nan = df.withColumns({name: F.nanvl(name, null) for name, kind in df.dtypes if kind == "double"})
+    missing = count_missing(without_nan, by, [column for column in df.columns if column not in by])
+    return missing.where(F.col("n_missing") == F.col("n_rows")).select(*by, "column_name", "n_rows")
 
 
-def audit_mixed_types(cells: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
-    """The groups whose raw texts mix numbers, booleans and other text, with a count of each kind."""
-    kinds = cells.groupBy(*by, value_kind(text).alias("_kind")).count().where("_kind IS NOT NULL")
-    classes = {f"n_{kind}": F.col("_kind") == kind for kind in ("number", "boolean", "other")}
-    mixed = kinds.groupBy(*by).agg(F.count("*").alias("_kinds"), *_weighted_counts(classes))
-    return mixed.where("_kinds > 1").drop("_kinds")
+def count_infinite(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group and numeric column among `columns`, with its count of infinite values."""
+    numeric = [column for column in columns if isinstance(df.schema[column].dataType, NumericType)]
+    counts = [F.count_if(F.abs(F.col(column).cast("double")) == float("inf")).alias(column) for column in numeric]
+    return df.groupBy(*by).agg(*counts).unpivot(list(by), numeric, "column_name", "n_infinite")
 
 
-def audit_duplicates(
-    df: DataFrame, key: Sequence[str], by: Sequence[str], others: Sequence[ColumnOrName] = ()
-) -> DataFrame:
-    """Count repeats per group, with nulls equal to each other.
+def count_repeats(df: DataFrame, by: Sequence[str], key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Count identical rows and repeated keys per group, with nulls equal to each other.
 
-    `n` rows that agree in `key` and `others` are `n - 1` surplus rows. `n` rows that agree in `key`
-    alone are one repeated key and `n` repeated-key rows.
+    Three rows that agree in `key` and all `columns` are 2 `surplus_rows`, 1 of the `repeated_keys`
+    and 3 `repeated_key_rows`.
     """
-    versions = df.groupBy(*by, *key, *others).agg(F.count("*").alias("_copies"))
-    keys = versions.groupBy(*by, *key).agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_versions"))
+    n_rows = F.col("n_rows")
+    versions = df.groupBy(*by, *key, *[column for column in columns if column not in key]).count()
+    keys = versions.groupBy(*by, *key).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
     return keys.groupBy(*by).agg(
-        F.expr("sum(_rows) AS n_rows"),
-        F.expr("sum(_rows - _versions) AS surplus_rows"),
-        F.expr("count_if(_rows > 1) AS repeated_keys"),
-        F.expr("sum(IF(_rows > 1, _rows, 0)) AS repeated_key_rows"),
+        F.sum(n_rows).alias("n_rows"),
+        F.sum(n_rows - F.col("n_versions")).alias("surplus_rows"),
+        F.count_if(n_rows > 1).alias("repeated_keys"),
+        F.sum(F.when(n_rows > 1, n_rows).otherwise(0)).alias("repeated_key_rows"),
     )
 
 
-def duplicate_key_rows(df: DataFrame, key: Sequence[str], seq: str, by: Sequence[str], n: int = 20) -> DataFrame:
-    """Each group's first `n` rows with a repeated key, in key order, with the size of their set."""
-    order = [F.asc_nulls_last(column) for column in key]
-    repeated = df.groupBy(*by, *key).agg(F.count("*").alias("n_copies")).where("n_copies > 1")
-    # The first n rows lie within the first n keys.
-    leading = materialize(first_rows(repeated, order, n, by, "_key_no").drop("_key_no"))
-    return first_rows(same_key(df, leading, [*by, *key]), [*order, seq], n, by, "example_no")
+def count_distinct_values(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group and column: its type and its exact counts of filled, missing and distinct values.
 
-
-def column_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per group and column: type and exact counts of filled, missing and distinct values.
-
-    `position` puts the most incomplete columns first. Cells are counted in long form, in a slot
-    that suits their type, because one aggregate with many distinct counts would copy whole rows.
+    Every cell becomes a row that holds either text or a number, so that one aggregate serves all
+    columns and nothing is formatted as a string. Numbers are told apart at nine decimals.
     """
-    types = [df.schema[column].dataType for column in columns]
-    cells = ", ".join(_profile_cell(column, data_type) for column, data_type in zip(columns, types, strict=True))
-    values = (
-        df.select(*by, F.expr(f"posexplode(array({cells})) AS (_column, _cell)"))
-        .groupBy(*by, "_column", "_cell.whole", "_cell.real", "_cell.text")
+    types = dict(df.dtypes)
+    text_columns = [column for column in columns if types[column] == "string"]
+    other_columns = [column for column in columns if types[column] != "string"]
+    names = [*text_columns, *other_columns]
+
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    numbers = [F.lit(None).cast("double")] * len(text_columns)
+    for column in other_columns:
+        if types[column] == "timestamp_ntz":
+            numbers.append((F.col(column) - epoch).cast("decimal(18,6)").cast("double"))
+        else:
+            numbers.append(F.unix_date(column) if types[column] == "date" else column)
+    cells = df.select(
+        *by, F.array(*text_columns).cast("array<string>").alias("texts"), F.array(*numbers).alias("numbers")
+    ).select(*by, "texts", F.posexplode_outer("numbers").alias("column_no", "number"))
+
+    text, number = F.get("texts", "column_no").alias("text"), without_noise(F.col("number")).alias("number")
+    filled, count = F.isnotnull("text") | F.isnotnull("number"), F.col("count")
+    return (
+        cells.groupBy(*by, "column_no", text, number)
         .count()
-        .withColumn("_filled", F.expr("whole IS NOT NULL OR real IS NOT NULL OR text IS NOT NULL"))
-    )
-    counts = values.groupBy(*by, "_column").agg(
-        *_weighted_counts({"n_filled": F.col("_filled"), "n_missing": ~F.col("_filled")}),
-        F.count_if("_filled").alias("n_distinct"),
+        .groupBy(*by, "column_no")
+        .agg(
+            F.get(F.lit(names), "column_no").alias("column_name"),
+            F.get(F.lit([types[name] for name in names]), "column_no").alias("data_type"),
+            F.sum(F.when(filled, count).otherwise(0)).alias("n_filled"),
+            F.sum(F.when(filled, 0).otherwise(count)).alias("n_missing"),
+            F.count_if(filled).alias("n_distinct"),
+        )
+        .drop("column_no")
     )
-    worst_first = Window.partitionBy(*by).orderBy(F.desc("n_missing"), "n_distinct", "column_name")
-    return counts.select(
-        *by,
-        F.get(F.lit(list(columns)), "_column").alias("column_name"),
-        F.get(F.lit([data_type.simpleString() for data_type in types]), "_column").alias("data_type"),
-        "n_filled",
-        "n_missing",
-        percent("n_missing", F.expr("n_filled + n_missing")).alias("missing_pct"),
-        "n_distinct",
-    ).withColumn("position", F.row_number().over(worst_first))
-
-
-def approx_column_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Exact filled and missing counts with a sketched distinct count; no rows are shuffled."""
-    rows = F.count("*")
-
-    def profile(column: Column) -> dict[str, Column]:
-        filled = F.count(column)
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_PRECISION)
-        return {
-            "n_filled": filled,
-            "n_missing": rows - filled,
-            "distinct_estimate": F.least(F.hll_sketch_estimate(sketch), filled),
-        }
-
-    return per_column(df, columns, profile, by)
-
-
-def _weighted_counts(classes: Mapping[str, Column]) -> list[Column]:
-    return [F.sum(F.when(member, F.col("count")).otherwise(0)).alias(name) for name, member in classes.items()]
-
-
-def _profile_cell(column: str, data_type) -> str:
-    slots = {"whole": "NULL", "real": "NULL", "text": "NULL"}
-    if isinstance(data_type, IntegralType):
-        slots["whole"] = f"`{column}`"
-    elif isinstance(data_type, DateType):
-        slots["whole"] = f"unix_date(`{column}`)"
-    elif isinstance(data_type, TimestampNTZType):
-        slots["whole"] = f"CAST(`{column}` - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)) * 1000000"
-    elif isinstance(data_type, DoubleType | FloatType):
-        slots["real"] = f"rint(`{column}` * 1E{COMPARED_DECIMALS})"
-    else:
-        slots["text"] = f"`{column}`"
-    return "struct(bigint({whole}) AS whole, double({real}) AS real, string({text}) AS text)".format(**slots)

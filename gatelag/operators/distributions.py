@@ -1,192 +1,149 @@
-"""Exact quantiles, summaries, histograms and box statistics.
+"""Exact quantiles, summary statistics, histograms and box statistics.
 
-Spark's exact `percentile` gathers all of a group's values in one task's memory. Here the rows are
-reduced once to counts per distinct value, and ranks come from block-wise running totals of those.
+All of them work on *value counts*: one row per group and distinct `value`, with its frequency `n`.
+Counting combines before the shuffle, so the large table is read once and barely moves. Spark's own
+`percentile` would hold all of a group's values in one task's memory; ranking by blocks doesn't.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatelag.functions.numeric import TOLERANCE, snap_to_zero
-from gatelag.operators.ordering import with_running_totals
-from gatelag.operators.reshape import unpivot_measures
-from gatelag.workspace import materialize
-
-QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-WHISKER_REACH = 1.5
-EDGE_DECIMALS = 6
-
-
-@dataclass(frozen=True)
-class Distribution:
-    """How often (`n`) each `value` occurs in each group of the columns `by`; nulls are a value."""
-
-    counts: DataFrame
-    by: tuple[str, ...]
-
-    @classmethod
-    def of(cls, df: DataFrame, measures: Sequence[str], by: Sequence[str], name: str = "measure") -> "Distribution":
-        """Count the values of several measures in one pass. The column `name` joins the groups."""
-        counts = unpivot_measures(df, by, measures, name).groupBy(*by, name, "value").agg(F.count("*").alias("n"))
-        return cls(materialize(counts, "value-counts"), (*by, name))
-
-    @property
-    def known(self) -> DataFrame:
-        return self.counts.where("value IS NOT NULL")
-
-    def where(self, condition: Column | str) -> "Distribution":
-        return replace(self, counts=self.counts.where(condition))
-
-    def pooled(self, by: Sequence[str] | None) -> "Distribution":
-        """Merge the groups that agree in `by`; None leaves them as they are."""
-        if by is None:
-            return self
-        return Distribution(self.counts.groupBy(*by, "value").agg(F.sum("n").alias("n")), tuple(by))
-
-    def quantiles(self, shares: Mapping[str, float | Column]) -> DataFrame:
-        """Named quantiles, interpolated at zero-based rank q * (n - 1), of every group with values."""
-        ranked = with_running_totals(self.known, "value", {"n": ("_below", "_all")}, self.by)
-        value, below, last_rank = F.col("value"), F.col("_below"), F.col("_all") - 1
-
-        def quantile(share: float | Column) -> Column:
-            rank = last_rank * share
-            low = F.max(F.when(below <= F.floor(rank), value))
-            high = F.max(F.when(below <= F.ceil(rank), value))
-            return F.when(low == high, low).otherwise(low + (high - low) * F.max(rank % 1))
-
-        return ranked.groupBy(*self.by).agg(*(quantile(share).alias(name) for name, share in shares.items()))
-
-    def describe(self, shares: Mapping[str, float] = QUARTILES, **tallies: Column) -> DataFrame:
-        """Count, mean, sample deviation, extremes and quantiles, also of groups without values.
-
-        Each further keyword counts the values that meet its condition on `value`.
-        """
-        means = self.counts.groupBy(*self.by).agg(
-            F.expr("sum(IF(value IS NULL, 0, n)) AS n_values"),
-            *(F.sum(F.when(condition, F.col("n")).otherwise(0)).alias(name) for name, condition in tallies.items()),
-            F.expr("sum(value * n) / sum(IF(value IS NULL, NULL, n)) AS mean_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-        moments = (
-            self.counts.join(means, list(self.by))
-            .groupBy(*means.columns)
-            .agg(F.expr("sqrt(try_divide(sum(n * pow(value - mean_value, 2)), n_values - 1)) AS std_value"))
-        )
-        figures = ["mean_value", "std_value", "min_value", *shares, "max_value"]
-        return moments.join(self.quantiles(shares), list(self.by), "left").select(
-            *self.by, "n_values", *tallies, *(snap_to_zero(name).alias(name) for name in figures)
-        )
+from gatelag.functions.measures import TOLERANCE, snap_to_zero
+from gatelag.workspace import checkpoint
+
+# Blocks of values lie on a logarithmic scale: about 0.001 wide near zero and 0.1 percent further out.
+BLOCKS_PER_LOG_UNIT = 1024
 
-    def trimmed(self, share: float | Column, pool: Sequence[str] | None = None) -> "Distribution":
-        """Remove nulls and the values above a quantile, taken per group or over each `pool`."""
-        pooled = self.pooled(pool)
-        capped = self.counts.join(pooled.quantiles({"_cap": share}), list(pooled.by))
-        kept = capped.where(F.col("value") <= F.col("_cap") + TOLERANCE).drop("_cap")
-        return replace(self, counts=materialize(kept, "value-counts"))
-
-    def histogram(self, bins: int, pool: Sequence[str] | None = None, count: str = "n_flights") -> DataFrame:
-        """Equal-width bins from minimum to maximum, empty ones included; a `pool` shares its edges.
-
-        Bins are left-closed and the last is closed on both sides. A constant is widened by 0.5.
-        """
-        edge_groups = list(self.by if pool is None else pool)
-        margin = f"IF(max(value) - min(value) <= {TOLERANCE}, 0.5D, 0D)"
-        ranges = self.known.groupBy(*edge_groups).agg(
-            F.expr(f"min(value) - {margin} AS _start"),
-            F.expr(f"(max(value) - min(value) + 2 * {margin}) / {bins} AS _width"),
-        )
-        bin_no = F.expr(f"int(least(floor((value - _start + {TOLERANCE}) / _width) + 1, {bins})) AS bin_no")
-        filled = (
-            self.known.join(ranges, edge_groups)
-            .groupBy(*self.by, "_start", "_width", bin_no)
-            .agg(F.sum("n").alias("n"))
-            .groupBy(*self.by, "_start", "_width")
-            .agg(F.expr("map_from_entries(collect_list(struct(bin_no, n))) AS _bins"))
-        )
-        return filled.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
-            *self.by,
-            "bin_no",
-            snap_to_zero(F.expr("_start + (bin_no - 1) * _width")).alias("lower_edge"),
-            snap_to_zero(F.expr("_start + bin_no * _width")).alias("upper_edge"),
-            F.expr("coalesce(try_element_at(_bins, bin_no), 0)").alias(count),
-        )
 
-    def density(self, bins: int, pool: Sequence[str] | None = None, count: str = "n_flights") -> DataFrame:
-        """A histogram with the bar heights that give each group an area of 1."""
-        area = F.sum(count).over(Window.partitionBy(*self.by)) * F.expr("upper_edge - lower_edge")
-        return self.histogram(bins, pool, count).withColumn("density", F.try_divide(F.col(count), area))
-
-    def box_stats(self) -> DataFrame:
-        """Quartiles, and whiskers at the furthest values within 1.5 interquartile ranges of them."""
-        quartiles = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
-        reach = F.expr("q3 - q1") * WHISKER_REACH + TOLERANCE
-        inside = F.when(F.col("value").between(F.col("q1") - reach, F.col("q3") + reach), F.col("value"))
-        return (
-            self.known.join(self.quantiles(quartiles), list(self.by))
-            .groupBy(*self.by, *quartiles)
-            .agg(F.sum("n").alias("n_values"), F.min(inside).alias("low_whisker"), F.max(inside).alias("high_whisker"))
-            .select(*self.by, "n_values", "low_whisker", *quartiles, "high_whisker")
+def count_values(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Value counts per group and `measure`, null included. They are checkpointed, as every use reads them twice."""
+    values = df.unpivot(list(by), list(measures), "measure", "value")
+    counts = values.groupBy(*by, "measure", F.col("value").cast("double").alias("value")).agg(F.count("*").alias("n"))
+    return checkpoint(counts)
+
+
+def rank_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add `n_below`, the frequency of the group's smaller values, and its `n_values` and `mean_value`.
+
+    A null value keeps its row, with a frequency of 0. Several rows may hold the same value.
+    """
+    value, n = F.col("value"), F.col("n")
+    magnitude = F.least(F.log1p(F.abs(value)), F.lit(1000.0))
+    rows = counts.withColumns(
+        {
+            "block": F.coalesce(F.floor(F.signum(value) * magnitude * BLOCKS_PER_LOG_UNIT), F.lit(0)),
+            "n": F.when(value.isNotNull(), n).otherwise(0),
+        }
+    )
+    blocks_so_far = Window.partitionBy(*by).orderBy("block")
+    all_blocks = blocks_so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = (
+        rows.groupBy(*by, "block")
+        .agg(F.sum(n).alias("n"), F.sum(n * value).alias("total"))
+        .select(
+            *by,
+            "block",
+            F.sum(n).over(blocks_so_far).alias("n_through_block"),
+            F.sum(n).over(all_blocks).alias("n_values"),
+            F.try_divide(F.sum("total").over(all_blocks), F.sum(n).over(all_blocks)).alias("mean_value"),
         )
+    )
+    at_or_above = F.sum(n).over(Window.partitionBy(*by, "block").orderBy(value.desc()))
+    return (
+        rows.join(blocks, [*by, "block"])
+        .withColumn("n_below", F.col("n_through_block") - at_or_above)
+        .drop("block", "n_through_block")
+    )
+
 
-    def quantile_edges(self, levels: int) -> DataFrame:
-        """Per group the distinct `edges`, ascending, that cut it into `levels` equal shares."""
-        shares = {f"_edge_{i}": i / levels for i in range(levels + 1)}
-        edges = F.array_distinct(F.array(*(F.round(name, EDGE_DECIMALS) for name in shares)))
-        return self.quantiles(shares).select(*self.by, edges.alias("edges"))
+def quantile(fraction: float | Column) -> Column:
+    """An aggregate over `rank_values` rows: the quantile interpolated at zero-based rank fraction * (n - 1)."""
+    value, n_below = F.col("value"), F.col("n_below")
+    rank = (F.col("n_values") - 1) * fraction
+    lower = F.max(F.when(n_below <= F.floor(rank), value))
+    upper = F.max(F.when(n_below <= F.ceil(rank), value))
+    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * F.max(rank % 1))
+
+
+def describe(counts: DataFrame, by: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
+    """Per group: counts, mean, sample standard deviation, extremes and the named quantiles of non-null values."""
+    value, n = F.col("value"), F.col("n")
+    squared_deviations = F.sum(n * F.pow(value - F.col("mean_value"), 2))
+    return (
+        rank_values(counts, by)
+        .groupBy(*by)
+        .agg(
+            F.sum(n).alias("n_values"),
+            F.sum(F.when(value < 0, n).otherwise(0)).alias("n_negative"),
+            snap_to_zero(F.max("mean_value")).alias("mean_value"),
+            snap_to_zero(F.sqrt(F.try_divide(squared_deviations, F.sum(n) - 1))).alias("std_value"),
+            snap_to_zero(F.min(value)).alias("min_value"),
+            *[snap_to_zero(quantile(fraction)).alias(name) for name, fraction in quantiles.items()],
+            snap_to_zero(F.max(value)).alias("max_value"),
+        )
+    )
 
 
-def quantile_trim(df: DataFrame, column: str, share: float, by: Sequence[str], lower: float | None = None) -> DataFrame:
-    """Keep the rows whose value is at most their group's quantile, and at least `lower` if given."""
-    caps = Distribution.of(df, [column], by).quantiles({"_cap": share}).drop("measure")
-    kept = df.join(materialize(caps), list(by)).where(F.col(column) <= F.col("_cap") + TOLERANCE).drop("_cap")
-    return kept if lower is None else kept.where(F.col(column) >= lower)
+def trim_above_quantile(counts: DataFrame, by: Sequence[str], fraction: float | Column) -> DataFrame:
+    """The value counts without nulls and without the values above each group's quantile."""
+    caps = rank_values(counts, by).groupBy(*by).agg(quantile(fraction).alias("cap"))
+    return checkpoint(counts.join(caps, list(by)).where(F.col("value") <= F.col("cap") + TOLERANCE).drop("cap"))
 
 
-def quantile_bins(
-    df: DataFrame, column: str, levels: int, by: Sequence[str], name: str = "level", weight: str | None = None
-) -> DataFrame:
-    """Give each row with a value its equal-frequency bin, from 1, with `lower_edge` and `upper_edge`.
+def histogram(counts: DataFrame, by: Sequence[str], bins: int, series: Sequence[str] = ()) -> DataFrame:
+    """`n_flights` in equal-width bins from each group's minimum to its maximum, empty bins included.
 
-    Bins are right-closed and the first includes the minimum. Equal values share a bin and equal
-    edges merge, so there may be fewer than `levels`. Pre-aggregated rows pass their count as `weight`.
+    Bins are left-closed and the last is closed on both sides. A constant group is widened by 0.5
+    each way. The few `series` of a group are counted separately on the same bins.
     """
-    rows = df.where(F.col(column).isNotNull())
-    counts = rows.groupBy(*by, F.col(column).cast("double").alias("value")).agg(F.sum(weight or F.lit(1)).alias("n"))
-    edges = materialize(Distribution(counts, tuple(by)).quantile_edges(levels), "edges")
-    inner_edges_below = f"size(filter(slice(edges, 2, greatest(size(edges) - 2, 0)), edge -> edge < `{column}`))"
+    counts = counts.where(F.isnotnull("value"))
+    keys = [*by, *series]
+    low, high, width, bin_no = F.col("low"), F.col("high"), F.col("width"), F.col("bin_no")
+    margin = F.when(high - low <= TOLERANCE, 0.5).otherwise(0.0)
+    all_series = Window.partitionBy(*by)
+    ranges = (
+        counts.groupBy(*keys)
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        .select(*keys, F.min(low).over(all_series).alias("low"), F.max(high).over(all_series).alias("high"))
+        .select(*keys, (low - margin).alias("low"), ((high - low + margin * 2) / bins).alias("width"))
+    )
+    own_bin = F.least(F.floor((F.col("value") - low + TOLERANCE) / width) + 1, F.lit(bins))
+    filled_bins = (
+        counts.join(ranges, keys).groupBy(*keys, own_bin.cast("int").alias("bin_no")).agg(F.sum("n").alias("n"))
+    )
     return (
-        rows.join(edges, list(by))
-        .withColumn(name, F.expr(f"{inner_edges_below} + 1"))
-        .withColumn("lower_edge", F.expr(f"edges[`{name}` - 1]"))
-        .withColumn("upper_edge", F.expr(f"edges[least(`{name}`, size(edges) - 1)]"))
-        .drop("edges")
+        ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+        .join(filled_bins, [*keys, "bin_no"], "left")
+        .select(
+            *keys,
+            bin_no,
+            snap_to_zero(low + (bin_no - 1) * width).alias("lower_edge"),
+            snap_to_zero(low + bin_no * width).alias("upper_edge"),
+            F.coalesce("n", F.lit(0)).alias("n_flights"),
+        )
     )
 
 
-def approx_percentiles(
-    df: DataFrame, measures: Sequence[str], percentiles: Sequence[int], by: Sequence[str], accuracy: int = 1000
-) -> DataFrame:
-    """One-pass percentile estimates, off by at most 1 / `accuracy` in rank, with exact counts."""
-    shares = [percentile / 100 for percentile in percentiles]
-    sketches = df.groupBy(*by).agg(
-        F.array(
-            *(
-                F.struct(
-                    F.lit(measure).alias("measure"),
-                    F.count(measure).alias("n_values"),
-                    F.percentile_approx(F.col(measure).cast("double"), shares, accuracy).alias("estimate"),
-                )
-                for measure in measures
-            )
-        ).alias("_entries")
+def box_stats(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Quartiles per group, with whiskers at the furthest values within 1.5 interquartile ranges of the box."""
+    counts = counts.where(F.isnotnull("value"))
+    quartiles = (
+        rank_values(counts, by)
+        .groupBy(*by)
+        .agg(quantile(0.25).alias("q1"), quantile(0.5).alias("median_value"), quantile(0.75).alias("q3"))
     )
-    numbered = F.arrays_zip(F.lit(list(percentiles)).alias("percentile_no"), "estimate")
+    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+    reach = (q3 - q1) * 1.5 + TOLERANCE
+    within_reach = F.when(value.between(q1 - reach, q3 + reach), value)
     return (
-        sketches.select(*by, F.inline_outer("_entries"))
-        .select(*by, "measure", "n_values", F.inline(numbered))
-        .select(*by, "measure", "percentile_no", "n_values", "estimate")
+        counts.join(quartiles, list(by))
+        .groupBy(*by, "q1", "median_value", "q3")
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.min(within_reach).alias("low_whisker"),
+            F.max(within_reach).alias("high_whisker"),
+        )
+        .select(*by, "n_values", "low_whisker", "q1", "median_value", "q3", "high_whisker")
     )

@@ -1,158 +1,178 @@
-"""Order-dependent operators that split every group into blocks.
+"""Order-dependent operations: numbering, order checks, gap filling and the as-of join.
 
-A window over a whole group runs in one task. These operators run their windows over blocks of
-neighbouring rows instead, and carry one summary row per block across the block borders.
+A window over a whole airport-year runs in one task, and a hub can hold a third of all rows. These
+operations run their windows over *blocks* of neighbouring rows instead, and pass what a block must
+know of the others through a summary with one row per block. Group columns must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatelag.functions import ColumnOrName, as_column
-from gatelag.workspace import materialize
+from gatelag.workspace import broadcast_if_small, checkpoint
 
-BLOCK = "_block"
-BLOCK_ROWS = 1 << 16
+# `src_seq` is unique, so a range of this many values holds at most this many rows.
+BLOCK_ROWS = 100_000
+# The as-of join looks for successors day by day, and joins on slots that hold a report or two.
+DAY_SECONDS = 24 * 3600
+SLOT_SECONDS = 2 * 3600
 
 
-def sequence_block(seq: ColumnOrName, block_rows: int = BLOCK_ROWS) -> Column:
-    """Blocks along a unique whole number, none of which can exceed `block_rows` rows."""
-    return F.floor(as_column(seq) / block_rows)
+def sort_into_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort ascending with nulls last, and add each row's `block` and a `row_id` that counts up within it.
 
-
-def magnitude_block(value: ColumnOrName) -> Column:
-    """Blocks along a real number: narrow near zero and about 0.4 percent wide further out."""
-    value = as_column(value)
-    return F.floor(F.signum(value) * F.least(F.log1p(F.abs(value)), F.lit(710.0)) * 256)
-
-
-def stable_sort(df: DataFrame, keys: Sequence[ColumnOrName], seq: ColumnOrName) -> DataFrame:
-    """Sort ascending with nulls last; rows with equal keys keep the order of `seq`."""
-    return df.orderBy(*(F.asc_nulls_last(key) for key in keys), seq)
-
-
-def sorted_blocks(
-    df: DataFrame, keys: Sequence[ColumnOrName], seq: ColumnOrName, by: Sequence[str]
-) -> DataFrame:
-    """Sort the rows and store them with their block and a counter, `_row`, that runs within it.
-
-    The sort ends in the unique `seq`, so its ranges stay even however often a key repeats. They
-    come from a sample, so the result is stored to show every reader the same blocks.
-    """
-    ordered = stable_sort(df, [*by, *keys], seq)
-    numbered = ordered.withColumns({BLOCK: F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    return materialize(numbered, "sorted")
-
-
-def with_position(
-    df: DataFrame, keys: Sequence[ColumnOrName], seq: ColumnOrName, by: Sequence[str], name: str = "position"
-) -> DataFrame:
-    """Number each group's rows from 1 in the order of `stable_sort`."""
-    rows = sorted_blocks(df, keys, seq, by)
-    blocks = rows.groupBy(*by, BLOCK).agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
-    rows_so_far = F.sum("_size").over(Window.partitionBy(*by).orderBy(BLOCK))
-    shifts = materialize(blocks.select(*by, BLOCK, (rows_so_far - F.col("_last_row")).alias("_shift")))
-    return rows.join(shifts, [*by, BLOCK]).withColumn(name, F.expr("_row + _shift")).drop(BLOCK, "_row", "_shift")
-
-
-def with_running_totals(
-    df: DataFrame, value: str, weights: Mapping[str, tuple[str, str]], by: Sequence[str]
-) -> DataFrame:
-    """For rows with distinct values, sum each weight over the group's smaller values and over all.
-
-    `weights` maps a weight column to the names of those two sums.
+    `order` must end in a unique column, which keeps the ranges even however often a key repeats.
+    Spark samples the ranges anew for every action, so the result is checkpointed to fix them.
     """
-    rows = df.withColumn(BLOCK, magnitude_block(value))
-    group = Window.partitionBy(*by)
-    in_block = Window.partitionBy(*by, BLOCK).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    carried, local = {}, {}
-    for weight, (below, overall) in weights.items():
-        carried[below] = F.sum(weight).over(group.orderBy(BLOCK)) - F.col(weight)
-        carried[overall] = F.sum(weight).over(group)
-        local[below] = F.col(below) + F.sum(weight).over(in_block) - F.col(weight)
-    blocks = rows.groupBy(*by, BLOCK).agg(*(F.sum(weight).alias(weight) for weight in weights))
-    return rows.join(blocks.withColumns(carried).drop(*weights), [*by, BLOCK]).withColumns(local).drop(BLOCK)
-
-
-def with_earlier_max(
-    df: DataFrame, value: str, seq: str, by: Sequence[str], name: str, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Add the greatest `value` among the group's rows with a lower `seq`."""
-    rows = df.withColumn(BLOCK, sequence_block(seq, block_rows))
-    earlier_blocks = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*by, BLOCK).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        rows.groupBy(*by, BLOCK)
-        .agg(F.max(value).alias("_carry"))
-        .withColumn("_carry", F.max("_carry").over(earlier_blocks))
+    ordered = df.orderBy(*[F.asc_nulls_last(key) for key in order])
+    return checkpoint(ordered.withColumns({"block": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}))
+
+
+def with_position(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add `position`, which numbers each group's rows from 1 along `order`; see `sort_into_blocks`."""
+    rows = sort_into_blocks(df, [*by, *order])
+    rows_so_far = F.sum("n_rows").over(Window.partitionBy(*by).orderBy("block"))
+    shifts = (
+        rows.groupBy(*by, "block")
+        .agg(F.count("*").alias("n_rows"), F.max("row_id").alias("last_row_id"))
+        .select(*by, "block", (rows_so_far - F.col("last_row_id")).alias("shift"))
+    )
+    return rows.join(broadcast_if_small(shifts), [*by, "block"]).select(
+        *df.columns, (F.col("row_id") + F.col("shift")).alias("position")
     )
-    earlier_max = F.greatest("_carry", F.max(value).over(earlier_rows))
-    return rows.join(carry, [*by, BLOCK]).withColumn(name, earlier_max).drop(BLOCK, "_carry")
 
 
-def order_check(
-    df: DataFrame,
-    keys: Sequence[ColumnOrName],
-    seq: str,
-    by: Sequence[str],
-    nulls_last: bool = False,
-    block_rows: int = BLOCK_ROWS,
+def check_source_order(
+    df: DataFrame, by: Sequence[str], keys: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Per group, `in_order`: whether the keys never decrease along `seq`.
-
-    A null key fails the check, unless `nulls_last` ranks it after every value.
-    """
-    columns = [as_column(key) for key in keys]
-    key = F.struct(*(part for column in columns for part in (column.isNull(), column)))
-    allowed = F.lit(True) if nulls_last else F.array_min(F.array(*(c.isNotNull() for c in columns)))
-    rows = df.select(*by, seq, sequence_block(seq, block_rows).alias(BLOCK), key.alias("_key"), allowed.alias("_ok"))
-
-    def follows(previous: Column, current: str) -> Column:
-        return F.col("_ok") & F.coalesce(previous <= F.col(current), F.lit(True))
-
+    """Per group, `in_order`: whether the keys, each with nulls last, never decrease along `src_seq`."""
+    sort_key = F.struct(*[part for key in keys for part in (F.isnull(key), key)])
+    rows = df.select(*by, "src_seq", F.floor(F.col("src_seq") / block_rows).alias("block"), sort_key.alias("key"))
+    previous_key = F.lag("key").over(Window.partitionBy(*by, "block").orderBy("src_seq"))
     blocks = (
-        rows.withColumn("_ok", follows(F.lag("_key").over(Window.partitionBy(*by, BLOCK).orderBy(seq)), "_key"))
-        .groupBy(*by, BLOCK)
-        .agg(F.bool_and("_ok").alias("_ok"), F.min("_key").alias("_low"), F.max("_key").alias("_high"))
+        rows.withColumn("steps_back", previous_key > F.col("key"))
+        .groupBy(*by, "block")
+        .agg(F.bool_or("steps_back").alias("steps_back"), F.min("key").alias("lowest"), F.max("key").alias("highest"))
     )
+    previous_highest = F.lag("highest").over(Window.partitionBy(*by).orderBy("block"))
     return (
-        blocks.withColumn("_ok", follows(F.lag("_high").over(Window.partitionBy(*by).orderBy(BLOCK)), "_low"))
+        blocks.withColumn("steps_back", F.col("steps_back") | (previous_highest > F.col("lowest")))
         .groupBy(*by)
-        .agg(F.bool_and("_ok").alias("in_order"))
+        .agg((F.count_if("steps_back") == 0).alias("in_order"))
     )
 
 
-def first_rows(
-    df: DataFrame, order: Sequence[ColumnOrName], n: int, by: Sequence[str], name: str = "position"
+def with_nearest_known(
+    df: DataFrame, by: Sequence[str], columns: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """The first `n` rows of each group, numbered from 1.
+    """Add `row_no`, the row's place in its group along `src_seq`, and two structs for each column.
 
-    Meant for short lists: up to 1,000 rows, Spark cuts each task's share before the shuffle.
+    `<column>_before` and `<column>_after` hold the `row_no` and `value` of the nearest row on that
+    side where the column isn't null, be it the row itself. They are null if there is no such row.
+    """
+    in_block = Window.partitionBy(*by, "block")
+    rows = df.withColumn("block", F.floor(F.col("src_seq") / block_rows))
+    rows = rows.withColumn("row_no", F.row_number().over(in_block.orderBy("src_seq")))
+
+    # Summarise each block by its size and by the first and last known value of every column.
+    row_no, offset = F.col("row_no"), F.col("offset")
+    ends = []
+    for column in columns:
+        known_at = F.when(F.isnotnull(column), row_no)
+        ends += [
+            F.min(known_at).alias(f"{column}_first_at"),
+            F.min_by(column, known_at).alias(f"{column}_first"),
+            F.max(known_at).alias(f"{column}_last_at"),
+            F.max_by(column, known_at).alias(f"{column}_last"),
+        ]
+    blocks = rows.groupBy(*by, "block").agg(F.count("*").alias("n_rows"), *ends)
+
+    # Hand each block the number of rows before it and the nearest known values beyond its borders.
+    earlier_blocks = Window.partitionBy(*by).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    later_blocks = Window.partitionBy(*by).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("offset", F.coalesce(F.sum("n_rows").over(earlier_blocks), F.lit(0)))
+    beyond_borders = []
+    for side, end, other_blocks in [("before", "last", earlier_blocks), ("after", "first", later_blocks)]:
+        for column in columns:
+            known_at = offset + F.col(f"{column}_{end}_at")
+            anchor = F.struct(known_at.alias("row_no"), F.col(f"{column}_{end}").alias("value"))
+            nearest = F.last(F.when(F.isnotnull(known_at), anchor), ignorenulls=True).over(other_blocks)
+            beyond_borders.append(nearest.alias(f"{column}_{side}"))
+    rows = rows.join(blocks.select(*by, "block", "offset", *beyond_borders), [*by, "block"], "left")
+    rows = rows.withColumn("row_no", row_no + offset)
+
+    # Both sides use a running frame; Spark would rescan a frame that ends at the last row for every row.
+    neighbours = {}
+    for side, direction in [("before", F.asc("src_seq")), ("after", F.desc("src_seq"))]:
+        so_far = in_block.orderBy(direction).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for column in columns:
+            anchor = F.when(F.isnotnull(column), F.struct("row_no", F.col(column).alias("value")))
+            name = f"{column}_{side}"
+            neighbours[name] = F.coalesce(F.last(anchor, ignorenulls=True).over(so_far), name)
+    return rows.withColumns(neighbours).drop("block", "offset")
+
+
+def interpolate(df: DataFrame, by: Sequence[str], columns: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Fill nulls linearly by row position along `src_seq`, not by elapsed time, however long the gap.
+
+    Leading and trailing gaps take the nearest known value, and a wholly null series stays null.
     """
-    numbered = df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return numbered.where(F.col(name) <= n)
+    row_no = F.col("row_no")
+    filled = {}
+    for column in columns:
+        start, start_value = F.col(f"{column}_before.row_no"), F.col(f"{column}_before.value")
+        end, end_value = F.col(f"{column}_after.row_no"), F.col(f"{column}_after.value")
+        slope = F.try_divide(end_value - start_value, end - start)
+        filled[column] = F.coalesce(column, start_value + slope * (row_no - start), start_value, end_value)
+    return with_nearest_known(df, by, columns, block_rows).withColumns(filled).select(*df.columns)
+
+
+def validity_spans(reports: DataFrame, by: Sequence[str], time: str, tolerance: timedelta) -> DataFrame:
+    """Prepare the right side of `asof_join`: each report with the span in which it is the one to use.
+
+    A report is valid from its `time` until the next one, but no longer than `tolerance`. Among
+    reports of one time the highest `src_seq` wins. Each is listed under every `slot` that its span
+    touches. The result may be stored and joined many times, as a stream does with each batch.
+    """
+    if tolerance < timedelta(0):
+        raise ValueError("The tolerance must not be negative.")
+    start = F.col(time)
+    values = [column for column in reports.columns if column not in [*by, time]]
+    one_per_time = (
+        reports.where(start.isNotNull())
+        .groupBy(*by, time)
+        .agg(*[F.max_by(column, "src_seq").alias(column) for column in values])
+    )
 
+    # A report soon after midnight may end a span of the day before, so that day gets a copy to look ahead to.
+    own_day = _period(start, DAY_SECONDS)
+    next_start = F.lead(time).over(Window.partitionBy(*by, "day").orderBy(time))
+    slots = F.sequence(_period(start, SLOT_SECONDS), _period(F.col("valid_through"), SLOT_SECONDS))
+    return (
+        one_per_time.withColumn("day", F.explode(F.sequence(_period(start - tolerance, DAY_SECONDS), own_day)))
+        .withColumn("valid_through", F.least(start + tolerance, next_start - timedelta(microseconds=1)))
+        .where(F.col("day") == own_day)
+        .withColumn("slot", F.explode(slots))
+        .drop("day")
+    )
 
-def bounded_sample(
-    df: DataFrame, n: int, key: str, by: Sequence[str], seed: int = 42, name: str = "draw_no"
-) -> DataFrame:
-    """Draw `n` rows of each group without replacement, or all if it has fewer.
 
-    The draw takes the lowest hashes of the unique `key`, so it doesn't depend on the input's
-    layout. A first pass counts the hashes by their leading zeros. That gives each group a cut
-    below which at least `n` and about `2 n` rows at most remain, and only those are ranked.
+def asof_join(events: DataFrame, spans: DataFrame, by: Sequence[str], event_time: str, report_time: str) -> DataFrame:
+    """Attach to every event the whole report whose span holds `event_time`, or nulls.
+
+    Spans never overlap, so each event comes out once. This is an equi-join on group and slot: the
+    events need no window, and adaptive execution splits a slot that holds too many of them.
     """
-    rows = df.withColumn("_ticket", F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1))
-    rows = rows.withColumn("_bits", F.floor(F.log2(F.col("_ticket") + 1.0)))
-    rows_below = F.sum("count").over(Window.partitionBy(*by).orderBy("_bits")) - F.col("count")
-    cuts = (
-        rows.groupBy(*by, "_bits")
-        .count()
-        .withColumn("_needed", rows_below < n)
-        .where("_needed")
-        .groupBy(*by)
-        .agg(F.max("_bits").alias("_cut"))
-    )
-    candidates = rows.join(materialize(cuts), list(by)).where("_bits <= _cut")
-    return first_rows(candidates, ["_ticket", key], n, by, name).drop("_ticket", "_bits", "_cut")
+    left = events.withColumn("slot", _period(F.col(event_time), SLOT_SECONDS))
+    span_keys = {key: f"span_{key}" for key in [*by, "slot"]}
+    same_slot = [F.col(key) == F.col(span_key) for key, span_key in span_keys.items()]
+    in_span = F.col(event_time).between(F.col(report_time), F.col("valid_through"))
+    matched = left.join(spans.drop("src_seq").withColumnsRenamed(span_keys), [*same_slot, in_span], "left")
+    return matched.drop("slot", "valid_through", *span_keys.values())
+
+
+def _period(time: Column, seconds: int) -> Column:
+    """The number of the wall-clock period of that length which holds `time`, whatever the session's zone."""
+    return F.floor((time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long") / seconds)

@@ -1,176 +1,184 @@
-"""Declared layouts of the source tables, and the column groups that the stages share."""
-
-from collections.abc import Mapping
-
-# An airport-year is the unit in which every stage stores and audits its rows.
-DATASET = ("ds_airport", "ds_year")
-# A row's place in its source; unique within a table, possibly with gaps.
-SEQ = "src_seq"
-# Columns that locate a row. They are left out of column counts, repeats and missing-value rates.
-BOOKKEEPING = (*DATASET, SEQ, "position")
-
-FLIGHTS = {
-    "src_seq": "bigint",
-    "flight_year": "int",
-    "flight_quarter": "int",
-    "flight_month": "int",
-    "day_of_month": "int",
-    "day_of_week": "int",
-    "flight_date": "string",
-    "airline": "string",
-    "tail_number": "string",
-    "flight_number": "int",
-    "origin_airport_id": "bigint",
-    "origin": "string",
-    "origin_city_name": "string",
-    "origin_state": "string",
-    "dest_airport_id": "bigint",
-    "dest": "string",
-    "dest_city_name": "string",
-    "dest_state": "string",
-    "crs_dep_time": "double",
-    "dep_time": "double",
-    "dep_delay": "double",
-    "dep_delay_minutes": "double",
-    "dep_del15": "double",
-    "departure_delay_groups": "double",
-    "dep_time_blk": "string",
-    "taxi_out": "double",
-    "wheels_off": "double",
-    "taxi_in": "double",
-    "crs_arr_time": "double",
-    "arr_delay": "double",
-    "arr_del15": "double",
-    "arrival_delay_groups": "double",
-    "cancelled": "double",
-    "cancellation_code": "string",
-    "diverted": "double",
-    "crs_elapsed_time": "double",
-    "distance": "double",
-    "distance_group": "int",
-    "carrier_delay": "double",
-    "weather_delay": "double",
-    "div1_airport": "string",
-    "div2_airport": "string",
-}
-
-AIRPORT_HOURS = {
-    "src_seq": "bigint",
-    "ds_airport": "string",
-    "ds_year": "int",
-    "airport": "string",
-    "report_date": "string",
-    "report_hour": "int",
-    "scheduled_departures": "int",
-    "scheduled_arrivals": "int",
-    "metric_departures": "int",
-    "metric_arrivals": "int",
-    "pct_on_time_gate_departures": "double",
-    "pct_on_time_airport_departures": "double",
-    "pct_on_time_gate_arrivals": "double",
-    "avg_gate_departure_delay": "double",
-    "avg_taxi_out_time": "double",
-    "avg_taxi_out_delay": "double",
-    "avg_airport_departure_delay": "double",
-    "avg_airborne_delay": "double",
-    "avg_taxi_in_delay": "double",
-    "avg_block_delay": "double",
-    "avg_gate_arrival_delay": "double",
-}
-
-WEATHER_OBS = {
-    "src_seq": "bigint",
-    "station": "string",
-    "ds_year": "int",
-    "obs_time": "string",
-    "report_type": "string",
-    "dew_point": "string",
-    "dry_bulb": "string",
-    "precipitation": "string",
-    "weather_type": "string",
-    "humidity": "string",
-    "visibility": "string",
-    "wind_direction": "string",
-    "wind_speed": "string",
-    "wind_gust": "string",
-    "altimeter": "string",
-    "sky_conditions": "string",
-    "daily_max_temp": "string",
-    "monthly_mean_temp": "string",
-    "backup_name": "string",
-    "remarks": "string",
-}
-
-SOURCE_TABLES = {
-    "flights": FLIGHTS,
-    "airport_hours": AIRPORT_HOURS,
-    "weather_obs": WEATHER_OBS,
-    "stations": {"station": "string", "airport": "string"},
-    "flight_files": {"file_path": "string", "csv_text": "string"},
-    "report_pages": {"file_path": "string", "saved_at": "timestamp_ntz", "html": "string"},
-    "report_runs": {
-        "run_name": "string",
-        "airport": "string",
-        "start_date": "date",
-        "end_date": "date",
-        "continue_on_error": "boolean",
-    },
-}
-
-# Source columns that no stage reads. Processing drops them, and a source may lack them.
-UNUSED_COLUMNS = {
-    "flights": (
-        "origin_airport_id",
-        "origin_city_name",
-        "dest_airport_id",
-        "dest_city_name",
-        "dep_time_blk",
-        "taxi_in",
-        "arr_delay",
-        "cancellation_code",
-        "carrier_delay",
-        "weather_delay",
-        "div1_airport",
-        "div2_airport",
-    ),
-    "airport_hours": (
-        "metric_departures",
-        "metric_arrivals",
-        "pct_on_time_gate_departures",
-        "pct_on_time_airport_departures",
-        "pct_on_time_gate_arrivals",
-        "avg_gate_departure_delay",
-        "avg_airport_departure_delay",
-        "avg_block_delay",
-        "avg_gate_arrival_delay",
-    ),
-    "weather_obs": (
-        "report_type",
-        "wind_gust",
-        "altimeter",
-        "sky_conditions",
-        "daily_max_temp",
-        "monthly_mean_temp",
-        "backup_name",
-        "remarks",
-    ),
-}
-
-# The 27 columns of a processed flight.
-STATUS_FLAGS = ("cancelled", "diverted")
-FLIGHT_COLUMNS = tuple(c for c in FLIGHTS if c not in (SEQ, *STATUS_FLAGS, *UNUSED_COLUMNS["flights"]))
-FLIGHT_KEY = ("flight_date", "airline", "flight_number", "origin", "dest", "crs_dep_time")
-DEPARTURE_KEY = ("sched_dep", "airline", "flight_number", "origin", "dest")
-TARGETS = ("dep_del15", "arr_del15")
-
-# The nine columns of a processed airport hour.
-HOUR_KEY = ("airport", "report_date", "report_hour")
-HOUR_AVERAGES = ("avg_taxi_out_time", "avg_taxi_out_delay", "avg_airborne_delay", "avg_taxi_in_delay")
-HOUR_FIGURES = ("scheduled_departures", "scheduled_arrivals", *HOUR_AVERAGES)
-HOUR_COLUMNS = (*HOUR_KEY, *HOUR_FIGURES)
-
-# The eight hourly fields of a raw weather report, and the 17 columns that cleaning makes of them.
-WEATHER_FIELDS = (
+"""Declared schemas of the source tables and of the tables that the stages hand to each other.
+
+All times are wall-clock values without a zone. `src_seq` is a row's place in its source and is
+unique there. A *dataset* is one airport and year, the unit in which tables are stored and audited.
+"""
+
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+FLIGHTS = StructType(
+    [
+        StructField("src_seq", LongType()),
+        StructField("flight_year", IntegerType()),
+        StructField("flight_quarter", IntegerType()),
+        StructField("flight_month", IntegerType()),
+        StructField("day_of_month", IntegerType()),
+        StructField("day_of_week", IntegerType()),
+        StructField("flight_date", StringType()),
+        StructField("airline", StringType()),
+        StructField("tail_number", StringType()),
+        StructField("flight_number", IntegerType()),
+        StructField("origin_airport_id", LongType()),
+        StructField("origin", StringType()),
+        StructField("origin_city_name", StringType()),
+        StructField("origin_state", StringType()),
+        StructField("dest_airport_id", LongType()),
+        StructField("dest", StringType()),
+        StructField("dest_city_name", StringType()),
+        StructField("dest_state", StringType()),
+        StructField("crs_dep_time", DoubleType()),
+        StructField("dep_time", DoubleType()),
+        StructField("dep_delay", DoubleType()),
+        StructField("dep_delay_minutes", DoubleType()),
+        StructField("dep_del15", DoubleType()),
+        StructField("departure_delay_groups", DoubleType()),
+        StructField("dep_time_blk", StringType()),
+        StructField("taxi_out", DoubleType()),
+        StructField("wheels_off", DoubleType()),
+        StructField("taxi_in", DoubleType()),
+        StructField("crs_arr_time", DoubleType()),
+        StructField("arr_delay", DoubleType()),
+        StructField("arr_del15", DoubleType()),
+        StructField("arrival_delay_groups", DoubleType()),
+        StructField("cancelled", DoubleType()),
+        StructField("cancellation_code", StringType()),
+        StructField("diverted", DoubleType()),
+        StructField("crs_elapsed_time", DoubleType()),
+        StructField("distance", DoubleType()),
+        StructField("distance_group", IntegerType()),
+        StructField("carrier_delay", DoubleType()),
+        StructField("weather_delay", DoubleType()),
+        StructField("div1_airport", StringType()),
+        StructField("div2_airport", StringType()),
+    ]
+)
+
+AIRPORT_HOURS = StructType(
+    [
+        StructField("src_seq", LongType()),
+        StructField("ds_airport", StringType()),
+        StructField("ds_year", IntegerType()),
+        StructField("airport", StringType()),
+        StructField("report_date", StringType()),
+        StructField("report_hour", IntegerType()),
+        StructField("scheduled_departures", IntegerType()),
+        StructField("scheduled_arrivals", IntegerType()),
+        StructField("metric_departures", IntegerType()),
+        StructField("metric_arrivals", IntegerType()),
+        StructField("pct_on_time_gate_departures", DoubleType()),
+        StructField("pct_on_time_airport_departures", DoubleType()),
+        StructField("pct_on_time_gate_arrivals", DoubleType()),
+        StructField("avg_gate_departure_delay", DoubleType()),
+        StructField("avg_taxi_out_time", DoubleType()),
+        StructField("avg_taxi_out_delay", DoubleType()),
+        StructField("avg_airport_departure_delay", DoubleType()),
+        StructField("avg_airborne_delay", DoubleType()),
+        StructField("avg_taxi_in_delay", DoubleType()),
+        StructField("avg_block_delay", DoubleType()),
+        StructField("avg_gate_arrival_delay", DoubleType()),
+    ]
+)
+
+WEATHER_OBS = StructType(
+    [
+        StructField("src_seq", LongType()),
+        StructField("station", StringType()),
+        StructField("ds_year", IntegerType()),
+        StructField("obs_time", StringType()),
+        StructField("report_type", StringType()),
+        StructField("dew_point", StringType()),
+        StructField("dry_bulb", StringType()),
+        StructField("precipitation", StringType()),
+        StructField("weather_type", StringType()),
+        StructField("humidity", StringType()),
+        StructField("visibility", StringType()),
+        StructField("wind_direction", StringType()),
+        StructField("wind_speed", StringType()),
+        StructField("wind_gust", StringType()),
+        StructField("altimeter", StringType()),
+        StructField("sky_conditions", StringType()),
+        StructField("daily_max_temp", StringType()),
+        StructField("monthly_mean_temp", StringType()),
+        StructField("backup_name", StringType()),
+        StructField("remarks", StringType()),
+    ]
+)
+
+STATIONS = StructType([StructField("station", StringType()), StructField("airport", StringType())])
+
+FLIGHT_FILES = StructType([StructField("file_path", StringType()), StructField("csv_text", StringType())])
+
+REPORT_PAGES = StructType(
+    [
+        StructField("file_path", StringType()),
+        StructField("saved_at", TimestampNTZType()),
+        StructField("html", StringType()),
+    ]
+)
+
+REPORT_RUNS = StructType(
+    [
+        StructField("run_name", StringType()),
+        StructField("airport", StringType()),
+        StructField("start_date", DateType()),
+        StructField("end_date", DateType()),
+        StructField("continue_on_error", BooleanType()),
+    ]
+)
+
+DATASET = ["ds_airport", "ds_year"]
+
+# The flight columns that analysis uses, those that identify a flight, and the two delay outcomes.
+FLIGHT_COLUMNS = [
+    "flight_year",
+    "flight_quarter",
+    "flight_month",
+    "day_of_month",
+    "day_of_week",
+    "flight_date",
+    "airline",
+    "tail_number",
+    "flight_number",
+    "origin",
+    "origin_state",
+    "dest",
+    "dest_state",
+    "crs_dep_time",
+    "dep_time",
+    "dep_delay",
+    "dep_delay_minutes",
+    "dep_del15",
+    "departure_delay_groups",
+    "taxi_out",
+    "wheels_off",
+    "crs_arr_time",
+    "arr_del15",
+    "arrival_delay_groups",
+    "crs_elapsed_time",
+    "distance",
+    "distance_group",
+]
+FLIGHT_KEY = ["flight_date", "airline", "flight_number", "origin", "dest", "crs_dep_time"]
+TARGETS = ["dep_del15", "arr_del15"]
+
+# The hourly airport columns that analysis uses.
+HOUR_COUNTS = ["scheduled_departures", "scheduled_arrivals"]
+HOUR_AVERAGES = ["avg_taxi_out_time", "avg_taxi_out_delay", "avg_airborne_delay", "avg_taxi_in_delay"]
+HOUR_FIGURES = [*HOUR_COUNTS, *HOUR_AVERAGES]
+HOUR_COLUMNS = ["airport", "report_date", "report_hour", *HOUR_FIGURES]
+
+# The text fields of an hourly weather report, and the numbers that cleaning makes of them.
+HOURLY_FIELDS = [
     "dew_point",
     "dry_bulb",
     "precipitation",
@@ -179,12 +187,48 @@ WEATHER_FIELDS = (
     "visibility",
     "wind_direction",
     "wind_speed",
-)
-WEATHER_MEASURES = ("dew_point", "dry_bulb", "precipitation", "humidity", "visibility", "wind_speed")
-WEATHER_FLAGS = ("rain", "drizzle", "snow", "fog", "mist", "thunderstorm", "freezing_precip", "showers")
-WEATHER_COLUMNS = (*WEATHER_MEASURES, *WEATHER_FLAGS, "precip_occurred", "wind_x", "wind_y")
+]
+WEATHER_MEASURES = ["dew_point", "dry_bulb", "precipitation", "humidity", "visibility", "wind_speed"]
+WEATHER_FLAGS = ["rain", "drizzle", "snow", "fog", "mist", "thunderstorm", "freezing_precip", "showers"]
+WEATHER_COLUMNS = [*WEATHER_MEASURES, *WEATHER_FLAGS, "precip_occurred", "wind_x", "wind_y"]
+
+# How old the matched airport hour and weather report are at scheduled departure.
+MATCH_AGES = ["apt_age_minutes", "obs_age_minutes"]
 
+_ROW_ID = [AIRPORT_HOURS[name] for name in [*DATASET, "src_seq"]]
+_POSITION = StructField("position", LongType())
+_TYPED_FLIGHT = [
+    *(StructField(name, DateType()) if name == "flight_date" else FLIGHTS[name] for name in FLIGHT_COLUMNS),
+    StructField("sched_dep", TimestampNTZType()),
+]
+_TYPED_HOUR = [
+    *(StructField(name, DateType()) if name == "report_date" else AIRPORT_HOURS[name] for name in HOUR_COLUMNS),
+    StructField("hour_start", TimestampNTZType()),
+]
+_TYPED_WEATHER = [
+    StructField("obs_time", TimestampNTZType()),
+    *(StructField(name, DoubleType()) for name in WEATHER_MEASURES),
+    *(StructField(name, IntegerType()) for name in [*WEATHER_FLAGS, "precip_occurred"]),
+    StructField("wind_x", DoubleType()),
+    StructField("wind_y", DoubleType()),
+]
 
-def ddl(columns: Mapping[str, str]) -> str:
-    """Render a name-to-type mapping as a schema string."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+PROCESSED_FLIGHTS = StructType([*_ROW_ID, *(FLIGHTS[name] for name in FLIGHT_COLUMNS)])
+PROCESSED_HOURS = StructType([*_ROW_ID, *(AIRPORT_HOURS[name] for name in HOUR_COLUMNS)])
+PROCESSED_WEATHER = StructType([*_ROW_ID, *(WEATHER_OBS[name] for name in ["obs_time", *HOURLY_FIELDS])])
+
+CLEANED_FLIGHTS = StructType([*_ROW_ID, _POSITION, *_TYPED_FLIGHT])
+CLEANED_HOURS = StructType([*_ROW_ID, _POSITION, *_TYPED_HOUR])
+CLEANED_WEATHER = StructType([*_ROW_ID, _POSITION, *_TYPED_WEATHER])
+
+MERGED = StructType(
+    [
+        *_ROW_ID,
+        *_TYPED_FLIGHT,
+        StructField("lookup_hour", TimestampNTZType()),
+        *(StructField(f"apt_{field.name}", field.dataType) for field in _TYPED_HOUR),
+        StructField("apt_age_minutes", DoubleType()),
+        *_TYPED_WEATHER,
+        StructField("obs_age_minutes", DoubleType()),
+    ]
+)

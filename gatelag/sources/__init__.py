@@ -1 +1 @@
-"""Readers of the raw tables, CSV trees and HTML pages, and the stores that the jobs write to."""
+"""Jobs that turn downloaded CSV files and saved HTML reports into tables, and export CSV again."""

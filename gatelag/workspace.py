@@ -1,66 +1,84 @@
-"""Scratch tables in the cluster's shared checkpoint folder, and helpers that keep its cores busy."""
+"""How jobs use the cluster: its shared folder, its broadcast budget and its idle cores.
+
+Whatever a job keeps between steps goes to the folder named by `spark.checkpoint.dir`, which every
+executor reaches, so losing an executor loses no intermediate result.
+"""
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatelag.files import Folder
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_ACTIONS = 8
-
-K = TypeVar("K")
-V = TypeVar("V")
+# Lookups hold a key and a few numbers per row, so this many rows are some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+MAX_CONCURRENT_ACTIONS = 9
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder that all executors reach. Only a local session may go without one."""
+    """The cluster's checkpoint folder. Only a local session may leave it unset, and gets a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gatelag-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="gatelag-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, which lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
+def scratch_folder(spark: SparkSession, job: str) -> str:
+    """An unused path in the shared folder, for a job that was given no output folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{job}-{uuid4().hex}"
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).make_temporary(f"gatelag-{uuid4().hex}")
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared folder, refusing to go on where a cluster has none."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
-def materialize(df: DataFrame, label: str = "table") -> DataFrame:
-    """Compute `df` once into a scratch table and return a scan of it.
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a derived lookup and mark it for broadcast if it fits; a larger one is joined by shuffle.
 
-    The table cuts lineage and survives the loss of executors. Spark also knows its real size, so
-    a join broadcasts it only while it is below the broadcast threshold and shuffles beyond that.
+    Spark can't estimate the size of an aggregate, and would shuffle the large side before finding out.
     """
-    path = scratch_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    lookup = checkpoint(lookup)
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; a larger one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+def spread_over_cores(documents: DataFrame) -> DataFrame:
+    """Give every core some documents to parse, where they compress into too few file splits.
+
+    A scan with more splits than cores is left alone, so at most one split per core is ever shuffled.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents if documents.rdd.getNumPartitions() > cores else documents.repartition(cores)
+
 
+def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Call `action` on each item from its own thread, so that independent Spark jobs share the cluster.
 
-def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
-    """Run independent Spark actions side by side and return their results under the same keys."""
-    inherit = inheritable_thread_target(spark)
+    The threads inherit the caller's job group and scheduler pool. Results come in the items' order.
+    """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = {key: pool.submit(inherit(action)) for key, action in actions.items()}
-        return {key: future.result() for key, future in futures.items()}
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
+
+
+class Marker:
+    """An empty file that records a finished step, on whichever file system its path names."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def create(self) -> None:
+        self._file_system.createNewFile(self._path)
