@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.workspace import Marker
+from gatelag.workspace import StoragePath
 
 
 def touched_partitions(updates: DataFrame, partition_by: Sequence[str]) -> Column:
@@ -32,7 +32,7 @@ def merge_into_table(
     """
     spark = updates.sparkSession
     staging = f"{path}_staging"
-    staged, applied = Marker(spark, f"{staging}/_STAGED"), Marker(spark, f"{staging}/_APPLIED")
+    staged, applied = StoragePath(spark, f"{staging}/_STAGED"), StoragePath(spark, f"{staging}/_APPLIED")
 
     def apply_staged() -> None:
         (
@@ -43,15 +43,14 @@ def merge_into_table(
             .partitionBy(*partition_by)
             .parquet(path)
         )
-        applied.create()
+        applied.touch()
 
     if staged.exists() and not applied.exists():
         apply_staged()
 
-    # The first merge starts from an empty table.
-    updates.limit(0).write.mode("ignore").partitionBy(*partition_by).parquet(path)
+    StoragePath(spark, path).make_folder()
     stored = spark.read.schema(updates.schema).parquet(path).where(touched_partitions(updates, partition_by))
     rebuilt = reconcile(stored.unionByName(updates))
     rebuilt.hint("rebalance", *partition_by).write.mode("overwrite").parquet(staging)
-    staged.create()
+    staged.touch()
     apply_staged()

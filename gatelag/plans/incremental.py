@@ -13,7 +13,7 @@ from gatelag.plans.airport_hours import keep_hour_columns
 from gatelag.plans.flights import select_departures
 from gatelag.schemas import AIRPORT_HOURS, DATASET, FLIGHTS, HOUR_FIGURES, REPORT_PAGES, STATIONS
 from gatelag.sources.report_pages import FAILURE_COLUMNS, explode_hours, read_reports
-from gatelag.workspace import Marker, checkpoint, scratch_folder, spread_over_cores
+from gatelag.workspace import StoragePath, checkpoint, scratch_folder, spread_over_cores
 
 HOUR_KEY = ["airport", "report_date", "report_hour"]
 HOUR_PARTITIONS = ["airport", "report_year"]
@@ -87,10 +87,10 @@ def upsert_airport_hours(
     The first run on an output folder fills the table from `airport_hours`; later runs only apply pages.
     """
     output_dir = output_dir or scratch_folder(spark, "upsert_airport_hours")
-    initial_load = Marker(spark, f"{output_dir}/finished/initial_hours")
+    initial_load = StoragePath(spark, f"{output_dir}/finished/initial_hours")
     if not initial_load.exists():
         load_initial_hours(spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet"), output_dir)
-        initial_load.create()
+        initial_load.touch()
 
     pages = spark.read.schema(REPORT_PAGES).parquet(f"{input_dir}/report_pages.parquet")
     table = apply_report_pages(spread_over_cores(pages), output_dir, delivery)
@@ -130,13 +130,13 @@ def backfill_late_flights(spark: SparkSession, input_dir: str, output_dir: str |
     flagged = flag_late_departures(departures)
 
     path, counts_path = f"{output_dir}/departures", f"{output_dir}/audits/all/first_load"
-    first_load = Marker(spark, f"{output_dir}/finished/first_departures")
+    first_load = StoragePath(spark, f"{output_dir}/finished/first_departures")
     if not first_load.exists():
         punctual = flagged.where(~F.col("is_late")).drop("is_late")
         punctual.hint("rebalance", *DATASET).write.mode("overwrite").partitionBy(*DATASET).parquet(path)
         stored = spark.read.schema(departures.schema).parquet(path)
         stored.groupBy(*DATASET).agg(F.count("*").alias("first_rows")).write.mode("overwrite").parquet(counts_path)
-        first_load.create()
+        first_load.touch()
 
     late = checkpoint(flagged.where(F.col("is_late")).drop("is_late"))
     deliver_late_departures(late, path)

@@ -66,7 +66,7 @@ from gatelag.schemas import (
     WEATHER_MEASURES,
     WEATHER_OBS,
 )
-from gatelag.workspace import Marker, checkpoint, run_concurrently, scratch_folder
+from gatelag.workspace import StoragePath, checkpoint, run_concurrently, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -402,11 +402,11 @@ def run_stages(
         "merge": {"merge_departures": lambda: run_merge(spark, output_dir, scope, strict)},
     }
     stages = {name: stage for phase in phases.values() for name, stage in phase.items()}
-    markers = {name: Marker(spark, f"{output_dir}/finished/{run_id}/{scope.name}/{name}") for name in stages}
+    markers = {name: StoragePath(spark, f"{output_dir}/finished/{run_id}/{scope.name}/{name}") for name in stages}
 
     def run_stage(name: str) -> None:
         stages[name]()
-        markers[name].create()
+        markers[name].touch()
         logger.info("Finished %s for %s", name, scope.name)
 
     ran = []

@@ -70,15 +70,24 @@ def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
         return [future.result() for future in futures]
 
 
-class Marker:
-    """An empty file that records a finished step, on whichever file system its path names."""
+class StoragePath:
+    """A path on whichever file system Spark resolves it to, for the markers and folders that no writer makes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._file_system.makeQualified(self._path).toUri().getPath()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def create(self) -> None:
+    def touch(self) -> None:
+        """Create an empty file, such as the marker of a finished step."""
         self._file_system.createNewFile(self._path)
+
+    def make_folder(self) -> None:
+        """Create the folder if it is absent. With a declared schema, Spark reads an empty one as an empty table."""
+        self._file_system.mkdirs(self._path)
