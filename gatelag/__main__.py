@@ -5,17 +5,17 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gatelag.functions.scope import Scope
 from gatelag.models import airports, datasets, explanation, selection, training
 from gatelag.plans import airport_hours, flights, incremental, merge, weather
 from gatelag.reports import comparison, conditions, delay_patterns, quality
-from gatelag.sources import flight_files, merged_csv, report_pages
+from gatelag.sources import downloads, flight_files, merged_csv, report_pages
 from gatelag.streaming import departures, monitors
 
 JOB_MODULES = [
-    *[flight_files, report_pages, merged_csv],
+    *[downloads, flight_files, report_pages, merged_csv],
     *[flights, airport_hours, weather, merge, incremental],
     *[quality, delay_patterns, conditions, comparison],
     *[datasets, training, selection, airports, explanation],
@@ -77,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("gatelag").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"gatelag {args.job}").config(map=SESSION_SETTINGS).getOrCreate()
     result = job(spark, args.input, **options)
-    if result is not None:
+    if isinstance(result, DataFrame):
         if args.save_result or "output_dir" not in accepted:
             path = f"{args.output}/results/{args.job}"
             result.write.mode("overwrite").parquet(path)

@@ -41,3 +41,11 @@ def parse_as(text: Column, data_type: DataType) -> Column:
 def normalize_code(code: Column) -> Column:
     """An airport or carrier code in upper case, without outer white space of any kind."""
     return F.upper(F.regexp_replace(code, r"(?U)^\s+|\s+\z", ""))
+
+
+def path_below(uri: Column, folder: str) -> Column:
+    """A file's plain path from an absolute `folder` on, given the encoded URI under which Spark reports it."""
+    path = F.regexp_replace(uri, r"^[^:/]+:(?://[^/]*)?", "")
+    # In a URI a plus sign is just that, but url_decode would take it for a space.
+    decoded = F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
+    return F.substr(decoded, F.lit(len(folder.rstrip("/")) + 2))

@@ -19,6 +19,7 @@ from gatelag.functions.measures import TOLERANCE
 from gatelag.models.datasets import AT_PUSHBACK, cut_dataset, derive_features
 from gatelag.models.training import INFINITIES, MEASURES, evaluate, fit_logistic, with_probability
 from gatelag.plans.merge import full_analysis_view
+from gatelag.schemas import WEATHER_FLAGS
 from gatelag.workspace import checkpoint, run_concurrently, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -147,7 +148,7 @@ def airport_delay_odds(spark: SparkSession, input_dir: str, output_dir: str | No
     """
     output_dir = output_dir or scratch_folder(spark, "airport_delay_odds")
     rows = checkpoint(
-        full_analysis_view(spark, input_dir)
+        full_analysis_view(spark, input_dir, weather_columns=["visibility", "wind_speed", *WEATHER_FLAGS])
         .where(F.col("dep_del15").isin(0, 1))
         .select("ds_airport", F.col("dep_del15").alias("label"), *[F.col(name).cast("double") for name in ODDS_FACTORS])
         .replace(INFINITIES, None)

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from gatelag.functions.measures import TOLERANCE, snap_to_zero
 from gatelag.workspace import checkpoint
 
-# Blocks of values lie on a logarithmic scale: about 0.001 wide near zero and 0.1 percent further out.
-BLOCKS_PER_LOG_UNIT = 1024
-
 
 def count_values(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Value counts per group and `measure`, null included. They are checkpointed, as every use reads them twice."""
@@ -24,16 +21,17 @@ def count_values(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> D
     return checkpoint(counts)
 
 
-def rank_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def rank_values(counts: DataFrame, by: Sequence[str], block_width: float = 1e-3) -> DataFrame:
     """Add `n_below`, the frequency of the group's smaller values, and its `n_values` and `mean_value`.
 
-    A null value keeps its row, with a frequency of 0. Several rows may hold the same value.
+    A null value keeps its row, with a frequency of 0. Several rows may hold the same value. Values
+    are ranked in blocks that are `block_width` wide near zero and that share of their size further out.
     """
     value, n = F.col("value"), F.col("n")
     magnitude = F.least(F.log1p(F.abs(value)), F.lit(1000.0))
     rows = counts.withColumns(
         {
-            "block": F.coalesce(F.floor(F.signum(value) * magnitude * BLOCKS_PER_LOG_UNIT), F.lit(0)),
+            "block": F.coalesce(F.floor(F.signum(value) * magnitude / block_width), F.lit(0)),
             "n": F.when(value.isNotNull(), n).otherwise(0),
         }
     )

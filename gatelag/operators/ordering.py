@@ -67,51 +67,55 @@ def check_source_order(
 def with_nearest_known(
     df: DataFrame, by: Sequence[str], columns: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Add `row_no`, the row's place in its group along `src_seq`, and two structs for each column.
+    """Add, for each column, its nearest non-null values before and after the row along `src_seq`.
 
-    `<column>_before` and `<column>_after` hold the `row_no` and `value` of the nearest row on that
-    side where the column isn't null, be it the row itself. They are null if there is no such row.
+    `<column>_before` and `<column>_after` hold that `value` and its `row_no`, or are null without
+    one. Row numbers, the row's own `row_no` among them, count from the start of the row's block.
     """
-    in_block = Window.partitionBy(*by, "block")
-    rows = df.withColumn("block", F.floor(F.col("src_seq") / block_rows))
-    rows = rows.withColumn("row_no", F.row_number().over(in_block.orderBy("src_seq")))
+    in_block = Window.partitionBy(*by, "block").orderBy("src_seq")
+    rows = (
+        df.withColumn("block", F.floor(F.col("src_seq") / block_rows))
+        .withColumn("row_no", F.row_number().over(in_block))
+        .withColumns({f"{c}_known": F.when(F.isnotnull(c), F.struct("row_no", F.col(c).alias("value"))) for c in columns})
+    )
 
     # Summarise each block by its size and by the first and last known value of every column.
-    row_no, offset = F.col("row_no"), F.col("offset")
     ends = []
     for column in columns:
-        known_at = F.when(F.isnotnull(column), row_no)
+        known_at = f"{column}_known.row_no"
         ends += [
             F.min(known_at).alias(f"{column}_first_at"),
             F.min_by(column, known_at).alias(f"{column}_first"),
             F.max(known_at).alias(f"{column}_last_at"),
             F.max_by(column, known_at).alias(f"{column}_last"),
         ]
-    blocks = rows.groupBy(*by, "block").agg(F.count("*").alias("n_rows"), *ends)
-
-    # Hand each block the number of rows before it and the nearest known values beyond its borders.
-    earlier_blocks = Window.partitionBy(*by).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    later_blocks = Window.partitionBy(*by).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("offset", F.coalesce(F.sum("n_rows").over(earlier_blocks), F.lit(0)))
-    beyond_borders = []
-    for side, end, other_blocks in [("before", "last", earlier_blocks), ("after", "first", later_blocks)]:
-        for column in columns:
-            known_at = offset + F.col(f"{column}_{end}_at")
-            anchor = F.struct(known_at.alias("row_no"), F.col(f"{column}_{end}").alias("value"))
-            nearest = F.last(F.when(F.isnotnull(known_at), anchor), ignorenulls=True).over(other_blocks)
-            beyond_borders.append(nearest.alias(f"{column}_{side}"))
-    rows = rows.join(blocks.select(*by, "block", "offset", *beyond_borders), [*by, "block"], "left")
-    rows = rows.withColumn("row_no", row_no + offset)
-
-    # Both sides use a running frame; Spark would rescan a frame that ends at the last row for every row.
-    neighbours = {}
-    for side, direction in [("before", F.asc("src_seq")), ("after", F.desc("src_seq"))]:
-        so_far = in_block.orderBy(direction).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        for column in columns:
-            anchor = F.when(F.isnotnull(column), F.struct("row_no", F.col(column).alias("value")))
+    in_group = Window.partitionBy(*by).orderBy("block")
+    blocks = (
+        rows.groupBy(*by, "block")
+        .agg(F.count("*").alias("n_rows"), *ends)
+        .withColumn("rows_before", F.sum("n_rows").over(in_group) - F.col("n_rows"))
+    )
+
+    # A row looks within its block first, and else takes what the summaries found beyond the border.
+    # IGNORE NULLS is written as SQL because the Python functions lack it. A frame reaching to the
+    # last row would do the same, but Spark rescans such a frame for every row.
+    rows_before = F.col("rows_before")
+    numbered_ends, beyond_border, renumbered, nearest = {}, {}, {}, {}
+    for column in columns:
+        for side, look, end in [("before", "lag", f"{column}_last"), ("after", "lead", f"{column}_first")]:
             name = f"{column}_{side}"
-            neighbours[name] = F.coalesce(F.last(anchor, ignorenulls=True).over(so_far), name)
-    return rows.withColumns(neighbours).drop("block", "offset")
+            in_group_no = (rows_before + F.col(f"{end}_at")).alias("row_no")
+            numbered_ends[end] = F.when(F.isnotnull(end), F.struct(in_group_no, F.col(end).alias("value")))
+            beyond_border[name] = F.expr(f"{look}({end}) IGNORE NULLS").over(in_group)
+            renumbered[name] = F.col(name).withField("row_no", F.col(f"{name}.row_no") - rows_before)
+            nearest[name] = F.expr(f"{look}({column}_known) IGNORE NULLS").over(in_block)
+    borders = blocks.withColumns(numbered_ends).withColumns(beyond_border).withColumns(renumbered)
+    return (
+        rows.withColumns({f"{name}_in_block": neighbour for name, neighbour in nearest.items()})
+        .join(borders.select(*by, "block", *nearest), [*by, "block"], "left")
+        .withColumns({name: F.coalesce(f"{name}_in_block", name) for name in nearest})
+        .select(*df.columns, "row_no", *nearest)
+    )
 
 
 def interpolate(df: DataFrame, by: Sequence[str], columns: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -119,13 +123,15 @@ def interpolate(df: DataFrame, by: Sequence[str], columns: Sequence[str], block_
 
     Leading and trailing gaps take the nearest known value, and a wholly null series stays null.
     """
+    if not columns:
+        return df
     row_no = F.col("row_no")
     filled = {}
     for column in columns:
         start, start_value = F.col(f"{column}_before.row_no"), F.col(f"{column}_before.value")
         end, end_value = F.col(f"{column}_after.row_no"), F.col(f"{column}_after.value")
-        slope = F.try_divide(end_value - start_value, end - start)
-        filled[column] = F.coalesce(column, start_value + slope * (row_no - start), start_value, end_value)
+        between = start_value + (end_value - start_value) / (end - start) * (row_no - start)
+        filled[column] = F.coalesce(column, between, start_value, end_value)
     return with_nearest_known(df, by, columns, block_rows).withColumns(filled).select(*df.columns)
 
 

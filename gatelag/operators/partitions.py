@@ -19,38 +19,40 @@ def touched_partitions(updates: DataFrame, partition_by: Sequence[str]) -> Colum
 
 
 def merge_into_table(
-    updates: DataFrame, path: str, partition_by: Sequence[str], reconcile: Callable[[DataFrame], DataFrame]
+    updates: DataFrame, path: str, partition_by: Sequence[str], reconcile: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    """Rebuild each partition that `updates` touch as `reconcile` of its stored rows and the updates together.
+    """Rebuild each partition that `updates` touch as `reconcile(stored rows, updates)`.
 
-    `updates` has the table's columns and is read twice. `reconcile` must give the same rows when
-    an update comes again, which makes a rerun harmless.
+    `updates` has the table's columns and is read more than once. `reconcile` must give the same
+    rows when an update comes again, which makes a rerun harmless. A table has one writer at a time.
 
-    Swapping partition folders isn't atomic, and a stop in the middle could lose stored rows. So
-    the rebuilt partitions are first staged in full beside the table, and a merge that finds a
-    complete but unapplied staging table applies it before it reads anything.
+    Swapping partition folders isn't atomic, and a stop in the middle could lose stored rows. So the
+    rebuilt partitions are first staged in full beside the table. A journal gets one entry when they
+    are staged and one when they are applied, and a merge first finishes what an odd entry left open.
     """
     spark = updates.sparkSession
     staging = f"{path}_staging"
-    staged, applied = StoragePath(spark, f"{staging}/_STAGED"), StoragePath(spark, f"{staging}/_APPLIED")
+    journal = StoragePath(spark, f"{staging}/journal")
+
+    def record(step: str) -> None:
+        StoragePath(spark, f"{staging}/journal/{journal.count_entries():09d}_{step}").touch()
 
     def apply_staged() -> None:
         (
             spark.read.schema(updates.schema)
-            .parquet(staging)
+            .parquet(f"{staging}/rows")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(path)
         )
-        applied.touch()
+        record("applied")
 
-    if staged.exists() and not applied.exists():
+    if journal.count_entries() % 2 == 1:
         apply_staged()
 
     StoragePath(spark, path).make_folder()
     stored = spark.read.schema(updates.schema).parquet(path).where(touched_partitions(updates, partition_by))
-    rebuilt = reconcile(stored.unionByName(updates))
-    rebuilt.hint("rebalance", *partition_by).write.mode("overwrite").parquet(staging)
-    staged.touch()
+    reconcile(stored, updates).hint("rebalance", *partition_by).write.mode("overwrite").parquet(f"{staging}/rows")
+    record("staged")
     apply_staged()

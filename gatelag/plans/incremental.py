@@ -13,7 +13,7 @@ from gatelag.plans.airport_hours import keep_hour_columns
 from gatelag.plans.flights import select_departures
 from gatelag.schemas import AIRPORT_HOURS, DATASET, FLIGHTS, HOUR_FIGURES, REPORT_PAGES, STATIONS
 from gatelag.sources.report_pages import FAILURE_COLUMNS, explode_hours, read_reports
-from gatelag.workspace import StoragePath, checkpoint, scratch_folder, spread_over_cores
+from gatelag.workspace import StoragePath, broadcast_if_small, checkpoint, scratch_folder, spread_over_cores
 
 HOUR_KEY = ["airport", "report_date", "report_hour"]
 HOUR_PARTITIONS = ["airport", "report_year"]
@@ -75,8 +75,9 @@ def apply_report_pages(pages: DataFrame, output_dir: str, delivery: str) -> Data
     updates = rows.where(F.isnotnull("report_hour")).withColumns(
         {"src_seq": F.lit(None).cast("long"), "report_year": F.year("report_date")}
     )
-    merge_into_table(updates, f"{output_dir}/current_hours", HOUR_PARTITIONS, keep_newest_hours)
-    return pages.sparkSession.read.schema(updates.schema).parquet(f"{output_dir}/current_hours")
+    path = f"{output_dir}/current_hours"
+    merge_into_table(updates, path, HOUR_PARTITIONS, lambda stored, new: keep_newest_hours(stored.unionByName(new)))
+    return pages.sparkSession.read.schema(updates.schema).parquet(path)
 
 
 def upsert_airport_hours(
@@ -110,12 +111,17 @@ def flag_late_departures(departures: DataFrame) -> DataFrame:
         .select(*DATASET, "flight_date", F.min("first_seq").over(later_days).alias("deadline"))
     )
     is_late = F.coalesce(F.col("src_seq") > F.col("deadline"), F.lit(False))
-    return departures.join(deadlines, [*DATASET, "flight_date"]).select(*departures.columns, is_late.alias("is_late"))
+    with_deadline = departures.join(broadcast_if_small(deadlines), [*DATASET, "flight_date"])
+    return with_deadline.select(*departures.columns, is_late.alias("is_late"))
 
 
 def deliver_late_departures(late: DataFrame, path: str) -> None:
     """Add departures to the stored table. `src_seq` identifies a record, so a correction joins its original."""
-    merge_into_table(late, path, DATASET, lambda rows: rows.dropDuplicates(["src_seq"]))
+
+    def add_unseen(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        return stored.unionByName(delivered.join(stored, "src_seq", "left_anti"))
+
+    merge_into_table(late, path, DATASET, add_unseen)
 
 
 def backfill_late_flights(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -148,7 +154,6 @@ def backfill_late_flights(spark: SparkSession, input_dir: str, output_dir: str |
         .join(spark.read.parquet(counts_path), DATASET, "left")
         .join(late.groupBy(*DATASET).agg(F.count("*").alias("late_rows")), DATASET, "left")
         .fillna(0)
-        .select(
-            *DATASET, "first_rows", "late_rows", "final_rows", "final_delayed", (F.col("late_rows") > 0).alias("rebuilt")
-        )
+        .select(*DATASET, "first_rows", "late_rows", "final_rows", "final_delayed")
+        .withColumn("rebuilt", F.col("late_rows") > 0)
     )

@@ -6,6 +6,7 @@ own airport-year. A departure without a match stays, with nulls, so the merge ne
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,7 @@ from gatelag.schemas import (
     PROCESSED_HOURS,
     PROCESSED_WEATHER,
     STATIONS,
+    WEATHER_COLUMNS,
     WEATHER_FLAGS,
     WEATHER_MEASURES,
     WEATHER_OBS,
@@ -112,7 +114,9 @@ def merge_sources(departures: DataFrame, hours: DataFrame, weather: DataFrame) -
     """The merged table from cleaned departures, hours and weather: a row's identity and 59 columns."""
     weather_spans = validity_spans(weather.drop("position"), DATASET, "obs_time", WEATHER_TOLERANCE)
     with_hours = attach_previous_hour(departures, index_airport_hours(hours))
-    return attach_latest_weather(with_hours, weather_spans).select(*MERGED.names)
+    merged = attach_latest_weather(with_hours, weather_spans)
+    loaded = set(merged.columns)
+    return merged.select(*[name for name in MERGED.names if name in loaded])
 
 
 def with_analysis_columns(merged: DataFrame) -> DataFrame:
@@ -139,11 +143,12 @@ def with_analysis_columns(merged: DataFrame) -> DataFrame:
     return merged.withColumns(helpers)
 
 
-def full_analysis_view(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
+def full_analysis_view(
+    spark: SparkSession, input_dir: str, scope: Scope = ALL, weather_columns: Sequence[str] = WEATHER_COLUMNS
+) -> DataFrame:
     """Every merged column and the eleven helpers, straight from the four raw tables and without storing a stage.
 
-    Nothing is computed here, so a report pays only for what it selects: Spark drops the gap
-    filling of measures that it doesn't use, and the join with airport hours if it needs none.
+    Filling gaps is the dearest step, so a job that uses few `weather_columns` names just those.
     """
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     raw_hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet")
@@ -152,13 +157,13 @@ def full_analysis_view(spark: SparkSession, input_dir: str, scope: Scope = ALL)
 
     departures = select_departures(flights, stations).where(scope.condition)
     hours = with_hour_start(keep_hour_columns(raw_hours)).where(scope.condition)
-    weather = fill_weather_gaps(decode_reports(keep_hourly_reports(observations, stations).where(scope.condition)))
-    return with_analysis_columns(merge_sources(departures, hours, weather))
+    reports = decode_reports(keep_hourly_reports(observations, stations).where(scope.condition))
+    return with_analysis_columns(merge_sources(departures, hours, fill_weather_gaps(reports, weather_columns)))
 
 
 def analysis_view(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Give every merged departure the eleven descriptive helper columns; `full_analysis_view` keeps the rest too."""
-    view = full_analysis_view(spark, input_dir, scope)
+    view = full_analysis_view(spark, input_dir, scope, weather_columns=["visibility", *WEATHER_FLAGS])
     return view.select(*DATASET, "src_seq", *[name for name in view.columns if name not in MERGED.names])
 
 
@@ -280,7 +285,7 @@ def audit_merged(spark: SparkSession, input_dir: str) -> DataFrame:
     """Prove that merging kept every departure and matched nothing from the future, and count what went unmatched."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    return check_merged(select_departures(flights, stations), full_analysis_view(spark, input_dir))
+    return check_merged(select_departures(flights, stations), full_analysis_view(spark, input_dir, weather_columns=[]))
 
 
 def weather_leakage_audit(spark: SparkSession, input_dir: str) -> DataFrame:

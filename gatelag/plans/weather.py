@@ -4,6 +4,8 @@ Cleaning interpolates between the reports before and after a gap, so a filled va
 the future. `point_in_time_weather` is the alternative that only ever looks back.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,23 +94,25 @@ def decode_reports(processed: DataFrame) -> DataFrame:
     )
 
 
-def fill_weather_gaps(decoded: DataFrame) -> DataFrame:
-    """Interpolate each airport-year's measures in source order, and express wind as east and north components.
+def fill_weather_gaps(decoded: DataFrame, columns: Sequence[str] = WEATHER_COLUMNS) -> DataFrame:
+    """The chosen cleaned weather columns, with each airport-year's measures interpolated in source order.
 
-    A direction is interpolated as the unit vector along which the wind blows, so that the middle
-    of 350 and 10 degrees is north and not south.
+    A wind direction is interpolated as the unit vector along which the wind blows, so that the
+    middle of 350 and 10 degrees is north and not south. With the speed it gives `wind_x` and `wind_y`.
     """
-    angle = F.radians("wind_direction")
-    with_heading = decoded.withColumns({"east": -F.sin(angle), "north": -F.cos(angle)}).drop("amount", "wind_direction")
-    filled = interpolate(with_heading, DATASET, [*WEATHER_MEASURES, "east", "north"])
-
-    east, north = F.col("east"), F.col("north")
-    length = F.sqrt(east * east + north * north)
-    speed_per_length = F.when(length >= MIN_HEADING_LENGTH, F.col("wind_speed") / length)
+    series = [name for name in WEATHER_MEASURES if name in columns]
+    results = {name: F.col(name) for name in series}
+    if "wind_x" in columns or "wind_y" in columns:
+        angle, east, north = F.radians("wind_direction"), F.col("east"), F.col("north")
+        decoded = decoded.withColumns({"east": -F.sin(angle), "north": -F.cos(angle)})
+        series = list(dict.fromkeys([*series, "wind_speed", "east", "north"]))
+        length = F.sqrt(east * east + north * north)
+        speed_per_length = F.when(length >= MIN_HEADING_LENGTH, F.col("wind_speed") / length)
+        results |= {"wind_x": east * speed_per_length, "wind_y": north * speed_per_length}
     return (
-        filled.withColumns({"wind_x": east * speed_per_length, "wind_y": north * speed_per_length})
-        .withColumns({name: snap_to_zero(F.col(name)) for name in [*WEATHER_MEASURES, "wind_x", "wind_y"]})
-        .select(*DATASET, "src_seq", "obs_time", *WEATHER_COLUMNS)
+        interpolate(decoded, DATASET, series)
+        .withColumns({name: snap_to_zero(value) for name, value in results.items()})
+        .select(*DATASET, "src_seq", "obs_time", *columns)
     )
 
 
@@ -200,8 +204,8 @@ def wind_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fill gaps in wind speed and direction, respecting the circle, and give the east and north components."""
     observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    filled = fill_weather_gaps(decode_reports(keep_hourly_reports(observations, stations)))
-    return filled.select(*DATASET, "src_seq", "wind_speed", "wind_x", "wind_y")
+    decoded = decode_reports(keep_hourly_reports(observations, stations))
+    return fill_weather_gaps(decoded, ["wind_speed", "wind_x", "wind_y"]).drop("obs_time")
 
 
 def point_in_time_weather(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ The tests compare each job with its statement. Names ending in `_CTE` are shared
 """
 
 from gatelag.schemas import AIRPORT_HOURS, HOURLY_FIELDS
-from gatelag.sources.flight_files import CSV_NAMES, LOADED_TYPES, NUMERIC_FIELDS, REVIEW_FIELDS
+from gatelag.sources.flight_files import LOADED_FIELDS, LOADED_TYPES, NUMERIC_FIELDS, REVIEW_FIELDS
 from gatelag.sources.report_pages import HEADINGS, REPORT_TERMS
 
 DECIMAL = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
@@ -72,7 +72,7 @@ SELECT airport AS ds_airport, kept.year_folder::INTEGER AS ds_year, file_path, r
        {", ".join(REVIEW_FIELDS)}
 FROM kept JOIN headers USING (file_path) JOIN stations ON airport IN (origin, dest)"""
 
-_TEXTS = ", ".join(f"fields[list_position(names, '{csv}')] AS {c}" for c, csv in CSV_NAMES.items())
+_TEXTS = ", ".join(f"fields[list_position(names, '{csv}')] AS {c}" for c, csv in LOADED_FIELDS.items())
 _LOADED = ", ".join(
     f"CASE WHEN {c} NOT IN {MISSING} THEN {typed(c, kind.simpleString())} END AS {c}" for c, kind in LOADED_TYPES.items()
 )

@@ -95,10 +95,10 @@ def stream_daily_delays(
         .withColumn("dep_month", F.trunc("dep_day", "month"))
     )
 
-    def keep_current(versions: DataFrame) -> DataFrame:
+    def keep_current(stored: DataFrame, changed: DataFrame) -> DataFrame:
         # A day's count only ever grows, so the version with the most flights is the current one.
         current = [F.max_by(name, "n_flights").alias(name) for name in ["n_flights", "dep_rate", "arr_rate"]]
-        return versions.groupBy("ds_airport", "dep_day", "dep_month").agg(*current)
+        return stored.unionByName(changed).groupBy("ds_airport", "dep_day", "dep_month").agg(*current)
 
     def store_changed_days(batch: DataFrame, _batch_id: int) -> None:
         merge_into_table(checkpoint(batch), f"{root}/days", ["dep_month"], keep_current)

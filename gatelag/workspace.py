@@ -84,6 +84,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def count_entries(self) -> int:
+        """How many files and folders lie directly in this folder; none if it is absent."""
+        return len(self._file_system.listStatus(self._path)) if self.exists() else 0
+
     def touch(self) -> None:
         """Create an empty file, such as the marker of a finished step."""
         self._file_system.createNewFile(self._path)
