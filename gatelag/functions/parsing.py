@@ -5,7 +5,7 @@ Spark's casts alone are too lenient: they take '1d' and 'NaN' as numbers and '20
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType
 
 DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -28,9 +28,9 @@ def parse_time(text: Column) -> Column:
 
 def parse_as(text: Column, data_type: DataType) -> Column:
     """Read a field as its declared type. An integer may be written '77.00'; fractions and overflows are null."""
-    if data_type == IntegerType():
+    if isinstance(data_type, IntegralType):
         number = text.try_cast("double")
-        return F.when(text.rlike(DECIMAL_NUMBER) & (number % 1 == 0), number.try_cast("int"))
+        return F.when(text.rlike(DECIMAL_NUMBER) & (number % 1 == 0), number.try_cast(data_type))
     if data_type == DoubleType():
         return parse_number(text)
     if data_type == DateType():

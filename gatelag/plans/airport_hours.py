@@ -166,7 +166,7 @@ def audit_hour_convention(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def measure_coverage(timed: DataFrame) -> DataFrame:
     """Observed and expected hours of each timeline, which is one file and one airport code as written."""
-    expected_hours = F.timestamp_diff("HOUR", "first_hour", "last_hour") + 1
+    expected_hours = (F.col("last_hour") - F.col("first_hour")).cast("interval hour").cast("long") + 1
     return (
         timed.dropna(subset=["airport", "audit_time"])
         .groupBy(*DATASET, "airport")
@@ -192,13 +192,15 @@ def find_gaps(timed: DataFrame) -> DataFrame:
     """
     timeline = [*DATASET, "airport"]
     observed = timed.select(*timeline, "audit_time").dropna().distinct()
+    # timestamp_diff would pass through the session's zone and move the hour that daylight saving skips.
+    hours_to_next = (F.col("next_time") - F.col("audit_time")).cast("interval hour").cast("long")
     return (
         observed.withColumn("next_time", F.lead("audit_time").over(Window.partitionBy(*timeline).orderBy("audit_time")))
         .select(
             *timeline,
             (F.col("audit_time") + ONE_HOUR).alias("gap_start"),
             (F.col("next_time") - ONE_HOUR).alias("gap_end"),
-            (F.timestamp_diff("HOUR", "audit_time", "next_time") - 1).alias("n_hours"),
+            (hours_to_next - 1).alias("n_hours"),
         )
         .where(F.col("n_hours") > 0)
     )

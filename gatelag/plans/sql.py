@@ -30,11 +30,12 @@ def snapped(value: str) -> str:
     return f"CASE WHEN abs({value}) < 1e-9 THEN 0 ELSE {value} END"
 
 
+_NAN_AS_NULL = "CASE WHEN NOT isnan({0}) THEN {0} END AS {0}"
 _FLIGHT_DOUBLES = [field.name for field in FLIGHTS if field.dataType.simpleString() == "double"]
 FLIGHTS_CTE = f"""
 extracted AS (
     SELECT airport AS ds_airport, flight_year AS ds_year, flight.* EXCLUDE (airport)
-    FROM (SELECT * REPLACE ({each("nullif({0}, 'NaN') AS {0}", _FLIGHT_DOUBLES)}),
+    FROM (SELECT * REPLACE ({each(_NAN_AS_NULL, _FLIGHT_DOUBLES)}),
                  unnest(list_distinct([origin, dest])) AS airport FROM flights) AS flight
     JOIN stations USING (airport) WHERE flight_year IS NOT NULL
 ),
@@ -52,7 +53,7 @@ departures AS (SELECT * FROM cleaned_flights WHERE origin = ds_airport AND sched
 HOURS_CTE = rf"""
 processed_hours AS (
     SELECT ds_airport, ds_year, src_seq, airport, report_date, report_hour, scheduled_departures, scheduled_arrivals,
-           {each("nullif({0}, 'NaN') AS {0}", HOUR_AVERAGES)}
+           {each(_NAN_AS_NULL, HOUR_AVERAGES)}
     FROM airport_hours
 ),
 audited_hours AS (

@@ -33,7 +33,8 @@ QUALIFY row_number() OVER (PARTITION BY ds_airport ORDER BY obs_time DESC, src_s
 
 STREAM_REPEATED_FLIGHT_KEYS = """
 SELECT min(src_seq) AS first_seq, max(src_seq) AS last_seq, count(*) AS n_rows,
-       flight_date, airline, flight_number, origin, dest, nullif(crs_dep_time, 'NaN') AS crs_dep_time
+       flight_date, airline, flight_number, origin, dest,
+       CASE WHEN NOT isnan(crs_dep_time) THEN crs_dep_time END AS crs_dep_time
 FROM flights GROUP BY ALL HAVING n_rows > 1"""
 
 STREAM_DEPARTURE_CONGESTION = f"""
