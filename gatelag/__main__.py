@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatelag.functions.scope import Scope
 from gatelag.models import airports, datasets, explanation, selection, training
-from gatelag.plans import airport_hours, flights, incremental, merge, weather
+from gatelag.plans import airport_hours, flights, incremental, merge, merged_csv, weather
 from gatelag.reports import comparison, conditions, delay_patterns, quality
-from gatelag.sources import downloads, flight_files, merged_csv, report_pages
+from gatelag.sources import downloads, flight_files, report_pages
 from gatelag.streaming import departures, monitors
 
 JOB_MODULES = [
-    *[downloads, flight_files, report_pages, merged_csv],
-    *[flights, airport_hours, weather, merge, incremental],
+    *[downloads, flight_files, report_pages],
+    *[flights, airport_hours, weather, merge, merged_csv, incremental],
     *[quality, delay_patterns, conditions, comparison],
     *[datasets, training, selection, airports, explanation],
     *[monitors, departures],

@@ -101,7 +101,9 @@ def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: float,
         .mapInPandas(pack_blocks, "ds_airport string, n_rows int, matrix binary")
     )
 
-    scales = [F.when(F.max(name) - F.min(name) >= TOLERANCE, 1 / F.stddev_pop(name)).otherwise(0.0) for name in measures]
+    scales = [
+        F.when(F.max(name) - F.min(name) >= TOLERANCE, 1 / F.stddev_pop(name)).otherwise(0.0) for name in measures
+    ]
     share = F.col("delayed_share")
     models = checkpoint(
         rows.groupBy("ds_airport")
@@ -174,7 +176,8 @@ def shared_vs_airport_models(spark: SparkSession, input_dir: str, output_dir: st
     `models/per_airport`, writes both kinds' metrics per airport, and returns the test flights' scores.
     """
     output_dir = output_dir or scratch_folder(spark, "shared_vs_airport_models")
-    dataset = checkpoint(cut_dataset(derive_features(full_analysis_view(spark, input_dir)), "m1").replace(INFINITIES, None))
+    features = derive_features(full_analysis_view(spark, input_dir))
+    dataset = checkpoint(cut_dataset(features, "m1").replace(INFINITIES, None))
     measures = [name for name in MEASURES if name not in AT_PUSHBACK]
     # The first seven slots are the weekdays, and airlines are hashed into the rest.
     slots = F.array(F.col("dep_weekday") - 1, 7 + F.pmod(F.hash("airline"), F.lit(AIRLINE_SLOTS)))
@@ -210,7 +213,8 @@ def shared_vs_airport_models(spark: SparkSession, input_dir: str, output_dir: st
     )
     scores = spark.read.parquet(path)
 
-    stacked = scores.unpivot(["ds_airport", "label"], ["shared_probability", "airport_probability"], "model", "probability")
+    kinds = ["shared_probability", "airport_probability"]
+    stacked = scores.unpivot(["ds_airport", "label"], kinds, "model", "probability")
     metrics = evaluate(stacked, ["ds_airport", "model"]).select("ds_airport", "model", "n_flights", "auc", "log_loss")
     metrics.write.mode("overwrite").parquet(f"{output_dir}/metrics/shared_vs_airport")
     return scores

@@ -71,8 +71,8 @@ SHUFFLE_GROUP_ROWS = 50_000
 
 # The penalty on squared effects: a level counts as if it had this many more flights at the overall rate.
 EFFECT_PENALTY = 10.0
-# Up to this many levels the normal equations, 72 MB at most, are solved directly, as MLlib does for small models.
-MAX_DIRECT_LEVELS = 3000
+# Up to this many levels the normal equations, 32 MB at most, are solved directly, as MLlib does for small models.
+MAX_DIRECT_LEVELS = 2000
 MAX_SOLVER_STEPS = 200
 SOLVER_TOLERANCE = 1e-10
 LEVEL = ["factor", "factor_level"]
@@ -126,9 +126,10 @@ def explain_flight_predictions(
 ) -> DataFrame:
     """Show for each flight from 2024 on which schedule, airport and weather conditions raised or lowered its risk.
 
-    Writes one row per flight and condition to `explanations/<scenario>`. The logistic model is additive in log odds, so a condition's
-    `log_odds_change` is exactly what it adds to a flight about which nothing is known, whose risk is
-    `base_probability`; a flight's changes add up to its `probability`. Without a model, no rows.
+    Writes one row per flight and condition to `explanations/<scenario>`. The logistic model is
+    additive in log odds, so a condition's `log_odds_change` is exactly what it adds to a flight about
+    which nothing is known, whose risk is `base_probability`. A flight's changes together lead from
+    there to its own `probability`. Without a model there are no rows.
     """
     features = checkpoint(derive_features(full_analysis_view(spark, input_dir)).replace(INFINITIES, None))
     model = fit_logistic(cut_dataset(features, scenario))
@@ -141,7 +142,8 @@ def explain_flight_predictions(
 
     predictors = ["ds_airport", *ALLOWED_PREDICTORS[scenario]]
     log_odds = vector_to_array("rawPrediction")[1]
-    unknown_flight = spark.range(1).select(*[F.lit(None).cast(features.schema[c].dataType).alias(c) for c in predictors])
+    nulls = {name: F.lit(None).cast(features.schema[name].dataType) for name in predictors}
+    unknown_flight = spark.range(1, numPartitions=1).withColumns(nulls)
     base_log_odds = model.transform(unknown_flight).select(log_odds).first()[0]
 
     # Score one copy of the flight per condition, in which all other predictors are unknown.
@@ -215,11 +217,12 @@ def solve_effects_iteratively(levels: DataFrame, overlaps: DataFrame) -> tuple[D
         multipliers = state.groupBy("factor").agg(F.sum(n * residual / diagonal) / F.sum(n * (n / diagonal))).collect()
         multiplier = F.create_map(*[F.lit(part) for row in multipliers for part in row])[F.col("factor")]
         state = state.withColumn("residual", residual - multiplier * n)
-        error, largest_move = state.agg(F.sum(residual * residual / diagonal), F.max(F.abs(residual / diagonal))).first()
+        move = residual / diagonal
+        error, largest_move = state.agg(F.sum(residual * move), F.max(F.abs(move))).first()
         if largest_move < SOLVER_TOLERANCE:
             return state, True
 
-        state = state.withColumn("direction", residual / diagonal + direction * (error / previous_error))
+        state = state.withColumn("direction", move + direction * (error / previous_error))
         pulls = (
             state.select(*LEVEL, "direction")
             .toDF("other_factor", "other_level", "direction")
@@ -282,4 +285,5 @@ def adjusted_delay_rates(
         logger.warning("The effects of %d levels didn't converge", n_levels)
     convergence = levels.groupBy("factor").agg(F.count("*").alias("n_levels"), F.lit(converged).alias("converged"))
     convergence.write.mode("overwrite").parquet(f"{output_dir}/audits/all/adjusted_delay_rates")
-    return effects.select(*LEVEL, "n_flights", "raw_rate", ((F.col("effect") + overall_share) * 100).alias("adjusted_rate"))
+    adjusted_rate = (F.col("effect") + overall_share) * 100
+    return effects.select(*LEVEL, "n_flights", "raw_rate", adjusted_rate.alias("adjusted_rate"))

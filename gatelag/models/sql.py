@@ -19,7 +19,8 @@ FROM analysis"""
 
 MODEL_DATASETS = f"""
 SELECT scenario, src_seq,
-       CASE WHEN sched_dep < '2023-01-01' THEN 'train' WHEN sched_dep < '2024-01-01' THEN 'dev' ELSE 'test' END AS split,
+       CASE WHEN sched_dep < '2023-01-01' THEN 'train' WHEN sched_dep < '2024-01-01' THEN 'dev'
+            ELSE 'test' END AS split,
        outcome::INTEGER AS label,
        * EXCLUDE (scenario, outcome, src_seq, sched_dep, dep_time, dep_delay, dep_del15, arr_del15),
        {each("CASE WHEN scenario = 'm2b' THEN {0} END AS {0}", ["dep_time", "dep_delay"])}

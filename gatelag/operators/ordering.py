@@ -69,50 +69,54 @@ def with_nearest_known(
 ) -> DataFrame:
     """Add, for each column, its nearest non-null values before and after the row along `src_seq`.
 
-    `<column>_before` and `<column>_after` hold that `value` and its `row_no`, or are null without
-    one. Row numbers, the row's own `row_no` among them, count from the start of the row's block.
+    The structs `<column>_before` and `<column>_after` hold that `value` and its `row_no`, or two nulls
+    without one. Row numbers, the row's own `row_no` among them, count from the start of the row's
+    block. All the columns must have one type.
     """
     in_block = Window.partitionBy(*by, "block").orderBy("src_seq")
-    rows = (
-        df.withColumn("block", F.floor(F.col("src_seq") / block_rows))
-        .withColumn("row_no", F.row_number().over(in_block))
-        .withColumns({f"{c}_known": F.when(F.isnotnull(c), F.struct("row_no", F.col(c).alias("value"))) for c in columns})
-    )
+    rows = df.withColumn("block", F.floor(F.col("src_seq") / block_rows))
+    rows = rows.withColumn("row_no", F.row_number().over(in_block))
 
-    # Summarise each block by its size and by the first and last known value of every column.
+    # Summarise each block and column by its first and last known value.
     ends = []
     for column in columns:
-        known_at = f"{column}_known.row_no"
-        ends += [
-            F.min(known_at).alias(f"{column}_first_at"),
-            F.min_by(column, known_at).alias(f"{column}_first"),
-            F.max(known_at).alias(f"{column}_last_at"),
-            F.max_by(column, known_at).alias(f"{column}_last"),
-        ]
-    in_group = Window.partitionBy(*by).orderBy("block")
-    blocks = (
+        at = F.when(F.isnotnull(column), F.col("row_no"))
+        ends.append(F.struct(F.min(at), F.min_by(column, at), F.max(at), F.max_by(column, at)).alias(column))
+    summaries = (
         rows.groupBy(*by, "block")
         .agg(F.count("*").alias("n_rows"), *ends)
-        .withColumn("rows_before", F.sum("n_rows").over(in_group) - F.col("n_rows"))
+        .repartition(*by)
+        .unpivot([*by, "block", "n_rows"], list(columns), "column", "ends")
+        .select(*by, "block", "column", "n_rows", "ends.*")
+        .toDF(*by, "block", "column", "n_rows", "first_at", "first", "last_at", "last")
     )
 
-    # A row looks within its block first, and else takes what the summaries found beyond the border.
-    # IGNORE NULLS is written as SQL because the Python functions lack it. A frame reaching to the
-    # last row would do the same, but Spark rescans such a frame for every row.
+    # From the summaries alone, find the nearest known values beyond each block's borders.
+    in_series = Window.partitionBy(*by, "column")
     rows_before = F.col("rows_before")
-    numbered_ends, beyond_border, renumbered, nearest = {}, {}, {}, {}
+    borders = summaries.withColumn("rows_before", F.sum("n_rows").over(in_series.orderBy("block")) - F.col("n_rows"))
+    for side, end, order in [("before", "last", F.asc("block")), ("after", "first", F.desc("block"))]:
+        other_blocks = in_series.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        row_no = F.last(rows_before + F.col(f"{end}_at"), ignorenulls=True).over(other_blocks) - rows_before
+        value = F.last(end, ignorenulls=True).over(other_blocks)
+        borders = borders.withColumn(side, F.struct(row_no.alias("row_no"), value.alias("value")))
+    borders = (
+        borders.groupBy(*by, "block")
+        .pivot("column", list(columns))
+        .agg(F.first("before").alias("before"), F.first("after").alias("after"))
+    )
+
+    # A row looks within its block first. IGNORE NULLS is written as SQL because the Python functions
+    # lack it; a frame reaching to the last row would do the same, but is rescanned for every row.
+    known, nearest = {}, {}
     for column in columns:
-        for side, look, end in [("before", "lag", f"{column}_last"), ("after", "lead", f"{column}_first")]:
-            name = f"{column}_{side}"
-            in_group_no = (rows_before + F.col(f"{end}_at")).alias("row_no")
-            numbered_ends[end] = F.when(F.isnotnull(end), F.struct(in_group_no, F.col(end).alias("value")))
-            beyond_border[name] = F.expr(f"{look}({end}) IGNORE NULLS").over(in_group)
-            renumbered[name] = F.col(name).withField("row_no", F.col(f"{name}.row_no") - rows_before)
-            nearest[name] = F.expr(f"{look}({column}_known) IGNORE NULLS").over(in_block)
-    borders = blocks.withColumns(numbered_ends).withColumns(beyond_border).withColumns(renumbered)
+        known[f"{column}_known"] = F.when(F.isnotnull(column), F.struct("row_no", F.col(column).alias("value")))
+        nearest[f"{column}_before"] = F.expr(f"lag(`{column}_known`) IGNORE NULLS").over(in_block)
+        nearest[f"{column}_after"] = F.expr(f"lead(`{column}_known`) IGNORE NULLS").over(in_block)
     return (
-        rows.withColumns({f"{name}_in_block": neighbour for name, neighbour in nearest.items()})
-        .join(borders.select(*by, "block", *nearest), [*by, "block"], "left")
+        rows.withColumns(known)
+        .withColumns({f"{name}_in_block": neighbour for name, neighbour in nearest.items()})
+        .join(borders, [*by, "block"], "left")
         .withColumns({name: F.coalesce(f"{name}_in_block", name) for name in nearest})
         .select(*df.columns, "row_no", *nearest)
     )

@@ -56,7 +56,7 @@ def select_departures(flights: DataFrame, stations: DataFrame) -> DataFrame:
     outbound = flights.withColumns({"ds_airport": F.col("origin"), "ds_year": F.col("flight_year")})
     return (
         with_scheduled_departure(keep_completed(outbound))
-        .where(F.isnotnull("ds_year") & F.isnotnull("sched_dep"))
+        .where(F.isnotnull("ds_year") & F.isnotnull("flight_date") & F.col("crs_dep_time").try_cast("int").isNotNull())
         .join(stations.select(F.col("airport").alias("ds_airport")), "ds_airport", "left_semi")
     )
 

@@ -119,6 +119,19 @@ def merge_sources(departures: DataFrame, hours: DataFrame, weather: DataFrame) -
     return merged.select(*[name for name in MERGED.names if name in loaded])
 
 
+def merge_raw_tables(spark: SparkSession, raw_dir: str, scope: Scope, weather_columns: Sequence[str]) -> DataFrame:
+    """The merged rows as one plan over the four raw tables, with the chosen weather columns."""
+    flights = spark.read.schema(FLIGHTS).parquet(f"{raw_dir}/flights.parquet")
+    raw_hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{raw_dir}/airport_hours.parquet")
+    observations = spark.read.schema(WEATHER_OBS).parquet(f"{raw_dir}/weather_obs.parquet")
+    stations = spark.read.schema(STATIONS).parquet(f"{raw_dir}/stations.parquet")
+
+    departures = select_departures(flights, stations).where(scope.condition)
+    hours = with_hour_start(keep_hour_columns(raw_hours)).where(scope.condition)
+    reports = decode_reports(keep_hourly_reports(observations, stations).where(scope.condition))
+    return merge_sources(departures, hours, fill_weather_gaps(reports, weather_columns))
+
+
 def with_analysis_columns(merged: DataFrame) -> DataFrame:
     """Add the eleven descriptive columns that reports share. One whose inputs weren't loaded is skipped."""
     loaded = set(merged.columns)
@@ -146,19 +159,16 @@ def with_analysis_columns(merged: DataFrame) -> DataFrame:
 def full_analysis_view(
     spark: SparkSession, input_dir: str, scope: Scope = ALL, weather_columns: Sequence[str] = WEATHER_COLUMNS
 ) -> DataFrame:
-    """Every merged column and the eleven helpers, straight from the four raw tables and without storing a stage.
+    """Every merged column and the eleven helpers, which is what reports and models start from.
 
-    Filling gaps is the dearest step, so a job that uses few `weather_columns` names just those.
+    If `input_dir` is the output folder of a merge, its stored `merged` table is read. Otherwise the
+    four raw tables are cleaned and merged here, without storing a stage. Filling gaps is the dearest
+    step of that, so a job that uses few `weather_columns` names just those.
     """
-    flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
-    raw_hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet")
-    observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
-    stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-
-    departures = select_departures(flights, stations).where(scope.condition)
-    hours = with_hour_start(keep_hour_columns(raw_hours)).where(scope.condition)
-    reports = decode_reports(keep_hourly_reports(observations, stations).where(scope.condition))
-    return with_analysis_columns(merge_sources(departures, hours, fill_weather_gaps(reports, weather_columns)))
+    if StoragePath(spark, f"{input_dir}/merged").exists():
+        stored = spark.read.schema(MERGED).parquet(f"{input_dir}/merged")
+        return with_analysis_columns(stored.where(scope.condition).select(*MERGED.names))
+    return with_analysis_columns(merge_raw_tables(spark, input_dir, scope, weather_columns))
 
 
 def analysis_view(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
@@ -177,8 +187,7 @@ def merge_departures(
     """
     path = f"{output_dir or scratch_folder(spark, 'merge_departures')}/merged"
     (
-        full_analysis_view(spark, input_dir, scope)
-        .select(*MERGED.names)
+        merge_raw_tables(spark, input_dir, scope, WEATHER_COLUMNS)
         .hint("rebalance", *DATASET)
         .sortWithinPartitions(*DATASET, "sched_dep", "src_seq")
         .write.mode("overwrite")
@@ -297,11 +306,12 @@ def weather_leakage_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     # Stand each known value's report time in for the value. The struct tells "known, untimed" from "unknown".
     reports = decode_reports(keep_hourly_reports(observations, stations))
     known_at = [F.when(F.isnotnull(name), F.struct("obs_time")).alias(name) for name in WEATHER_MEASURES]
-    neighbours = with_nearest_known(reports.select(*DATASET, "src_seq", "obs_time", *known_at), DATASET, WEATHER_MEASURES)
+    report_times = reports.select(*DATASET, "src_seq", "obs_time", *known_at)
+    neighbours = with_nearest_known(report_times, DATASET, WEATHER_MEASURES)
 
     provenance, findings = [], []
     for name in WEATHER_MEASURES:
-        was_filled = F.isnull(name) & F.coalesce(f"{name}_before", f"{name}_after").isNotNull()
+        was_filled = F.isnull(name) & F.coalesce(f"{name}_before.value", f"{name}_after.value").isNotNull()
         provenance += [was_filled.alias(f"{name}_filled"), F.col(f"{name}_after.value.obs_time").alias(f"{name}_next")]
         leaks = F.col(f"{name}_filled") & (F.col(f"{name}_next") > F.col("sched_dep"))
         findings.append(

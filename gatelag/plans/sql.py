@@ -5,6 +5,7 @@ as-of join, so they also check that the jobs' block-wise forms change nothing. N
 `_CTE` are shared building blocks.
 """
 
+from gatelag.plans.weather import CONDITION_CODES
 from gatelag.schemas import (
     FLIGHT_COLUMNS,
     FLIGHT_KEY,
@@ -68,11 +69,12 @@ audited_hours AS (
 cleaned_hours AS (
     SELECT ds_airport, ds_year, src_seq,
            row_number() OVER (PARTITION BY ds_airport, ds_year ORDER BY code, audit_time, src_seq) AS position,
-           airport, day AS report_date, report_hour, {", ".join(HOUR_FIGURES)}, day + to_hours(report_hour) AS hour_start
+           airport, day AS report_date, report_hour, {", ".join(HOUR_FIGURES)},
+           day + to_hours(report_hour) AS hour_start
     FROM audited_hours
 )"""
 
-_WHOLE_WORD_FLAGS = {"rain": "RA", "drizzle": "DZ", "snow": "SN", "fog": "FG", "mist": "BR", "thunderstorm": "TS", "showers": "SH"}
+_WHOLE_WORD_FLAGS = {flag: code for flag, code in CONDITION_CODES.items() if flag != "freezing_precip"}
 _FLAGS = ", ".join(f"list_contains(words, '{code}')::INTEGER AS {flag}" for flag, code in _WHOLE_WORD_FLAGS.items())
 _NUMBERS = ["dew_point", "dry_bulb", "humidity", "visibility", "wind_speed", "wind_direction"]
 _SERIES = [*WEATHER_MEASURES, "east", "north"]
@@ -184,7 +186,8 @@ SELECT ds_airport, ds_year, count(*) AS n_rows, count(*) - count(flight_date) AS
        count(*) FILTER (coalesce(day_of_month <> day(flight_date), true)) AS day_mismatches,
        count(*) FILTER (coalesce(day_of_week NOT BETWEEN 1 AND 7, true)) AS bad_weekdays,
        bool_and(flight_date IS NOT NULL AND coalesce(previous <= flight_date, true)) AS in_order
-FROM (SELECT *, lag(flight_date) OVER (PARTITION BY ds_airport, ds_year ORDER BY src_seq) AS previous FROM cleaned_flights)
+FROM (SELECT *, lag(flight_date) OVER (PARTITION BY ds_airport, ds_year ORDER BY src_seq) AS previous
+      FROM cleaned_flights)
 GROUP BY ds_airport, ds_year"""
 
 AUDIT_FLIGHT_DUPLICATES = f"""
@@ -193,7 +196,8 @@ SELECT ds_airport, ds_year, count(*) AS n_rows,
        count(*) - count(DISTINCT row({", ".join(FLIGHT_COLUMNS)})) AS surplus_rows,
        count(DISTINCT row({", ".join(FLIGHT_KEY)})) FILTER (copies > 1) AS repeated_keys,
        count(*) FILTER (copies > 1) AS repeated_key_rows
-FROM (SELECT *, count(*) OVER (PARTITION BY ds_airport, ds_year, {", ".join(FLIGHT_KEY)}) AS copies FROM cleaned_flights)
+FROM (SELECT *, count(*) OVER (PARTITION BY ds_airport, ds_year, {", ".join(FLIGHT_KEY)}) AS copies
+      FROM cleaned_flights)
 GROUP BY ALL"""
 
 _CLOCKS = ["crs_dep_time", "dep_time", "wheels_off", "crs_arr_time"]
@@ -208,7 +212,8 @@ GROUP BY ALL"""
 AUDIT_FLIGHT_RANGES = f"""
 WITH {FLIGHTS_CTE}
 SELECT ds_airport, ds_year, count(*) AS n_rows, count(*) FILTER (dep_delay_minutes < 0) AS negative_delay_minutes,
-       count(*) FILTER (taxi_out < 0) AS negative_taxi_out, count(*) FILTER (crs_elapsed_time <= 0) AS nonpositive_elapsed,
+       count(*) FILTER (taxi_out < 0) AS negative_taxi_out,
+       count(*) FILTER (crs_elapsed_time <= 0) AS nonpositive_elapsed,
        count(*) FILTER (distance <= 0) AS nonpositive_distance,
        count(*) FILTER (dep_del15 IS NULL OR dep_del15 NOT IN (0, 1)) AS bad_dep_del15,
        count(*) FILTER (arr_del15 IS NULL OR arr_del15 NOT IN (0, 1)) AS bad_arr_del15
@@ -280,7 +285,8 @@ PROCESS_WEATHER = f"WITH {WEATHER_CTE} SELECT * FROM processed_weather"
 CLEAN_WEATHER = f"WITH {WEATHER_CTE} SELECT * FROM cleaned_weather"
 
 WEATHER_CONDITION_FLAGS = f"""
-WITH {WEATHER_CTE} SELECT ds_airport, ds_year, src_seq, amount, {", ".join(WEATHER_FLAGS)}, precip_occurred FROM decoded"""
+WITH {WEATHER_CTE}
+SELECT ds_airport, ds_year, src_seq, amount, {", ".join(WEATHER_FLAGS)}, precip_occurred FROM decoded"""
 
 WIND_COMPONENTS = f"""
 WITH {WEATHER_CTE} SELECT ds_airport, ds_year, src_seq, wind_speed, wind_x, wind_y FROM cleaned_weather"""
@@ -294,7 +300,8 @@ FROM decoded WHERE obs_time IS NOT NULL WINDOW history AS (PARTITION BY ds_airpo
 AUDIT_WEATHER_TIMES = f"""
 WITH {WEATHER_CTE}
 SELECT ds_airport, ds_year, count(*) AS n_rows, count(*) - count(obs_time) AS null_times,
-       count(*) FILTER (year(obs_time) <> ds_year) AS outside_year, min(obs_time) AS first_time, max(obs_time) AS last_time,
+       count(*) FILTER (year(obs_time) <> ds_year) AS outside_year,
+       min(obs_time) AS first_time, max(obs_time) AS last_time,
        count(*) FILTER (copies > 1) AS repeated_time_rows,
        count(*) - count(DISTINCT row(obs_time, {each("round({0}, 9)", WEATHER_COLUMNS)})) AS surplus_rows,
        bool_and(obs_time IS NOT NULL AND coalesce(previous <= obs_time, true)) AS in_order
@@ -308,7 +315,8 @@ WITH {WEATHER_CTE}
 SELECT ds_airport, ds_year, count(*) AS n_rows, count(*) FILTER (precipitation < 0) AS negative_precipitation,
        count(*) FILTER (visibility < 0) AS negative_visibility, count(*) FILTER (wind_speed < 0) AS negative_wind,
        count(*) FILTER (humidity IS NULL OR round(humidity, 9) NOT BETWEEN 0 AND 100) AS bad_humidity,
-       {each("count(*) FILTER (coalesce({0}, 2) NOT IN (0, 1))", [*WEATHER_FLAGS, "precip_occurred"], " + ")} AS bad_flags,
+       {each("count(*) FILTER (coalesce({0}, 2) NOT IN (0, 1))", [*WEATHER_FLAGS, "precip_occurred"], " + ")}
+           AS bad_flags,
        count(*) FILTER (precip_occurred <> (coalesce(precipitation, 0) > 0 OR rain + snow + drizzle > 0)::INTEGER)
            AS precip_mismatches,
        count(*) FILTER (gap > 0.001) AS wind_mismatches, {snapped("max(gap)")} AS max_wind_gap

@@ -251,7 +251,8 @@ def check_weather_times(cleaned: DataFrame) -> DataFrame:
         F.min("obs_time").alias("first_time"),
         F.max("obs_time").alias("last_time"),
     )
-    rounded = cleaned.withColumns({name: without_noise(F.col(name)) for name in [*WEATHER_MEASURES, "wind_x", "wind_y"]})
+    interpolated = [*WEATHER_MEASURES, "wind_x", "wind_y"]
+    rounded = cleaned.withColumns({name: without_noise(F.col(name)) for name in interpolated})
     repeats = count_repeats(rounded, DATASET, ["obs_time"], WEATHER_COLUMNS).select(
         *DATASET, F.col("repeated_key_rows").alias("repeated_time_rows"), "surplus_rows"
     )
@@ -303,19 +304,19 @@ def rank_intervals(reports: DataFrame) -> DataFrame:
     day's distinct times or one airport-year's days.
     """
     times = reports.select(*DATASET, "obs_time").dropna().distinct().withColumn("day", F.col("obs_time").cast("date"))
-    within_days = times.select(
-        *DATASET, "obs_time", F.lag("obs_time").over(Window.partitionBy(*DATASET, "day").orderBy("obs_time")).alias("last")
-    )
+    earlier_that_day = F.lag("obs_time").over(Window.partitionBy(*DATASET, "day").orderBy("obs_time"))
+    end_of_earlier_day = F.lag("day_end").over(Window.partitionBy(*DATASET).orderBy("day"))
+    within_days = times.select(*DATASET, "obs_time", earlier_that_day.alias("previous"))
     between_days = (
         times.groupBy(*DATASET, "day")
         .agg(F.min("obs_time").alias("obs_time"), F.max("obs_time").alias("day_end"))
-        .select(*DATASET, "obs_time", F.lag("day_end").over(Window.partitionBy(*DATASET).orderBy("day")).alias("last"))
+        .select(*DATASET, "obs_time", end_of_earlier_day.alias("previous"))
     )
     commonest_first = Window.partitionBy(*DATASET).orderBy(F.desc("n_gaps"), "gap_seconds")
     return (
         within_days.unionByName(between_days)
-        .where(F.isnotnull("last"))
-        .groupBy(*DATASET, (F.col("obs_time") - F.col("last")).cast("long").alias("gap_seconds"))
+        .where(F.isnotnull("previous"))
+        .groupBy(*DATASET, (F.col("obs_time") - F.col("previous")).cast("long").alias("gap_seconds"))
         .agg(F.count("*").alias("n_gaps"))
         .select(*DATASET, F.row_number().over(commonest_first).alias("position"), "gap_seconds", "n_gaps")
         .where(F.col("position") <= COMMONEST_INTERVALS)
@@ -326,4 +327,4 @@ def weather_interval_frequencies(spark: SparkSession, input_dir: str) -> DataFra
     """Find the ten commonest gaps between consecutive weather reports of each airport-year."""
     observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    return rank_intervals(keep_hourly_reports(observations, stations).withColumn("obs_time", parse_time(F.col("obs_time"))))
+    return rank_intervals(decode_reports(keep_hourly_reports(observations, stations)))

@@ -44,7 +44,8 @@ def long_form(table: str, measures: list[str]) -> str:
 
 def filled_counts(source: str, table: str, site: str, columns: list[str]) -> str:
     """SQL for the `n_rows` and each column's `n_filled` per site and year of a table."""
-    return f"""SELECT '{source}' AS source, site, ds_year, n_rows, unnest({columns}) AS column_name, unnest(n) AS n_filled
+    return f"""
+        SELECT '{source}' AS source, site, ds_year, n_rows, unnest({columns}) AS column_name, unnest(n) AS n_filled
         FROM (SELECT {site} AS site, ds_year, count(*) AS n_rows, [{each("count({0})", columns)}] AS n
               FROM {table} GROUP BY 1, 2)"""
 
@@ -52,10 +53,12 @@ def filled_counts(source: str, table: str, site: str, columns: list[str]) -> str
 def binned(edges_by: str, bins: int) -> str:
     """SQL for the histogram of `kept` values per airport-year and measure, on edges shared within `edges_by`."""
     return f"""
-    SELECT ds_airport, ds_year, measure, bin_no::INTEGER AS bin_no, {snapped("low + (bin_no - 1) * width")} AS lower_edge,
+    SELECT ds_airport, ds_year, measure, bin_no::INTEGER AS bin_no,
+           {snapped("low + (bin_no - 1) * width")} AS lower_edge,
            {snapped("low + bin_no * width")} AS upper_edge,
            coalesce(sum(n) FILTER (value >= low + (bin_no - 1) * width - 1e-9
-                                   AND (value < low + bin_no * width - 1e-9 OR bin_no = {bins})), 0)::BIGINT AS n_flights
+                                   AND (value < low + bin_no * width - 1e-9 OR bin_no = {bins})), 0)::BIGINT
+               AS n_flights
     FROM (SELECT *, lowest - margin AS low, (highest - lowest + 2 * margin) / {bins} AS width,
                  unnest(generate_series(1, {bins})) AS bin_no
           FROM (SELECT *, min(value) OVER edges AS lowest, max(value) OVER edges AS highest,
@@ -78,7 +81,8 @@ def boxed(by: str) -> str:
 
 def capped(values: str, by: str, fraction: float) -> str:
     """SQL for long-form values with their group's quantile as `cap`."""
-    return f"{values} JOIN (SELECT {by}, quantile_cont(value, {fraction}) AS cap FROM {values} GROUP BY ALL) USING ({by})"
+    caps = f"(SELECT {by}, quantile_cont(value, {fraction}) AS cap FROM {values} GROUP BY ALL)"
+    return f"{values} JOIN {caps} USING ({by})"
 
 
 QUALITY_REPORT = f"""
@@ -89,7 +93,8 @@ SELECT ds_airport, ds_year, count(*) AS n_flights, min(sched_dep) AS first_depar
        count(*) FILTER (copies > 1) AS repeated_key_rows,
        100 * surplus_rows / n_flights AS surplus_pct, 100 * repeated_key_rows / n_flights AS repeated_key_pct,
        {each("bool_or({0} IS NULL)::INTEGER", VIEW_COLUMNS, " + ")} AS columns_with_nulls
-FROM (SELECT *, count(*) OVER (PARTITION BY ds_airport, ds_year, sched_dep, airline, flight_number, origin, dest) AS copies
+FROM (SELECT *, count(*) OVER (PARTITION BY ds_airport, ds_year, sched_dep, airline, flight_number, origin, dest)
+                 AS copies
       FROM analysis)
 GROUP BY ds_airport, ds_year"""
 
@@ -106,7 +111,8 @@ profile AS (
 )
 SELECT ds_airport, ds_year, column_name, data_type, n_filled, n_rows - n_filled AS n_missing,
        100 * n_missing / n_rows AS missing_pct, n_distinct,
-       row_number() OVER (PARTITION BY ds_airport, ds_year ORDER BY n_filled, n_distinct, column_name)::INTEGER AS position
+       row_number() OVER (PARTITION BY ds_airport, ds_year ORDER BY n_filled, n_distinct, column_name)::INTEGER
+           AS position
 FROM profile"""
 
 DUPLICATE_FLIGHT_EXAMPLES = f"""
@@ -136,7 +142,8 @@ calendar AS (
 )
 SELECT *, avg(n_flights) OVER (PARTITION BY ds_airport, ds_year ORDER BY dep_day ROWS 6 PRECEDING) AS mean_7d
 FROM (SELECT ds_airport, ds_year, dep_day, count(src_seq) AS n_flights
-      FROM calendar LEFT JOIN (SELECT *, sched_dep::DATE AS dep_day FROM departures) USING (ds_airport, ds_year, dep_day)
+      FROM calendar
+      LEFT JOIN (SELECT *, sched_dep::DATE AS dep_day FROM departures) USING (ds_airport, ds_year, dep_day)
       GROUP BY ALL)"""
 
 SOURCE_AGE_SUMMARY = f"""
@@ -148,8 +155,10 @@ FROM {long_form("merged", MATCH_AGES)} GROUP BY ALL"""
 
 SOURCE_AGE_DENSITY = f"""
 WITH {MERGED_CTE},
-kept AS (SELECT * FROM {capped(long_form("merged", MATCH_AGES), "ds_airport, ds_year", 0.995)} WHERE value <= cap + 1e-9)
-SELECT *, n_flights / (upper_edge - lower_edge) / sum(n_flights) OVER (PARTITION BY ds_airport, ds_year, measure) AS density
+kept AS (SELECT * FROM {capped(long_form("merged", MATCH_AGES), "ds_airport, ds_year", 0.995)}
+         WHERE value <= cap + 1e-9)
+SELECT *, n_flights / (upper_edge - lower_edge) / sum(n_flights) OVER (PARTITION BY ds_airport, ds_year, measure)
+              AS density
 FROM ({binned("ds_airport, ds_year", 60)})"""
 
 EMPTY_COLUMNS = f"""
@@ -175,7 +184,8 @@ SELECT source, ds_airport, ds_year, measure AS column_name, count(value) AS n_va
        {each("quantile_cont(value, 0.{0}) AS p{0}", ["25", "50", "75"])}, max(value) AS max_value
 FROM (SELECT 'airport_hours' AS source, ds_airport, ds_year, measure, value
       FROM {long_form("processed_hours", ["report_hour", *HOUR_FIGURES])}
-      UNION ALL SELECT 'weather', ds_airport, ds_year, measure, value FROM {long_form("cleaned_weather", WEATHER_COLUMNS)})
+      UNION ALL SELECT 'weather', ds_airport, ds_year, measure, value
+      FROM {long_form("cleaned_weather", WEATHER_COLUMNS)})
 GROUP BY 1, 2, 3, 4"""
 
 DELAY_PATTERNS_REPORT = f"""
@@ -183,7 +193,8 @@ WITH {FLIGHTS_CTE},
 members AS (
     SELECT *, unnest(['month', 'hour', 'distance_group', 'weekday', 'time_of_day']) AS dimension,
            unnest([flight_month, h, distance_group, isodow(sched_dep),
-                   CASE WHEN h <= 4 THEN 1 WHEN h <= 11 THEN 2 WHEN h <= 16 THEN 3 WHEN h <= 20 THEN 4 ELSE 5 END]) AS ordinal
+                   CASE WHEN h <= 4 THEN 1 WHEN h <= 11 THEN 2 WHEN h <= 16 THEN 3 WHEN h <= 20 THEN 4 ELSE 5 END])
+               AS ordinal
     FROM (SELECT *, hour(sched_dep) AS h FROM departures)
 ),
 listed AS (
@@ -207,7 +218,8 @@ _BUSIEST = f"""
 SELECT ds_airport, ds_year, {{0}},
        row_number() OVER (PARTITION BY ds_airport, ds_year ORDER BY n_flights DESC, {{0}})::INTEGER AS position,
        n_flights, dep_rate, arr_rate
-FROM (SELECT ds_airport, ds_year, {{0}}, count(*) AS n_flights, {RATES} FROM departures WHERE {{0}} IS NOT NULL GROUP BY ALL)
+FROM (SELECT ds_airport, ds_year, {{0}}, count(*) AS n_flights, {RATES}
+      FROM departures WHERE {{0}} IS NOT NULL GROUP BY ALL)
 QUALIFY position <= 15"""
 RATE_BY_TOP_AIRLINES = f"WITH {FLIGHTS_CTE} {_BUSIEST.format('airline')}"
 RATE_BY_TOP_DESTINATIONS = f"WITH {FLIGHTS_CTE} {_BUSIEST.format('dest')}"
@@ -243,7 +255,8 @@ members AS (
                      unnest([1, 0]) = adverse_weather FROM analysis
     UNION ALL SELECT *, 'visibility', unnest({_BANDS}), unnest({_BANDS}) = visibility_band FROM analysis
 )
-SELECT ds_airport, ds_year, dimension, label, count(*) FILTER (member) AS n_flights, 100 * n_flights / count(*) AS share_pct,
+SELECT ds_airport, ds_year, dimension, label, count(*) FILTER (member) AS n_flights,
+       100 * n_flights / count(*) AS share_pct,
        100 * avg(dep_del15) FILTER (member) AS dep_rate, 100 * avg(arr_del15) FILTER (member) AS arr_rate
 FROM members GROUP BY 1, 2, 3, 4"""
 
@@ -282,7 +295,8 @@ levelled AS (
 
 RATE_BY_TRAFFIC_LEVEL = f"""
 WITH {TRAFFIC_LEVELS_CTE}
-SELECT ds_airport, ds_year, traffic_level, lower_edge, upper_edge, count(*) AS n_flights, {RATES} FROM levelled GROUP BY ALL"""
+SELECT ds_airport, ds_year, traffic_level, lower_edge, upper_edge, count(*) AS n_flights, {RATES}
+FROM levelled GROUP BY ALL"""
 
 WEATHER_TRAFFIC_INTERACTION = f"""
 WITH {TRAFFIC_LEVELS_CTE}
@@ -315,7 +329,8 @@ WITH {MERGED_CTE}
 SELECT ds_airport, ds_year, count(*) AS n_flights, min(sched_dep) AS first_departure, max(sched_dep) AS last_departure,
        {RATES}, count(DISTINCT airline) AS n_airlines, count(DISTINCT dest) AS n_destinations,
        100 * avg({each("({0} IS NULL)::INTEGER", VIEW_COLUMNS, " + ")}) / 70 AS missing_cells_pct,
-       count(*) - count(DISTINCT row({", ".join(VIEW_COLUMNS)})) AS surplus_rows, 100 * avg(adverse_weather) AS adverse_pct,
+       count(*) - count(DISTINCT row({", ".join(VIEW_COLUMNS)})) AS surplus_rows,
+       100 * avg(adverse_weather) AS adverse_pct,
        median(total_traffic::DOUBLE) AS median_traffic, median(visibility) AS median_visibility,
        median(apt_age_minutes) AS median_apt_age, median(obs_age_minutes) AS median_obs_age
 FROM analysis GROUP BY ALL"""

@@ -1 +1 @@
-"""Jobs that turn downloaded CSV files and saved HTML reports into tables, and export CSV again."""
+"""Jobs that turn downloaded CSV files and saved HTML reports into tables."""

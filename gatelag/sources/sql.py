@@ -74,7 +74,8 @@ FROM kept JOIN headers USING (file_path) JOIN stations ON airport IN (origin, de
 
 _TEXTS = ", ".join(f"fields[list_position(names, '{csv}')] AS {c}" for c, csv in LOADED_FIELDS.items())
 _LOADED = ", ".join(
-    f"CASE WHEN {c} NOT IN {MISSING} THEN {typed(c, kind.simpleString())} END AS {c}" for c, kind in LOADED_TYPES.items()
+    f"CASE WHEN {c} NOT IN {MISSING} THEN {typed(c, kind.simpleString())} END AS {c}"
+    for c, kind in LOADED_TYPES.items()
 )
 LOAD_FLIGHT_FILES = f"""
 WITH {FILES_CTE} SELECT file_path, record_no, {_LOADED} FROM (SELECT file_path, record_no, {_TEXTS} FROM records)"""
@@ -123,7 +124,8 @@ page_tables AS (
 ),
 table_rows AS (
     SELECT file_path, table_no, generate_subscripts(found, 1)::INTEGER AS row_no, unnest(found) AS markup
-    FROM (SELECT *, regexp_extract_all(regexp_replace(markup, '(?is)<thead.*?</thead>', ''), '(?is)<tr.*?</tr>') AS found
+    FROM (SELECT *, regexp_extract_all(regexp_replace(markup, '(?is)<thead.*?</thead>', ''), '(?is)<tr.*?</tr>')
+                     AS found
           FROM page_tables)
     UNION ALL
     SELECT file_path, table_no, 0,
@@ -155,8 +157,10 @@ shapes AS (
     SELECT file_path, table_no, coalesce(n_rows, 0)::INTEGER AS n_rows, coalesce(n_columns, 0)::INTEGER AS n_columns,
            lower(concat_ws(' ', names, first_rows)) AS text
     FROM page_tables
-    LEFT JOIN (SELECT file_path, table_no, max(row_no) AS n_rows FROM table_rows GROUP BY ALL) USING (file_path, table_no)
-    LEFT JOIN (SELECT file_path, table_no, count(*) AS n_columns, string_agg(column_name, ' ' ORDER BY column_no) AS names
+    LEFT JOIN (SELECT file_path, table_no, max(row_no) AS n_rows FROM table_rows GROUP BY ALL)
+        USING (file_path, table_no)
+    LEFT JOIN (SELECT file_path, table_no, count(*) AS n_columns,
+                      string_agg(column_name, ' ' ORDER BY column_no) AS names
                FROM table_columns GROUP BY ALL) USING (file_path, table_no)
     LEFT JOIN (SELECT file_path, table_no, string_agg(cell_text, ' ' ORDER BY row_no, column_no) AS first_rows
                FROM cells WHERE row_no <= 5 GROUP BY ALL) USING (file_path, table_no)

@@ -105,9 +105,10 @@ def stream_departure_weather(
         touched = touched_partitions(spark.read.schema(batch.schema).parquet(batch_path), ["month"])
         events = spark.read.schema(batch.schema).parquet(f"{root}/events").where(touched)
         known_reports = events.select(*DATASET, "src_seq", "obs_time", F.col("src_seq").alias("obs_seq"))
+        spans = validity_spans(known_reports, DATASET, "obs_time", WEATHER_TOLERANCE)
         known_departures = events.where(F.isnotnull("sched_dep")).select(*DATASET, "src_seq", "sched_dep", "month")
         (
-            attach_latest_weather(known_departures, validity_spans(known_reports, DATASET, "obs_time", WEATHER_TOLERANCE))
+            attach_latest_weather(known_departures, spans)
             .hint("rebalance", "month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -131,7 +131,8 @@ def stream_latest_weather(
     )
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
 
-    report = F.struct("obs_time", "src_seq", "visibility", "wind_speed", F.greatest(*WEATHER_FLAGS).alias("adverse_weather"))
+    adverse_weather = F.greatest(*WEATHER_FLAGS).alias("adverse_weather")
+    report = F.struct("obs_time", "src_seq", "visibility", "wind_speed", adverse_weather)
     current = (
         decode_reports(keep_hourly_reports(observations, stations))
         .where(F.isnotnull("obs_time"))
@@ -140,7 +141,8 @@ def stream_latest_weather(
         .select("ds_airport", "n_reports", "latest.*")
         .select("ds_airport", "n_reports", "src_seq", "obs_time", "visibility", "wind_speed", "adverse_weather")
     )
-    reason = F.when(F.isnull("airport"), "unlisted station").when(parse_time(F.col("obs_time")).isNull(), "unreadable time")
+    unreadable = parse_time(F.col("obs_time")).isNull()
+    reason = F.when(F.isnull("airport"), "unlisted station").when(unreadable, "unreadable time")
     rejected = (
         observations.join(stations, "station", "left")
         .select("src_seq", "station", "ds_year", "obs_time", *HOURLY_FIELDS, reason.alias("reason"))
@@ -188,7 +190,11 @@ def stream_repeated_flight_keys(
         *FLIGHT_KEY,
         F.trunc(parse_date(F.col("flight_date")), "month").alias("month"),
     )
-    totals = [F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"), F.sum("n_rows").alias("n_rows")]
+    totals = [
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+        F.sum("n_rows").alias("n_rows"),
+    ]
 
     def update_repeats(batch: DataFrame, batch_id: int) -> None:
         batch_path = f"{root}/sightings/batch_id={batch_id}"

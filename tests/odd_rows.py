@@ -32,7 +32,7 @@ def odd_flights(rng: random.Random) -> list[dict]:
 
 def odd_hours(rng: random.Random) -> list[dict]:
     rows = [
-        hour(h, day, scheduled_departures=rng.choice([-1, 0, 5, 5, 9, None]), avg_taxi_out_delay=rng.choice([1.5, 4, NAN]))
+        hour(h, day, scheduled_arrivals=rng.choice([-1, 0, 5, 5, 9, None]), avg_taxi_in_delay=rng.choice([1.5, 4, NAN]))
         for day in ["2023-03-11", "2023-03-12", "2023-05-01", "2023-11-05", "2023-12-31"]
         for h in range(24)
         if h not in (5, 6)
@@ -50,7 +50,7 @@ def odd_observations(rng: random.Random) -> list[dict]:
     starts = [datetime(2023, 3, 12), datetime(2023, 4, 30, 22), datetime(2023, 11, 5), datetime(2023, 12, 31, 20)]
     rows = [
         observation(
-            (start + timedelta(minutes=step * 41 + rng.choice([0, 0, -41, 100]), seconds=rng.choice([0, 0, 30]))).isoformat(),
+            (start + timedelta(minutes=step * 41 + rng.choice([0, 0, 0.5, -41, 100]))).isoformat(),
             dry_bulb=reading("40", " 55 ", "-3.5", "6e1"),
             precipitation=reading("T", "0.00T", "t", "0.00", "0.25", "-1"),
             weather_type=rng.choice([None, None, "-ra:02 br", "TSRA", "FZFG", "SN_", "éRA", "SH|DZ"]),
@@ -79,7 +79,7 @@ def odd_files() -> list[dict]:
     ]
     texts = {
         "2021/m_10/b.csv": "\n".join([header, *records]),
-        "2021/m_2/b.csv": "﻿" + "\r\n".join([header, *reversed(records), ""]),
+        "2021/m_2/b.csv": "\ufeff" + "\r\n".join([header, *reversed(records), ""]),
         "2021/M_02/deeper/b.csv": header,
         "2021/earlier_extract.csv": "Other,Header\n1,2",
         "2022/m_1/a.csv": "",
@@ -106,7 +106,8 @@ def odd_pages() -> list[dict]:
         "AAA_2023-02-30.html": report,
         "aaa_2023-05-08.html": report,
     }
-    revised = page("other/raw_html/AAA_2023-05-01.html", html_table(headings, [[1, 0], [2, 0]]), datetime(2025, 3, 9, 2, 30))
+    saved_at = datetime(2025, 3, 9, 2, 30)
+    revised = page("other/raw_html/AAA_2023-05-01.html", html_table(headings, [[1, 0], [2, 0]]), saved_at)
     return [*[page(f"odd/raw_html/{name}", html) for name, html in pages.items()], revised]
 
 

@@ -28,20 +28,20 @@ def brute_log_loss(labels, risks) -> float:
     return -np.mean(np.log(np.where(labels == 1, risks, 1 - risks)))
 
 
-@pytest.fixture(scope="module")
-def medium_view(spark, medium_dir):
-    return full_analysis_view(spark, medium_dir).checkpoint()
+def store_merged(view, folder) -> str:
+    """Store a view as the merged table of a new input folder, so that jobs needn't merge again."""
+    view.write.parquet(f"{folder}/merged")
+    return str(folder)
 
 
-@pytest.fixture
-def use_view(monkeypatch):
-    """Hand the model jobs a view that is already merged, so that each test needn't merge again."""
+@pytest.fixture(scope="module")
+def merged_dir(spark, medium_dir, tmp_path_factory):
+    return store_merged(full_analysis_view(spark, medium_dir), tmp_path_factory.mktemp("medium"))
 
-    def use(view):
-        for module in [airports, explanation, selection, training]:
-            monkeypatch.setattr(module, "full_analysis_view", lambda *_, **__: view)
 
-    return use
+@pytest.fixture(scope="module")
+def medium_view(spark, merged_dir):
+    return full_analysis_view(spark, merged_dir)
 
 
 def test_a_dataset_refuses_predictors_from_the_future(medium_view):
@@ -64,7 +64,8 @@ def test_metrics_and_threshold_match_brute_force(spark):
     mixed, punctual, unscored = training.evaluate(df, ["group"]).orderBy("group").collect()
     assert mixed.auc == pytest.approx(brute_auc(labels, risks))
     assert mixed.log_loss == pytest.approx(brute_log_loss(labels, risks))
-    assert (mixed.precision, mixed.recall) == pytest.approx((labels[risks >= 0.5].mean(), (risks[labels == 1] >= 0.5).mean()))
+    assert mixed.precision == pytest.approx(labels[risks >= 0.5].mean())
+    assert mixed.recall == pytest.approx((risks[labels == 1] >= 0.5).mean())
     assert mixed.n_caught + mixed.n_missed + mixed.n_false_alarms + mixed.n_rightly_quiet == 400
     assert (punctual.auc, punctual.recall, unscored.auc, unscored.log_loss) == (None,) * 4
 
@@ -73,9 +74,8 @@ def test_metrics_and_threshold_match_brute_force(spark):
     assert group == "mixed" and best - 0.001 < threshold <= best
 
 
-def test_the_departure_model_beats_the_base_rate_and_ignores_test_outcomes(spark, medium_view, use_view, tmp_path):
-    use_view(medium_view)
-    scores = training.departure_delay_model(spark, "", str(tmp_path)).orderBy("src_seq").toPandas()
+def test_the_departure_model_beats_the_base_rate_and_ignores_test_outcomes(spark, medium_view, merged_dir, tmp_path):
+    scores = training.departure_delay_model(spark, merged_dir, str(tmp_path)).orderBy("src_seq").toPandas()
     assert brute_auc(scores.label, scores.probability) >= 0.66
     assert brute_log_loss(scores.label, scores.probability) < brute_log_loss(scores.label, scores.label.mean())
     assert scores.probability[scores.warned].min() > scores.probability[~scores.warned].max()
@@ -84,9 +84,10 @@ def test_the_departure_model_beats_the_base_rate_and_ignores_test_outcomes(spark
     assert set(metrics.index) == {"all", *scores.ds_airport}
 
     earlier = F.year("sched_dep") < 2024
-    use_view(medium_view.withColumns({name: F.when(earlier, F.col(name)) for name in ["dep_del15", "dep_delay", "dep_time"]}))
-    training.train_departure_model(spark, "", str(tmp_path))
-    rescored = training.score_departures(spark, "", str(tmp_path)).toPandas().set_index("src_seq")
+    hidden = {name: F.when(earlier, F.col(name)) for name in ["dep_del15", "dep_delay", "dep_time"]}
+    blind_dir = store_merged(medium_view.withColumns(hidden), tmp_path / "blind")
+    training.train_departure_model(spark, merged_dir, str(tmp_path))
+    rescored = training.score_departures(spark, merged_dir, str(tmp_path)).toPandas().set_index("src_seq")
     np.testing.assert_allclose(rescored.probability[scores.src_seq], scores.probability, atol=1e-6)
 
     strange = {"airline": F.lit("unseen"), "dest": F.lit(None).cast("string"), "visibility": F.lit(float("inf"))}
@@ -95,18 +96,16 @@ def test_the_departure_model_beats_the_base_rate_and_ignores_test_outcomes(spark
     assert risks.where(F.col("probability").between(0.001, 0.999)).count() == 20
 
 
-def test_knowing_the_departure_delay_improves_arrival_predictions(spark, medium_view, use_view, tmp_path):
-    use_view(medium_view)
-    scores = training.arrival_delay_models(spark, "", str(tmp_path)).toPandas()
+def test_knowing_the_departure_delay_improves_arrival_predictions(spark, merged_dir, tmp_path):
+    scores = training.arrival_delay_models(spark, merged_dir, str(tmp_path)).toPandas()
     before, after = (brute_auc(scores.label, scores[name]) for name in ["probability_before", "probability_after"])
     assert before >= 0.65 and after >= 0.9
     metrics = spark.read.parquet(f"{tmp_path}/metrics/arrival_delay").where(F.col("airport") == "all").first()
     assert metrics.gain_auc == pytest.approx(after - before) and metrics.gain_log_loss < 0
 
 
-def test_predicted_risks_are_calibrated(spark, medium_view, use_view):
-    use_view(medium_view)
-    bins = training.delay_risk_calibration(spark, "").toPandas()
+def test_predicted_risks_are_calibrated(spark, merged_dir):
+    bins = training.delay_risk_calibration(spark, merged_dir).toPandas()
     assert len(bins) == 30
     for _, scenario in bins.dropna().groupby("scenario"):
         assert scenario.mean_probability.between((scenario.bin_no - 1) / 10, scenario.bin_no / 10).all()
@@ -115,9 +114,8 @@ def test_predicted_risks_are_calibrated(spark, medium_view, use_view):
         assert errors.sum() <= 0.04 * scenario.n_flights.sum()
 
 
-def test_every_family_learns_and_the_best_on_dev_is_saved(spark, medium_view, use_view, tmp_path):
-    use_view(medium_view)
-    table = selection.compare_model_families(spark, "", str(tmp_path)).toPandas()
+def test_every_family_learns_and_the_best_on_dev_is_saved(spark, medium_view, merged_dir, tmp_path):
+    table = selection.compare_model_families(spark, merged_dir, str(tmp_path)).toPandas()
     assert len(table) == 9 and (table.test_auc >= np.where(table.scenario == "m2b", 0.85, 0.63)).all()
     assert set(table.index[table.selected]) == set(table.groupby("scenario").dev_auc.idxmax())
 
@@ -129,10 +127,9 @@ def test_every_family_learns_and_the_best_on_dev_is_saved(spark, medium_view, us
     assert winner.test_auc == pytest.approx(brute_auc(scores.label, scores.probability))
 
 
-def test_tuning_prefers_the_setting_that_learns(spark, medium_view, use_view):
-    use_view(medium_view)
+def test_tuning_prefers_the_setting_that_learns(spark, medium_view, merged_dir):
     grid = {"logistic_regression": [{"regParam": 0.01}, {"regParam": 10.0}], "random_forest": [{"maxDepth": 2}]}
-    table = selection.tune_delay_models(spark, "", grid=grid).toPandas()
+    table = selection.tune_delay_models(spark, merged_dir, grid=grid).toPandas()
     assert len(table) == 6 and (table.n_folds == 2).all()
     assert table.n_validated.max() < 0.75 * medium_view.where(F.year("sched_dep") < 2024).count()
     winners = table[table.selected].set_index("family")
@@ -140,17 +137,18 @@ def test_tuning_prefers_the_setting_that_learns(spark, medium_view, use_view):
     assert winners.settings["logistic_regression"] == '{"regParam": 0.01}'
 
 
-def test_shared_and_airport_models_both_learn(spark, medium_view, use_view, tmp_path):
+def test_shared_and_airport_models_both_learn(spark, medium_view, tmp_path):
     # The hub never has a delay before the test period, so it can have no model of its own.
     punctual_hub = (F.col("ds_airport") == "XQZ") & (F.year("sched_dep") < 2024)
-    use_view(medium_view.where(~punctual_hub | ((F.col("dep_del15") == 0) & (F.col("dep_hour") == 12))))
-    scores = airports.shared_vs_airport_models(spark, "", str(tmp_path)).toPandas()
+    view = medium_view.where(~punctual_hub | ((F.col("dep_del15") == 0) & (F.col("dep_hour") == 12)))
+    scores = airports.shared_vs_airport_models(spark, store_merged(view, tmp_path), str(tmp_path)).toPandas()
     assert (scores.airport_probability.isna() == (scores.ds_airport == "XQZ")).all()
     assert scores.shared_probability.notna().all()
     scored = scores.dropna()
     assert brute_auc(scored.label, scored.shared_probability) >= 0.66
     assert brute_auc(scored.label, scored.airport_probability) >= 0.62
-    assert all(Path(tmp_path, name).exists() for name in ["models/shared", "models/per_airport", "metrics/shared_vs_airport"])
+    written = ["models/shared", "models/per_airport", "metrics/shared_vs_airport"]
+    assert all(Path(tmp_path, name).exists() for name in written)
 
 
 def test_airport_odds_minimise_their_objective(spark, odd_dir):
@@ -191,36 +189,35 @@ def test_adjusted_rates_match_least_squares_over_the_flights(spark, tmp_path, ma
     assert all(row.converged for row in spark.read.parquet(f"{tmp_path}/out/audits/all/adjusted_delay_rates").collect())
 
 
-def test_shuffling_shows_which_factors_matter(spark, medium_view, use_view):
-    use_view(medium_view)
-    table = explanation.factor_importance(spark, "").toPandas()
+def test_shuffling_shows_which_factors_matter(spark, merged_dir):
+    table = explanation.factor_importance(spark, merged_dir).toPandas()
     assert len(table) == 13 * table.ds_airport.nunique()
     overall = (table.importance * table.n_test).groupby([table.scenario, table.factor]).sum()
     assert (overall.loc[["m1", "m2a"], ["congestion", "weather"]] > 0).all()
     assert overall["m2b"].idxmax() == "pushback"
 
 
-def test_a_flights_explanations_add_up_to_its_risk(spark, medium_view, use_view):
-    use_view(medium_view)
-    flights = explanation.explain_flight_predictions(spark, "").toPandas().groupby("src_seq")
+def test_a_flights_explanations_add_up_to_its_risk(spark, medium_view, merged_dir):
+    flights = explanation.explain_flight_predictions(spark, merged_dir).toPandas().groupby("src_seq")
     assert flights.ngroups == medium_view.where(F.year("sched_dep") >= 2024).count()
     risks = flights[["probability", "base_probability"]].first()
     log_odds = np.log(risks / (1 - risks))
-    np.testing.assert_allclose(flights.log_odds_change.sum(), log_odds.probability - log_odds.base_probability, atol=1e-9)
+    total_change = log_odds.probability - log_odds.base_probability
+    np.testing.assert_allclose(flights.log_odds_change.sum(), total_change, atol=1e-9)
 
 
 def test_streamed_warnings_equal_the_saved_models_batch_scores(spark, medium_dir, medium_view, tmp_path):
     stream_delay_warnings(spark, medium_dir, str(tmp_path))
     streamed = stream_delay_warnings(spark, medium_dir, str(tmp_path))
     features = derive_features(medium_view).where(F.year("sched_dep") >= 2024)
-    batch = training.score_with_saved_model(features, f"{tmp_path}/streams/delay_warnings/model").select(*streamed.columns)
+    batch = training.score_with_saved_model(features, f"{tmp_path}/streams/delay_warnings/model")[streamed.columns]
     pd.testing.assert_frame_equal(*(df.orderBy("src_seq").toPandas() for df in [streamed, batch]), atol=1e-9)
 
 
-def test_without_a_delayed_flight_to_learn_from_there_is_no_model(spark, use_view, tmp_path):
+def test_without_a_delayed_flight_to_learn_from_there_is_no_model(spark, tmp_path):
     flights = [flight("2019-05-01", flight_year=2019), flight(), flight("2024-05-01", flight_year=2024, dep_del15=1)]
     folder = write_tables(tmp_path, flights=flights)
-    use_view(full_analysis_view(spark, folder).checkpoint())
+    store_merged(full_analysis_view(spark, folder), folder)
 
     empty = [training.departure_delay_model, training.arrival_delay_models, explanation.explain_flight_predictions]
     assert all(job(spark, folder).isEmpty() for job in [*empty, airports.airport_delay_odds, stream_delay_warnings])

@@ -133,7 +133,8 @@ def test_table_audits(spark):
 )
 def test_text_is_read_strictly(spark, parse, accepted, refused):
     texts = spark.createDataFrame([(text,) for text in [*accepted, *refused]], "text string")
-    assert dict(texts.select("text", parse(F.col("text")).cast("string")).collect()) == accepted | dict.fromkeys(refused)
+    parsed = dict(texts.select("text", parse(F.col("text")).cast("string")).collect())
+    assert parsed == accepted | dict.fromkeys(refused)
 
 
 def test_scope_names_and_refusals():

@@ -54,7 +54,8 @@ def test_shuffled_batches_and_a_restart_give_the_batch_result(spark, odd_dir, tm
 
     if job is monitors.stream_report_pages:
         for table, statement in [("hours", sources_sql.EXTRACT_AIRPORT_HOURS), ("failures", sources_sql.PAGE_FAILURES)]:
-            assert_matches_sql(spark.read.parquet(f"{out}/streams/report_pages/{table}").drop("batch_id"), statement, odd_dir)
+            stored = spark.read.parquet(f"{out}/streams/report_pages/{table}")
+            assert_matches_sql(stored.drop("batch_id"), statement, odd_dir)
 
 
 def test_a_late_report_revises_a_match_in_the_next_month(spark, tmp_path):
