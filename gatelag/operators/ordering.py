@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gatelag.workspace import broadcast_if_small, checkpoint
 
 # `src_seq` is unique, so a range of this many values holds at most this many rows.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 20_000
 # The as-of join looks for successors day by day, and joins on slots that hold a report or two.
 DAY_SECONDS = 24 * 3600
 SLOT_SECONDS = 2 * 3600

@@ -83,12 +83,14 @@ def index_airport_hours(hours: DataFrame) -> DataFrame:
     is left out, since nothing says which version is right.
     """
     values = ["report_date", "report_hour", *HOUR_FIGURES]
+    # Grouping by `airport` too makes the later join shuffle this side again. Adaptive execution splits
+    # an hour that holds too many departures only when both sides come straight from a shuffle.
     return (
         hours.where((F.col("airport") == F.col("ds_airport")) & F.isnotnull("hour_start"))
-        .groupBy(*DATASET, F.col("hour_start").alias("lookup_hour"))
+        .groupBy(*DATASET, F.col("airport").alias("apt_airport"), F.col("hour_start").alias("apt_hour_start"))
         .agg(F.count("*").alias("n_versions"), *[F.first(name).alias(f"apt_{name}") for name in values])
         .where(F.col("n_versions") == 1)
-        .withColumns({"apt_airport": F.col("ds_airport"), "apt_hour_start": F.col("lookup_hour")})
+        .withColumn("lookup_hour", F.col("apt_hour_start"))
         .drop("n_versions")
     )
 

@@ -38,11 +38,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_blocks(spark):
+def configure(spark):
+    """A function that changes settings which are at their default, for this test only."""
+    changed = []
+
+    def change(settings: dict) -> None:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+            changed.append(key)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def many_blocks(configure):
     """Keep shuffles from being coalesced, so that even a few rows are sorted into several blocks."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
 @pytest.fixture(scope="session")

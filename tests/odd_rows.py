@@ -138,6 +138,6 @@ def with_odd_rows(folder: str) -> dict[str, list[dict]]:
         "stations": STATIONS,
     }
     return {
-        table: read_rows(folder, table) + [{**row, "src_seq": 10**6 + 30_000 * i} for i, row in enumerate(rows)]
+        table: read_rows(folder, table) + [{**row, "src_seq": 10**6 + 6_000 * i} for i, row in enumerate(rows)]
         for table, rows in added.items()
     }

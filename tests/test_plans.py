@@ -14,7 +14,8 @@ from gatelag.plans.airport_hours import audit_hour_convention, process_airport_h
 from gatelag.plans.flights import audit_flight_clocks, clean_flights
 from gatelag.plans.incremental import backfill_late_flights, upsert_airport_hours
 from gatelag.plans.weather import clean_weather, point_in_time_weather, process_weather
-from tests.building import data_files, flight, hour, html_table, observation, page, tuples, write_tables
+from gatelag.schemas import MATCH_AGES
+from tests.building import data_files, flight, hour, html_table, observation, page, read_rows, tuples, write_tables
 from tests.comparing import assert_matches_sql
 
 
@@ -116,6 +117,24 @@ def test_the_latest_fresh_report_matches(spark, tmp_path):
     ]
 
 
+def test_both_joins_split_a_departure_with_very_many_copies(spark, odd_dir, tmp_path, configure):
+    tables = {name: read_rows(odd_dir, name) for name in ["flights", "airport_hours", "weather_obs", "stations"]}
+    folder = write_tables(tmp_path, **tables)
+    for part in range(1, 9):
+        write_tables(folder, f"part-{part}", flights=[flight(src_seq=-part * 5000 - i) for i in range(5000)])
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.files.maxPartitionBytes": "1m",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        }
+    )
+    merged = merge.full_analysis_view(spark, folder, weather_columns=[]).select("src_seq", *MATCH_AGES)
+    tasks = merged.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
+    assert tasks.sum() > 40_000 and tasks.max() < 15_000
+
+
 def test_the_full_view_has_seventy_columns_and_helpers_follow_their_inputs(spark, small_dir):
     view = merge.full_analysis_view(spark, small_dir)
     assert len(view.drop("ds_airport", "ds_year", "src_seq").columns) == 70
