@@ -66,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = jobs[args.job]
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in [("strict", args.strict), ("run_id", args.run_id)] if value}
-    if args.airports or args.years:
+    if args.airports or args.years or "scope" in accepted:
         options["scope"] = Scope(args.airports, args.years)
     if unsupported := [name for name in options if name not in accepted]:
         parser.error(f"{args.job} takes no {' and no '.join(unsupported)}")

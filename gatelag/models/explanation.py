@@ -8,8 +8,8 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatelag.models.datasets import (
@@ -25,7 +25,7 @@ from gatelag.models.datasets import (
     cut_dataset,
     derive_features,
 )
-from gatelag.models.training import INFINITIES, fit_logistic, log_loss, with_probability
+from gatelag.models.training import INFINITIES, fit_logistic, log_loss
 from gatelag.plans.flights import select_departures
 from gatelag.plans.merge import full_analysis_view
 from gatelag.schemas import FLIGHTS, HOUR_AVERAGES, STATIONS
@@ -67,7 +67,7 @@ CONDITIONS = {
     ("pushback", "departure delay"): AT_PUSHBACK,
 }
 SHUFFLE_SEED = 42
-SHUFFLE_GROUP_ROWS = 50_000
+CIRCLE_ROWS = 20_000
 
 # The penalty on squared effects: a level counts as if it had this many more flights at the overall rate.
 EFFECT_PENALTY = 10.0
@@ -78,47 +78,64 @@ SOLVER_TOLERANCE = 1e-10
 LEVEL = ["factor", "factor_level"]
 
 
+def split_log_odds(model: PipelineModel, groups: dict) -> tuple[float, dict]:
+    """A logistic model's log odds as that of an average flight plus a Column for each group of predictors.
+
+    The model is additive, so the parts are exact. A group of which it uses nothing is left out.
+    """
+    encoder, regression = model.stages
+    columns, means = encoder.encoded_columns(), encoder.getOrDefault(encoder.means)
+    weights = dict(zip(columns, regression.coefficients.toArray().tolist()))
+    terms = {name: (column - means.get(name, 0.0)) * weights[name] for name, column in columns.items()}
+    average = regression.intercept + sum(weights[name] * mean for name, mean in means.items())
+    used = {group: [terms[name] for name in names if name in terms] for group, names in groups.items()}
+    return average, {group: sum(group_terms) for group, group_terms in used.items() if group_terms}
+
+
 def factor_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which groups of factors each scenario's model depends on, airport by airport.
 
     Importance is the rise in the test flights' mean log loss when a factor's columns are shuffled
-    together among the airport's flights. To shuffle, the flights are dealt at random into groups of
-    bounded size, and each takes the values of the next one in its group.
+    together among the airport's flights. In an additive model that is the same as shuffling the
+    factor's part of the log odds, one number in place of all its columns. The flights are dealt at
+    random into circles of bounded size, in which each takes the part of the next one.
     """
-    features = checkpoint(derive_features(full_analysis_view(spark, input_dir)))
+    features = checkpoint(derive_features(full_analysis_view(spark, input_dir)).replace(INFINITIES, None))
 
-    def measure_losses(scenario: str) -> DataFrame:
+    def measure_importance(scenario: str) -> DataFrame:
         dataset = cut_dataset(features, scenario)
-        model = fit_logistic(dataset)
-        predictors = ALLOWED_PREDICTORS[scenario]
-        factor_of = {name: factor for factor, names in FACTORS.items() for name in names if name in predictors}
+        factors = [factor for factor, names in FACTORS.items() if set(names) & set(ALLOWED_PREDICTORS[scenario])]
+        if (model := fit_logistic(dataset)) is None:
+            average, parts = 0.0, dict.fromkeys(factors, F.lit(None).cast("double"))
+        else:
+            average, parts = split_log_odds(model, FACTORS)
 
         test = dataset.where(F.col("split") == "test")
-        group_counts = test.groupBy("ds_airport").agg(F.ceil(F.count("*") / SHUFFLE_GROUP_ROWS).alias("n_groups"))
+        circle_counts = test.groupBy("ds_airport").agg(F.ceil(F.count("*") / CIRCLE_ROWS).alias("n_circles"))
         ticket = F.xxhash64(F.lit(SHUFFLE_SEED), "src_seq")
-        circle = Window.partitionBy("ds_airport", F.pmod(ticket, "n_groups")).orderBy(ticket, "src_seq")
-        shuffled = (
-            test.join(broadcast_if_small(group_counts), "ds_airport")
-            .select("ds_airport", "src_seq", "label", "n_groups", F.struct(*predictors).alias("own"))
-            .withColumn("next", F.coalesce(F.lead("own").over(circle), F.first("own").over(circle)))
-            .withColumn("factor", F.explode(F.lit(["none", *sorted(set(factor_of.values()))])))
-        )
-        sources = {
-            factor: F.when(F.col("factor") == factor, F.col("next")).otherwise(F.col("own")) for factor in FACTORS
-        }
-        variants = shuffled.select(
-            "ds_airport", "label", "factor", *[sources[factor][name].alias(name) for name, factor in factor_of.items()]
-        )
-        return checkpoint(
-            with_probability(variants, model)
-            .groupBy(F.lit(scenario).alias("scenario"), "ds_airport", "factor")
-            .agg(F.count("*").alias("n_test"), F.avg(log_loss(F.col("probability"), F.col("label"))).alias("loss"))
+        circle = Window.partitionBy("ds_airport", "circle_no").orderBy("ticket", "src_seq")
+        log_odds = sum(map(F.col, factors)) + average
+        shuffled = {}
+        for factor in factors:
+            next_part = F.coalesce(F.lead(factor).over(circle), F.first(factor).over(circle))
+            shuffled[f"{factor}_shuffled"] = log_odds - F.col(factor) + next_part
+
+        def mean_loss(log_odds: Column) -> Column:
+            return F.avg(log_loss(1 / (1 + F.exp(-log_odds)), F.col("label")))
+
+        rises = [mean_loss(F.col(name)) - mean_loss(log_odds) for name in shuffled]
+        return (
+            test.withColumns(parts)
+            .join(broadcast_if_small(circle_counts), "ds_airport")
+            .withColumns({"ticket": ticket, "circle_no": F.pmod(ticket, "n_circles")})
+            .withColumns(shuffled)
+            .groupBy("ds_airport")
+            .agg(F.count("*").alias("n_test"), F.map_from_arrays(F.lit(factors), F.array(*rises)).alias("rises"))
+            .select("*", F.explode("rises").alias("factor", "importance"))
+            .select(F.lit(scenario).alias("scenario"), "ds_airport", "factor", "n_test", "importance")
         )
 
-    losses = reduce(DataFrame.unionByName, run_concurrently(spark, measure_losses, SCENARIOS))
-    unshuffled = F.col("factor") == "none"
-    unshuffled_loss = F.max(F.when(unshuffled, F.col("loss"))).over(Window.partitionBy("scenario", "ds_airport"))
-    return losses.withColumn("importance", F.col("loss") - unshuffled_loss).where(~unshuffled).drop("loss")
+    return reduce(DataFrame.unionByName, run_concurrently(spark, measure_importance, SCENARIOS))
 
 
 def explain_flight_predictions(
@@ -126,10 +143,9 @@ def explain_flight_predictions(
 ) -> DataFrame:
     """Show for each flight from 2024 on which schedule, airport and weather conditions raised or lowered its risk.
 
-    Writes one row per flight and condition to `explanations/<scenario>`. The logistic model is
-    additive in log odds, so a condition's `log_odds_change` is exactly what it adds to a flight about
-    which nothing is known, whose risk is `base_probability`. A flight's changes together lead from
-    there to its own `probability`. Without a model there are no rows.
+    Writes one row per flight and condition to `explanations/<scenario>`. A condition's
+    `log_odds_change` is exactly what it adds to an average flight, whose risk is `base_probability`.
+    A flight's changes together lead from there to its own `probability`. Without a model there are no rows.
     """
     features = checkpoint(derive_features(full_analysis_view(spark, input_dir)).replace(INFINITIES, None))
     model = fit_logistic(cut_dataset(features, scenario))
@@ -140,39 +156,21 @@ def explain_flight_predictions(
             "factor string, condition string, log_odds_change double, effect string",
         )
 
-    predictors = ["ds_airport", *ALLOWED_PREDICTORS[scenario]]
-    log_odds = vector_to_array("rawPrediction")[1]
-    nulls = {name: F.lit(None).cast(features.schema[name].dataType) for name in predictors}
-    unknown_flight = spark.range(1, numPartitions=1).withColumns(nulls)
-    base_log_odds = model.transform(unknown_flight).select(log_odds).first()[0]
-
-    # Score one copy of the flight per condition, in which all other predictors are unknown.
-    conditions = {key: names for key, names in CONDITIONS.items() if names[0] in predictors}
-    condition_names = F.array(*[F.struct(F.lit(factor), F.lit(condition)) for factor, condition in conditions])
-    only_condition = {
-        name: F.when(F.col("condition") == condition, F.col(name))
-        for (_, condition), names in conditions.items()
-        for name in names
+    average, parts = split_log_odds(model, CONDITIONS)
+    changes = [
+        F.struct(F.lit(factor).alias("factor"), F.lit(condition).alias("condition"), part.alias("log_odds_change"))
+        for (factor, condition), part in parts.items()
+    ]
+    risks = {
+        "probability": 1 / (1 + F.exp(-sum(parts.values()) - average)),
+        "base_probability": 1 / (1 + F.exp(F.lit(-average))),
     }
-    copies = (
-        with_probability(features.where(F.year("sched_dep") >= FIRST_TEST_YEAR), model, "risk")
-        .select("*", F.col("ds_airport").alias("airport"), F.inline(condition_names).alias("factor", "condition"))
-        .withColumns(only_condition)
-    )
     change = F.col("log_odds_change")
     path = f"{output_dir or scratch_folder(spark, 'explain_flight_predictions')}/explanations/{scenario}"
     (
-        model.transform(copies)
-        .select(
-            F.col("airport").alias("ds_airport"),
-            "src_seq",
-            "sched_dep",
-            F.col("risk").alias("probability"),
-            F.lit(float(1 / (1 + np.exp(-base_log_odds)))).alias("base_probability"),
-            "factor",
-            "condition",
-            (log_odds - base_log_odds).alias("log_odds_change"),
-        )
+        features.where(F.year("sched_dep") >= FIRST_TEST_YEAR)
+        .withColumns(risks)
+        .select("ds_airport", "src_seq", "sched_dep", *risks, F.inline(F.array(*changes)))
         .withColumn("effect", F.when(change > 0, "raised").when(change < 0, "lowered").otherwise("none"))
         .write.mode("overwrite")
         .parquet(path)

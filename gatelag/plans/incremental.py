@@ -119,7 +119,7 @@ def deliver_late_departures(late: DataFrame, path: str) -> None:
     """Add departures to the stored table. `src_seq` identifies a record, so a correction joins its original."""
 
     def add_unseen(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return stored.unionByName(delivered.join(stored, "src_seq", "left_anti"))
+        return stored.unionByName(delivered.join(stored.hint("merge"), "src_seq", "left_anti"))
 
     merge_into_table(late, path, DATASET, add_unseen)
 
