@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.functions.measures import TOLERANCE
@@ -42,23 +42,23 @@ ODDS_FACTORS = [
 ]
 ODDS_PENALTY = 0.005
 
-# One airport has far fewer flights than all together, so its model gets a stronger penalty and fewer categories.
-AIRPORT_PENALTY = 0.01
+# An airport's own model is penalised by this over its number of flights, so a small one stays near its base rate.
+AIRPORT_PRIOR_STRENGTH = 40.0
 AIRLINE_SLOTS = 48
 
 
-def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: float, n_slots: int = 0) -> DataFrame:
+def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: Column, n_slots: int = 0) -> DataFrame:
     """Per `ds_airport` with both labels, minimise mean log loss plus `penalty` times the squared coefficients.
 
-    Measures are standardised within the airport, and a missing one counts as its mean. If `n_slots`
-    is given, `rows` also has `slots`, the numbers of the indicator columns that are 1 for a flight.
+    The penalty may depend on the airport's `n_flights`. Measures are standardised within the airport,
+    and a missing one counts as its mean. If `n_slots` is given, `rows` also has `slots`, the numbers
+    of the indicator columns that are 1 for a flight.
 
     Returns `n_flights`, the `centres` and `scales` that standardise the measures, whether the fit
     `converged`, and the `coefficients`: the unpenalised intercept, the measures, then the slots.
     """
     n_measures = len(measures)
     size = 1 + n_measures + n_slots
-    ridge = np.r_[0.0, np.full(size - 1, 2 * penalty)]
 
     def pack_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -86,8 +86,9 @@ def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: float,
     def take_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             derivatives, coefficients = np.stack(batch.pop("derivatives")), np.stack(batch["coefficients"])
+            ridge = 2 * np.outer(batch["penalty"], np.arange(size) > 0)
             gradients = derivatives[:, :size] + ridge * coefficients
-            hessians = derivatives[:, size:].reshape(-1, size, size) + np.diag(ridge)
+            hessians = derivatives[:, size:].reshape(-1, size, size) + ridge[:, :, None] * np.eye(size)
             steps = np.linalg.solve(hessians, gradients[:, :, None])[:, :, 0]
             lengths = np.abs(steps).max(axis=1)
             steps *= (MAX_STEP / np.maximum(lengths, MAX_STEP))[:, None]
@@ -115,12 +116,12 @@ def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: float,
         )
         .where((share > 0) & (share < 1))
         .withColumn("coefficients", F.array_prepend(F.array_repeat(F.lit(0.0), size - 1), F.log(share / (1 - share))))
-        .withColumn("converged", F.lit(False))
+        .withColumns({"penalty": penalty, "converged": F.lit(False)})
         .drop("delayed_share")
     )
     model_schema = (
         "ds_airport string, n_flights long, centres array<double>, scales array<double>, "
-        "coefficients array<double>, converged boolean"
+        "coefficients array<double>, penalty double, converged boolean"
     )
 
     for _ in range(MAX_NEWTON_STEPS):
@@ -156,7 +157,7 @@ def airport_delay_odds(spark: SparkSession, input_dir: str, output_dir: str | No
         .replace(INFINITIES, None)
         .dropna()
     )
-    models = fit_airport_models(rows, ODDS_FACTORS, ODDS_PENALTY)
+    models = fit_airport_models(rows, ODDS_FACTORS, F.lit(ODDS_PENALTY))
 
     convergence = models.select("ds_airport", "n_flights", "converged")
     convergence.write.mode("overwrite").parquet(f"{output_dir}/audits/all/airport_delay_odds")
@@ -190,7 +191,8 @@ def shared_vs_airport_models(spark: SparkSession, input_dir: str, output_dir: st
         return model
 
     def fit_per_airport():
-        models = fit_airport_models(rows.where(F.col("split") != "test"), measures, AIRPORT_PENALTY, 7 + AIRLINE_SLOTS)
+        penalty = AIRPORT_PRIOR_STRENGTH / F.col("n_flights")
+        models = fit_airport_models(rows.where(F.col("split") != "test"), measures, penalty, 7 + AIRLINE_SLOTS)
         models.write.mode("overwrite").parquet(f"{output_dir}/models/per_airport")
         return spark.read.parquet(f"{output_dir}/models/per_airport")
 

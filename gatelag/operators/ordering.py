@@ -24,7 +24,8 @@ def sort_into_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort ascending with nulls last, and add each row's `block` and a `row_id` that counts up within it.
 
     `order` must end in a unique column, which keeps the ranges even however often a key repeats.
-    Spark samples the ranges anew for every action, so the result is checkpointed to fix them.
+    Spark samples the ranges anew for every action, so the result is checkpointed to fix them. The
+    sample is a pass of its own, so a `df` that is dear to compute should be checkpointed first.
     """
     ordered = df.orderBy(*[F.asc_nulls_last(key) for key in order])
     return checkpoint(ordered.withColumns({"block": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}))

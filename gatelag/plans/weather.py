@@ -26,7 +26,7 @@ from gatelag.schemas import (
     WEATHER_MEASURES,
     WEATHER_OBS,
 )
-from gatelag.workspace import run_concurrently, scratch_folder
+from gatelag.workspace import checkpoint, run_concurrently, scratch_folder
 
 # Station details, daily and monthly values, remarks and the hourly fields that nothing uses.
 UNUSED_WEATHER_COLUMNS = [name for name in WEATHER_OBS.names if name not in [*PROCESSED_WEATHER.names, "station"]]
@@ -168,7 +168,7 @@ def run_weather_cleaning(processed: DataFrame, output_dir: str, scope: Scope) ->
     path = f"{output_dir}/cleaned/weather"
     filled = fill_weather_gaps(decode_reports(processed.where(scope.condition)))
     (
-        with_position(filled, DATASET, ["obs_time", "src_seq"])
+        with_position(checkpoint(filled), DATASET, ["obs_time", "src_seq"])
         .sortWithinPartitions(*DATASET, "position")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -21,6 +21,10 @@ PAGE_TOTALS = (
     "file_path string, saved_at timestamp_ntz, airport string, report_date date, "
     "n_rows long, total_departures long, total_arrivals long"
 )
+REPEATED_KEYS = (
+    "first_seq long, last_seq long, n_rows long, "
+    "flight_date string, airline string, flight_number int, origin string, dest string, crs_dep_time double"
+)
 
 
 def stream_report_pages(
@@ -174,7 +178,7 @@ def stream_repeated_flight_keys(
     """Watch the incoming flight records for flight keys that come more than once, however far apart.
 
     Nearly every flight has its own key, which is too much for a state store that may never forget.
-    So each batch adds its counts per key to the table `sightings`, laid out by month of flight, and
+    So each batch adds its keys to the table `sightings`, laid out by month of flight, and
     then works out the `repeats` of just the months that it touched.
     """
     root = f"{output_dir or scratch_folder(spark, 'stream_repeated_flight_keys')}/streams/repeated_flight_keys"
@@ -184,22 +188,12 @@ def stream_repeated_flight_keys(
         .parquet(f"{input_dir}/{{flights.parquet}}")
     )
     sightings = flights.withColumn("crs_dep_time", F.nanvl("crs_dep_time", F.lit(None))).select(
-        F.col("src_seq").alias("first_seq"),
-        F.col("src_seq").alias("last_seq"),
-        F.lit(1).cast("long").alias("n_rows"),
-        *FLIGHT_KEY,
-        F.trunc(parse_date(F.col("flight_date")), "month").alias("month"),
+        "src_seq", *FLIGHT_KEY, F.trunc(parse_date(F.col("flight_date")), "month").alias("month")
     )
-    totals = [
-        F.min("first_seq").alias("first_seq"),
-        F.max("last_seq").alias("last_seq"),
-        F.sum("n_rows").alias("n_rows"),
-    ]
 
     def update_repeats(batch: DataFrame, batch_id: int) -> None:
         batch_path = f"{root}/sightings/batch_id={batch_id}"
-        counted = batch.groupBy("month", *FLIGHT_KEY).agg(*totals)
-        counted.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(batch_path)
+        batch.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(batch_path)
 
         touched = touched_partitions(spark.read.schema(batch.schema).parquet(batch_path), ["month"])
         (
@@ -207,7 +201,7 @@ def stream_repeated_flight_keys(
             .parquet(f"{root}/sightings")
             .where(touched)
             .groupBy("month", *FLIGHT_KEY)
-            .agg(*totals)
+            .agg(F.min("src_seq").alias("first_seq"), F.max("src_seq").alias("last_seq"), F.count("*").alias("n_rows"))
             .where(F.col("n_rows") > 1)
             .hint("rebalance", "month")
             .write.mode("overwrite")
@@ -224,4 +218,4 @@ def stream_repeated_flight_keys(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(sightings.schema).parquet(f"{root}/repeats").drop("month")
+    return spark.read.schema(REPEATED_KEYS).parquet(f"{root}/repeats").drop("month")

@@ -147,6 +147,7 @@ def test_shared_and_airport_models_both_learn(spark, medium_view, tmp_path):
     scored = scores.dropna()
     assert brute_auc(scored.label, scored.shared_probability) >= 0.66
     assert brute_auc(scored.label, scored.airport_probability) >= 0.62
+    assert brute_log_loss(scored.label, scored.airport_probability) < brute_log_loss(scored.label, scored.label.mean())
     written = ["models/shared", "models/per_airport", "metrics/shared_vs_airport"]
     assert all(Path(tmp_path, name).exists() for name in written)
 

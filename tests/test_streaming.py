@@ -73,3 +73,8 @@ def test_unusable_observations_are_quarantined_once(spark, tmp_path):
         assert tuples(monitors.stream_latest_weather(spark, folder, f"{tmp_path}/out"), "n_reports") == [(1,)]
     quarantine = spark.read.parquet(f"{tmp_path}/out/streams/latest_weather/quarantine")
     assert tuples(quarantine, "src_seq", "reason") == [(2, "unreadable time"), (3, "unlisted station")]
+
+
+def test_a_first_batch_of_only_undated_flights_still_finds_its_repeats(spark, tmp_path):
+    folder = write_tables(tmp_path, flights=[flight(None), flight("soon"), flight(None)])
+    assert tuples(monitors.stream_repeated_flight_keys(spark, folder), "first_seq", "last_seq", "n_rows") == [(1, 3, 2)]
