@@ -2,7 +2,7 @@
 
 Calling MLlib once per airport would mean thousands of small jobs, and handing each airport to a
 pandas function would put a whole hub into one task. Instead every Newton step is one pass over
-blocks of flights, which yields each airport's gradient and Hessian as a sum over its blocks.
+blocks of flights, which yields each airport's loss, gradient and Hessian as sums over its blocks.
 """
 
 import logging
@@ -24,11 +24,10 @@ from gatelag.workspace import checkpoint, run_concurrently, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-MAX_NEWTON_STEPS = 40
+MAX_NEWTON_STEPS = 60
 # Newton's method squares its error, so the coefficients after a step this small are right to about ten digits.
 CONVERGED_STEP = 1e-5
-# Far from the optimum a full step can overshoot, so no coefficient moves further than this at once.
-MAX_STEP = 2.0
+ROUNDING_NOISE = 1e-12
 MAX_BROADCAST_COEFFICIENTS = 2_000_000
 
 ODDS_FACTORS = [
@@ -78,21 +77,30 @@ def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: Column
                 design[:, 0] = 1
                 design[:, 1 : 1 + n_measures] = np.nan_to_num((values - block.centres) * block.scales)
                 np.put_along_axis(design, 1 + n_measures + slots.astype(int), 1, axis=1)
-                risk = 0.5 + 0.5 * np.tanh(design @ block.coefficients / 2)
+                log_odds = design @ block.coefficients
+                risk = 0.5 + 0.5 * np.tanh(log_odds / 2)
+                loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
                 weighted = design * np.sqrt(risk * (1 - risk))[:, None]
-                derivatives.append(np.r_[design.T @ (risk - labels), (weighted.T @ weighted).ravel()] / block.n_flights)
+                gradient, hessian = design.T @ (risk - labels), weighted.T @ weighted
+                derivatives.append(np.r_[gradient, hessian.ravel(), loss] / block.n_flights)
             yield pd.DataFrame({"ds_airport": batch["ds_airport"], "derivatives": derivatives})
 
     def take_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            derivatives, coefficients = np.stack(batch.pop("derivatives")), np.stack(batch["coefficients"])
-            ridge = 2 * np.outer(batch["penalty"], np.arange(size) > 0)
-            gradients = derivatives[:, :size] + ridge * coefficients
-            hessians = derivatives[:, size:].reshape(-1, size, size) + ridge[:, :, None] * np.eye(size)
-            steps = np.linalg.solve(hessians, gradients[:, :, None])[:, :, 0]
-            lengths = np.abs(steps).max(axis=1)
-            steps *= (MAX_STEP / np.maximum(lengths, MAX_STEP))[:, None]
-            yield batch.assign(coefficients=list(coefficients - steps), converged=lengths < CONVERGED_STEP)
+            airports = batch.to_dict("records")
+            for model in airports:
+                gradient, hessian, (mean_loss,) = np.split(model.pop("derivatives"), [size, -1])
+                coefficients, ridge = model["coefficients"], 2 * model["penalty"] * (np.arange(size) > 0)
+                loss = mean_loss + ridge @ coefficients**2 / 2
+                if loss > model["loss"] + ROUNDING_NOISE:
+                    # The last step overshot, as one can far from the optimum, so take half of it back.
+                    model.update(coefficients=coefficients + model["step"] / 2, step=model["step"] / 2)
+                else:
+                    curvature = hessian.reshape(size, size) + np.diag(ridge + ROUNDING_NOISE)
+                    step = np.linalg.solve(curvature, gradient + ridge * coefficients)
+                    converged = bool(np.abs(step).max() < CONVERGED_STEP)
+                    model.update(coefficients=coefficients - step, step=step, loss=loss, converged=converged)
+            yield pd.DataFrame(airports)
 
     # A block is one airport's share of one Arrow batch, packed once so that the steps needn't convert rows again.
     blocks = checkpoint(
@@ -117,11 +125,12 @@ def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: Column
         .where((share > 0) & (share < 1))
         .withColumn("coefficients", F.array_prepend(F.array_repeat(F.lit(0.0), size - 1), F.log(share / (1 - share))))
         .withColumns({"penalty": penalty, "converged": F.lit(False)})
+        .withColumns({"loss": F.lit(float("inf")), "step": F.array_repeat(F.lit(0.0), size)})
         .drop("delayed_share")
     )
     model_schema = (
         "ds_airport string, n_flights long, centres array<double>, scales array<double>, "
-        "coefficients array<double>, penalty double, converged boolean"
+        "coefficients array<double>, penalty double, converged boolean, loss double, step array<double>"
     )
 
     for _ in range(MAX_NEWTON_STEPS):
@@ -140,7 +149,7 @@ def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: Column
             .mapInPandas(take_step, model_schema)
         )
         models = checkpoint(stepped.unionByName(models.where(F.col("converged"))))
-    return models
+    return models.drop("loss", "step")
 
 
 def airport_delay_odds(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -168,6 +168,19 @@ def test_airport_odds_minimise_their_objective(spark, odd_dir):
         assert gradient.abs().max() < 1e-9
 
 
+def test_an_airport_swamped_by_copies_of_one_flight_still_converges(spark):
+    rng = np.random.default_rng(3)
+    others = pd.DataFrame({"label": (rng.random(40) < 0.5) * 1.0, "a": rng.normal(5, 1, 40), "b": rng.normal(0, 1, 40)})
+    rows = pd.concat([others, pd.DataFrame(0.0, range(20_000), others.columns)], ignore_index=True)
+    df = spark.createDataFrame(pa.Table.from_pandas(rows.assign(ds_airport="AAA")))
+    [model] = airports.fit_airport_models(df, ["a", "b"], F.lit(1e-4)).collect()
+
+    design = np.c_[np.ones(len(rows)), (rows[["a", "b"]] - model.centres) * model.scales]
+    beta = np.array(model.coefficients)
+    gradient = design.T @ (1 / (1 + np.exp(-design @ beta)) - rows.label) / len(rows) + 2e-4 * beta * [0, 1, 1]
+    assert model.converged and np.abs(gradient).max() < 1e-9
+
+
 @pytest.mark.parametrize("max_direct_levels", [1000, 0])
 def test_adjusted_rates_match_least_squares_over_the_flights(spark, tmp_path, max_direct_levels):
     rng = np.random.default_rng(2)
