@@ -4,7 +4,8 @@ Texts become flat NumPy arrays of word codes or code points, so that Python runs
 per distinct word, and never per character.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -81,12 +82,30 @@ def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-cased code points of all texts in a row, each text between two spaces, and where each one starts."""
-    padded = [f" {text} " for text in pc.utf8_lower(texts).to_numpy(zero_copy_only=False)]
+    """The code points of all texts in a row, each text between two spaces, and where each one starts."""
+    padded = [f" {text} " for text in texts.to_numpy(zero_copy_only=False)]
     lengths = np.fromiter(map(len, padded), np.int64, len(padded))
     return np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), np.cumsum(lengths) - lengths
 
 
+@cache
+def character_class(test: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """A table of what a test such as `np.char.isalpha` says of every code point."""
+    return test(np.arange(0x110000, dtype="<u4").view("<U1"))
+
+
+def letter_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `code_points`, in lower case and with every run of non-letters made one space.
+
+    A text without a letter comes out as a single space.
+    """
+    points, starts = code_points(pc.utf8_lower(texts))
+    is_letter = character_class(np.char.isalpha)[points]
+    kept = is_letter | np.roll(is_letter, 1)
+    kept[starts] = True
+    return np.where(is_letter, points, ord(" "))[kept], np.searchsorted(np.flatnonzero(kept), starts)
+
+
 def ngram_buckets(points: np.ndarray, starts: np.ndarray, max_order: int, bits: int) -> Iterator[np.ndarray]:
     """For n from 1 to `max_order`, the bucket among `2**bits` of the n-gram that ends at each code point.
 

@@ -8,14 +8,13 @@ bucket, whose size doesn't depend on the corpus. It is broadcast, and scoring ne
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelag.llm.batches import code_points, ngram_buckets, text_slices
+from gatelag.llm.batches import letter_runs, ngram_buckets, text_slices
 
 MAX_ORDER = 4
 BUCKET_BITS = 17
@@ -36,24 +35,6 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
-@cache
-def _is_letter() -> np.ndarray:
-    """For every code point, whether Unicode classes it as a letter."""
-    return np.char.isalpha(np.arange(0x110000, dtype="<u4").view("<U1"))
-
-
-def letter_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like `code_points`, with every run of digits, punctuation and white space made one space.
-
-    A text without a letter comes out as a single space.
-    """
-    points, starts = code_points(texts)
-    is_letter = _is_letter()[points]
-    kept = is_letter | np.roll(is_letter, 1)
-    kept[starts] = True
-    return np.where(is_letter, points, ord(" "))[kept], np.searchsorted(np.flatnonzero(kept), starts)
-
-
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from the whole `text` of every row whose `lang` is not null. A repeated row counts each time."""
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
