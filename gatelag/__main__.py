@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,9 @@ JOB_MODULES = [
     *[monitors, departures],
 ]
 
+# The options that go to a job's parameter of the same name as they are.
+PLAIN_OPTIONS = ["strict", "run_id", "from_merged"]
+
 # Any session gives the same results; these settings only make the jobs faster.
 SESSION_SETTINGS = {
     # A hub can dominate a join, and splitting it is worth an extra shuffle.
@@ -59,13 +63,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--airports", nargs="+", default=[], help="only these airports")
     parser.add_argument("--years", nargs="+", default=[], type=int, help="only these years")
     parser.add_argument("--strict", action="store_true", help="stop on bad headers or merge keys")
+    parser.add_argument("--from-merged", action="store_true", help="start from the merged table in the input folder")
+    parser.add_argument("--tolerance", type=float, help="the oldest weather report to match, in minutes; 90 by default")
     parser.add_argument("--run-id", help="the name under which a resumable run records its finished stages")
     parser.add_argument("--save-result", action="store_true", help="save the returned rows as results/JOB in any case")
     args = parser.parse_args(argv)
 
     job = jobs[args.job]
     accepted = inspect.signature(job).parameters
-    options = {name: value for name, value in [("strict", args.strict), ("run_id", args.run_id)] if value}
+    options = {name: getattr(args, name) for name in PLAIN_OPTIONS if getattr(args, name)}
+    if args.tolerance is not None:
+        options["tolerance"] = timedelta(minutes=args.tolerance)
     if args.airports or args.years or "scope" in accepted:
         options["scope"] = Scope(args.airports, args.years)
     if unsupported := [name for name in options if name not in accepted]:

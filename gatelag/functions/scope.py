@@ -31,5 +31,10 @@ class Scope:
             condition &= F.col("ds_year").isin(self.years)
         return condition
 
+    def folders(self, layout: str = "ds_airport={airport}/ds_year={year}") -> str:
+        """A glob for the partition folders that this scope covers in a table of that layout."""
+        choices = {"airport": self.airports, "year": [str(year) for year in self.years]}
+        return layout.format_map({part: "{" + ",".join(own) + "}" if own else "*" for part, own in choices.items()})
+
 
 ALL = Scope()

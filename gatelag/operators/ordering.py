@@ -15,6 +15,8 @@ from gatelag.workspace import broadcast_if_small, checkpoint
 
 # `src_seq` is unique, so a range of this many values holds at most this many rows.
 BLOCK_ROWS = 20_000
+# What a block needs to know of its neighbours is about half a kilobyte.
+MAX_BROADCAST_BLOCKS = 50_000
 # The as-of join looks for successors day by day, and joins on slots that hold a report or two.
 DAY_SECONDS = 24 * 3600
 SLOT_SECONDS = 2 * 3600
@@ -68,16 +70,27 @@ def check_source_order(
 def with_nearest_known(
     df: DataFrame, by: Sequence[str], columns: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Add, for each column, its nearest non-null values before and after the row along `src_seq`.
+    """Add, for each null in the columns, the nearest non-null values before and after it along `src_seq`.
 
     The structs `<column>_before` and `<column>_after` hold that `value` and its `row_no`, or two nulls
     without one. Row numbers, the row's own `row_no` among them, count from the start of the row's
-    block. All the columns must have one type.
+    block. All the columns must have one type, and `df` is stored, so it should hold no unused ones.
     """
     in_block = Window.partitionBy(*by, "block").orderBy("src_seq")
     rows = df.withColumn("block", F.floor(F.col("src_seq") / block_rows))
     rows = rows.withColumn("row_no", F.row_number().over(in_block))
 
+    # A row looks within its block first. IGNORE NULLS is written as SQL because the Python functions
+    # lack it; a frame reaching to the last row would do the same, but is rescanned for every row.
+    known, nearest = {}, {}
+    for column in columns:
+        known[f"{column}_known"] = F.when(F.isnotnull(column), F.struct("row_no", F.col(column).alias("value")))
+        nearest[f"{column}_before"] = F.expr(f"lag(`{column}_known`) IGNORE NULLS").over(in_block)
+        nearest[f"{column}_after"] = F.expr(f"lead(`{column}_known`) IGNORE NULLS").over(in_block)
+    of_gaps = {f"{name}_in_block": F.when(F.isnull(name.rpartition("_")[0]), found) for name, found in nearest.items()}
+    # The summaries and the result both start here, so the source is read, shuffled and sorted once.
+    rows = checkpoint(rows.withColumns(known).withColumns(of_gaps).drop(*known))
+
     # Summarise each block and column by its first and last known value.
     ends = []
     for column in columns:
@@ -106,18 +119,8 @@ def with_nearest_known(
         .pivot("column", list(columns))
         .agg(F.first("before").alias("before"), F.first("after").alias("after"))
     )
-
-    # A row looks within its block first. IGNORE NULLS is written as SQL because the Python functions
-    # lack it; a frame reaching to the last row would do the same, but is rescanned for every row.
-    known, nearest = {}, {}
-    for column in columns:
-        known[f"{column}_known"] = F.when(F.isnotnull(column), F.struct("row_no", F.col(column).alias("value")))
-        nearest[f"{column}_before"] = F.expr(f"lag(`{column}_known`) IGNORE NULLS").over(in_block)
-        nearest[f"{column}_after"] = F.expr(f"lead(`{column}_known`) IGNORE NULLS").over(in_block)
     return (
-        rows.withColumns(known)
-        .withColumns({f"{name}_in_block": neighbour for name, neighbour in nearest.items()})
-        .join(borders, [*by, "block"], "left")
+        rows.join(broadcast_if_small(borders, MAX_BROADCAST_BLOCKS), [*by, "block"], "left")
         .withColumns({name: F.coalesce(f"{name}_in_block", name) for name in nearest})
         .select(*df.columns, "row_no", *nearest)
     )

@@ -1,11 +1,31 @@
-"""Changing some partitions of a Parquet table while leaving the files of all others untouched."""
+"""Changing some partitions of a table while leaving the files of all others untouched."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.workspace import StoragePath
+from gatelag.workspace import StoragePath, run_concurrently
+
+
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], covered: str, file_format: str = "parquet", **options
+) -> None:
+    """Make `rows` the whole content of the partitions whose folders match the glob `covered`.
+
+    Dynamic overwrite alone skips a partition that has no rows any more, and its old rows would live
+    on. Spark names every file anew, so such a partition is one whose files are still the same
+    afterwards. It is overwritten with an empty dataset.
+    """
+    spark = rows.sparkSession
+    table = StoragePath(spark, path)
+    earlier_files = set(table.glob(f"{covered}/part-*"))
+    rows.write.save(path, file_format, "overwrite", list(partition_by), partitionOverwriteMode="dynamic", **options)
+
+    if earlier_files:
+        emptied = {file.rpartition("/")[0] for file in earlier_files.intersection(table.glob(f"{covered}/part-*"))}
+        no_rows = rows.drop(*partition_by).limit(0)
+        run_concurrently(spark, lambda folder: no_rows.write.save(folder, file_format, "overwrite", **options), emptied)
 
 
 def touched_partitions(updates: DataFrame, partition_by: Sequence[str]) -> Column:

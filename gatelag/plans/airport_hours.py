@@ -15,6 +15,7 @@ from gatelag.functions.scope import ALL, Scope
 from gatelag.operators.audits import count_infinite, count_missing, count_repeats, find_empty_columns
 from gatelag.operators.distributions import count_values, describe
 from gatelag.operators.ordering import check_source_order, with_position
+from gatelag.operators.partitions import replace_partitions
 from gatelag.schemas import (
     AIRPORT_HOURS,
     CLEANED_HOURS,
@@ -62,7 +63,7 @@ def process_airport_hours(
 ) -> DataFrame:
     """Reduce raw hourly airport figures to the nine columns used later and store them per airport-year.
 
-    Writes `processed/airport_hours`, replacing only the airport-years it has rows for, and lists
+    Writes `processed/airport_hours`, replacing the airport-years of the scope, and lists
     the wholly null columns under `audits`. No row is filtered or repaired.
     """
     output_dir = output_dir or scratch_folder(spark, "process_airport_hours")
@@ -72,14 +73,7 @@ def process_airport_hours(
     find_empty_columns(hours, DATASET).write.mode("overwrite").parquet(f"{audit_dir}/empty_columns")
 
     path = f"{output_dir}/processed/airport_hours"
-    (
-        keep_hour_columns(hours)
-        .hint("rebalance", *DATASET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*DATASET)
-        .parquet(path)
-    )
+    replace_partitions(keep_hour_columns(hours).hint("rebalance", *DATASET), path, DATASET, scope.folders())
     return spark.read.schema(PROCESSED_HOURS).parquet(path).where(scope.condition).select(*PROCESSED_HOURS.names)
 
 
@@ -113,15 +107,9 @@ def run_hour_cleaning(processed: DataFrame, output_dir: str, scope: Scope) -> Da
 
     # The audit time is null throughout a file with mixed hours, which leaves such a file in source order.
     path = f"{output_dir}/cleaned/airport_hours"
-    (
-        with_position(with_hour_start(timed), DATASET, [normalize_code(F.col("airport")), "audit_time", "src_seq"])
-        .drop("audit_time")
-        .sortWithinPartitions(*DATASET, "position")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*DATASET)
-        .parquet(path)
-    )
+    order = [normalize_code(F.col("airport")), "audit_time", "src_seq"]
+    numbered = with_position(with_hour_start(timed), DATASET, order).drop("audit_time")
+    replace_partitions(numbered.sortWithinPartitions(*DATASET, "position"), path, DATASET, scope.folders())
     return spark.read.schema(CLEANED_HOURS).parquet(path).where(scope.condition).select(*CLEANED_HOURS.names)
 
 
@@ -158,9 +146,9 @@ def check_hour_convention(hours: DataFrame) -> DataFrame:
     return files.select(*DATASET, *hour_findings, "bad_dates", "outside_year", "first_date", "last_date")
 
 
-def audit_hour_convention(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_hour_convention(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Tell for each hourly file whether it counts hours 0 to 23 or 1 to 24, and check its dates."""
-    hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet")
+    hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet").where(scope.condition)
     return check_hour_convention(hours)
 
 
@@ -179,9 +167,9 @@ def measure_coverage(timed: DataFrame) -> DataFrame:
     )
 
 
-def audit_hourly_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_hourly_coverage(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Compare observed with expected hours for each airport in each hourly file."""
-    hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet")
+    hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet").where(scope.condition)
     return measure_coverage(with_audit_time(hours))
 
 
@@ -206,9 +194,9 @@ def find_gaps(timed: DataFrame) -> DataFrame:
     )
 
 
-def airport_hour_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+def airport_hour_gaps(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """List every stretch of missing hours in each airport's hourly timeline."""
-    hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet")
+    hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet").where(scope.condition)
     return find_gaps(with_audit_time(hours))
 
 
@@ -236,12 +224,14 @@ def check_hour_rows(timed: DataFrame) -> DataFrame:
     return repeats.select(*DATASET, "surplus_rows", "repeated_key_rows").join(values, DATASET).join(order, DATASET)
 
 
-def audit_airport_hour_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def audit_airport_hour_rows(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, scope: Scope = ALL
+) -> DataFrame:
     """Check each hourly file for repeats, negative counts, stray airport codes and source order.
 
     Also writes each file's codes by frequency, which shows what the stray ones are.
     """
     output_dir = output_dir or scratch_folder(spark, "audit_airport_hour_rows")
-    hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet")
-    count_codes(hours).write.mode("overwrite").parquet(f"{output_dir}/audits/all/airport_codes")
+    hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet").where(scope.condition)
+    count_codes(hours).write.mode("overwrite").parquet(f"{output_dir}/audits/{scope.name}/airport_codes")
     return check_hour_rows(with_audit_time(keep_hour_columns(hours)))

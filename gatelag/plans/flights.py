@@ -14,21 +14,29 @@ from gatelag.functions.parsing import normalize_code, parse_date
 from gatelag.functions.scope import ALL, Scope
 from gatelag.operators.audits import compare_columns, count_infinite, count_missing, count_repeats, find_empty_columns
 from gatelag.operators.ordering import with_position
+from gatelag.operators.partitions import replace_partitions
 from gatelag.schemas import CLEANED_FLIGHTS, DATASET, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, PROCESSED_FLIGHTS, STATIONS
 from gatelag.workspace import run_concurrently, scratch_folder
 
 # Identifiers that repeat what the airport codes say, and details known only once a flight is over.
 UNUSED_FLIGHT_COLUMNS = [name for name in FLIGHTS.names if name not in PROCESSED_FLIGHTS.names]
+FLIGHT_ORDER = ["flight_date", "crs_dep_time", "airline", "flight_number", "src_seq"]
 CLOCK_COLUMNS = ["crs_dep_time", "dep_time", "wheels_off", "crs_arr_time"]
+# Two billion hours, written as HHMM. Much more than that doesn't fit in a timestamp.
+MAX_CLOCK = 2e11
 
 
-def assign_to_airports(flights: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each raw flight once for every listed airport that is exactly its origin or its destination."""
+def assign_to_airports(flights: DataFrame, stations: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Each raw flight once for every listed airport of the scope that is exactly its origin or its destination."""
+    if scope.airports:
+        # A filter on the exploded column alone wouldn't reach the scan.
+        flights = flights.where(F.col("origin").isin(scope.airports) | F.col("dest").isin(scope.airports))
     return (
         flights.where(F.isnotnull("flight_year"))
         .withColumn("ds_airport", F.explode(F.array("origin", F.nullif("dest", "origin"))))
         .join(stations.select(F.col("airport").alias("ds_airport")), "ds_airport", "left_semi")
         .withColumn("ds_year", F.col("flight_year"))
+        .where(scope.condition)
     )
 
 
@@ -45,19 +53,20 @@ def keep_completed(assigned: DataFrame) -> DataFrame:
 
 def with_scheduled_departure(flights: DataFrame) -> DataFrame:
     """Type `flight_date` and add `sched_dep` from the HHMM clock: 1275 is 13:15 and 2400 the next midnight."""
-    clock = F.col("crs_dep_time").try_cast("int")
+    clock = F.when(F.abs("crs_dep_time") <= MAX_CLOCK, F.col("crs_dep_time").try_cast("long"))
     minutes = F.floor(clock / 100) * 60 + F.pmod(clock, F.lit(100))
     dated = flights.withColumn("flight_date", parse_date(F.col("flight_date")))
     return dated.withColumn("sched_dep", F.timestamp_add("MINUTE", minutes, F.col("flight_date").cast("timestamp_ntz")))
 
 
-def select_departures(flights: DataFrame, stations: DataFrame) -> DataFrame:
+def select_departures(flights: DataFrame, stations: DataFrame, scope: Scope = ALL) -> DataFrame:
     """The completed flights that leave a listed airport at a readable time, from raw rows or a stream of them."""
     outbound = flights.withColumns({"ds_airport": F.col("origin"), "ds_year": F.col("flight_year")})
     return (
         with_scheduled_departure(keep_completed(outbound))
-        .where(F.isnotnull("ds_year") & F.isnotnull("flight_date") & F.col("crs_dep_time").try_cast("int").isNotNull())
+        .where(F.isnotnull("ds_year") & F.isnotnull("flight_date") & (F.abs("crs_dep_time") <= MAX_CLOCK))
         .join(stations.select(F.col("airport").alias("ds_airport")), "ds_airport", "left_semi")
+        .where(scope.condition)
     )
 
 
@@ -66,27 +75,20 @@ def process_flights(
 ) -> DataFrame:
     """Reduce each airport-year's raw flights to completed flights and the 27 columns used later.
 
-    Writes `processed/flights`, replacing only the airport-years it has rows for, and records the
+    Writes `processed/flights`, replacing the airport-years of the scope, and records the
     wholly null columns and the totals of cancelled and diverted flights under `audits`.
     """
     output_dir = output_dir or scratch_folder(spark, "process_flights")
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    assigned = assign_to_airports(flights, stations).where(scope.condition)
+    assigned = assign_to_airports(flights, stations, scope)
 
     audit_dir = f"{output_dir}/audits/{scope.name}/process_flights"
     find_empty_columns(assigned, DATASET).write.mode("overwrite").parquet(f"{audit_dir}/empty_columns")
     count_attrition(assigned).write.mode("overwrite").parquet(f"{audit_dir}/attrition")
 
     path = f"{output_dir}/processed/flights"
-    (
-        keep_completed(assigned)
-        .hint("rebalance", *DATASET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*DATASET)
-        .parquet(path)
-    )
+    replace_partitions(keep_completed(assigned).hint("rebalance", *DATASET), path, DATASET, scope.folders())
     return spark.read.schema(PROCESSED_FLIGHTS).parquet(path).where(scope.condition).select(*PROCESSED_FLIGHTS.names)
 
 
@@ -96,7 +98,7 @@ def clean_flights(spark: SparkSession, input_dir: str, output_dir: str | None =
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
     stored_columns = spark.read.parquet(f"{input_dir}/flights.parquet").columns
-    processed = keep_completed(assign_to_airports(flights, stations))
+    processed = keep_completed(assign_to_airports(flights, stations, scope))
     return run_flight_cleaning(processed, stored_columns, output_dir, scope)
 
 
@@ -109,14 +111,8 @@ def run_flight_cleaning(processed: DataFrame, stored_columns: list[str], output_
     spark = processed.sparkSession
     path = f"{output_dir}/cleaned/flights"
     timed = with_scheduled_departure(processed.where(scope.condition))
-    (
-        with_position(timed, DATASET, ["flight_date", "crs_dep_time", "airline", "flight_number", "src_seq"])
-        .sortWithinPartitions(*DATASET, "position")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*DATASET)
-        .parquet(path)
-    )
+    ordered = with_position(timed, DATASET, FLIGHT_ORDER).sortWithinPartitions(*DATASET, "position")
+    replace_partitions(ordered, path, DATASET, scope.folders())
     cleaned = spark.read.schema(CLEANED_FLIGHTS).parquet(path).where(scope.condition).select(*CLEANED_FLIGHTS.names)
 
     found = [name for name in stored_columns if name not in [*UNUSED_FLIGHT_COLUMNS, "src_seq"]]
@@ -155,11 +151,11 @@ def count_attrition(assigned: DataFrame) -> DataFrame:
     )
 
 
-def flight_attrition(spark: SparkSession, input_dir: str) -> DataFrame:
+def flight_attrition(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Account for every extracted flight on its way to the merged table."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    return count_attrition(assign_to_airports(flights, stations))
+    return count_attrition(assign_to_airports(flights, stations, scope))
 
 
 def check_dates(cleaned: DataFrame) -> DataFrame:
@@ -198,20 +194,21 @@ def check_dates(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def audit_flight_dates(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_flight_dates(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Check each airport-year's flight dates, stored calendar fields and source order."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
     dated = flights.withColumn("flight_date", parse_date(F.col("flight_date")))
-    return check_dates(keep_completed(assign_to_airports(dated, stations)))
+    return check_dates(keep_completed(assign_to_airports(dated, stations, scope)))
 
 
-def audit_flight_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_flight_duplicates(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Count identical flight rows and repeated flight keys per airport-year; unreadable dates count as equal."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
     dated = flights.withColumn("flight_date", parse_date(F.col("flight_date")))
-    return count_repeats(keep_completed(assign_to_airports(dated, stations)), DATASET, FLIGHT_KEY, FLIGHT_COLUMNS)
+    completed = keep_completed(assign_to_airports(dated, stations, scope))
+    return count_repeats(completed, DATASET, FLIGHT_KEY, FLIGHT_COLUMNS)
 
 
 def check_clocks(flights: DataFrame) -> DataFrame:
@@ -231,11 +228,11 @@ def check_clocks(flights: DataFrame) -> DataFrame:
     return flights.groupBy(*DATASET).agg(F.array(*findings).alias("findings")).select(*DATASET, F.inline("findings"))
 
 
-def audit_flight_clocks(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_flight_clocks(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Check the four HHMM clock columns for missing, fractional and impossible times."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    return check_clocks(keep_completed(assign_to_airports(flights, stations)))
+    return check_clocks(keep_completed(assign_to_airports(flights, stations, scope)))
 
 
 def range_checks() -> list[Column]:
@@ -250,11 +247,11 @@ def range_checks() -> list[Column]:
     ]
 
 
-def audit_flight_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_flight_ranges(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Count impossible durations, distances and delay flags per airport-year."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    completed = keep_completed(assign_to_airports(flights, stations))
+    completed = keep_completed(assign_to_airports(flights, stations, scope))
     return completed.groupBy(*DATASET).agg(F.count("*").alias("n_rows"), *range_checks())
 
 
@@ -270,11 +267,11 @@ def code_checks() -> list[Column]:
     ]
 
 
-def audit_flight_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_flight_codes(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Count malformed airport codes and untidy airline codes; fail if a row doesn't touch its dataset's airport."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    completed = keep_completed(assign_to_airports(flights, stations))
+    completed = keep_completed(assign_to_airports(flights, stations, scope))
     findings = completed.groupBy(*DATASET).agg(F.count("*").alias("n_rows"), *code_checks())
     misfiled = F.format_string("%s %d holds %d flights of other airports", *DATASET, "foreign_rows")
     return findings.where(F.assert_true(F.col("foreign_rows") == 0, misfiled).isNull()).drop("foreign_rows")
@@ -292,9 +289,9 @@ def label_checks() -> list[Column]:
     ]
 
 
-def audit_delay_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_delay_labels(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Check that the two delay targets agree with the delay minutes and delay groups they come from."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    completed = keep_completed(assign_to_airports(flights, stations))
+    completed = keep_completed(assign_to_airports(flights, stations, scope))
     return completed.groupBy(*DATASET).agg(F.count("*").alias("n_rows"), *label_checks())

@@ -115,19 +115,22 @@ def flag_late_departures(departures: DataFrame) -> DataFrame:
     return with_deadline.select(*departures.columns, is_late.alias("is_late"))
 
 
-def deliver_late_departures(late: DataFrame, path: str) -> None:
-    """Add departures to the stored table. `src_seq` identifies a record, so a correction joins its original."""
+def deliver_departures(delivered: DataFrame, path: str) -> None:
+    """Add the departures that aren't stored yet. `src_seq` identifies a record, so a correction joins its original."""
 
-    def add_unseen(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return stored.unionByName(delivered.join(stored.hint("merge"), "src_seq", "left_anti"))
+    def add_unseen(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        return stored.unionByName(updates.join(stored.hint("merge"), "src_seq", "left_anti"))
 
-    merge_into_table(late, path, DATASET, add_unseen)
+    # Leaving out the known records first keeps airport-years without news from being rebuilt.
+    known = delivered.sparkSession.read.schema(delivered.schema).parquet(path).select("src_seq")
+    merge_into_table(checkpoint(delivered.join(known.hint("merge"), "src_seq", "left_anti")), path, DATASET, add_unseen)
 
 
 def backfill_late_flights(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the departures that came in date order, then add the late ones to just the airport-years they touch.
 
     Returns, per airport-year, the rows after the first load, those delivered late and those stored at the end.
+    A later run adds whatever the source has gained since, late or not, so the table equals one full load.
     """
     output_dir = output_dir or scratch_folder(spark, "backfill_late_flights")
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
@@ -144,9 +147,9 @@ def backfill_late_flights(spark: SparkSession, input_dir: str, output_dir: str |
         stored.groupBy(*DATASET).agg(F.count("*").alias("first_rows")).write.mode("overwrite").parquet(counts_path)
         first_load.touch()
 
-    late = checkpoint(flagged.where(F.col("is_late")).drop("is_late"))
-    deliver_late_departures(late, path)
+    deliver_departures(departures, path)
 
+    late = flagged.where(F.col("is_late"))
     final = spark.read.schema(departures.schema).parquet(path)
     return (
         final.groupBy(*DATASET)

@@ -24,6 +24,7 @@ from gatelag.functions.measures import (
 from gatelag.functions.scope import ALL, Scope
 from gatelag.operators.distributions import count_values, describe
 from gatelag.operators.ordering import asof_join, validity_spans, with_nearest_known
+from gatelag.operators.partitions import replace_partitions
 from gatelag.plans.airport_hours import (
     UNUSED_HOUR_COLUMNS,
     keep_hour_columns,
@@ -112,28 +113,17 @@ def attach_latest_weather(departures: DataFrame, weather_spans: DataFrame) -> Da
     return matched.withColumn("obs_age_minutes", (F.col("sched_dep") - F.col("obs_time")).cast("long") / 60)
 
 
-def merge_sources(departures: DataFrame, hours: DataFrame, weather: DataFrame) -> DataFrame:
+def merge_sources(
+    departures: DataFrame, hours: DataFrame, weather: DataFrame, tolerance: timedelta = WEATHER_TOLERANCE
+) -> DataFrame:
     """The merged table from cleaned departures, hours and weather: a row's identity and 59 columns."""
-    weather_spans = validity_spans(weather.drop("position"), DATASET, "obs_time", WEATHER_TOLERANCE)
+    weather_spans = validity_spans(weather.drop("position"), DATASET, "obs_time", tolerance)
     with_hours = attach_previous_hour(departures, index_airport_hours(hours))
     merged = attach_latest_weather(with_hours, weather_spans)
     loaded = set(merged.columns)
     return merged.select(*[name for name in MERGED.names if name in loaded])
 
 
-def merge_raw_tables(spark: SparkSession, raw_dir: str, scope: Scope, weather_columns: Sequence[str]) -> DataFrame:
-    """The merged rows as one plan over the four raw tables, with the chosen weather columns."""
-    flights = spark.read.schema(FLIGHTS).parquet(f"{raw_dir}/flights.parquet")
-    raw_hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{raw_dir}/airport_hours.parquet")
-    observations = spark.read.schema(WEATHER_OBS).parquet(f"{raw_dir}/weather_obs.parquet")
-    stations = spark.read.schema(STATIONS).parquet(f"{raw_dir}/stations.parquet")
-
-    departures = select_departures(flights, stations).where(scope.condition)
-    hours = with_hour_start(keep_hour_columns(raw_hours)).where(scope.condition)
-    reports = decode_reports(keep_hourly_reports(observations, stations).where(scope.condition))
-    return merge_sources(departures, hours, fill_weather_gaps(reports, weather_columns))
-
-
 def with_analysis_columns(merged: DataFrame) -> DataFrame:
     """Add the eleven descriptive columns that reports share. One whose inputs weren't loaded is skipped."""
     loaded = set(merged.columns)
@@ -159,45 +149,90 @@ def with_analysis_columns(merged: DataFrame) -> DataFrame:
 
 
 def full_analysis_view(
-    spark: SparkSession, input_dir: str, scope: Scope = ALL, weather_columns: Sequence[str] = WEATHER_COLUMNS
+    spark: SparkSession,
+    input_dir: str,
+    scope: Scope = ALL,
+    from_merged: bool = False,
+    weather_columns: Sequence[str] = WEATHER_COLUMNS,
 ) -> DataFrame:
     """Every merged column and the eleven helpers, which is what reports and models start from.
 
-    If `input_dir` is the output folder of a merge, its stored `merged` table is read. Otherwise the
-    four raw tables are cleaned and merged here, without storing a stage. Filling gaps is the dearest
-    step of that, so a job that uses few `weather_columns` names just those.
+    The four raw tables are cleaned and merged here, without storing a stage. Filling gaps is the dearest
+    step of that, so a job that uses few `weather_columns` names just those. With `from_merged`, here and
+    in every job that takes it, `input_dir` is instead the output folder of a merge, whose table is read.
     """
-    if StoragePath(spark, f"{input_dir}/merged").exists():
+    if from_merged:
         stored = spark.read.schema(MERGED).parquet(f"{input_dir}/merged")
         return with_analysis_columns(stored.where(scope.condition).select(*MERGED.names))
-    return with_analysis_columns(merge_raw_tables(spark, input_dir, scope, weather_columns))
 
+    flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
+    raw_hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet")
+    observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
+    stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
 
-def analysis_view(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
+    departures = select_departures(flights, stations, scope)
+    hours = with_hour_start(keep_hour_columns(raw_hours)).where(scope.condition)
+    weather = fill_weather_gaps(decode_reports(keep_hourly_reports(observations, stations, scope)), weather_columns)
+    return with_analysis_columns(merge_sources(departures, hours, weather))
+
+
+def analysis_view(spark: SparkSession, input_dir: str, scope: Scope = ALL, from_merged: bool = False) -> DataFrame:
     """Give every merged departure the eleven descriptive helper columns; `full_analysis_view` keeps the rest too."""
-    view = full_analysis_view(spark, input_dir, scope, weather_columns=["visibility", *WEATHER_FLAGS])
+    view = full_analysis_view(spark, input_dir, scope, from_merged, weather_columns=["visibility", *WEATHER_FLAGS])
     return view.select(*DATASET, "src_seq", *[name for name in view.columns if name not in MERGED.names])
 
 
 def merge_departures(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, scope: Scope = ALL
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    scope: Scope = ALL,
+    strict: bool = False,
+    tolerance: timedelta = WEATHER_TOLERANCE,
 ) -> DataFrame:
-    """Attach the previous airport hour and the latest weather report to every departure.
+    """Attach the previous airport hour and the latest weather report within `tolerance` to every departure.
 
-    Goes from the raw tables straight to `merged`, replacing only the airport-years it has rows
-    for. `raw_to_merged_run` gives the same rows but also stores and audits every stage.
+    Goes from the raw tables straight to `merged`; `raw_to_merged_run` gives the same rows but also stores
+    and audits every stage. With `strict`, absent sources, null times or repeated hours stop it unwritten.
     """
-    path = f"{output_dir or scratch_folder(spark, 'merge_departures')}/merged"
-    (
-        merge_raw_tables(spark, input_dir, scope, WEATHER_COLUMNS)
-        .hint("rebalance", *DATASET)
-        .sortWithinPartitions(*DATASET, "sched_dep", "src_seq")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*DATASET)
-        .parquet(path)
-    )
-    return spark.read.schema(MERGED).parquet(path).where(scope.condition).select(*MERGED.names)
+    output_dir = output_dir or scratch_folder(spark, "merge_departures")
+    flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
+    raw_hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet")
+    observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
+    stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
+
+    completed = with_scheduled_departure(keep_completed(assign_to_airports(flights, stations, scope)))
+    hours = with_hour_start(keep_hour_columns(raw_hours)).where(scope.condition)
+    weather = fill_weather_gaps(decode_reports(keep_hourly_reports(observations, stations, scope)))
+    gate = check_merge_keys(completed, hours, weather, strict)
+    departures = select_departures(flights, stations, scope)
+    return store_merge(departures, hours, weather, gate, output_dir, scope, tolerance)
+
+
+def store_merge(
+    departures: DataFrame,
+    hours: DataFrame,
+    weather: DataFrame,
+    gate: DataFrame,
+    output_dir: str,
+    scope: Scope,
+    tolerance: timedelta,
+) -> DataFrame:
+    """Replace the scope's airport-years in `merged` and return them. The gate, matches and ages go under `audits`."""
+    spark, path = departures.sparkSession, f"{output_dir}/merged"
+    rows = merge_sources(departures, hours, weather, tolerance).hint("rebalance", *DATASET)
+    replace_partitions(rows.sortWithinPartitions(*DATASET, "sched_dep", "src_seq"), path, DATASET, scope.folders())
+
+    merged = spark.read.schema(MERGED).parquet(path).where(scope.condition).select(*MERGED.names)
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    audits = {
+        "keys": lambda: gate,
+        "matches": lambda: check_merged(departures, merged, tolerance),
+        "match_ages": lambda: describe(count_values(merged, DATASET, MATCH_AGES), [*DATASET, "measure"], quartiles),
+    }
+    audit_dir = f"{output_dir}/audits/{scope.name}/merge_departures"
+    run_concurrently(spark, lambda name: audits[name]().write.mode("overwrite").parquet(f"{audit_dir}/{name}"), audits)
+    return merged
 
 
 def check_merge_keys(flights: DataFrame, hours: DataFrame, weather: DataFrame, strict: bool = False) -> DataFrame:
@@ -255,14 +290,14 @@ def merge_key_gate(spark: SparkSession, input_dir: str, scope: Scope = ALL, stri
     observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
     return check_merge_keys(
-        with_scheduled_departure(keep_completed(assign_to_airports(flights, stations))).where(scope.condition),
+        with_scheduled_departure(keep_completed(assign_to_airports(flights, stations, scope))),
         with_hour_start(raw_hours).where(scope.condition),
-        decode_reports(keep_hourly_reports(observations, stations)).where(scope.condition),
+        decode_reports(keep_hourly_reports(observations, stations, scope)),
         strict,
     )
 
 
-def check_merged(departures: DataFrame, merged: DataFrame) -> DataFrame:
+def check_merged(departures: DataFrame, merged: DataFrame, tolerance: timedelta = WEATHER_TOLERANCE) -> DataFrame:
     """Per airport-year: rows before and after merging, missing, wrong, future and stale matches, and repeated keys."""
     expected = departures.groupBy(*DATASET).agg(F.count("*").alias("departure_rows"))
     findings = {
@@ -270,7 +305,7 @@ def check_merged(departures: DataFrame, merged: DataFrame) -> DataFrame:
         "wrong_hour": F.col("apt_hour_start") != F.col("lookup_hour"),
         "no_weather": F.isnull("obs_time"),
         "future_weather": F.col("obs_time") > F.col("sched_dep"),
-        "stale_weather": F.col("obs_age_minutes") > WEATHER_TOLERANCE / timedelta(minutes=1),
+        "stale_weather": F.col("obs_age_minutes") > tolerance / timedelta(minutes=1),
     }
     # Counting per flight key first lets one pass over the merged rows also find the repeated keys.
     n_rows = F.col("n_rows")
@@ -292,21 +327,22 @@ def check_merged(departures: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
-def audit_merged(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_merged(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Prove that merging kept every departure and matched nothing from the future, and count what went unmatched."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    return check_merged(select_departures(flights, stations), full_analysis_view(spark, input_dir, weather_columns=[]))
+    departures = select_departures(flights, stations, scope)
+    return check_merged(departures, full_analysis_view(spark, input_dir, scope, weather_columns=[]))
 
 
-def weather_leakage_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+def weather_leakage_audit(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Count departures whose matched weather value was filled from a report made after their scheduled time."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
 
     # Stand each known value's report time in for the value. The struct tells "known, untimed" from "unknown".
-    reports = decode_reports(keep_hourly_reports(observations, stations))
+    reports = decode_reports(keep_hourly_reports(observations, stations, scope))
     known_at = [F.when(F.isnotnull(name), F.struct("obs_time")).alias(name) for name in WEATHER_MEASURES]
     report_times = reports.select(*DATASET, "src_seq", "obs_time", *known_at)
     neighbours = with_nearest_known(report_times, DATASET, WEATHER_MEASURES)
@@ -326,7 +362,7 @@ def weather_leakage_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         )
     traced = neighbours.select(*DATASET, "src_seq", "obs_time", *provenance)
     spans = validity_spans(traced, DATASET, "obs_time", WEATHER_TOLERANCE)
-    matched = attach_latest_weather(select_departures(flights, stations), spans)
+    matched = attach_latest_weather(select_departures(flights, stations, scope), spans)
     return matched.groupBy(*DATASET).agg(F.array(*findings).alias("findings")).select(*DATASET, F.inline("findings"))
 
 
@@ -350,33 +386,14 @@ def validate_sources(spark: SparkSession, input_dir: str) -> None:
         raise ValueError("; ".join(problems))
 
 
-def run_merge(spark: SparkSession, output_dir: str, scope: Scope, strict: bool) -> None:
-    """Write `merged` from the stored cleaned tables, auditing the keys before and the matches after."""
+def run_merge(spark: SparkSession, output_dir: str, scope: Scope, strict: bool, tolerance: timedelta) -> None:
+    """Write and audit `merged` from the stored cleaned tables."""
     flights = spark.read.schema(CLEANED_FLIGHTS).parquet(f"{output_dir}/cleaned/flights").where(scope.condition)
     hours = spark.read.schema(CLEANED_HOURS).parquet(f"{output_dir}/cleaned/airport_hours").where(scope.condition)
     weather = spark.read.schema(CLEANED_WEATHER).parquet(f"{output_dir}/cleaned/weather").where(scope.condition)
-    gate = check_merge_keys(flights, hours, weather, strict)
-
     departures = flights.where((F.col("origin") == F.col("ds_airport")) & F.isnotnull("sched_dep"))
-    (
-        merge_sources(departures, hours, weather)
-        .hint("rebalance", *DATASET)
-        .sortWithinPartitions(*DATASET, "sched_dep", "src_seq")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*DATASET)
-        .parquet(f"{output_dir}/merged")
-    )
-
-    merged = spark.read.schema(MERGED).parquet(f"{output_dir}/merged").where(scope.condition)
-    ages = count_values(merged, DATASET, MATCH_AGES)
-    audits = {
-        "keys": gate,
-        "matches": check_merged(departures, merged),
-        "match_ages": describe(ages, [*DATASET, "measure"], {"p25": 0.25, "p50": 0.5, "p75": 0.75}),
-    }
-    audit_dir = f"{output_dir}/audits/{scope.name}/merge_departures"
-    run_concurrently(spark, lambda name: audits[name].write.mode("overwrite").parquet(f"{audit_dir}/{name}"), audits)
+    gate = check_merge_keys(flights, hours, weather, strict)
+    store_merge(departures, hours, weather, gate, output_dir, scope, tolerance)
 
 
 def run_stages(
@@ -387,6 +404,7 @@ def run_stages(
     stop_after: str = "merge",
     run_id: str = "initial",
     strict: bool = False,
+    tolerance: timedelta = WEATHER_TOLERANCE,
 ) -> list[str]:
     """Run the unfinished stages up to the phase `stop_after`, and return the names of those that ran.
 
@@ -413,10 +431,13 @@ def run_stages(
                 spark.read.schema(PROCESSED_HOURS).parquet(f"{processed}/airport_hours"), output_dir, scope
             ),
             "clean_weather": lambda: run_weather_cleaning(
-                spark.read.schema(PROCESSED_WEATHER).parquet(f"{processed}/weather"), output_dir, scope
+                spark.read.schema(PROCESSED_WEATHER).parquet(f"{processed}/weather"),
+                spark.read.parquet(f"{input_dir}/weather_obs.parquet").columns,
+                output_dir,
+                scope,
             ),
         },
-        "merge": {"merge_departures": lambda: run_merge(spark, output_dir, scope, strict)},
+        "merge": {"merge_departures": lambda: run_merge(spark, output_dir, scope, strict, tolerance)},
     }
     stages = {name: stage for phase in phases.values() for name, stage in phase.items()}
     markers = {name: StoragePath(spark, f"{output_dir}/finished/{run_id}/{scope.name}/{name}") for name in stages}
@@ -441,6 +462,7 @@ def raw_to_merged_run(
     scope: Scope = ALL,
     run_id: str = "initial",
     strict: bool = False,
+    tolerance: timedelta = WEATHER_TOLERANCE,
 ) -> DataFrame:
     """Process, clean and merge all sources, storing and auditing each stage, and return a manifest of what is stored.
 
@@ -449,7 +471,7 @@ def raw_to_merged_run(
     """
     output_dir = output_dir or scratch_folder(spark, "raw_to_merged_run")
     run_stages(spark, input_dir, output_dir, scope, "clean", run_id)
-    run_stages(spark, input_dir, output_dir, scope, "merge", run_id, strict)
+    run_stages(spark, input_dir, output_dir, scope, "merge", run_id, strict, tolerance)
 
     flights = spark.read.schema(CLEANED_FLIGHTS).parquet(f"{output_dir}/cleaned/flights")
     hours = spark.read.schema(CLEANED_HOURS).parquet(f"{output_dir}/cleaned/airport_hours")

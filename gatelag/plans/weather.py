@@ -15,6 +15,7 @@ from gatelag.functions.scope import ALL, Scope
 from gatelag.operators.audits import compare_columns, count_infinite, count_missing, count_repeats, find_empty_columns
 from gatelag.operators.distributions import count_values, describe
 from gatelag.operators.ordering import check_source_order, interpolate, sort_into_blocks, with_position
+from gatelag.operators.partitions import replace_partitions
 from gatelag.schemas import (
     CLEANED_WEATHER,
     DATASET,
@@ -26,7 +27,7 @@ from gatelag.schemas import (
     WEATHER_MEASURES,
     WEATHER_OBS,
 )
-from gatelag.workspace import checkpoint, run_concurrently, scratch_folder
+from gatelag.workspace import run_concurrently, scratch_folder
 
 # Station details, daily and monthly values, remarks and the hourly fields that nothing uses.
 UNUSED_WEATHER_COLUMNS = [name for name in WEATHER_OBS.names if name not in [*PROCESSED_WEATHER.names, "station"]]
@@ -47,6 +48,14 @@ CONDITION_CODES = {
     "showers": "SH",
 }
 
+# The raw fields behind each cleaned column that has none of its own name.
+SOURCE_FIELDS = {
+    **dict.fromkeys(WEATHER_FLAGS, ["weather_type"]),
+    "precip_occurred": ["precipitation", "weather_type"],
+    "wind_x": ["wind_speed", "wind_direction"],
+    "wind_y": ["wind_speed", "wind_direction"],
+}
+
 # Midway between opposite winds the interpolated heading has no length, and so no direction.
 MIN_HEADING_LENGTH = 1e-12
 # Miles per hour by which the wind components may disagree with the wind speed.
@@ -54,11 +63,12 @@ MAX_WIND_GAP = 0.001
 COMMONEST_INTERVALS = 10
 
 
-def keep_hourly_reports(observations: DataFrame, stations: DataFrame) -> DataFrame:
+def keep_hourly_reports(observations: DataFrame, stations: DataFrame, scope: Scope = ALL) -> DataFrame:
     """The observations of listed stations that have any hourly field, under their airport; works on streams too."""
     return (
         observations.dropna(how="all", subset=HOURLY_FIELDS)
         .join(stations.select("station", F.col("airport").alias("ds_airport")), "station")
+        .where(scope.condition)
         .drop("station", *UNUSED_WEATHER_COLUMNS)
     )
 
@@ -109,8 +119,9 @@ def fill_weather_gaps(decoded: DataFrame, columns: Sequence[str] = WEATHER_COLUM
         length = F.sqrt(east * east + north * north)
         speed_per_length = F.when(length >= MIN_HEADING_LENGTH, F.col("wind_speed") / length)
         results |= {"wind_x": east * speed_per_length, "wind_y": north * speed_per_length}
+    needed = {*DATASET, "src_seq", "obs_time", *columns, *series}
     return (
-        interpolate(decoded, DATASET, series)
+        interpolate(decoded.select([name for name in decoded.columns if name in needed]), DATASET, series)
         .withColumns({name: snap_to_zero(value) for name, value in results.items()})
         .select(*DATASET, "src_seq", "obs_time", *columns)
     )
@@ -121,8 +132,8 @@ def process_weather(
 ) -> DataFrame:
     """Assign raw weather observations to airports and keep only the hourly fields and the rows that have any.
 
-    Writes `processed/weather`, where `src_seq` keeps the source order, replacing only the
-    airport-years it has rows for. Under `audits` go the wholly null columns, the rows without an
+    Writes `processed/weather`, where `src_seq` keeps the source order, replacing the
+    airport-years of the scope. Under `audits` go the wholly null columns, the rows without an
     hourly value and the stations without an airport.
     """
     output_dir = output_dir or scratch_folder(spark, "process_weather")
@@ -142,15 +153,8 @@ def process_weather(
     run_concurrently(spark, lambda name: audits[name].write.mode("overwrite").parquet(f"{audit_dir}/{name}"), audits)
 
     path = f"{output_dir}/processed/weather"
-    (
-        keep_hourly_reports(observations, stations)
-        .where(scope.condition)
-        .hint("rebalance", *DATASET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*DATASET)
-        .parquet(path)
-    )
+    reports = keep_hourly_reports(observations, stations, scope)
+    replace_partitions(reports.hint("rebalance", *DATASET), path, DATASET, scope.folders())
     return spark.read.schema(PROCESSED_WEATHER).parquet(path).where(scope.condition).select(*PROCESSED_WEATHER.names)
 
 
@@ -159,27 +163,28 @@ def clean_weather(spark: SparkSession, input_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_folder(spark, "clean_weather")
     observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    return run_weather_cleaning(keep_hourly_reports(observations, stations), output_dir, scope)
+    stored_columns = spark.read.parquet(f"{input_dir}/weather_obs.parquet").columns
+    return run_weather_cleaning(keep_hourly_reports(observations, stations), stored_columns, output_dir, scope)
+
 
+def run_weather_cleaning(processed: DataFrame, stored_columns: list[str], output_dir: str, scope: Scope) -> DataFrame:
+    """Write `cleaned/weather` in position order from processed reports, audit the filled values and return them.
 
-def run_weather_cleaning(processed: DataFrame, output_dir: str, scope: Scope) -> DataFrame:
-    """Write `cleaned/weather` in position order from processed reports, audit the filled values and return them."""
+    A declared schema hides absent and surplus columns, so they are judged from `stored_columns`, the
+    names that the source files really hold. A derived column is missing if one of its sources is.
+    """
     spark = processed.sparkSession
     path = f"{output_dir}/cleaned/weather"
     filled = fill_weather_gaps(decode_reports(processed.where(scope.condition)))
-    (
-        with_position(checkpoint(filled), DATASET, ["obs_time", "src_seq"])
-        .sortWithinPartitions(*DATASET, "position")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*DATASET)
-        .parquet(path)
-    )
+    ordered = with_position(filled, DATASET, ["obs_time", "src_seq"]).sortWithinPartitions(*DATASET, "position")
+    replace_partitions(ordered, path, DATASET, scope.folders())
     cleaned = spark.read.schema(CLEANED_WEATHER).parquet(path).where(scope.condition).select(*CLEANED_WEATHER.names)
 
     expected = ["obs_time", *WEATHER_COLUMNS]
+    found = [name for name in expected if set(SOURCE_FIELDS.get(name, [name])) <= set(stored_columns)]
+    found += [name for name in stored_columns if name not in [*WEATHER_OBS.names, *found]]
     audits = {
-        "columns": compare_columns(cleaned, DATASET, filled.drop(*DATASET, "src_seq").columns, expected),
+        "columns": compare_columns(cleaned, DATASET, found, expected),
         "times": check_weather_times(cleaned),
         "intervals": rank_intervals(cleaned),
         "missing_values": count_missing(cleaned, DATASET, expected),
@@ -192,19 +197,19 @@ def run_weather_cleaning(processed: DataFrame, output_dir: str, scope: Scope) ->
     return cleaned
 
 
-def weather_condition_flags(spark: SparkSession, input_dir: str) -> DataFrame:
+def weather_condition_flags(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Decode present-weather text and trace amounts into condition flags."""
     observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    decoded = decode_reports(keep_hourly_reports(observations, stations))
+    decoded = decode_reports(keep_hourly_reports(observations, stations, scope))
     return decoded.select(*DATASET, "src_seq", "amount", *WEATHER_FLAGS, "precip_occurred")
 
 
-def wind_components(spark: SparkSession, input_dir: str) -> DataFrame:
+def wind_components(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Fill gaps in wind speed and direction, respecting the circle, and give the east and north components."""
     observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    decoded = decode_reports(keep_hourly_reports(observations, stations))
+    decoded = decode_reports(keep_hourly_reports(observations, stations, scope))
     return fill_weather_gaps(decoded, ["wind_speed", "wind_x", "wind_y"]).drop("obs_time")
 
 
@@ -263,11 +268,11 @@ def check_weather_times(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def audit_weather_times(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_weather_times(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Check each airport-year's weather timestamps for unreadable, stray, repeated and out-of-order reports."""
     observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    return check_weather_times(fill_weather_gaps(decode_reports(keep_hourly_reports(observations, stations))))
+    return check_weather_times(fill_weather_gaps(decode_reports(keep_hourly_reports(observations, stations, scope))))
 
 
 def check_weather_values(cleaned: DataFrame) -> DataFrame:
@@ -290,11 +295,11 @@ def check_weather_values(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def audit_weather_values(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_weather_values(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Check cleaned weather for impossible measurements and for derived features that disagree with their sources."""
     observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    return check_weather_values(fill_weather_gaps(decode_reports(keep_hourly_reports(observations, stations))))
+    return check_weather_values(fill_weather_gaps(decode_reports(keep_hourly_reports(observations, stations, scope))))
 
 
 def rank_intervals(reports: DataFrame) -> DataFrame:
@@ -323,8 +328,8 @@ def rank_intervals(reports: DataFrame) -> DataFrame:
     )
 
 
-def weather_interval_frequencies(spark: SparkSession, input_dir: str) -> DataFrame:
+def weather_interval_frequencies(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Find the ten commonest gaps between consecutive weather reports of each airport-year."""
     observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    return rank_intervals(decode_reports(keep_hourly_reports(observations, stations)))
+    return rank_intervals(decode_reports(keep_hourly_reports(observations, stations, scope)))

@@ -4,6 +4,7 @@ Whatever a job keeps between steps goes to the folder named by `spark.checkpoint
 executor reaches, so losing an executor loses no intermediate result.
 """
 
+import re
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -74,7 +75,8 @@ class StoragePath:
     """A path on whichever file system Spark resolves it to, for the markers and folders that no writer makes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
@@ -88,6 +90,12 @@ class StoragePath:
         """How many files and folders lie directly in this folder; none if it is absent."""
         return len(self._file_system.listStatus(self._path)) if self.exists() else 0
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern; none if the folder is absent."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._path.toString())
+        matches = self._file_system.globStatus(self._new_path(f"{literal}/{pattern}")) or []
+        return [match.getPath().toString() for match in matches]
+
     def touch(self) -> None:
         """Create an empty file, such as the marker of a finished step."""
         self._file_system.createNewFile(self._path)
