@@ -1,9 +1,9 @@
 """Exact token counts from a two-tier lookup on the map side.
 
-A BPE tokenizer never merges across the white space that follows a word, so a text's tokens are the
-tokens of its *pre-tokens*, each a word with the white space before it. A few of those make up most
-of any corpus. Their lengths are broadcast in a hash table of fixed size; the others are encoded by
-the tokenizer's own library, behind a cache in each Python worker. No pre-token is ever shuffled.
+A BPE tokenizer never merges a word with the white space, comma or full stop that follows it. So a
+text's tokens are those of its *pre-tokens*, the parts between such borders, and a few of those make
+up most of any corpus. Their lengths are broadcast in a hash table of fixed size; the others are
+encoded by the tokenizer's own library, behind a cache in each Python worker. No pre-token is shuffled.
 """
 
 import math
@@ -34,7 +34,13 @@ ID_BYTES = 4
 CONTEXT_TOKENS = 4096
 
 # Kinds of word border at which a tokenizer must never merge, if lookups are to be exact.
-PROBE_TEXTS = ["It's 12.5,  not 3.\nSo:\n\n\tif (x);\r\n", " of the in a ", "é ü  ▁ 　 x \n y", " ", ""]
+PROBE_TEXTS = [
+    "It's 12.5,  not 3.\nSo:\n\n\tif (x);\r\n",
+    " of the in a, e.g. Mr. Li, etc. at www.example.com ",
+    "é ü\u00a0 \u2581 \u3000 x \n y",
+    " ",
+    "",
+]
 
 
 class PreTokenEncoder:
@@ -63,7 +69,7 @@ class PreTokenEncoder:
         self._anchor_ids = len(self.encode_texts([self._anchor])[0])
 
     def split(self, texts: pa.Array) -> Segments:
-        """Cut before every space or line feed that follows a visible character."""
+        """Cut before a space or line feed after any visible character, and before a comma or stop after a letter."""
         encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         encoded = [self._text_prefix + text if text else text for text in encoded]
         text_starts = np.cumsum([0, *map(len, encoded)])
@@ -73,8 +79,10 @@ class PreTokenEncoder:
         last, second_last, third_last = (data.take(gaps - back, mode="clip") for back in (1, 2, 3))
         # White space beyond ASCII, and SentencePiece's space mark, start with the UTF-8 bytes C2 or E1 to E3.
         after_visible = (last > ord(" ")) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+        stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+        after_letter = np.char.isalpha(data.take(stops - 1, mode="clip").view("S1"))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[gaps[after_visible]] = is_cut[text_starts] = True
+        is_cut[gaps[after_visible]] = is_cut[stops[after_letter]] = is_cut[text_starts] = True
 
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
