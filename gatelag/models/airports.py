@@ -12,12 +12,13 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatelag.functions.measures import TOLERANCE
-from gatelag.models.datasets import AT_PUSHBACK, cut_dataset, derive_features
-from gatelag.models.training import INFINITIES, MEASURES, evaluate, fit_logistic, with_probability
+from gatelag.functions.scope import ALL
+from gatelag.models.datasets import AT_PUSHBACK, BEFORE_PUSHBACK, cut_dataset, prepare_features
+from gatelag.models.training import CATEGORIES, MEASURES, evaluate, fit_logistic, with_effects, with_probability
 from gatelag.plans.merge import full_analysis_view
 from gatelag.schemas import WEATHER_FLAGS
 from gatelag.workspace import checkpoint, run_concurrently, scratch_folder
@@ -43,28 +44,26 @@ ODDS_PENALTY = 0.005
 
 # An airport's own model is penalised by this over its number of flights, so a small one stays near its base rate.
 AIRPORT_PRIOR_STRENGTH = 40.0
-AIRLINE_SLOTS = 48
+# Within an airport a code counts as if it had this many more flights at the airport's own delayed share.
+CODE_PRIOR_FLIGHTS = 40
+AIRPORT_CATEGORIES = [name for name in CATEGORIES if name != "ds_airport"]
 
 
-def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: Column, n_slots: int = 0) -> DataFrame:
+def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: Column) -> DataFrame:
     """Per `ds_airport` with both labels, minimise mean log loss plus `penalty` times the squared coefficients.
 
     The penalty may depend on the airport's `n_flights`. Measures are standardised within the airport,
-    and a missing one counts as its mean. If `n_slots` is given, `rows` also has `slots`, the numbers
-    of the indicator columns that are 1 for a flight.
+    and a missing one counts as its mean.
 
     Returns `n_flights`, the `centres` and `scales` that standardise the measures, whether the fit
-    `converged`, and the `coefficients`: the unpenalised intercept, the measures, then the slots.
+    `converged`, and the `coefficients`: the unpenalised intercept, then the measures.
     """
-    n_measures = len(measures)
-    size = 1 + n_measures + n_slots
+    size = 1 + len(measures)
 
     def pack_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for airport, flights in batch.groupby("ds_airport", sort=False):
                 matrix = flights[["label", *measures]].to_numpy(dtype=float)
-                if n_slots:
-                    matrix = np.hstack([matrix, np.stack(flights["slots"])])
                 yield pd.DataFrame({"ds_airport": [airport], "n_rows": len(matrix), "matrix": matrix.tobytes()})
 
     def differentiate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,11 +71,8 @@ def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: Column
             derivatives = []
             for block in batch.itertuples():
                 matrix = np.frombuffer(block.matrix).reshape(block.n_rows, -1)
-                labels, values, slots = matrix[:, 0], matrix[:, 1 : 1 + n_measures], matrix[:, 1 + n_measures :]
-                design = np.zeros((block.n_rows, size))
-                design[:, 0] = 1
-                design[:, 1 : 1 + n_measures] = np.nan_to_num((values - block.centres) * block.scales)
-                np.put_along_axis(design, 1 + n_measures + slots.astype(int), 1, axis=1)
+                labels, values = matrix[:, 0], np.nan_to_num((matrix[:, 1:] - block.centres) * block.scales)
+                design = np.column_stack([np.ones(block.n_rows), values])
                 log_odds = design @ block.coefficients
                 risk = 0.5 + 0.5 * np.tanh(log_odds / 2)
                 loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
@@ -104,7 +100,7 @@ def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: Column
 
     # A block is one airport's share of one Arrow batch, packed once so that the steps needn't convert rows again.
     blocks = checkpoint(
-        rows.select("ds_airport", "label", *measures, *(["slots"] if n_slots else []))
+        rows.select("ds_airport", "label", *measures)
         .hint("rebalance", "ds_airport")
         .sortWithinPartitions("ds_airport")
         .mapInPandas(pack_blocks, "ds_airport string, n_rows int, matrix binary")
@@ -152,23 +148,27 @@ def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: Column
     return models.drop("loss", "step")
 
 
-def airport_delay_odds(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def airport_delay_odds(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, from_merged: bool = False
+) -> DataFrame:
     """Compare across airports how strongly schedule, congestion and weather go with departure delay, taken together.
 
     An odds ratio is the factor by which one standard deviation more multiplies the odds of a delay.
-    Whether each airport's fit converged is written to `audits/all/airport_delay_odds`.
+    Whether each airport's fit converged, and how many flights were left out for an infinite factor, is
+    written to `audits/all/airport_delay_odds`.
     """
     output_dir = output_dir or scratch_folder(spark, "airport_delay_odds")
     rows = checkpoint(
-        full_analysis_view(spark, input_dir, weather_columns=["visibility", "wind_speed", *WEATHER_FLAGS])
+        full_analysis_view(spark, input_dir, ALL, from_merged, ["visibility", "wind_speed", *WEATHER_FLAGS])
         .where(F.col("dep_del15").isin(0, 1))
         .select("ds_airport", F.col("dep_del15").alias("label"), *[F.col(name).cast("double") for name in ODDS_FACTORS])
-        .replace(INFINITIES, None)
         .dropna()
     )
-    models = fit_airport_models(rows, ODDS_FACTORS, F.lit(ODDS_PENALTY))
+    is_infinite = F.greatest(*map(F.abs, ODDS_FACTORS)) == float("inf")
+    models = fit_airport_models(rows.where(~is_infinite), ODDS_FACTORS, F.lit(ODDS_PENALTY))
 
-    convergence = models.select("ds_airport", "n_flights", "converged")
+    left_out = rows.groupBy("ds_airport").agg(F.count_if(is_infinite).alias("n_infinite"))
+    convergence = models.select("ds_airport", "n_flights", "converged").join(left_out, "ds_airport", "right")
     convergence.write.mode("overwrite").parquet(f"{output_dir}/audits/all/airport_delay_odds")
     if n_unconverged := convergence.where(~F.col("converged")).count():
         logger.warning("%d airports didn't converge; see %s/audits/all/airport_delay_odds", n_unconverged, output_dir)
@@ -179,19 +179,41 @@ def airport_delay_odds(spark: SparkSession, input_dir: str, output_dir: str | No
     )
 
 
-def shared_vs_airport_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def learn_airport_effects(rows: DataFrame) -> DataFrame:
+    """Per airport and `code`, a map from category to the code's effect on the delayed share in each `half`.
+
+    An airport has few flights per code, so an effect would give away the labels that it was learned from.
+    Each half of the flights is therefore fitted with the effects of the other.
+    """
+    half = Window.partitionBy("ds_airport", "category", "half")
+    expected = F.col("n") * F.sum("n_delayed").over(half) / F.sum("n").over(half)
+    by_half = F.array(*[F.sum(F.when(F.col("half") == number, F.col("effect")).otherwise(0)) for number in (0, 1)])
+    return (
+        rows.withColumns({name: F.col(name).cast("string") for name in AIRPORT_CATEGORIES})
+        .unpivot(["ds_airport", "half", "label"], AIRPORT_CATEGORIES, "category", "code")
+        .groupBy("ds_airport", "category", "half", "code")
+        .agg(F.count("*").alias("n"), F.sum("label").alias("n_delayed"))
+        .withColumn("effect", (F.col("n_delayed") - expected) / (F.col("n") + CODE_PRIOR_FLIGHTS))
+        .groupBy("ds_airport", "code", "category")
+        .agg(by_half.alias("effect"))
+        .groupBy("ds_airport", "code")
+        .agg(F.map_from_entries(F.collect_list(F.struct("category", "effect"))).alias("effects"))
+    )
+
+
+def shared_vs_airport_models(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, from_merged: bool = False
+) -> DataFrame:
     """Find out whether one shared model or one model per airport predicts departure delays better.
 
-    Saves the shared pipeline as `models/shared` and the airports' models as the table
-    `models/per_airport`, writes both kinds' metrics per airport, and returns the test flights' scores.
+    Both kinds use the same predictors. Saves the shared pipeline as `models/shared` and the airports'
+    models as the tables `models/per_airport` and `models/per_airport_effects`, writes both kinds'
+    metrics per airport, and returns the test flights' scores.
     """
     output_dir = output_dir or scratch_folder(spark, "shared_vs_airport_models")
-    features = derive_features(full_analysis_view(spark, input_dir))
-    dataset = checkpoint(cut_dataset(features, "m1").replace(INFINITIES, None))
-    measures = [name for name in MEASURES if name not in AT_PUSHBACK]
-    # The first seven slots are the weekdays, and airlines are hashed into the rest.
-    slots = F.array(F.col("dep_weekday") - 1, 7 + F.pmod(F.hash("airline"), F.lit(AIRLINE_SLOTS)))
-    rows = dataset.withColumn("slots", slots)
+    dataset = cut_dataset(prepare_features(spark, input_dir, from_merged), "m1", [*BEFORE_PUSHBACK, "sched_dep"])
+    effect_columns = [f"{name}_effect" for name in AIRPORT_CATEGORIES]
+    measures = [*[name for name in MEASURES if name not in AT_PUSHBACK], *effect_columns]
 
     def fit_shared():
         model = fit_logistic(dataset)
@@ -200,22 +222,26 @@ def shared_vs_airport_models(spark: SparkSession, input_dir: str, output_dir: st
         return model
 
     def fit_per_airport():
-        penalty = AIRPORT_PRIOR_STRENGTH / F.col("n_flights")
-        models = fit_airport_models(rows.where(F.col("split") != "test"), measures, penalty, 7 + AIRLINE_SLOTS)
+        # Copies of a flight share its scheduled time, and so its half.
+        rows = dataset.where(F.col("split") != "test").withColumn("half", F.pmod(F.hash("sched_dep"), F.lit(2)))
+        learn_airport_effects(rows).write.mode("overwrite").parquet(f"{output_dir}/models/per_airport_effects")
+        effects = spark.read.parquet(f"{output_dir}/models/per_airport_effects")
+        from_other_half = {name: F.col(name)[1 - F.col("half")] for name in effect_columns}
+        rows = with_effects(rows, effects, AIRPORT_CATEGORIES, ["ds_airport"]).withColumns(from_other_half)
+        models = fit_airport_models(rows, measures, AIRPORT_PRIOR_STRENGTH / F.col("n_flights"))
         models.write.mode("overwrite").parquet(f"{output_dir}/models/per_airport")
-        return spark.read.parquet(f"{output_dir}/models/per_airport")
+        return spark.read.parquet(f"{output_dir}/models/per_airport"), effects
 
-    shared_model, airport_models = run_concurrently(spark, lambda fit: fit(), [fit_shared, fit_per_airport])
+    shared_model, (airport_models, effects) = run_concurrently(spark, lambda fit: fit(), [fit_shared, fit_per_airport])
 
     coefficients, centres, scales = F.col("coefficients"), F.col("centres"), F.col("scales")
-    terms = F.concat(
-        F.transform(F.array(*measures), lambda value, i: (value - centres[i]) * scales[i] * coefficients[i + 1]),
-        F.transform("slots", lambda slot: coefficients[slot + 1 + len(measures)]),
-    )
+    terms = F.transform(F.array(*measures), lambda value, i: (value - centres[i]) * scales[i] * coefficients[i + 1])
     log_odds = F.aggregate(F.array_compact(terms), coefficients[0], lambda total, term: total + term)
     path = f"{output_dir}/scores/shared_vs_airport"
     (
-        with_probability(rows.where(F.col("split") == "test"), shared_model, "shared_probability")
+        with_probability(dataset.where(F.col("split") == "test"), shared_model, "shared_probability")
+        .transform(with_effects, effects, AIRPORT_CATEGORIES, ["ds_airport"])
+        .withColumns({name: (F.col(name)[0] + F.col(name)[1]) / 2 for name in effect_columns})
         .join(airport_models, "ds_airport", "left")
         .withColumn("airport_probability", 1 / (1 + F.exp(-log_odds)))
         .select("ds_airport", "src_seq", "label", "shared_probability", "airport_probability")

@@ -6,8 +6,6 @@ These are associations that support decisions. None of them shows that a factor
 import logging
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,11 +21,11 @@ from gatelag.models.datasets import (
     SCENARIOS,
     WEATHER_PREDICTORS,
     cut_dataset,
-    derive_features,
+    prepare_features,
 )
-from gatelag.models.training import INFINITIES, fit_logistic, log_loss
+from gatelag.models.training import CATEGORIES, fit_logistic, log_loss, with_effects
+from gatelag.operators.ordering import sort_into_blocks
 from gatelag.plans.flights import select_departures
-from gatelag.plans.merge import full_analysis_view
 from gatelag.schemas import FLIGHTS, HOUR_AVERAGES, STATIONS
 from gatelag.workspace import broadcast_if_small, checkpoint, run_concurrently, scratch_folder
 
@@ -67,14 +65,12 @@ CONDITIONS = {
     ("pushback", "departure delay"): AT_PUSHBACK,
 }
 SHUFFLE_SEED = 42
-CIRCLE_ROWS = 20_000
 
 # The penalty on squared effects: a level counts as if it had this many more flights at the overall rate.
 EFFECT_PENALTY = 10.0
-# Up to this many levels the normal equations, 32 MB at most, are solved directly, as MLlib does for small models.
-MAX_DIRECT_LEVELS = 2000
 MAX_SOLVER_STEPS = 200
 SOLVER_TOLERANCE = 1e-10
+RATE_FACTORS = ["airline", "origin", "dest", "hour"]
 LEVEL = ["factor", "factor_level"]
 
 
@@ -92,43 +88,56 @@ def split_log_odds(model: PipelineModel, groups: dict) -> tuple[float, dict]:
     return average, {group: sum(group_terms) for group, group_terms in used.items() if group_terms}
 
 
-def factor_importance(spark: SparkSession, input_dir: str) -> DataFrame:
+def shuffle_within_airports(rows: DataFrame, column: str) -> DataFrame:
+    """Add `shuffled`: the `column` of the next flight in one random ring through all of an airport's flights.
+
+    The ring is sorted into blocks, and each block hands its first value to the one before, so a hub's
+    ring spans many tasks. Which flight follows which depends on `src_seq` alone.
+    """
+    ticket = F.xxhash64(F.lit(SHUFFLE_SEED), "src_seq")
+    ring = sort_into_blocks(rows, ["ds_airport", ticket, "src_seq"])
+    blocks = Window.partitionBy("ds_airport").orderBy("block")
+    first_of_next = F.coalesce(F.lead("first").over(blocks), F.first("first").over(blocks))
+    handed_over = (
+        ring.groupBy("ds_airport", "block")
+        .agg(F.min_by(column, "row_id").alias("first"))
+        .select("ds_airport", "block", first_of_next.alias("beyond_block"))
+    )
+    next_in_block = F.lead(column).over(Window.partitionBy("ds_airport", "block").orderBy("row_id"))
+    return ring.join(broadcast_if_small(handed_over), ["ds_airport", "block"]).select(
+        *rows.columns, F.coalesce(next_in_block, "beyond_block").alias("shuffled")
+    )
+
+
+def factor_importance(spark: SparkSession, input_dir: str, from_merged: bool = False) -> DataFrame:
     """Show which groups of factors each scenario's model depends on, airport by airport.
 
     Importance is the rise in the test flights' mean log loss when a factor's columns are shuffled
     together among the airport's flights. In an additive model that is the same as shuffling the
-    factor's part of the log odds, one number in place of all its columns. The flights are dealt at
-    random into circles of bounded size, in which each takes the part of the next one.
+    factor's part of the log odds, one number in place of all its columns.
     """
-    features = checkpoint(derive_features(full_analysis_view(spark, input_dir)).replace(INFINITIES, None))
+    features = prepare_features(spark, input_dir, from_merged)
 
     def measure_importance(scenario: str) -> DataFrame:
         dataset = cut_dataset(features, scenario)
         factors = [factor for factor, names in FACTORS.items() if set(names) & set(ALLOWED_PREDICTORS[scenario])]
+        test = dataset.where(F.col("split") == "test")
         if (model := fit_logistic(dataset)) is None:
             average, parts = 0.0, dict.fromkeys(factors, F.lit(None).cast("double"))
         else:
             average, parts = split_log_odds(model, FACTORS)
-
-        test = dataset.where(F.col("split") == "test")
-        circle_counts = test.groupBy("ds_airport").agg(F.ceil(F.count("*") / CIRCLE_ROWS).alias("n_circles"))
-        ticket = F.xxhash64(F.lit(SHUFFLE_SEED), "src_seq")
-        circle = Window.partitionBy("ds_airport", "circle_no").orderBy("ticket", "src_seq")
-        log_odds = sum(map(F.col, factors)) + average
-        shuffled = {}
-        for factor in factors:
-            next_part = F.coalesce(F.lead(factor).over(circle), F.first(factor).over(circle))
-            shuffled[f"{factor}_shuffled"] = log_odds - F.col(factor) + next_part
+            test = with_effects(test, model.stages[0].effects, CATEGORIES)
 
         def mean_loss(log_odds: Column) -> Column:
             return F.avg(log_loss(1 / (1 + F.exp(-log_odds)), F.col("label")))
 
-        rises = [mean_loss(F.col(name)) - mean_loss(log_odds) for name in shuffled]
+        own, shuffled = F.col("own"), F.col("shuffled")
+        log_odds = sum(own[factor] for factor in factors) + average
+        rises = [mean_loss(log_odds - own[factor] + shuffled[factor]) - mean_loss(log_odds) for factor in factors]
         return (
             test.withColumns(parts)
-            .join(broadcast_if_small(circle_counts), "ds_airport")
-            .withColumns({"ticket": ticket, "circle_no": F.pmod(ticket, "n_circles")})
-            .withColumns(shuffled)
+            .select("ds_airport", "src_seq", "label", F.struct(*factors).alias("own"))
+            .transform(shuffle_within_airports, "own")
             .groupBy("ds_airport")
             .agg(F.count("*").alias("n_test"), F.map_from_arrays(F.lit(factors), F.array(*rises)).alias("rises"))
             .select("*", F.explode("rises").alias("factor", "importance"))
@@ -139,7 +148,7 @@ def factor_importance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def explain_flight_predictions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, scenario: str = "m1"
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, scenario: str = "m1", from_merged: bool = False
 ) -> DataFrame:
     """Show for each flight from 2024 on which schedule, airport and weather conditions raised or lowered its risk.
 
@@ -147,7 +156,7 @@ def explain_flight_predictions(
     `log_odds_change` is exactly what it adds to an average flight, whose risk is `base_probability`.
     A flight's changes together lead from there to its own `probability`. Without a model there are no rows.
     """
-    features = checkpoint(derive_features(full_analysis_view(spark, input_dir)).replace(INFINITIES, None))
+    features = prepare_features(spark, input_dir, from_merged)
     model = fit_logistic(cut_dataset(features, scenario))
     if model is None:
         return spark.createDataFrame(
@@ -169,6 +178,7 @@ def explain_flight_predictions(
     path = f"{output_dir or scratch_folder(spark, 'explain_flight_predictions')}/explanations/{scenario}"
     (
         features.where(F.year("sched_dep") >= FIRST_TEST_YEAR)
+        .transform(with_effects, model.stages[0].effects, CATEGORIES)
         .withColumns(risks)
         .select("ds_airport", "src_seq", "sched_dep", *risks, F.inline(F.array(*changes)))
         .withColumn("effect", F.when(change > 0, "raised").when(change < 0, "lowered").otherwise("none"))
@@ -178,66 +188,67 @@ def explain_flight_predictions(
     return spark.read.parquet(path)
 
 
-def solve_effects_directly(levels: DataFrame, overlaps: DataFrame) -> tuple[DataFrame, bool]:
-    """Each level's `effect` from one linear system, with a Lagrange multiplier per factor, and whether it holds.
-
-    Only the model's sufficient statistics reach the driver, and the caller has checked their size.
-    """
-    table, pairs = levels.toArrow().to_pandas(), overlaps.toArrow().to_pandas()
-    index = pd.MultiIndex.from_frame(table[LEVEL])
-    normal_matrix = np.diag(table["n_flights"] + EFFECT_PENALTY)
-    rows = index.get_indexer(pd.MultiIndex.from_frame(pairs[LEVEL]))
-    columns = index.get_indexer(pd.MultiIndex.from_frame(pairs[["other_factor", "other_level"]]))
-    normal_matrix[rows, columns] = pairs["n_shared"]
-
-    constraints = pd.get_dummies(table["factor"]).to_numpy(dtype=float).T * table["n_flights"].to_numpy()
-    no_multipliers = np.zeros(len(constraints))
-    system = np.block([[normal_matrix, constraints.T], [constraints, np.diag(no_multipliers)]])
-    target = np.r_[table["excess_delays"], no_multipliers]
-    solution = np.linalg.solve(system, target)
-    solved = np.allclose(system @ solution, target, rtol=0, atol=SOLVER_TOLERANCE * table["n_flights"].sum())
-
-    schema = levels.withColumn("effect", F.lit(0.0)).schema
-    return levels.sparkSession.createDataFrame(table.assign(effect=solution[: len(table)]), schema), bool(solved)
-
-
-def solve_effects_iteratively(levels: DataFrame, overlaps: DataFrame) -> tuple[DataFrame, bool]:
+def solve_effects(levels: DataFrame, overlaps: DataFrame) -> tuple[DataFrame, bool]:
     """Each level's `effect` by preconditioned conjugate gradients on the cluster, and whether they converged.
 
-    Every search direction is projected so that each factor's effects keep averaging zero. Only a few
-    sums per factor and step reach the driver, so the number of levels doesn't matter.
+    Every move is projected so that each factor's effects keep averaging zero. In the arrangement of
+    Chronopoulos and Gear a step needs all its sums at one point, so one row per step reaches the driver,
+    however many levels there are.
     """
-    n, residual, direction = F.col("n_flights"), F.col("residual"), F.col("direction")
+    n, residual, pull = F.col("n_flights"), F.col("residual"), F.col("pull")
     diagonal = n + EFFECT_PENALTY
-    state = levels.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0), "residual": F.col("excess_delays")})
-    previous_error = float("inf")
-    for _ in range(MAX_SOLVER_STEPS):
-        multipliers = state.groupBy("factor").agg(F.sum(n * residual / diagonal) / F.sum(n * (n / diagonal))).collect()
-        multiplier = F.create_map(*[F.lit(part) for row in multipliers for part in row])[F.col("factor")]
-        state = state.withColumn("residual", residual - multiplier * n)
-        move = residual / diagonal
-        error, largest_move = state.agg(F.sum(residual * move), F.max(F.abs(move))).first()
-        if largest_move < SOLVER_TOLERANCE:
-            return state, True
+    move = residual / diagonal
+
+    def multipliers(column: Column) -> Column:
+        """Per factor, the multiple of `n` that has to come off `column` for its move to average zero."""
+        weights = [F.when(F.col("factor") == factor, n / diagonal) for factor in RATE_FACTORS]
+        return F.array(*[F.sum(weight * column) / F.sum(weight * n) for weight in weights])
+
+    def projected(column: Column, per_factor: list[float]) -> Column:
+        return column - n * F.map_from_arrays(F.lit(RATE_FACTORS), F.lit(list(per_factor)))[F.col("factor")]
+
+    totals = [
+        F.sum(residual * move).alias("error"),
+        F.sum(pull * move).alias("curvature"),
+        F.max(F.abs(move)).alias("largest_move"),
+        multipliers(residual).alias("of_residual"),
+        multipliers(pull).alias("of_pull"),
+    ]
+    state = levels.withColumns(dict.fromkeys(["effect", "direction", "direction_pull"], F.lit(0.0)))
+    state = state.withColumn("residual", F.col("excess_delays"))
+    if levels.isEmpty():
+        return state, True
+    state = state.withColumn("residual", projected(residual, state.agg(multipliers(residual)).first()[0]))
 
-        state = state.withColumn("direction", move + direction * (error / previous_error))
+    previous_error, step = float("inf"), 1.0
+    for _ in range(MAX_SOLVER_STEPS):
         pulls = (
-            state.select(*LEVEL, "direction")
-            .toDF("other_factor", "other_level", "direction")
+            state.select(*LEVEL, move)
+            .toDF("other_factor", "other_level", "move")
             .join(overlaps, ["other_factor", "other_level"])
             .groupBy(*LEVEL)
-            .agg(F.sum(F.col("n_shared") * direction).alias("pull"))
+            .agg(F.sum(F.col("n_shared") * F.col("move")).alias("pull"))
         )
-        state = checkpoint(state.join(pulls, LEVEL).withColumn("pull", F.col("pull") + diagonal * direction))
-        step = error / state.agg(F.sum(direction * F.col("pull"))).first()[0]
-        moved = {"effect": F.col("effect") + direction * step, "residual": residual - F.col("pull") * step}
-        state, previous_error = state.withColumns(moved).drop("pull"), error
+        state = checkpoint(state.join(pulls, LEVEL).withColumn("pull", pull + residual))
+        sums = state.agg(*totals).first()
+        if sums.largest_move < SOLVER_TOLERANCE:
+            return state, True
+
+        momentum = sums.error / previous_error
+        step, previous_error = sums.error / (sums.curvature - momentum * sums.error / step), sums.error
+        direction = move + momentum * F.col("direction")
+        direction_pull = projected(pull, sums.of_pull) + momentum * F.col("direction_pull")
+        moved = {
+            "direction": direction,
+            "direction_pull": direction_pull,
+            "effect": F.col("effect") + step * direction,
+            "residual": projected(residual, sums.of_residual) - step * direction_pull,
+        }
+        state = state.withColumns(moved).drop("pull")
     return state, False
 
 
-def adjusted_delay_rates(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_direct_levels: int = MAX_DIRECT_LEVELS
-) -> DataFrame:
+def adjusted_delay_rates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare airlines, airports, destinations and hours fairly, by delay rates adjusted for each other's mix.
 
     A departure's outcome is modelled as the overall rate plus one effect per factor, fitted by ridge
@@ -248,17 +259,16 @@ def adjusted_delay_rates(
     output_dir = output_dir or scratch_folder(spark, "adjusted_delay_rates")
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    factors = ["airline", "origin", "dest", "hour"]
     cells = checkpoint(
         select_departures(flights, stations)
         .where(F.isnotnull("airline") & F.isnotnull("dest") & F.col("dep_del15").isin(0, 1))
         .withColumn("hour", F.hour("sched_dep").cast("string"))
-        .groupBy(*factors)
+        .groupBy(*RATE_FACTORS)
         .agg(F.count("*").alias("n"), F.sum("dep_del15").alias("n_delayed"))
     )
     overall_share = cells.agg(F.sum("n_delayed") / F.sum("n")).first()[0] or 0.0
 
-    cell_levels = F.map_from_arrays(F.lit(factors), F.array(*factors))
+    cell_levels = F.map_from_arrays(F.lit(RATE_FACTORS), F.array(*RATE_FACTORS))
     by_level = cells.select("*", F.explode(cell_levels).alias(*LEVEL))
     levels = checkpoint(
         by_level.groupBy(*LEVEL).agg(
@@ -274,13 +284,9 @@ def adjusted_delay_rates(
         .agg(F.sum("n").alias("n_shared"))
     )
 
-    n_levels = levels.count()
-    if n_levels <= max_direct_levels:
-        effects, converged = solve_effects_directly(levels, overlaps)
-    else:
-        effects, converged = solve_effects_iteratively(levels, checkpoint(overlaps))
+    effects, converged = solve_effects(levels, checkpoint(overlaps))
     if not converged:
-        logger.warning("The effects of %d levels didn't converge", n_levels)
+        logger.warning("The effects hadn't converged after %d steps", MAX_SOLVER_STEPS)
     convergence = levels.groupBy("factor").agg(F.count("*").alias("n_levels"), F.lit(converged).alias("converged"))
     convergence.write.mode("overwrite").parquet(f"{output_dir}/audits/all/adjusted_delay_rates")
     adjusted_rate = (F.col("effect") + overall_share) * 100

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from gatelag.models import airports, explanation, selection, training
 from gatelag.models.datasets import cut_dataset, derive_features
+from gatelag.plans.flights import with_scheduled_departure
 from gatelag.plans.merge import full_analysis_view
 from gatelag.plans.sql import MERGED_CTE
+from gatelag.schemas import TARGETS
 from gatelag.streaming.departures import stream_delay_warnings
 from tests.building import flight, write_tables
 from tests.comparing import run_sql
@@ -40,8 +42,25 @@ def merged_dir(spark, medium_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def medium_view(spark, merged_dir):
-    return full_analysis_view(spark, merged_dir)
+def medium_view(spark, merged_dir, from_merged=True):
+    return full_analysis_view(spark, merged_dir, from_merged=True)
+
+
+def with_other_test_outcomes(flights):
+    """Turn around the outcomes of the flights from 2024 on."""
+    outcomes = {name: F.when(F.year("sched_dep") < 2024, F.col(name)).otherwise(1 - F.col(name)) for name in TARGETS}
+    return flights.withColumns(outcomes)
+
+
+@pytest.fixture(scope="module")
+def flipped_dir(medium_view, tmp_path_factory):
+    return store_merged(with_other_test_outcomes(medium_view), tmp_path_factory.mktemp("flipped"))
+
+
+def assert_same_scores(result: pd.DataFrame, expected: pd.DataFrame) -> None:
+    """The same probabilities for every flight, though the labels may differ."""
+    left, right = (table.set_index("src_seq").sort_index().filter(like="probability") for table in (result, expected))
+    pd.testing.assert_frame_equal(left, right, atol=1e-6)
 
 
 def test_a_dataset_refuses_predictors_from_the_future(medium_view):
@@ -75,7 +94,7 @@ def test_metrics_and_threshold_match_brute_force(spark):
 
 
 def test_the_departure_model_beats_the_base_rate_and_ignores_test_outcomes(spark, medium_view, merged_dir, tmp_path):
-    scores = training.departure_delay_model(spark, merged_dir, str(tmp_path)).orderBy("src_seq").toPandas()
+    scores = training.departure_delay_model(spark, merged_dir, str(tmp_path), from_merged=True).toPandas()
     assert brute_auc(scores.label, scores.probability) >= 0.66
     assert brute_log_loss(scores.label, scores.probability) < brute_log_loss(scores.label, scores.label.mean())
     assert scores.probability[scores.warned].min() > scores.probability[~scores.warned].max()
@@ -86,9 +105,9 @@ def test_the_departure_model_beats_the_base_rate_and_ignores_test_outcomes(spark
     earlier = F.year("sched_dep") < 2024
     hidden = {name: F.when(earlier, F.col(name)) for name in ["dep_del15", "dep_delay", "dep_time"]}
     blind_dir = store_merged(medium_view.withColumns(hidden), tmp_path / "blind")
-    training.train_departure_model(spark, merged_dir, str(tmp_path))
-    rescored = training.score_departures(spark, merged_dir, str(tmp_path)).toPandas().set_index("src_seq")
-    np.testing.assert_allclose(rescored.probability[scores.src_seq], scores.probability, atol=1e-6)
+    training.train_departure_model(spark, blind_dir, str(tmp_path), from_merged=True)
+    rescored = training.score_departures(spark, blind_dir, str(tmp_path), from_merged=True).toPandas()
+    np.testing.assert_allclose(rescored.set_index("src_seq").probability[scores.src_seq], scores.probability, atol=1e-6)
 
     strange = {"airline": F.lit("unseen"), "dest": F.lit(None).cast("string"), "visibility": F.lit(float("inf"))}
     rows = derive_features(medium_view).limit(20).withColumns(strange)
@@ -96,16 +115,35 @@ def test_the_departure_model_beats_the_base_rate_and_ignores_test_outcomes(spark
     assert risks.where(F.col("probability").between(0.001, 0.999)).count() == 20
 
 
-def test_knowing_the_departure_delay_improves_arrival_predictions(spark, merged_dir, tmp_path):
-    scores = training.arrival_delay_models(spark, merged_dir, str(tmp_path)).toPandas()
+def test_every_code_has_its_own_effect_and_an_unseen_one_has_none(spark, tmp_path):
+    others = {name: F.lit("same") for name in training.CATEGORIES if name != "dest"}
+    flights = spark.range(300_000).select(F.col("id").alias("src_seq")).withColumns(others)
+    flights = flights.withColumns({"dest": (F.col("src_seq") % 10_000).cast("string"), "label": F.col("src_seq") % 2})
+    PipelineModel([training.prepare_fitting_rows(flights).encoder]).save(f"{tmp_path}/model")
+
+    codes = spark.range(10_001).select(F.col("id").cast("string").alias("dest")).withColumns(others)
+    encoded = PipelineModel.load(f"{tmp_path}/model").transform(codes).collect()
+    signs = {int(row.dest): np.sign(row.features[training.CATEGORIES.index("dest")]) for row in encoded}
+    assert signs == {code: 1 if code % 2 else -1 for code in range(10_000)} | {10_000: 0}
+
+
+def test_a_fit_that_runs_out_of_steps_is_reported(medium_view, caplog):
+    fitting = training.prepare_fitting_rows(cut_dataset(derive_features(medium_view), "m1"))
+    assert selection.fit_family(fitting, "logistic_regression")[1] and "converged" not in caplog.text
+    assert not selection.fit_family(fitting, "logistic_regression", maxIter=2)[1] and "converged" in caplog.text
+
+
+def test_knowing_the_departure_delay_improves_arrival_predictions(spark, merged_dir, flipped_dir, tmp_path):
+    scores = training.arrival_delay_models(spark, merged_dir, str(tmp_path), from_merged=True).toPandas()
     before, after = (brute_auc(scores.label, scores[name]) for name in ["probability_before", "probability_after"])
     assert before >= 0.65 and after >= 0.9
     metrics = spark.read.parquet(f"{tmp_path}/metrics/arrival_delay").where(F.col("airport") == "all").first()
     assert metrics.gain_auc == pytest.approx(after - before) and metrics.gain_log_loss < 0
+    assert_same_scores(training.arrival_delay_models(spark, flipped_dir, from_merged=True).toPandas(), scores)
 
 
-def test_predicted_risks_are_calibrated(spark, merged_dir):
-    bins = training.delay_risk_calibration(spark, merged_dir).toPandas()
+def test_predicted_risks_are_calibrated(spark, merged_dir, from_merged=True):
+    bins = training.delay_risk_calibration(spark, merged_dir, from_merged=True).toPandas()
     assert len(bins) == 30
     for _, scenario in bins.dropna().groupby("scenario"):
         assert scenario.mean_probability.between((scenario.bin_no - 1) / 10, scenario.bin_no / 10).all()
@@ -114,8 +152,8 @@ def test_predicted_risks_are_calibrated(spark, merged_dir):
         assert errors.sum() <= 0.04 * scenario.n_flights.sum()
 
 
-def test_every_family_learns_and_the_best_on_dev_is_saved(spark, medium_view, merged_dir, tmp_path):
-    table = selection.compare_model_families(spark, merged_dir, str(tmp_path)).toPandas()
+def test_every_family_learns_and_the_best_on_dev_is_saved(spark, medium_view, merged_dir, flipped_dir, tmp_path):
+    table = selection.compare_model_families(spark, merged_dir, str(tmp_path), from_merged=True).toPandas()
     assert len(table) == 9 and (table.test_auc >= np.where(table.scenario == "m2b", 0.85, 0.63)).all()
     assert set(table.index[table.selected]) == set(table.groupby("scenario").dev_auc.idxmax())
 
@@ -126,22 +164,39 @@ def test_every_family_learns_and_the_best_on_dev_is_saved(spark, medium_view, me
     assert (winner.n_test, winner.n_warned, winner.n_caught) == (len(scores), len(warned), warned.sum())
     assert winner.test_auc == pytest.approx(brute_auc(scores.label, scores.probability))
 
+    flipped = selection.compare_model_families(spark, flipped_dir, from_merged=True).toPandas()
+    unaffected = ["dev_auc", "threshold", "n_warned", "selected"]
+    left, right = (run.set_index(["scenario", "family"]).sort_index()[unaffected] for run in (flipped, table))
+    pd.testing.assert_frame_equal(left, right)
+
 
-def test_tuning_prefers_the_setting_that_learns(spark, medium_view, merged_dir):
-    grid = {"logistic_regression": [{"regParam": 0.01}, {"regParam": 10.0}], "random_forest": [{"maxDepth": 2}]}
-    table = selection.tune_delay_models(spark, merged_dir, grid=grid).toPandas()
-    assert len(table) == 6 and (table.n_folds == 2).all()
+def test_tuning_prefers_the_setting_that_learns_and_hands_it_on(spark, medium_view, merged_dir, tmp_path, monkeypatch):
+    grid = {
+        "logistic_regression": [{"regParam": 0.01}, {"regParam": 10.0}],
+        "random_forest": [{"maxDepth": 2}],
+        "gradient_boosting": [{"maxIter": 3}],
+    }
+    table = selection.tune_delay_models(spark, merged_dir, str(tmp_path), from_merged=True, grid=grid).toPandas()
+    assert len(table) == 3 * 8 and (table.n_folds == 2).all() and table.converged.all()
     assert table.n_validated.max() < 0.75 * medium_view.where(F.year("sched_dep") < 2024).count()
-    winners = table[table.selected].set_index("family")
-    assert len(winners) == 2 and (winners.mean_auc > 0.63).all()
-    assert winners.settings["logistic_regression"] == '{"regParam": 0.01}'
+    winners = table[table.selected].set_index(["family", "scenario"])
+    assert len(winners) == 9 and (winners.mean_auc > 0.6).all()
+    assert (winners.mean_auc.loc[["logistic_regression", "random_forest"], "m1"] > 0.63).all()
+    assert set(winners.settings["logistic_regression"]) == {'{"regParam": 0.01}'}
+
+    used = []
+    monkeypatch.setattr(selection, "fit_family", lambda *_, **changes: used.append(changes) or (None, False))
+    selection.compare_model_families(spark, merged_dir, from_merged=True, tuned_dir=str(tmp_path))
+    assert [changes.get("regParam") for changes in used].count(0.01) == 3
+    assert sum("weightCol" in changes for changes in used) == (winners.class_weighting == "balanced").sum()
 
 
 def test_shared_and_airport_models_both_learn(spark, medium_view, tmp_path):
     # The hub never has a delay before the test period, so it can have no model of its own.
     punctual_hub = (F.col("ds_airport") == "XQZ") & (F.year("sched_dep") < 2024)
     view = medium_view.where(~punctual_hub | ((F.col("dep_del15") == 0) & (F.col("dep_hour") == 12)))
-    scores = airports.shared_vs_airport_models(spark, store_merged(view, tmp_path), str(tmp_path)).toPandas()
+    folder = store_merged(view, tmp_path)
+    scores = airports.shared_vs_airport_models(spark, folder, folder, from_merged=True).toPandas()
     assert (scores.airport_probability.isna() == (scores.ds_airport == "XQZ")).all()
     assert scores.shared_probability.notna().all()
     scored = scores.dropna()
@@ -151,6 +206,13 @@ def test_shared_and_airport_models_both_learn(spark, medium_view, tmp_path):
     written = ["models/shared", "models/per_airport", "metrics/shared_vs_airport"]
     assert all(Path(tmp_path, name).exists() for name in written)
 
+    flipped = store_merged(with_other_test_outcomes(view), tmp_path / "flipped")
+    assert_same_scores(airports.shared_vs_airport_models(spark, flipped, from_merged=True).toPandas(), scores)
+    airport = scored.ds_airport.min()
+    alone = store_merged(view.where(F.col("ds_airport") == airport), tmp_path / "alone")
+    rescored = airports.shared_vs_airport_models(spark, alone, from_merged=True).drop("shared_probability").toPandas()
+    assert_same_scores(rescored, scores[scores.ds_airport == airport][rescored.columns])
+
 
 def test_airport_odds_minimise_their_objective(spark, odd_dir):
     odds = airports.airport_delay_odds(spark, odd_dir).toPandas()
@@ -181,8 +243,7 @@ def test_an_airport_swamped_by_copies_of_one_flight_still_converges(spark):
     assert model.converged and np.abs(gradient).max() < 1e-9
 
 
-@pytest.mark.parametrize("max_direct_levels", [1000, 0])
-def test_adjusted_rates_match_least_squares_over_the_flights(spark, tmp_path, max_direct_levels):
+def test_adjusted_rates_match_least_squares_over_the_flights(spark, tmp_path):
     rng = np.random.default_rng(2)
     levels = {"airline": ["Q1", "Q1", "Q2", "q2"], "origin": ["AAA", "BBB"], "dest": ["AAA", "ZZZ"], "hour": ["9"]}
     rows = pd.DataFrame({factor: rng.choice(values, 300) for factor, values in levels.items()})
@@ -190,7 +251,7 @@ def test_adjusted_rates_match_least_squares_over_the_flights(spark, tmp_path, ma
     delayed = (rng.random(300) < np.where(rows.origin == "BBB", 0.5, 0.1)).astype(float)
     flights = [flight(clock=930, dep_del15=label, **row) for row, label in zip(rows.to_dict("records"), delayed)]
     folder = write_tables(tmp_path / "in", flights=[*flights, flight(airline=None), flight(dep_del15=2)])
-    rates = explanation.adjusted_delay_rates(spark, folder, f"{tmp_path}/out", max_direct_levels).collect()
+    rates = explanation.adjusted_delay_rates(spark, folder, f"{tmp_path}/out").collect()
 
     # Solve within the space of effects that average zero for every factor.
     design = pd.get_dummies(rows).astype(float)
@@ -203,8 +264,19 @@ def test_adjusted_rates_match_least_squares_over_the_flights(spark, tmp_path, ma
     assert all(row.converged for row in spark.read.parquet(f"{tmp_path}/out/audits/all/adjusted_delay_rates").collect())
 
 
-def test_shuffling_shows_which_factors_matter(spark, merged_dir):
-    table = explanation.factor_importance(spark, merged_dir).toPandas()
+def test_an_airports_flights_form_one_ring_across_blocks(spark, many_blocks):
+    airport = F.when(F.col("id") == 0, "AAA").when(F.col("id") < 50, "BBB").otherwise("HUB")
+    rows = spark.range(1000).select(airport.alias("ds_airport"), F.col("id").alias("src_seq"), F.col("id").alias("own"))
+    following = dict(explanation.shuffle_within_airports(rows, "own").select("own", "shuffled").collect())
+    for members in [range(1), range(1, 50), range(50, 1000)]:
+        visited = [members[0]]
+        for _ in members:
+            visited.append(following[visited[-1]])
+        assert sorted(visited[1:]) == list(members)
+
+
+def test_shuffling_shows_which_factors_matter(spark, merged_dir, from_merged=True):
+    table = explanation.factor_importance(spark, merged_dir, from_merged=True).toPandas()
     assert len(table) == 13 * table.ds_airport.nunique()
     overall = (table.importance * table.n_test).groupby([table.scenario, table.factor]).sum()
     assert (overall.loc[["m1", "m2a"], ["congestion", "weather"]] > 0).all()
@@ -212,7 +284,7 @@ def test_shuffling_shows_which_factors_matter(spark, merged_dir):
 
 
 def test_a_flights_explanations_add_up_to_its_risk(spark, medium_view, merged_dir):
-    flights = explanation.explain_flight_predictions(spark, merged_dir).toPandas().groupby("src_seq")
+    flights = explanation.explain_flight_predictions(spark, merged_dir, from_merged=True).toPandas().groupby("src_seq")
     assert flights.ngroups == medium_view.where(F.year("sched_dep") >= 2024).count()
     risks = flights[["probability", "base_probability"]].first()
     log_odds = np.log(risks / (1 - risks))
@@ -227,17 +299,27 @@ def test_streamed_warnings_equal_the_saved_models_batch_scores(spark, medium_dir
     batch = training.score_with_saved_model(features, f"{tmp_path}/streams/delay_warnings/model")[streamed.columns]
     pd.testing.assert_frame_equal(*(df.orderBy("src_seq").toPandas() for df in [streamed, batch]), atol=1e-9)
 
+    flights = with_scheduled_departure(spark.read.parquet(f"{medium_dir}/flights.parquet"))
+    flipped = with_other_test_outcomes(flights).withColumn("flight_date", F.col("flight_date").cast("string"))
+    flipped.write.parquet(f"{tmp_path}/flipped/flights.parquet")
+    for table in ["airport_hours", "weather_obs", "stations"]:
+        Path(tmp_path, f"flipped/{table}.parquet").symlink_to(f"{medium_dir}/{table}.parquet")
+    assert_same_scores(stream_delay_warnings(spark, f"{tmp_path}/flipped").toPandas(), streamed.toPandas())
+
 
 def test_without_a_delayed_flight_to_learn_from_there_is_no_model(spark, tmp_path):
     flights = [flight("2019-05-01", flight_year=2019), flight(), flight("2024-05-01", flight_year=2024, dep_del15=1)]
     folder = write_tables(tmp_path, flights=flights)
     store_merged(full_analysis_view(spark, folder), folder)
 
+    def run(job) -> list:
+        return job(spark, folder, from_merged=True).collect()
+
     empty = [training.departure_delay_model, training.arrival_delay_models, explanation.explain_flight_predictions]
-    assert all(job(spark, folder).isEmpty() for job in [*empty, airports.airport_delay_odds, stream_delay_warnings])
-    assert airports.shared_vs_airport_models(spark, folder).collect() == [("AAA", 3, 1, None, None)]
-    assert {(row.n_test, row.n_flights) for row in training.delay_risk_calibration(spark, folder).collect()} == {(1, 0)}
-    assert {row[3:] for row in explanation.factor_importance(spark, folder).collect()} == {(1, None)}
-    families = selection.compare_model_families(spark, folder).collect()
+    assert not any(map(run, [*empty, airports.airport_delay_odds])) and stream_delay_warnings(spark, folder).isEmpty()
+    assert run(airports.shared_vs_airport_models) == [("AAA", 3, 1, None, None)]
+    assert {(row.n_test, row.n_flights) for row in run(training.delay_risk_calibration)} == {(1, 0)}
+    assert {row[3:] for row in run(explanation.factor_importance)} == {(1, None)}
+    families = run(selection.compare_model_families)
     assert len(families) == 9 and {row[2:5] + row[6:] for row in families} == {(1, 1, 1, *[None] * 7, False)}
-    assert not any(row.selected for row in selection.tune_delay_models(spark, folder).collect())
+    assert not any(row.selected for row in run(selection.tune_delay_models))
