@@ -27,7 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that nearly repeat an earlier one, and drop the documents that this leaves without a word."""
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct(docs.drop("text").columns).alias("rest")))
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
     updated = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")).select(
         *[updated.get(name, F.col("rest")[name]).alias(name) for name in docs.columns]
