@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gatelag.models.datasets import FIRST_TEST_YEAR, cut_dataset, derive_features
 from gatelag.models.training import score_with_saved_model, train_and_save
 from gatelag.operators.ordering import validity_spans
-from gatelag.operators.partitions import touched_partitions
+from gatelag.operators.partitions import merge_into_table, touched_partitions
 from gatelag.plans.airport_hours import keep_hour_columns, with_hour_start
 from gatelag.plans.flights import select_departures
 from gatelag.plans.merge import (
@@ -69,9 +69,10 @@ def stream_departure_weather(
 ) -> DataFrame:
     """Match streaming departures with the latest earlier report of a weather stream, and revise matches later.
 
-    A stream-stream join can neither pick the latest report nor take a match back. So each batch
-    adds its departures and reports to the table `events`, laid out by month, and then works out the
-    `matches` of just the months that it touched. The result is the same in any order of arrival.
+    A stream-stream join can neither pick the latest report nor take a match back. So the tables
+    `reports` and `matches` are kept by airport and week. A batch matches its own departures with the
+    stored reports, and its own reports with the stored departures, and rewrites only the weeks in which
+    a row is new or improved. The result is the same in any order of arrival.
     """
     root = f"{output_dir or scratch_folder(spark, 'stream_departure_weather')}/streams/departure_weather"
     flights = (
@@ -86,35 +87,48 @@ def stream_departure_weather(
     )
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
 
+    week = ["ds_airport", "week"]
     departures = select_departures(flights, stations).select(
-        *DATASET, "src_seq", "sched_dep", F.trunc("sched_dep", "month").alias("month")
+        *DATASET, "src_seq", "sched_dep", F.trunc("sched_dep", "week").alias("week")
     )
-    # A report late on a month's last day can also serve the first departures of the next.
+    # A report late on a Sunday can also serve the first departures of the next week.
     last_use = F.col("obs_time") + WEATHER_TOLERANCE
-    served_months = F.array_distinct(F.array(F.trunc("obs_time", "month"), F.trunc(last_use, "month")))
+    served_weeks = F.array_distinct(F.array(F.trunc("obs_time", "week"), F.trunc(last_use, "week")))
     reports = (
         decode_reports(keep_hourly_reports(observations, stations))
         .where(F.isnotnull("obs_time"))
-        .select(*DATASET, "src_seq", "obs_time", F.explode(served_months).alias("month"))
+        .withColumns({"obs_seq": F.col("src_seq"), "week": F.explode(served_weeks)})
+        .select(*DATASET, "src_seq", "obs_seq", "obs_time", "week")
     )
-
-    def update_matches(batch: DataFrame, batch_id: int) -> None:
-        batch_path = f"{root}/events/batch_id={batch_id}"
-        batch.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(batch_path)
-
-        touched = touched_partitions(spark.read.schema(batch.schema).parquet(batch_path), ["month"])
-        events = spark.read.schema(batch.schema).parquet(f"{root}/events").where(touched)
-        known_reports = events.select(*DATASET, "src_seq", "obs_time", F.col("src_seq").alias("obs_seq"))
-        spans = validity_spans(known_reports, DATASET, "obs_time", WEATHER_TOLERANCE)
-        known_departures = events.where(F.isnotnull("sched_dep")).select(*DATASET, "src_seq", "sched_dep", "month")
-        (
-            attach_latest_weather(known_departures, spans)
-            .hint("rebalance", "month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
+    recency = F.struct("obs_time", "obs_seq")
+
+    def keep_best_match(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        best = F.max(F.struct("obs_time", "obs_seq", "obs_age_minutes")).alias("best")
+        return stored.unionByName(changed).groupBy(departures.columns).agg(best).select(*departures.columns, "best.*")
+
+    def update_matches(batch: DataFrame, _batch_id: int) -> None:
+        batch = checkpoint(batch)
+        new_reports = batch.where(F.isnotnull("obs_time")).select(reports.columns)
+        new_departures = batch.where(F.isnotnull("sched_dep")).select(departures.columns)
+        merge_into_table(new_reports, f"{root}/reports", week, lambda stored, new: stored.unionByName(new).distinct())
+
+        stored_reports = spark.read.schema(reports.schema).parquet(f"{root}/reports")
+        nearby_reports = stored_reports.where(touched_partitions(new_departures, week))
+        known_spans, new_spans = (
+            validity_spans(rows.drop("week"), DATASET, "obs_time", WEATHER_TOLERANCE)
+            for rows in (nearby_reports, new_reports)
+        )
+        added = attach_latest_weather(new_departures, known_spans)
+        improved = (
+            spark.read.schema(added.schema)
             .parquet(f"{root}/matches")
+            .where(touched_partitions(new_reports, week))
+            .select(*departures.columns, recency.alias("stored_recency"))
+            .transform(attach_latest_weather, new_spans)
+            .where(recency > F.col("stored_recency"))
+            .drop("stored_recency")
         )
+        merge_into_table(checkpoint(added.unionByName(improved)), f"{root}/matches", week, keep_best_match)
 
     StoragePath(spark, f"{root}/matches").make_folder()
     (
@@ -125,7 +139,8 @@ def stream_departure_weather(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(WEATHER_MATCHES).parquet(f"{root}/matches").drop("month")
+    matches = spark.read.schema(WEATHER_MATCHES).parquet(f"{root}/matches")
+    return matches.select(*DATASET, "src_seq", "sched_dep", "obs_seq", "obs_time", "obs_age_minutes")
 
 
 def stream_delay_warnings(

@@ -21,6 +21,8 @@ PAGE_TOTALS = (
     "file_path string, saved_at timestamp_ntz, airport string, report_date date, "
     "n_rows long, total_departures long, total_arrivals long"
 )
+# Flights without a readable date are spread out as if over this many days.
+UNDATED_DAYS = 16
 REPEATED_KEYS = (
     "first_seq long, last_seq long, n_rows long, "
     "flight_date string, airline string, flight_number int, origin string, dest string, crs_dep_time double"
@@ -173,13 +175,18 @@ def stream_latest_weather(
 
 
 def stream_repeated_flight_keys(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    shards_per_day: int = 1,
 ) -> DataFrame:
     """Watch the incoming flight records for flight keys that come more than once, however far apart.
 
     Nearly every flight has its own key, which is too much for a state store that may never forget.
-    So each batch adds its keys to the table `sightings`, laid out by month of flight, and
-    then works out the `repeats` of just the months that it touched.
+    So running counts are kept in the table `keys`, and those above one in `repeats`, both laid out by
+    day of flight and a hash of the key. A batch rewrites only the partitions that hold its keys. Raise
+    `shards_per_day` where a day is large, and keep it the same for the life of the tables.
     """
     root = f"{output_dir or scratch_folder(spark, 'stream_repeated_flight_keys')}/streams/repeated_flight_keys"
     flights = (
@@ -187,26 +194,48 @@ def stream_repeated_flight_keys(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{input_dir}/{{flights.parquet}}")
     )
+    partition = ["day", "shard"]
+    day = parse_date(F.col("flight_date")).cast("string")
+    n_shards = F.when(day.isNull(), UNDATED_DAYS).otherwise(1) * shards_per_day
     sightings = flights.withColumn("crs_dep_time", F.nanvl("crs_dep_time", F.lit(None))).select(
-        "src_seq", *FLIGHT_KEY, F.trunc(parse_date(F.col("flight_date")), "month").alias("month")
+        "src_seq",
+        *FLIGHT_KEY,
+        F.coalesce(day, F.lit("undated")).alias("day"),
+        F.pmod(F.hash(*FLIGHT_KEY), n_shards).alias("shard"),
     )
 
+    def add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
+        # A key keeps its last batch's number and first record, so a batch that is run again adds nothing.
+        return (
+            stored.unionByName(new.join(stored.hint("merge"), ["last_batch", "batch_seq"], "left_anti"))
+            .groupBy(*partition, *FLIGHT_KEY)
+            .agg(
+                F.min("first_seq").alias("first_seq"),
+                F.max("last_seq").alias("last_seq"),
+                F.sum("n_rows").alias("n_rows"),
+                F.max("last_batch").alias("last_batch"),
+                F.max_by("batch_seq", "last_batch").alias("batch_seq"),
+            )
+        )
+
     def update_repeats(batch: DataFrame, batch_id: int) -> None:
-        batch_path = f"{root}/sightings/batch_id={batch_id}"
-        batch.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(batch_path)
+        counts = checkpoint(
+            batch.groupBy(*partition, *FLIGHT_KEY)
+            .agg(F.min("src_seq").alias("first_seq"), F.max("src_seq").alias("last_seq"), F.count("*").alias("n_rows"))
+            .withColumns({"last_batch": F.lit(batch_id).cast("long"), "batch_seq": F.col("first_seq")})
+        )
+        merge_into_table(counts, f"{root}/keys", partition, add_counts)
 
-        touched = touched_partitions(spark.read.schema(batch.schema).parquet(batch_path), ["month"])
+        # A key never stops being repeated, so no partition of `repeats` is ever left without rows.
         (
-            spark.read.schema(batch.schema)
-            .parquet(f"{root}/sightings")
-            .where(touched)
-            .groupBy("month", *FLIGHT_KEY)
-            .agg(F.min("src_seq").alias("first_seq"), F.max("src_seq").alias("last_seq"), F.count("*").alias("n_rows"))
-            .where(F.col("n_rows") > 1)
-            .hint("rebalance", "month")
+            spark.read.schema(counts.schema)
+            .parquet(f"{root}/keys")
+            .where(touched_partitions(counts, partition) & (F.col("n_rows") > 1))
+            .select(*partition, *FLIGHT_KEY, "first_seq", "last_seq", "n_rows")
+            .hint("rebalance", *partition)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
+            .partitionBy(*partition)
             .parquet(f"{root}/repeats")
         )
 
@@ -218,4 +247,4 @@ def stream_repeated_flight_keys(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(REPEATED_KEYS).parquet(f"{root}/repeats").drop("month")
+    return spark.read.schema(REPEATED_KEYS).parquet(f"{root}/repeats").drop(*partition)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gatelag.sources import sql as sources_sql
 from gatelag.streaming import departures, monitors, sql
-from tests.building import SCHEMAS, flight, observation, read_rows, tuples, write_tables
+from tests.building import SCHEMAS, data_files, flight, observation, read_rows, tuples, write_tables
 from tests.comparing import assert_matches_sql
 
 STREAMED_TABLES = {
@@ -78,3 +78,28 @@ def test_unusable_observations_are_quarantined_once(spark, tmp_path):
 def test_a_first_batch_of_only_undated_flights_still_finds_its_repeats(spark, tmp_path):
     folder = write_tables(tmp_path, flights=[flight(None), flight("soon"), flight(None)])
     assert tuples(monitors.stream_repeated_flight_keys(spark, folder), "first_seq", "last_seq", "n_rows") == [(1, 3, 2)]
+
+
+def test_a_one_row_batch_rewrites_only_the_week_that_it_changes(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", flights=[flight(), flight("2023-05-20"), flight(origin="BBB")])
+    out = tmp_path / "out"
+    versions = []
+    for number, time in enumerate(["2023-05-01T09:00:00", "2023-05-01T15:00:00", "2023-05-01T09:30:00"]):
+        write_tables(folder, f"report-{number}", weather_obs=[observation(time, src_seq=number)])
+        matches = departures.stream_departure_weather(spark, folder, str(out))
+        versions.append(data_files(out / "streams/departure_weather/matches"))
+
+    assert tuples(matches, "src_seq", "obs_seq") == [(1, 2), (2, None), (3, None)]
+    assert versions[0] == versions[1]
+    assert {file.rpartition("/")[0] for file in versions[1] ^ versions[2]} == {"ds_airport=AAA/week=2023-05-01"}
+
+
+def test_a_one_row_batch_rewrites_only_the_day_of_its_key(spark, tmp_path):
+    folder, out = write_tables(tmp_path / "in", flights=[flight(), flight("2023-05-02")] * 2), tmp_path / "out"
+    monitors.stream_repeated_flight_keys(spark, folder, str(out))
+    other_day = {file for file in data_files(out) if "day=2023-05-02" in file}
+
+    write_tables(folder, "part-1", flights=[flight(src_seq=9)])
+    repeats = monitors.stream_repeated_flight_keys(spark, folder, str(out))
+    assert tuples(repeats, "first_seq", "last_seq", "n_rows") == [(1, 9, 3), (2, 4, 2)]
+    assert len(other_day) == 2 and other_day <= data_files(out)
