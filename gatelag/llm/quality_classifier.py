@@ -6,6 +6,7 @@ three pairs of dictionaries, each from its own third of the sample. That evens o
 them happened to pick up, and lets the calibration score each text with pairs that never saw it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from zlib import crc32
@@ -83,11 +84,10 @@ def fit_quality_model(
     """
     labels = labels.select("doc_id", F.col("quality").alias("label"))
     sample = sample_labelled(docs, labels, max_docs, max_bytes, N_PAIRS)
-    rows = sample.collect()
-    dictionaries = [
-        tuple(train_dictionary([row.text for row in rows if (row.fold, row.label) == (fold, label)]) for label in (0, 1))
-        for fold in range(N_PAIRS)
-    ]
+    texts = defaultdict(list)
+    for row in sample.collect():
+        texts[row.fold, row.label].append(row.text)
+    dictionaries = [(train_dictionary(texts[fold, 0]), train_dictionary(texts[fold, 1])) for fold in range(N_PAIRS)]
 
     def measure_out_of_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -180,7 +180,7 @@ def count_tokens(docs: DataFrame, tokenizer: Broadcast, length_table: np.ndarray
             misses = np.flatnonzero(table_keys[slots] != keys)
             ids = encoder.encode(pre_tokens.distinct.take(misses).to_numpy(zero_copy_only=False))
             lengths[misses] = np.fromiter(map(len, ids), np.int64) // ID_BYTES
-            yield rows.select(["doc_id", "n_bytes"]).append_column("n_tokens", pa.array(pre_tokens.sum_per_text(lengths)))
+            yield rows.drop_columns("text").append_column("n_tokens", pa.array(pre_tokens.sum_per_text(lengths)))
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select(F.col("doc_id").cast("long"), n_bytes.alias("n_bytes"), "text").mapInArrow(

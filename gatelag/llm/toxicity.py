@@ -64,7 +64,7 @@ SLICE_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The corpus's broadcast n-gram counts, the table of each `cue` and its `weight`, and the curve to a probability."""
+    """The corpus's broadcast n-gram counts, each `cue` with its `weight`, and the curve to a probability."""
 
     ngram_counts: Broadcast
     cues: pa.Table

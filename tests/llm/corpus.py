@@ -47,7 +47,7 @@ ODD_ROWS = [
     (3, " \t\r\n\x0b\f\n", "en", None),
     (4, "12 + 7 = 19 ###", "fr", "web"),
     (5, "one", None, "books"),
-    (6, "  İstanbul ß 漢字 😀 é ▁x <s> <|endoftext|> \x00 a  b\r\n\r\nend. ", "tr", "books"),
+    (6, "  İstanbul ß 漢字 😀 e\u0301 ▁x <s> <|endoftext|> \x00 a  b\r\n\r\nend. ", "tr", "books"),
     (7, LONG_TEXT, "en", "web"),
     (8, "x" * 20_000, "en", "web"),
     (9, prose(random.Random(-1), 40), "en", "web"),
@@ -55,5 +55,6 @@ ODD_ROWS = [
     (None, prose(random.Random(1000), 30), "en", "web"),
     (-(2**63), "same line here\nsame line here", "en", "web"),
 ]
+ODD_LABELS = [(7, 1, 0), (7, 1, 0), (1, 0, 1), (4, 0, 1), (None, 1, 1), (5, None, None)]
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = ["row", "score", "rate", "copy", "document", "line", "lines", "words", "size", "bucket", "bin", "a.b"]

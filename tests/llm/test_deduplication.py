@@ -115,7 +115,8 @@ def test_likeness_estimates_jaccard_similarity_without_bias(spark, n_bins, bits)
     rng = random.Random(3)
     originals = [prose(rng, size) for size in [12, 40, 400] * 25]
     pairs = [(text, edited(rng, text, 1 + text.count(" ") // 25)) for text in originals]
-    exact = [len({*shingles(left)} & {*shingles(right)}) / len({*shingles(left), *shingles(right)}) for left, right in pairs]
+    sets = [(set(shingles(left)), set(shingles(right))) for left, right in pairs]
+    exact = [len(left & right) / len(left | right) for left, right in sets]
 
     prints = spark.createDataFrame(pairs, "a string, b string").withColumns(
         {name: fingerprints.fingerprint(name, n_bins, bits) for name in "ab"}

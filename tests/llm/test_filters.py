@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatelag.llm import language, quality_classifier, quality_rules, supervision, toxicity
-from tests.llm.corpus import ODD_ROWS, WORD, documents, prose
+from tests.llm.corpus import ODD_LABELS, ODD_ROWS, WORD, documents, prose
 
 
 def base_counts(text: str | None) -> tuple:
@@ -41,7 +41,7 @@ def test_rules_count_exactly_and_tell_junk_from_prose(spark, medium_dir):
 def test_rules_give_odd_rows_a_verdict(spark, odd_docs, no_docs):
     rows = quality_rules.apply_quality_rules(odd_docs).collect()
     assert Counter(row[:7] for row in rows) == Counter((row[0], *base_counts(row[1])) for row in ODD_ROWS)
-    assert all(row.kept is not row.base_failed for row in rows)
+    assert Counter(row.doc_id for row in rows if row.kept) == Counter([7, 9, 9, None])
     assert quality_rules.apply_quality_rules(no_docs).isEmpty()
     assert quality_rules.apply_quality_rules(documents(spark, [""])).first()[-3:] == (True, False, None)
 
@@ -65,7 +65,7 @@ def test_the_robust_estimate_is_the_best_of_all_subsets(spark):
         return 1.3616 * np.cov(subset.T, bias=True) + np.diag(spreads**2)
 
     best = min(map(np.array, combinations(points, 12)), key=lambda subset: np.linalg.det(covariance(subset)))
-    vectors = spark.createDataFrame([(["a"], row) for row in points.tolist()], "peers array<string>, vector array<double>")
+    vectors = spark.createDataFrame([(["a"], row) for row in points.tolist()], ["peers", "vector"])
     estimate = quality_rules.fit_robust_estimates(vectors).first().estimate
     whitening = np.reshape(estimate.whitening, (6, 6))
     np.testing.assert_allclose(estimate.centre, best.mean(axis=0))
@@ -112,7 +112,7 @@ def test_held_out_labels_and_metadata_never_affect_a_score(spark, small_dir, tmp
     pd.testing.assert_frame_equal(job(spark, str(tmp_path)).toPandas(), scores)
 
 
-@pytest.mark.parametrize("label_rows", [[], [(7, 1, 0), (7, 1, 0), (1, 0, 1), (4, 0, 1), (None, 1, 1), (5, None, None)]])
+@pytest.mark.parametrize("label_rows", [[], ODD_LABELS])
 def test_classifiers_learn_from_and_score_odd_rows(spark, odd_docs, no_docs, label_rows):
     labels = spark.createDataFrame(label_rows, "doc_id long, quality int, toxic int")
     model = quality_classifier.fit_quality_model(odd_docs, labels)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer, models
 
 import corpus_pipeline
 from gatelag.llm import mixing, packing, tokens
-from tests.llm.corpus import ODD_ROWS, WORD, documents, prose
+from tests.llm.corpus import ODD_ROWS, WORD, prose
 
 TOKENIZER_FILES = ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -37,7 +37,7 @@ def library_ids(name: str, texts) -> list[list[int]]:
 def test_pre_tokens_encode_like_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "CACHE_ENTRIES", 50)
     rng = random.Random(1)
-    parts = [*"    \n\n\r\t..,'s1Σé×▁漢😀́\u0085  　\x1c", "the", "'ll", ");", "<s>", "<|endoftext|>"]
+    parts = [*"    \n\n\r\t..,'s1Σé×▁漢😀\u0301\u0085  　\x1c", "the", "'ll", ");", "<s>", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
     encoder = tokens.worker_encoder(*tokens.broadcast_tokenizer(spark, tokenizer_path(name)).value)
     pre_tokens = encoder.split(pa.array(texts))
@@ -134,7 +134,8 @@ def test_each_source_is_repeated_at_its_rate(spark, tmp_path):
     rng = random.Random(2)
     sources = ["a"] * 300 + ["b"] * 900 + ["c"] * 3000
     texts = [prose(rng, rng.randint(0, 20)) for _ in sources]
-    pd.DataFrame({"doc_id": range(len(texts)), "text": texts, "source": sources}).to_parquet(tmp_path / "documents.parquet")
+    docs = pd.DataFrame({"doc_id": range(len(texts)), "text": texts, "source": sources})
+    docs.to_parquet(tmp_path / "documents.parquet")
     mix = mixing.source_mix(spark, str(tmp_path)).orderBy("doc_id").toPandas()
 
     assert list(mix["size"]) == [len(WORD.findall(text)) for text in texts]
@@ -163,7 +164,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, medium_dir, tmp_path):
     assert cleaned.text.str.split("\n").explode().is_unique and (cleaned.n_chars == cleaned.text.str.len()).all()
     assert len(cleaned) > 0.8 * len(good) and distinct.text.is_unique and set(distinct.doc_id) <= set(cleaned.doc_id)
     assert set(mixed.doc_id) < set(distinct.doc_id) and mixed.doc_id.value_counts().max() in (2, 3)
-    assert Counter((*piece[:3], bytes(piece.ids)) for piece in pieces) == expected_pieces(mixed.doc_id, mixed.text, 2048)
+    packed = Counter((*piece[:3], bytes(piece.ids)) for piece in pieces)
+    assert packed == expected_pieces(mixed.doc_id, mixed.text, 2048)
 
 
 @pytest.mark.parametrize("n_rows", [len(ODD_ROWS), 0])
