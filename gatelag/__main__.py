@@ -24,7 +24,7 @@ JOB_MODULES = [
 ]
 
 # The options that go to a job's parameter of the same name as they are.
-PLAIN_OPTIONS = ["strict", "run_id", "from_merged"]
+PLAIN_OPTIONS = ["strict", "run_id", "from_merged", "stations", "sources", "stages", "baseline_year", "tuned_dir"]
 
 # Any session gives the same results; these settings only make the jobs faster.
 SESSION_SETTINGS = {
@@ -62,6 +62,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="the folder below which the job writes its tables")
     parser.add_argument("--airports", nargs="+", default=[], help="only these airports")
     parser.add_argument("--years", nargs="+", default=[], type=int, help="only these years")
+    parser.add_argument("--stations", nargs="+", help="only these stations' weather files")
+    parser.add_argument("--sources", nargs="+", help="export only these of flights, airport_hours and weather")
+    parser.add_argument("--stages", nargs="+", help="export only these of processed and cleaned")
+    parser.add_argument("--baseline-year", type=int, help="the year that drift is measured from")
+    parser.add_argument("--tuned-dir", help="the output folder of tune_delay_models, whose settings to use")
     parser.add_argument("--strict", action="store_true", help="stop on bad headers or merge keys")
     parser.add_argument("--from-merged", action="store_true", help="start from the merged table in the input folder")
     parser.add_argument("--tolerance", type=float, help="the oldest weather report to match, in minutes; 90 by default")
@@ -74,7 +79,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {name: getattr(args, name) for name in PLAIN_OPTIONS if getattr(args, name)}
     if args.tolerance is not None:
         options["tolerance"] = timedelta(minutes=args.tolerance)
-    if args.airports or args.years or "scope" in accepted:
+    if "years" in accepted and not args.airports:
+        options["years"] = args.years
+    elif args.airports or args.years or "scope" in accepted:
         options["scope"] = Scope(args.airports, args.years)
     if unsupported := [name for name in options if name not in accepted]:
         parser.error(f"{args.job} takes no {' and no '.join(unsupported)}")

@@ -1,6 +1,7 @@
 """The airport-years that a run of a job covers."""
 
 from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,16 @@ class Scope:
             condition &= F.col("ds_year").isin(self.years)
         return condition
 
+    def require_among(self, stored: Iterable[tuple[str, int]]) -> None:
+        """Refuse an airport or a year that no stored dataset has, and a choice that covers none of them."""
+        stored = list(stored)
+        for part, (kind, chosen) in enumerate([("airport", self.airports), ("year", self.years)]):
+            known = sorted({dataset[part] for dataset in stored})
+            if unknown := [value for value in chosen if value not in known]:
+                raise ValueError(f"Unknown {kind} {unknown[0]}; the stored ones are {known}")
+        if self.airports and self.years and not set(product(self.airports, self.years)).intersection(stored):
+            raise FileNotFoundError(f"No dataset {self.name} is stored")
+
     def folders(self, layout: str = "ds_airport={airport}/ds_year={year}") -> str:
         """A glob for the partition folders that this scope covers in a table of that layout."""
         choices = {"airport": self.airports, "year": [str(year) for year in self.years]}

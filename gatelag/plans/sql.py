@@ -5,6 +5,7 @@ as-of join, so they also check that the jobs' block-wise forms change nothing. N
 `_CTE` are shared building blocks.
 """
 
+from gatelag.plans.merged_csv import SOURCE_TIMES, STAGE_FILES
 from gatelag.plans.weather import CONDITION_CODES
 from gatelag.schemas import (
     FLIGHT_COLUMNS,
@@ -423,3 +424,18 @@ SELECT ds_airport, ds_year, count(*) FILTER (NOT late) AS first_rows, count(*) F
 FROM (SELECT *, flight_date < max(flight_date) OVER (PARTITION BY ds_airport, ds_year ORDER BY src_seq) AS late
       FROM departures)
 GROUP BY ALL"""
+
+_STAGE_ROWS = {(source, stage): f"{stage}_{source.removeprefix('airport_')}" for source, stage in STAGE_FILES}
+_STAGE_ROWS["flights", "cleaned"] = f"({CLEAN_FLIGHTS})"
+_STAGE_CHECKS = [
+    f"""
+SELECT '{source}' AS source, '{stage}' AS stage, ds_airport, ds_year, count(*) AS n_rows, {len(schema)} AS n_columns,
+       {each("count(*) - count({0})", schema.names, " + ")} AS null_cells, count(*) FILTER (steps_back) AS n_backward
+FROM (SELECT *, {SOURCE_TIMES[source]} < lag({SOURCE_TIMES[source]}) OVER (
+                 PARTITION BY ds_airport, ds_year ORDER BY {"position" if stage == "cleaned" else "src_seq"}
+             ) AS steps_back
+      FROM {_STAGE_ROWS[source, stage]})
+GROUP BY ALL"""
+    for (source, stage), schema in STAGE_FILES.items()
+]
+EXPORT_STAGE_CSV = f"WITH {FLIGHTS_CTE}, {HOURS_CTE}, {WEATHER_CTE} {' UNION ALL '.join(_STAGE_CHECKS)}"

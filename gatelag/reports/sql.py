@@ -4,6 +4,7 @@ The tests compare each job with its statement. Names ending in `_CTE` are shared
 """
 
 from gatelag.plans.sql import FLIGHTS_CTE, HOURS_CTE, MERGED_CTE, WEATHER_CTE, each, snapped
+from gatelag.reports.comparison import DRIFT_MEASURES
 from gatelag.reports.conditions import CONGESTION_MEASURES, CORRELATED_MEASURES
 from gatelag.schemas import (
     AIRPORT_HOURS,
@@ -345,3 +346,38 @@ WITH {FLIGHTS_CTE}
 SELECT ds_airport, CASE measure WHEN 'dep_del15' THEN 'Departure delay' ELSE 'Arrival delay' END AS target,
        {each("100 * avg(value) FILTER (ds_year = {0}) AS rate_{0}", ["2019", "2023", "2024"])}
 FROM {long_form("departures", TARGETS)} GROUP BY ALL"""
+
+YEAR_DRIFT = f"""
+WITH {MERGED_CTE},
+cells AS (
+    SELECT ds_airport, ds_year, unnest({list(DRIFT_MEASURES)}) AS measure,
+           unnest([{each("round({0}::DOUBLE, 9)", DRIFT_MEASURES)}]) AS value
+    FROM analysis
+),
+sides AS (
+    SELECT ds_airport, years.ds_year, measure, value, CASE WHEN cells.ds_year <> 2019 THEN value END AS own,
+           CASE WHEN cells.ds_year = 2019 THEN value END AS base
+    FROM (SELECT DISTINCT ds_airport, ds_year FROM analysis WHERE ds_year <> 2019) AS years
+    JOIN cells USING (ds_airport) WHERE cells.ds_year IN (2019, years.ds_year)
+)
+SELECT ds_airport, ds_year, measure, count(own) AS n_values, count(base) AS n_base,
+       {snapped("avg(own)")} AS mean_value, {snapped("avg(base)")} AS base_mean, max(abs(gap)) AS max_gap
+FROM (SELECT *, count(own) OVER upto / nullif(count(own) OVER series, 0)
+                - count(base) OVER upto / nullif(count(base) OVER series, 0) AS gap
+      FROM sides WINDOW series AS (PARTITION BY ds_airport, ds_year, measure), upto AS (series ORDER BY value))
+GROUP BY ALL"""
+
+_WORST = """first(ordinal ORDER BY round(dep_rate, 9) DESC, ordinal)
+    FILTER (dimension = '{0}' AND dep_rate IS NOT NULL) AS worst_{0}"""
+MERGED_TO_REPORTS_RUN = f"""
+SELECT * FROM (SELECT ds_airport, ds_year, n_flights, repeated_key_rows FROM ({QUALITY_REPORT}))
+NATURAL JOIN (SELECT ds_airport, ds_year, count(*) FILTER (n_flights = 0) AS empty_days
+              FROM ({DAILY_VOLUME}) GROUP BY ALL)
+NATURAL JOIN (SELECT ds_airport, ds_year, (count(*) FILTER (n_distinct <= 1))::INTEGER AS constant_columns
+              FROM ({COLUMN_PROFILE}) GROUP BY ALL)
+NATURAL JOIN (SELECT ds_airport, ds_year, {each(_WORST, ["month", "hour"])}
+              FROM ({DELAY_PATTERNS_REPORT}) GROUP BY ALL)
+NATURAL JOIN (SELECT ds_airport, ds_year, max(dep_rate) FILTER (label LIKE 'Adverse%') AS adverse_rate,
+                     max(dep_rate) FILTER (label LIKE 'No reported%') AS clear_rate
+              FROM ({WEATHER_CONGESTION_REPORT}) GROUP BY ALL)
+NATURAL JOIN (SELECT ds_airport, ds_year, dep_rate, arr_rate, missing_cells_pct FROM ({AIRPORT_YEAR_COMPARISON}))"""

@@ -117,6 +117,7 @@ WEATHER_OBS = StructType(
 STATIONS = StructType([StructField("station", StringType()), StructField("airport", StringType())])
 
 FLIGHT_FILES = StructType([StructField("file_path", StringType()), StructField("csv_text", StringType())])
+WEATHER_FILES = FLIGHT_FILES
 
 REPORT_PAGES = StructType(
     [

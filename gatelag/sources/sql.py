@@ -3,8 +3,9 @@
 The tests compare each job with its statement. Names ending in `_CTE` are shared building blocks.
 """
 
-from gatelag.schemas import AIRPORT_HOURS, HOURLY_FIELDS
-from gatelag.sources.flight_files import LOADED_FIELDS, LOADED_TYPES, NUMERIC_FIELDS, REVIEW_FIELDS
+from gatelag.schemas import AIRPORT_HOURS, FLIGHTS, HOURLY_FIELDS, WEATHER_OBS
+from gatelag.sources.downloads import COORDINATES, STATION_DETAILS, WEATHER_CSV_NAMES
+from gatelag.sources.flight_files import CSV_NAMES, LOADED_FIELDS, LOADED_TYPES, NUMERIC_FIELDS, REVIEW_FIELDS
 from gatelag.sources.report_pages import HEADINGS, REPORT_TERMS
 
 DECIMAL = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
@@ -19,6 +20,7 @@ def typed(text: str, data_type: str) -> str:
         "string": text,
         "double": number,
         "int": f"CASE WHEN ({number}) % 1 = 0 THEN TRY_CAST({number} AS INTEGER) END",
+        "bigint": f"CASE WHEN ({number}) % 1 = 0 THEN TRY_CAST({number} AS BIGINT) END",
         "date": f"CASE WHEN regexp_full_match({text}, '{day}') THEN TRY_CAST({text} AS DATE) END",
         "timestamp": f"CASE WHEN regexp_full_match({text}, '{day}T{clock}') THEN TRY_CAST({text} AS TIMESTAMP) END",
     }[data_type]
@@ -235,3 +237,57 @@ SELECT run_name, runs.airport,
        coalesce(sum(n_rows), 0)::BIGINT AS loaded_rows, min(first_failure) AS resume_from
 FROM runs LEFT JOIN visited USING (run_name)
 GROUP BY run_name, runs.airport, problem, start_date, end_date"""
+
+
+def csv_column(name: str, csv_name: str, data_type: str) -> str:
+    """SQL for a typed column of a record, looked up by its name in the file's header."""
+    text = f"fields[list_position(names, '{csv_name}')]"
+    return f"CASE WHEN {text} NOT IN {MISSING} THEN {typed(text, data_type)} END AS {name}"
+
+
+_OBSERVED = [csv_column(c, csv, "double" if c in COORDINATES else "string") for c, csv in WEATHER_CSV_NAMES.items()]
+OBSERVATIONS_CTE = f"""
+station_files AS (
+    SELECT file_path, regexp_split_to_array(ltrim(csv_text, chr(65279)), '\\r?\\n') AS lines,
+           {csv_fields("lines[1]")} AS names, list_filter(lines[2:], lambda line: line <> '') AS data
+    FROM weather_files WHERE regexp_full_match(file_path, '[0-9]{{4}}/[0-9]{{11}}[.]csv')
+),
+observations AS (
+    SELECT file_path, record_no, file_path[6:16] AS station, file_path[:4]::INTEGER AS ds_year, {", ".join(_OBSERVED)}
+    FROM (SELECT *, {csv_fields("line")} AS fields
+          FROM (SELECT file_path, names, unnest(data) AS line, generate_subscripts(data, 1) AS record_no
+                FROM station_files))
+    WHERE obs_time IS NOT NULL
+)"""
+
+LOAD_WEATHER_FILES = f"WITH {OBSERVATIONS_CTE} SELECT * FROM observations"
+
+_IMPORTED_TYPES = {
+    "flights": {field.name: field.dataType.simpleString() for field in FLIGHTS.fields[1:]},
+    "airport_hours": {field.name: field.dataType.simpleString() for field in AIRPORT_HOURS.fields[1:]},
+    "weather_obs": {field.name: field.dataType.simpleString() for field in WEATHER_OBS.fields[1:]},
+    "stations": dict.fromkeys(["station", "airport", "station_name"], "string") | dict.fromkeys(COORDINATES, "double"),
+}
+_FLIGHT_VALUES = [csv_column(c, CSV_NAMES[c], kind) for c, kind in _IMPORTED_TYPES["flights"].items()]
+_LATEST = [f"last({c} ORDER BY file_path, record_no) FILTER ({c} IS NOT NULL) AS {c}" for c in STATION_DETAILS]
+_PROFILES = [
+    f"""SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, count({c}) AS n_filled,
+        count(DISTINCT {c}) AS n_distinct,
+        coalesce(sum({f"length({c})" if kind == "string" else c}), 0)::DOUBLE AS total
+    FROM imported_{table}"""
+    for table, types in _IMPORTED_TYPES.items()
+    for c, kind in types.items()
+]
+IMPORT_DOWNLOADS = f"""
+WITH {FILES_CTE}, {PAGES_CTE}, {OBSERVATIONS_CTE},
+imported_flights AS MATERIALIZED (SELECT {", ".join(_FLIGHT_VALUES)} FROM records),
+imported_airport_hours AS MATERIALIZED (
+    SELECT airport AS ds_airport, year(report_date) AS ds_year, * REPLACE (report_date::VARCHAR AS report_date)
+    FROM page_hours
+),
+imported_weather_obs AS MATERIALIZED (SELECT * FROM observations),
+imported_stations AS MATERIALIZED (
+    SELECT station, airport, {", ".join(_LATEST)}
+    FROM (SELECT station, airport FROM stations) LEFT JOIN imported_weather_obs USING (station) GROUP BY ALL
+)
+{" UNION ALL ".join(_PROFILES)}"""

@@ -71,6 +71,17 @@ def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
         return [future.result() for future in futures]
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that a scan has listed, with those of zero bytes, which reading it skips.
+
+    `DataFrame.inputFiles` would copy each path into Python. This hands Spark's own list straight back to it.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
 class StoragePath:
     """A path on whichever file system Spark resolves it to, for the markers and folders that no writer makes."""
 

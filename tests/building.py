@@ -16,6 +16,7 @@ SCHEMAS = {
     "report_runs": schemas.REPORT_RUNS,
     "report_pages": schemas.REPORT_PAGES,
     "weather_obs": schemas.WEATHER_OBS,
+    "weather_files": schemas.WEATHER_FILES,
     "stations": schemas.STATIONS,
 }
 STATIONS = [{"station": "001", "airport": "AAA"}, {"station": "002", "airport": "BBB"}]

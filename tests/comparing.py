@@ -8,13 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-TABLES = ["flights", "flight_files", "airport_hours", "report_runs", "report_pages", "weather_obs", "stations"]
+from tests.building import SCHEMAS
 
 
 def run_sql(statement: str, input_dir: str) -> pa.Table:
     """Run a statement over whichever source tables the folder holds."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         path = Path(input_dir, f"{table}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path

@@ -15,6 +15,7 @@ def odd_flights(rng: random.Random) -> list[dict]:
     rows = [flight(day, clock) for day in days for clock in clocks]
     rows += [flight(origin=a, dest=b) for a in ["AAA", "aaa", "AAA\n", None] for b in ["AAA", "BBB", " BBB", None]]
     rows += [flight(airline=code, tail_number=code) for code in ["", " q1", "Q1\t", 'Q"1', "Q,1", "Q\r\n1", "É1", None]]
+    rows += [flight(airline=code, tail_number=code) for code in ["\\N", "\\\\N", "\\N ", "N", "\\"]]
     rows += [flight(cancelled=a, diverted=b) for a in [0, 1, 2, NAN, None] for b in [0, 1, None]]
     rows += [flight(dep_del15=a, arr_del15=b, dep_delay=a) for a in [1, 2, NAN, None] for b in [0, 1, NAN]]
     rows += [flight(flight_year=None), flight("2021-07-01", flight_year=2021, origin="BBB", dep_del15=None)]
@@ -90,6 +91,19 @@ def odd_files() -> list[dict]:
     return [{"file_path": file_path, "csv_text": text} for file_path, text in texts.items()]
 
 
+def odd_weather_files() -> list[dict]:
+    records = ['2021-01-01T00:51:00,"Made, ""Up""",41N, 45s,7', "", "NA,x,1"]
+    records += ["soon,None, -0.0 ,M,1,surplus", ",,,", "x"]
+    texts = {
+        "2021/00000000001.csv": "\ufeff" + "\r\n".join(["DATE,NAME,LATITUDE,HourlyVisibility,DATE", *records]),
+        "2022/00000000001.csv": "NAME,Date\nx,2022-01-01T00:51:00\n",
+        "2021/00000000002.csv": "",
+        "2021/0000000003.csv": "DATE\nsoon",
+        "2021/old/00000000001.csv": "DATE\nsoon",
+    }
+    return [{"file_path": file_path, "csv_text": text} for file_path, text in texts.items()]
+
+
 def odd_pages() -> list[dict]:
     headings = ["Scheduled<br>Arrivals", "Hour", "", "Unnamed: 3", "Scheduled Departures", "Scheduled Departures"]
     rows = [["1,204", 0, "x", "y", 5, 6], ["N/A", "1.5"], [], ["<b>7</b>", "&nbsp;2", "", "", "3e9"], [9, "Total :"]]
@@ -133,6 +147,7 @@ def with_odd_rows(folder: str) -> dict[str, list[dict]]:
         "airport_hours": odd_hours(rng),
         "weather_obs": odd_observations(rng),
         "flight_files": odd_files(),
+        "weather_files": odd_weather_files(),
         "report_pages": odd_pages(),
         "report_runs": odd_runs(),
         "stations": STATIONS,

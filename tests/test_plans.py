@@ -1,6 +1,6 @@
 """The stages on rows whose results were worked out by hand, and how they store, rerun and resume."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from gatelag.__main__ import main
 from gatelag.functions.scope import Scope
+from gatelag.models.datasets import flight_features
 from gatelag.plans import merge, sql
 from gatelag.plans.airport_hours import audit_hour_convention, process_airport_hours
-from gatelag.plans.flights import audit_flight_clocks, clean_flights
+from gatelag.plans.flights import audit_flight_clocks, clean_flights, flight_attrition, process_flights
 from gatelag.plans.incremental import backfill_late_flights, upsert_airport_hours
+from gatelag.plans.merged_csv import merged_csv_catalog
 from gatelag.plans.weather import clean_weather, point_in_time_weather, process_weather
 from gatelag.schemas import MATCH_AGES
 from tests.building import data_files, flight, hour, html_table, observation, page, read_rows, tuples, write_tables
@@ -65,6 +67,52 @@ def test_a_rerun_replaces_only_its_own_airport_years(spark, tmp_path):
     assert data_files(out / "processed/airport_hours/ds_airport=BBB") == untouched
 
 
+@pytest.mark.parametrize("job", [process_flights, merge.merge_departures, merged_csv_catalog, flight_features])
+def test_a_rerun_empties_a_covered_airport_year_that_has_no_rows_left(spark, tmp_path, job):
+    flights = [flight(), flight(origin="BBB"), flight("2024-05-01", flight_year=2024, origin="BBB")]
+    folder, out = write_tables(tmp_path / "in", flights=flights), tmp_path / "out"
+    assert job(spark, folder, str(out)).count() == 3
+    outside_scope = {file for file in data_files(out) if "2024/" in file}
+
+    write_tables(folder, flights=[flight(), flight(origin="BBB", cancelled=1)])
+    remaining = tuples(job(spark, folder, str(out), Scope(years=[2023])), "ds_year", "ds_airport")
+    assert [row for row in remaining if row[0] == 2023] == [(2023, "AAA")]
+    assert outside_scope and outside_scope <= data_files(out)
+
+
+def test_an_airport_scope_reaches_the_scan_and_a_huge_clock_is_still_a_time(spark, tmp_path, capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    folder = write_tables(tmp_path, flights=[flight(clock=3e9), flight(clock=1e300), flight(origin="BBB")])
+    attrition = flight_attrition(spark, folder, Scope(["AAA"]))
+    assert tuples(attrition, "ds_airport", "n_untimed", "n_departures") == [("AAA", 1, 1)]
+    attrition.explain()
+    assert "Or(EqualTo(origin,AAA),EqualTo(dest,AAA))" in capsys.readouterr().out
+
+
+def test_cleaning_weather_names_absent_and_surplus_columns(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", weather_obs=[observation()])
+    file = Path(folder, "weather_obs.parquet/part-0.parquet")
+    pq.write_table(pq.read_table(file).rename_columns({"visibility": "sight"}).drop_columns("wind_direction"), file)
+    clean_weather(spark, folder, f"{tmp_path}/out")
+    columns = spark.read.parquet(f"{tmp_path}/out/audits/all/clean_weather/columns")
+    assert columns.collect() == [("AAA", 2023, 1, 16, ["visibility", "wind_x", "wind_y"], ["sight"])]
+
+
+def test_the_merge_is_gated_audited_and_read_back_only_on_request(spark, tmp_path):
+    flights = [flight(clock=1020), flight(clock=1040), flight(origin="BBB")]
+    folder = write_tables(tmp_path, flights=flights, airport_hours=[hour(9)] * 2, weather_obs=[observation()])
+    with pytest.raises(ValueError, match="repeated hours"):
+        merge.merge_departures(spark, folder, folder, Scope(["AAA"]), strict=True)
+    assert not (tmp_path / "merged").exists()
+
+    merged = merge.merge_departures(spark, folder, folder, Scope(["AAA"]), tolerance=timedelta(minutes=30))
+    assert in_source_order(merged, "obs_age_minutes") == [20, None]
+    audits = f"{folder}/audits/AAA/merge_departures"
+    assert tuples(spark.read.parquet(f"{audits}/keys"), "repeated_hour_rows", "verdict") == [(2, "repeated hours")]
+    assert tuples(spark.read.parquet(f"{audits}/matches"), "no_hour", "no_weather") == [(2, 1)]
+    assert [merge.analysis_view(spark, folder, from_merged=stored).count() for stored in (False, True)] == [3, 2]
+
+
 def test_processing_weather_reports_what_it_leaves_out(spark, tmp_path):
     rows = [observation(), observation(humidity=None, daily_max_temp="70"), observation(station="1")]
     assert process_weather(spark, write_tables(tmp_path / "in", weather_obs=rows), f"{tmp_path}/out").count() == 1
@@ -211,6 +259,13 @@ def test_a_backfill_touches_only_late_airport_years_and_can_be_repeated(spark, t
     assert untouched[0] == untouched[1]
 
 
+def test_a_backfill_over_grown_input_equals_one_full_load(spark, tmp_path):
+    flights = [flight("2023-05-02"), flight("2023-05-03")]
+    backfill_late_flights(spark, write_tables(tmp_path / "in", flights=flights), f"{tmp_path}/out")
+    folder = write_tables(tmp_path / "in", flights=[*flights, flight("2023-05-04"), flight("2023-05-01")])
+    assert backfill_late_flights(spark, folder, f"{tmp_path}/out").collect() == [("AAA", 2023, 2, 1, 4, 0, True)]
+
+
 def test_the_command_line_runs_a_job_and_refuses_options_it_lacks(spark, tmp_path):
     folders = ["--input", write_tables(tmp_path / "in", flights=[flight()]), "--output", f"{tmp_path}/out"]
     main(["flight_attrition", *folders])
