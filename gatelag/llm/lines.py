@@ -27,6 +27,7 @@ THRESHOLD = 0.8
 SLOT_BITS = 18
 # A line of this many words crowds a 64-bit map. It gets a second map, and must share two prefix words.
 LONG_LINE_WORDS = 80
+DOCUMENT_KEY = ["text_hash", "id", "has_id"]
 SET_SUMMARY = ["set_id", "size", "bitmap", "half_bitmap"]
 # Each pass of the verification offers the lines that are still open this many times more partners.
 PARTNER_GROWTH = 32
@@ -54,6 +55,11 @@ def _single_spaced(text: Column) -> Column:
     return F.when(is_irregular, F.regexp_replace(text, f"[{BLANKS}]+", " ")).otherwise(text)
 
 
+def _bit(number: Column) -> Column:
+    """A 64-bit word in which only the bit of that number, modulo 64, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number)
+
+
 def _slot(word: Column) -> Column:
     return F.shiftrightunsigned(F.hash(word), 32 - SLOT_BITS)
 
@@ -76,10 +82,12 @@ def with_word_sets(lines: DataFrame, rarity: DataFrame, threshold: float) -> Dat
     """Turn each `place` and single-spaced `line` into its `words`, rarest first, and what the filters need of them."""
 
     def rank(word: Column) -> Column:
-        return F.col("levels")[_slot(word)].bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        # No level is null. Saying so lets Spark sort the words as plain numbers.
+        level = F.coalesce(F.col("levels")[_slot(word)], F.lit(0))
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
     def toggle_bit(bitmap: Column, word: Column) -> Column:
-        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
+        return bitmap.bitwiseXOR(_bit(word.bitwiseAND(63).cast("int")))
 
     size, no_bits = F.size("words"), F.lit(0).cast("long")
     half_of_words = F.filter("words", lambda word: word.bitwiseAND(64) > 0)
@@ -129,9 +137,17 @@ def find_suspects(sets: DataFrame, threshold: float) -> DataFrame:
 
     A semi-join stops at an entry's first candidate, so a large family of variants yields no pairs.
     """
-    # A set that is too small to gain a word and stay similar can only match itself.
-    entries = sets.where(F.col("size") >= threshold * (F.col("size") + 1) - SLACK).select(
-        *SET_SUMMARY, F.posexplode("prefix").alias("position", "word")
+    # The overlap that a pair needs lies in a narrow range known from either entry. Its octave joins the word
+    # in the key, so that lines of very different length never meet.
+    size = F.col("size")
+    most_overlap = F.least(size, size - F.col("position") + _meetings_needed(size) - 1)
+    octaves = F.sequence(F.floor(F.log2(threshold * size - SLACK)), F.floor(F.log2(most_overlap + SLACK)))
+    entries = (
+        # A set that is too small to gain a word and stay similar can only match itself.
+        sets.where(size >= threshold * (size + 1) - SLACK)
+        .select(*SET_SUMMARY, F.posexplode("prefix").alias("position", "word"))
+        .withColumn("octave", F.explode(octaves))
+        .select(*SET_SUMMARY, "position", F.col("word").bitwiseXOR(F.col("octave")).alias("word"))
     )
     is_candidate = _may_match(threshold) & (F.col("a.set_id") != F.col("b.set_id"))
     return entries.alias("a").join(entries.alias("b"), is_candidate, "left_semi").select("set_id", "position")
@@ -191,15 +207,15 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     """
     if not 0.1 <= threshold <= 1:
         raise ValueError("The threshold must be from 0.1 to 1.")
-    document = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
-    place = F.struct("document", "line_no").alias("place")
+    document = {"has_id": F.isnotnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
+    texts = docs.select("doc_id", "text").withColumns(document)
+    place = F.struct(*document, "line_no").alias("place")
     spaced_lines = F.split(_single_spaced(F.col("text")), "\n")
 
     with _short_lived_shuffles(docs.sparkSession):
         rarity = checkpoint(measure_rarity(docs))
         lines = (
-            docs.select(document, "text")
-            .select("document", F.posexplode(spaced_lines).alias("line_no", "line"))
+            texts.select(*document, F.posexplode(spaced_lines).alias("line_no", "line"))
             .where(F.trim("line") != "")
             .select(place, "line")
         )
@@ -213,10 +229,11 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
         suspects = checkpoint(find_suspects(distinct_sets, threshold))
         suspect_lines = (
             distinct_sets.join(suspects, "set_id", "left_semi")
-            .groupBy("place.document")
-            .agg(F.collect_list("place.line_no").alias("line_nos"))
-            .join(docs.select(document, "text"), "document")
-            .select("document", "line_nos", spaced_lines.alias("lines"))
+            .select("place.*")
+            .groupBy(DOCUMENT_KEY)
+            .agg(F.collect_list("line_no").alias("line_nos"))
+            .join(texts, DOCUMENT_KEY)
+            .select(*document, "line_nos", spaced_lines.alias("lines"))
             .withColumn("line_no", F.explode("line_nos"))
             .select(place, F.col("lines")[F.col("line_no")].alias("line"))
             .distinct()
@@ -224,28 +241,29 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
         suspect_sets = checkpoint(with_word_sets(suspect_lines, rarity, threshold))
         matched = find_later_matches(suspects, suspect_sets, threshold)
 
+    # The lines that stay, as one bit each in words of 64. A matched line comes twice, which clears its bit.
     kept = (
-        distinct_sets.select("place", F.lit(True).alias("is_first"))
-        .unionByName(matched.withColumn("is_first", F.lit(False)))
-        .groupBy("place.document")
-        .agg(
-            F.array_except(
-                F.collect_list(F.when(F.col("is_first"), F.col("place.line_no"))),
-                F.collect_list(F.when(~F.col("is_first"), F.col("place.line_no"))),
-            ).alias("kept_line_nos")
-        )
+        distinct_sets.select("place.*")
+        .unionByName(matched.select("place.*"))
+        .groupBy(*DOCUMENT_KEY, F.shiftright("line_no", 6).alias("part"))
+        .agg(F.bit_xor(_bit(F.col("line_no"))).alias("bits"))
+        .groupBy(DOCUMENT_KEY)
+        .agg(F.map_from_entries(F.collect_list(F.struct("part", "bits"))).alias("kept"))
     )
-    line_nos = F.sequence(F.lit(0), F.size("lines") - 1)
-    blank_line_nos = F.filter(line_nos, lambda line_no: ~F.col("lines")[line_no].rlike(f"[^{BLANKS}]"))
-    staying = F.sort_array(F.concat(F.coalesce("kept_line_nos", F.array().cast("array<int>")), blank_line_nos))
-    cleaned = F.array_join(F.transform("staying", lambda line_no: F.col("lines")[line_no]), "\n")
+
+    def stays(line: Column, line_no: Column) -> Column:
+        bits = F.try_element_at("kept", F.shiftright(line_no, 6))
+        return (bits.bitwiseAND(_bit(line_no)) != 0) | (F.btrim(line, F.lit(BLANKS)) == "")
+
+    cleaned = F.col("row").withField("text", F.array_join("staying", "\n"))
     n_removed = F.coalesce(F.array_size("lines") - F.array_size("staying"), F.lit(0))
     return (
-        docs.select(document, F.struct("*").alias("row"))
-        .join(kept, "document", "left")
+        docs.select("doc_id", "text", F.struct("*").alias("row"))
+        .withColumns(document)
+        .join(kept, DOCUMENT_KEY, "left")
         .withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("staying", staying)
-        .select(F.col("row").withField("text", cleaned).withField("n_removed_lines", n_removed).alias("row"))
+        .withColumn("staying", F.filter("lines", stays))
+        .select(cleaned.withField("n_removed_lines", n_removed).alias("row"))
         .select("row.*")
     )
 
