@@ -6,9 +6,9 @@ a dominant airport nor a row with millions of copies overloads a task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, NumericType, StructType
 
 from gatelag.functions.measures import without_noise
 
@@ -40,12 +40,19 @@ def count_missing(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> D
     )
 
 
+def name_empty_columns(schema: StructType) -> Column:
+    """An aggregate: the names of the schema's columns that are null or NaN in every row."""
+    values = {
+        field.name: F.nanvl(field.name, F.lit(None)) if field.dataType == DoubleType() else F.col(field.name)
+        for field in schema
+    }
+    return F.array_compact(F.array(*[F.when(F.count(value) == 0, name) for name, value in values.items()]))
+
+
 def find_empty_columns(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and raw column that is null or NaN in all of the group's `n_rows` rows."""
-    null = F.lit(None)
-    without_nan = df.withColumns({name: F.nanvl(name, null) for name, kind in df.dtypes if kind == "double"})
-    missing = count_missing(without_nan, by, [column for column in df.columns if column not in by])
-    return missing.where(F.col("n_missing") == F.col("n_rows")).select(*by, "column_name", "n_rows")
+    groups = df.groupBy(*by).agg(name_empty_columns(df.drop(*by).schema).alias("empty"), F.count("*").alias("n_rows"))
+    return groups.select(*by, F.explode("empty").alias("column_name"), "n_rows")
 
 
 def count_infinite(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql.types import DoubleType
 from gatelag.functions.measures import TOLERANCE
 from gatelag.functions.parsing import normalize_code, parse_date
 from gatelag.functions.scope import ALL, Scope
-from gatelag.operators.audits import compare_columns, count_infinite, count_missing, count_repeats, find_empty_columns
+from gatelag.operators.audits import compare_columns, count_infinite, count_missing, count_repeats, name_empty_columns
 from gatelag.operators.ordering import with_position
 from gatelag.operators.partitions import replace_partitions
 from gatelag.schemas import CLEANED_FLIGHTS, DATASET, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, PROCESSED_FLIGHTS, STATIONS
-from gatelag.workspace import run_concurrently, scratch_folder
+from gatelag.workspace import checkpoint, run_concurrently, scratch_folder
 
 # Identifiers that repeat what the airport codes say, and details known only once a flight is over.
 UNUSED_FLIGHT_COLUMNS = [name for name in FLIGHTS.names if name not in PROCESSED_FLIGHTS.names]
@@ -51,12 +51,17 @@ def keep_completed(assigned: DataFrame) -> DataFrame:
     )
 
 
-def with_scheduled_departure(flights: DataFrame) -> DataFrame:
-    """Type `flight_date` and add `sched_dep` from the HHMM clock: 1275 is 13:15 and 2400 the next midnight."""
+def scheduled_departure(day: Column) -> Column:
+    """That day at the HHMM clock `crs_dep_time`: 1275 is 13:15 and 2400 the next midnight."""
     clock = F.when(F.abs("crs_dep_time") <= MAX_CLOCK, F.col("crs_dep_time").try_cast("long"))
     minutes = F.floor(clock / 100) * 60 + F.pmod(clock, F.lit(100))
+    return F.timestamp_add("MINUTE", minutes, day.cast("timestamp_ntz"))
+
+
+def with_scheduled_departure(flights: DataFrame) -> DataFrame:
+    """Type `flight_date` and add `sched_dep`."""
     dated = flights.withColumn("flight_date", parse_date(F.col("flight_date")))
-    return dated.withColumn("sched_dep", F.timestamp_add("MINUTE", minutes, F.col("flight_date").cast("timestamp_ntz")))
+    return dated.withColumn("sched_dep", scheduled_departure(F.col("flight_date")))
 
 
 def select_departures(flights: DataFrame, stations: DataFrame, scope: Scope = ALL) -> DataFrame:
@@ -84,8 +89,14 @@ def process_flights(
     assigned = assign_to_airports(flights, stations, scope)
 
     audit_dir = f"{output_dir}/audits/{scope.name}/process_flights"
-    find_empty_columns(assigned, DATASET).write.mode("overwrite").parquet(f"{audit_dir}/empty_columns")
-    count_attrition(assigned).write.mode("overwrite").parquet(f"{audit_dir}/attrition")
+    empty = name_empty_columns(FLIGHTS).alias("empty")
+    totals = checkpoint(assigned.groupBy(*DATASET).agg(*attrition_counts(), empty))
+    totals.drop("empty").write.mode("overwrite").parquet(f"{audit_dir}/attrition")
+    (
+        totals.select(*DATASET, F.explode("empty").alias("column_name"), F.col("n_extracted").alias("n_rows"))
+        .write.mode("overwrite")
+        .parquet(f"{audit_dir}/empty_columns")
+    )
 
     path = f"{output_dir}/processed/flights"
     replace_partitions(keep_completed(assigned).hint("rebalance", *DATASET), path, DATASET, scope.folders())
@@ -130,32 +141,27 @@ def run_flight_cleaning(processed: DataFrame, stored_columns: list[str], output_
     return cleaned
 
 
-def count_attrition(assigned: DataFrame) -> DataFrame:
-    """Per airport-year, how many raw flights were cancelled, diverted, inbound, untimed or kept as departures."""
+def attrition_counts() -> list[Column]:
+    """Counts of the raw flights that were cancelled, diverted, inbound, untimed or kept as departures."""
     completed = ~F.col("cancelled").eqNullSafe(1) & ~F.col("diverted").eqNullSafe(1)
     outbound = F.col("origin").eqNullSafe(F.col("ds_airport"))
-    timed = F.isnotnull("sched_dep")
-    return (
-        with_scheduled_departure(assigned)
-        .fillna(0, ["cancelled", "diverted"])
-        .groupBy(*DATASET)
-        .agg(
-            F.count("*").alias("n_extracted"),
-            F.sum("cancelled").alias("cancelled_total"),
-            F.sum("diverted").alias("diverted_total"),
-            F.count_if(completed).alias("n_completed"),
-            F.count_if(completed & ~outbound).alias("n_inbound"),
-            F.count_if(completed & outbound & ~timed).alias("n_untimed"),
-            F.count_if(completed & outbound & timed).alias("n_departures"),
-        )
-    )
+    timed = scheduled_departure(parse_date(F.col("flight_date"))).isNotNull()
+    flags = {name: F.nanvl(F.coalesce(name, F.lit(0.0)), F.lit(0.0)) for name in ["cancelled", "diverted"]}
+    return [
+        F.count("*").alias("n_extracted"),
+        *[F.sum(flag).alias(f"{name}_total") for name, flag in flags.items()],
+        F.count_if(completed).alias("n_completed"),
+        F.count_if(completed & ~outbound).alias("n_inbound"),
+        F.count_if(completed & outbound & ~timed).alias("n_untimed"),
+        F.count_if(completed & outbound & timed).alias("n_departures"),
+    ]
 
 
 def flight_attrition(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
     """Account for every extracted flight on its way to the merged table."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    return count_attrition(assign_to_airports(flights, stations, scope))
+    return assign_to_airports(flights, stations, scope).groupBy(*DATASET).agg(*attrition_counts())
 
 
 def check_dates(cleaned: DataFrame) -> DataFrame:
