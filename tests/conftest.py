@@ -11,7 +11,7 @@ from tests.odd_rows import with_odd_rows
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(pytestconfig, tmp_path_factory):
     """A small local session, in a zone with daylight saving so that any dependence on the zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.executorEnv.PYTHONPATH", str(pytestconfig.rootpath))
         # Tiny inputs run fastest with a compact heap and without the optimising compiler.
         .config("spark.driver.memory", "3g")
         .config("spark.buffer.pageSize", "1m")
@@ -59,14 +60,21 @@ def many_blocks(configure):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01.")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
+def small_dir(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_dir):
     """Enough flights to judge a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
