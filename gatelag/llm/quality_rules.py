@@ -152,18 +152,27 @@ def fit_robust_estimates(vectors: DataFrame, support: float = SUPPORT) -> DataFr
             log_dets = np.linalg.slogdet(covariances)[1]
             yield batch.assign(centre=list(centres), whitening=list(whitening), log_det=log_dets)
 
-    coordinates = [F.col("vector")[at] for at in range(DIMENSIONS)]
-    # Rounding keeps the approximate median from depending on the order of the rows.
-    median = F.array(*[F.percentile_approx(F.floor(value * 50) / 50, 0.5, 1000) for value in coordinates])
-    mean = F.array(*[F.avg(value) for value in coordinates])
+    # The starts need no precision, so they come from counts of rounded values.
+    value, count = F.col("value"), F.col("count")
+    axis = Window.partitionBy("peers", "axis")
+    reaches_half = F.sum(count).over(axis.orderBy(value)) * 2 >= F.sum(count).over(axis)
+    on_axes = [F.col("axis") == at for at in range(DIMENSIONS)]
+    n_docs = F.sum(F.when(on_axes[0], count))
+    median = F.array(*[F.min(F.when(on_axis & F.col("reaches_half"), value)) for on_axis in on_axes])
+    mean = F.array(*[F.sum(F.when(on_axis, value * count)) / n_docs for on_axis in on_axes])
     estimates = checkpoint(
-        vectors.groupBy("peers")
-        .agg(F.count("*").alias("n_docs"), F.array(median, mean).alias("centres"))
+        vectors.select("peers", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("peers", "axis", (F.rint(value * 50) / 50).alias("value"))
+        .count()
+        .withColumn("reaches_half", reaches_half)
+        .groupBy("peers")
+        .agg(n_docs.alias("n_docs"), F.array(median, mean).alias("centres"))
         .select("peers", "n_docs", F.posexplode("centres").alias("start", "centre"))
         .withColumns({"whitening": F.lit(np.diag(1 / min_spreads).ravel().tolist()), "log_det": F.lit(math.inf)})
     )
     n_tasks = 1 + estimates.count() // ESTIMATES_PER_TASK
 
+    coordinates = [F.col("vector")[at] for at in range(DIMENSIONS)]
     moments = [*coordinates, *[coordinates[first] * coordinates[second] for first, second in PRODUCTS]]
     sums = [F.sum(moment).alias(f"sum_{at}") for at, moment in enumerate(moments)]
     band = F.floor(BANDS_PER_LOG_UNIT * F.log(_squared_distance() + 0.01)).alias("band")
