@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 NEARLY_FULL = 0.99
 # A task packs what it holds whenever that reaches this many bytes, however large its partition is.
-WINDOW_BYTES = 48 << 20
+WINDOW_BYTES = 24 << 20
 # A node of the tree merges the residue of FAN_IN children, and each passes up its RESIDUAL_BINS emptiest
 # bins. Best fit leaves at most one bin half empty, so the fuller ones would find no partner anyway.
 FAN_IN = 16
@@ -152,6 +152,8 @@ def pack_documents(
         window, first_bin = [], TaskContext.get().partitionId() << COUNTER_BITS
         for rows, texts in text_slices(batches, SLICE_BYTES):
             window.append(cut_pieces(rows["doc_id"], texts, encoder, capacity, end_id))
+            # Arrow would hold on to about a hundred megabytes of freed working memory per worker.
+            pa.default_memory_pool().release_unused()
             if sum(pieces.nbytes for pieces in window) >= WINDOW_BYTES:
                 yield from pack_window(window, first_bin)
                 window, first_bin = [], first_bin + sum(map(len, window))
