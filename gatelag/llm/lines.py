@@ -5,8 +5,8 @@ with it of at least the threshold. The join follows PPJoin (Xiao et al., 2008):
 
 1. Words are ordered from rare to common, and equal sets collapse into their first line.
 2. Two sets can match only if they share a word among their few rarest: the prefix filter.
-3. The length, positional and bitmap filters discard nearly all such pairs inside the join.
-4. The lines that still have a candidate are read again, and their similarity is computed.
+3. The length and bitmap filters discard nearly all such pairs inside the join.
+4. The lines that still have a candidate are read again, and the pairs that pass the positional filter verified.
 
 No filter can lose a match. Words are compared by hashes of 56 bits.
 """
@@ -36,17 +36,25 @@ BLANKS = " \t\x0b\f\r"
 # Keeps rounding from losing a pair whose similarity is exactly the threshold.
 SLACK = 1e-9
 
+# These apply while the job runs, and change no result.
+JOB_SETTINGS = {
+    # Free each action's shuffle files when it ends, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Make room for all the slots in the fast tier of a hash aggregate.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(SLOT_BITS + 1),
+}
+
 
 @contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files when it ends, and not at some later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def _job_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in JOB_SETTINGS}
     try:
+        for name, value in JOB_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _single_spaced(text: Column) -> Column:
@@ -66,12 +74,8 @@ def _slot(word: Column) -> Column:
 
 def measure_rarity(docs: DataFrame) -> DataFrame:
     """One row with an array that tells for each hash slot how often its words occur, on a log scale in the top byte."""
-    occurrences = (
-        docs.select(F.explode(F.split("text", "\n")).alias("line"))
-        .select(F.explode(F.split("line", " ")).alias("word"))
-        .select(_slot(F.col("word")).alias("slot"))
-    )
-    counts = occurrences.groupBy("slot").count()
+    words = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    counts = words.groupBy(_slot(F.col("word")).alias("slot")).count()
     slots = docs.sparkSession.range(1 << SLOT_BITS).select(F.col("id").cast("int").alias("slot"))
     level = F.floor(2 * F.log2(F.coalesce("count", F.lit(1))))
     by_slot = F.sort_array(F.collect_list(F.shiftleft("slot", 8) + level))
@@ -89,8 +93,11 @@ def with_word_sets(lines: DataFrame, rarity: DataFrame, threshold: float) -> Dat
     def toggle_bit(bitmap: Column, word: Column) -> Column:
         return bitmap.bitwiseXOR(_bit(word.bitwiseAND(63).cast("int")))
 
+    def toggle_for_half_of_words(bitmap: Column, word: Column) -> Column:
+        return F.when(word.bitwiseAND(64) == 0, bitmap).otherwise(toggle_bit(bitmap, word))
+
     size, no_bits = F.size("words"), F.lit(0).cast("long")
-    half_of_words = F.filter("words", lambda word: word.bitwiseAND(64) > 0)
+    half_bitmap = F.when(size >= LONG_LINE_WORDS, F.aggregate("words", no_bits, toggle_for_half_of_words))
     prefix_length = size - F.ceil(threshold * size - SLACK).cast("int") + _meetings_needed(size)
     return (
         # As a scalar subquery the table reaches every task once, and is looked up in place.
@@ -102,7 +109,7 @@ def with_word_sets(lines: DataFrame, rarity: DataFrame, threshold: float) -> Dat
             F.xxhash64("words").alias("set_id"),
             size.alias("size"),
             F.aggregate("words", no_bits, toggle_bit).alias("bitmap"),
-            F.when(size >= LONG_LINE_WORDS, F.aggregate(half_of_words, no_bits, toggle_bit)).alias("half_bitmap"),
+            half_bitmap.alias("half_bitmap"),
             F.slice("words", 1, prefix_length).alias("prefix"),
         )
     )
@@ -114,31 +121,28 @@ def _meetings_needed(size: Column) -> Column:
 
 
 def _may_match(threshold: float) -> Column:
-    """The filters on two prefix entries `a` and `b`, taken to be among the rarest words that their sets share."""
+    """Whether two prefix entries `a` and `b` share their word, and their sets pass the length and bitmap filters."""
     a_size, b_size = F.col("a.size"), F.col("b.size")
-    smaller = F.least(a_size, b_size)
-    needed_overlap = (a_size + b_size) * (threshold / (1 + threshold)) - SLACK
+    by_length = F.least(a_size, b_size) >= threshold * F.greatest(a_size, b_size) - SLACK
 
     # Every differing bit stands for a word that only one of the sets has (Sandes et al., 2020).
-    spare_words = a_size + b_size - 2 * needed_overlap
+    spare_words = (a_size + b_size) * ((1 - threshold) / (1 + threshold)) + SLACK
     in_all = F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap"))
     in_half = F.coalesce(F.col("a.half_bitmap").bitwiseXOR(F.col("b.half_bitmap")), F.lit(0))
     by_bitmap = F.bit_count(in_all) <= spare_words
     by_halves = F.bit_count(in_half) + F.bit_count(in_all.bitwiseXOR(in_half)) <= spare_words
 
-    by_length = smaller >= threshold * F.greatest(a_size, b_size) - SLACK
-    words_left = F.least(a_size - F.col("a.position"), b_size - F.col("b.position"))
-    by_position = words_left + _meetings_needed(smaller) - 1 >= needed_overlap
-    return (F.col("a.word") == F.col("b.word")) & by_bitmap & by_halves & by_length & by_position
+    is_other_set = F.col("a.set_id") != F.col("b.set_id")
+    return (F.col("a.word") == F.col("b.word")) & by_bitmap & by_halves & by_length & is_other_set
 
 
 def find_suspects(sets: DataFrame, threshold: float) -> DataFrame:
-    """The `set_id` and `position` of each prefix entry that passes all filters with an entry of another set.
+    """The `set_id` of every set that has a prefix entry which may match one of another set; some come repeatedly.
 
     A semi-join stops at an entry's first candidate, so a large family of variants yields no pairs.
     """
     # The overlap that a pair needs lies in a narrow range known from either entry. Its octave joins the word
-    # in the key, so that lines of very different length never meet.
+    # in the key, so that lines of very different length never meet. A short key sorts faster and loses nothing.
     size = F.col("size")
     most_overlap = F.least(size, size - F.col("position") + _meetings_needed(size) - 1)
     octaves = F.sequence(F.floor(F.log2(threshold * size - SLACK)), F.floor(F.log2(most_overlap + SLACK)))
@@ -147,32 +151,51 @@ def find_suspects(sets: DataFrame, threshold: float) -> DataFrame:
         sets.where(size >= threshold * (size + 1) - SLACK)
         .select(*SET_SUMMARY, F.posexplode("prefix").alias("position", "word"))
         .withColumn("octave", F.explode(octaves))
-        .select(*SET_SUMMARY, "position", F.col("word").bitwiseXOR(F.col("octave")).alias("word"))
+        .select(*SET_SUMMARY, F.shiftrightunsigned(F.hash("word", "octave"), 1).alias("word"))
+    )
+
+    # The smaller set of a pair shares one of its early entries, so two late ones needn't meet. That keeps
+    # apart the countless lines of one template, whose common words come late.
+    is_early = most_overlap >= size * (2 * threshold / (1 + threshold)) - SLACK
+    early, may_match = entries.where(is_early), _may_match(threshold)
+    # Both uses of the late suspects read this aggregate's shuffle, so their join runs once.
+    late = (
+        entries.where(~is_early)
+        .alias("a")
+        .join(early.alias("b"), may_match, "left_semi")
+        .groupBy(SET_SUMMARY)
+        .agg(F.collect_list("word").alias("words"))
+        .select(*SET_SUMMARY, F.explode("words").alias("word"))
     )
-    is_candidate = _may_match(threshold) & (F.col("a.set_id") != F.col("b.set_id"))
-    return entries.alias("a").join(entries.alias("b"), is_candidate, "left_semi").select("set_id", "position")
+    beside_early = early.alias("a").join(early.alias("b"), may_match, "left_semi")
+    beside_late = early.alias("a").join(late.alias("b").hint("shuffle_hash"), may_match, "left_semi")
+    return beside_early.unionByName(beside_late).unionByName(late)
 
 
-def find_later_matches(suspects: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The `place` of each of the suspects' sets that is similar to an earlier one.
+def find_later_matches(sets: DataFrame, threshold: float) -> DataFrame:
+    """The `place` of each set that is similar to an earlier one.
 
     One match settles a line. So the partners are offered in passes, a sliver of them first and in the
     end all, and a line that has matched takes no further part. In a family of a million variants each
     is then compared with a few dozen others, while a line without a match meets every candidate.
     """
     words, position = F.col("words"), F.col("position")
-    words_before = F.when(position >= 2, F.xxhash64(words[position - 1], words[position - 2]))
-    entries = checkpoint(
-        suspects.join(sets, "set_id").select(
-            *SET_SUMMARY, "place", "position", words[position].alias("word"), words_before.alias("words_before")
-        )
+    words_before = F.when(position >= 2, F.xxhash64(F.col("prefix")[position - 1], F.col("prefix")[position - 2]))
+    entries = (
+        sets.select(*SET_SUMMARY, "place", "prefix", F.posexplode("prefix").alias("position", "word"))
+        .withColumn("words_before", words_before)
+        .drop("prefix")
     )
     most_per_word = entries.groupBy("word").count().agg(F.max("count")).first()[0] or 1
     n_passes = max(1, math.ceil(math.log(most_per_word, PARTNER_GROWTH)))
 
+    a_size, b_size = F.col("a.size"), F.col("b.size")
+    words_left = F.least(a_size - F.col("a.position"), b_size - F.col("b.position"))
+    most_overlap = words_left + _meetings_needed(F.least(a_size, b_size)) - 1
+    by_position = most_overlap >= (a_size + b_size) * (threshold / (1 + threshold)) - SLACK
     # Two sets that also share the two words before this one have met often enough.
     is_early_meeting = F.coalesce(F.col("a.words_before") != F.col("b.words_before"), F.lit(True))
-    is_candidate = _may_match(threshold) & is_early_meeting & (F.col("b.place") < F.col("a.place"))
+    is_candidate = _may_match(threshold) & by_position & is_early_meeting & (F.col("b.place") < F.col("a.place"))
     overlap, sizes = F.size(F.array_intersect("words", "other_words")), F.size("words") + F.size("other_words")
     ticket = F.pmod("set_id", F.lit(PARTNER_GROWTH ** (n_passes - 1)))
 
@@ -212,7 +235,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     place = F.struct(*document, "line_no").alias("place")
     spaced_lines = F.split(_single_spaced(F.col("text")), "\n")
 
-    with _short_lived_shuffles(docs.sparkSession):
+    with _job_settings(docs.sparkSession):
         rarity = checkpoint(measure_rarity(docs))
         lines = (
             texts.select(*document, F.posexplode(spaced_lines).alias("line_no", "line"))
@@ -228,10 +251,11 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
         # Storing every set's words would take as much room as the corpus, so the suspects' are read again.
         suspects = checkpoint(find_suspects(distinct_sets, threshold))
         suspect_lines = (
-            distinct_sets.join(suspects, "set_id", "left_semi")
+            distinct_sets.join(suspects.hint("shuffle_hash"), "set_id", "left_semi")
             .select("place.*")
             .groupBy(DOCUMENT_KEY)
             .agg(F.collect_list("line_no").alias("line_nos"))
+            .hint("shuffle_hash")
             .join(texts, DOCUMENT_KEY)
             .select(*document, "line_nos", spaced_lines.alias("lines"))
             .withColumn("line_no", F.explode("line_nos"))
@@ -239,7 +263,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
             .distinct()
         )
         suspect_sets = checkpoint(with_word_sets(suspect_lines, rarity, threshold))
-        matched = find_later_matches(suspects, suspect_sets, threshold)
+        matched = find_later_matches(suspect_sets, threshold)
 
     # The lines that stay, as one bit each in words of 64. A matched line comes twice, which clears its bit.
     kept = (
@@ -260,7 +284,8 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     return (
         docs.select("doc_id", "text", F.struct("*").alias("row"))
         .withColumns(document)
-        .join(kept, DOCUMENT_KEY, "left")
+        # A hash join spares sorting the texts.
+        .join(kept.hint("shuffle_hash"), DOCUMENT_KEY, "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("staying", F.filter("lines", stays))
         .select(cleaned.withField("n_removed_lines", n_removed).alias("row"))
