@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.llm.supervision import Calibration, fit_calibration, sample_labelled
+from gatelag.workspace import spread_over_cores
 
 MAX_DOCS_PER_CLASS = 5_000
 MAX_BYTES_PER_CLASS = 12 << 20
@@ -129,6 +130,6 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     model = fit_quality_model(docs, labels.where(~held_out))
     predicted = (F.col("score") >= KEEP_FROM).cast("int")
-    return score_quality(docs.select("doc_id", "text"), model).select(
+    return score_quality(spread_over_cores(docs.select("doc_id", "text")), model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
     )
