@@ -5,9 +5,9 @@ A document is the weighted set of its five-word shingles, and one that occurs n
 weights over the sum of the larger, reaches the threshold. A class is a connected group of links.
 
 Signatures are cut into bands, and documents that agree in a band share a bucket. Each member is first
-compared with its bucket's lowest id, which joins most of a group of copies at linear cost. The members
-that this leaves apart are then compared with all others, in tiles of bounded size. So no pair that
-shares a bucket is left unlinked if it is similar, and no link is made on a signature alone.
+compared with its bucket's lowest id, and if that leaves it apart, with one block of the bucket. This
+joins even a huge family of copies at linear cost. Only what is still apart meets the whole bucket, in
+tiles of bounded size. So no similar pair that shares a bucket is lost, and no link rests on a signature.
 """
 
 import math
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.llm.batches import HASH_FACTOR, scramble, split_words, text_slices, window_hashes
@@ -124,11 +124,33 @@ def sign_documents(docs: DataFrame, n_bands: int, rows_per_band: int) -> DataFra
     )
 
 
-def link_in_tiles(members: DataFrame, texts: DataFrame, threshold: float, block_docs: int) -> DataFrame:
-    """Compare each member that `probes` with all of its `bucket`, and return links between their components.
+def lay_out_tiles(members: DataFrame, block_docs: int) -> DataFrame:
+    """The members of each `bucket` that has more than one `side`, with the `rows` and `columns` of its tiles.
 
-    A large bucket is cut into blocks, and a tile holds one block of probes and one of members. A tile
-    emits only links that join two of its components, so never more than it has documents.
+    Members of one side needn't meet. So all but the largest side are `probes`, and the bucket becomes a
+    grid with a block of probes per row and a block of all members per column.
+    """
+    load = F.greatest(F.lit(1 / block_docs), F.col("n_chars") / BLOCK_CHARS)
+    # Adaptive execution splits a hot key only in a join of two fresh shuffles, hence the checkpoint.
+    grids = checkpoint(
+        members.groupBy("bucket", "side")
+        .agg(F.sum(load).alias("load"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("side", "load").alias("largest_side"),
+            F.ceil(F.sum("load") - F.max("load")).alias("rows"),
+            F.ceil(F.sum("load")).alias("columns"),
+        )
+        .where(F.col("rows") > 0)
+    )
+    probes = F.col("side") != F.col("largest_side")
+    return members.join(grids, "bucket").select(*members.columns, "rows", "columns", probes.alias("probes"))
+
+
+def link_in_tiles(members: DataFrame, texts: DataFrame, threshold: float, all_columns: bool = True) -> DataFrame:
+    """Compare the probes of each tile with its other documents, and return links between their components.
+
+    A tile emits only links that join two of its components, so never more than it has documents.
     """
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -151,21 +173,16 @@ def link_in_tiles(members: DataFrame, texts: DataFrame, threshold: float, block_
                     merged[merged == merged[other]] = merged[probe]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["low", "high"])
 
-    def n_blocks(counted: Column) -> Column:
-        load = F.greatest(F.lit(1 / block_docs), F.col("n_chars") / BLOCK_CHARS)
-        return F.ceil(F.sum(F.when(counted, load)))
-
-    grids = members.groupBy("bucket").agg(n_blocks(F.col("probes")).alias("rows"), n_blocks(F.lit(True)).alias("columns"))
-    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), side) for side in ("rows", "columns"))
-    as_member = F.sequence(own_column, F.col("rows") * F.col("columns") - 1, F.col("columns"))
-    as_probe = F.sequence(own_row * F.col("columns"), (own_row + 1) * F.col("columns") - 1)
-    tiles = F.when(F.col("probes"), F.array_union(as_member, as_probe)).otherwise(as_member)
+    rows, columns = F.col("rows"), F.col("columns")
+    own_row, own_column = F.pmod(F.xxhash64("doc_id"), rows), F.pmod(F.xxhash64("doc_id", "bucket"), columns)
+    last_column, no_tiles = columns - 1 if all_columns else F.lit(0), F.array().cast("array<long>")
+    as_member = F.when(own_column <= last_column, F.sequence(own_column, rows * columns - 1, columns))
+    as_probe = F.when(F.col("probes"), F.sequence(own_row * columns, own_row * columns + last_column))
+    tiles = F.array_union(as_member.otherwise(no_tiles), as_probe.otherwise(no_tiles))
     return (
-        members.join(grids.where(F.col("rows") > 0), "bucket")
-        .withColumn("tiles", tiles)
+        members.withColumn("tile", F.explode(tiles))
+        .withColumn("probes", F.col("probes") & (F.floor(F.col("tile") / columns) == own_row))
         .join(texts, "doc_id")
-        .withColumn("tile", F.explode("tiles"))
-        .withColumn("probes", F.col("probes") & (F.floor(F.col("tile") / F.col("columns")) == own_row))
         .select("bucket", "tile", "component", "probes", "text")
         .groupBy("bucket", "tile")
         .applyInArrow(link_tile, "low long, high long")
@@ -182,8 +199,8 @@ def find_loners(members: DataFrame, texts: DataFrame, threshold: float) -> DataF
         for rows, own_texts in text_slices(batches, SLICE_BYTES):
             owners, elements, weights = _stack(weighted_shingles(own_texts))
             shares = weights / np.bincount(owners, weights)[owners]
-            ids = rows.select(["doc_id", "component"]).take(owners)
-            yield pa.record_batch([*ids.columns, elements.view(np.int64), shares], [*ids.schema.names, "shingle", "share"])
+            ids = {name: rows[name].take(owners) for name in ("doc_id", "component")}
+            yield pa.record_batch({**ids, "shingle": elements.view(np.int64), "share": shares})
 
     documents = members.select("doc_id", "component").distinct().join(texts, "doc_id")
     shingles = documents.mapInArrow(list_shingles, "doc_id long, component long, shingle long, share double")
@@ -253,41 +270,33 @@ def find_near_duplicates(
     leaders = checkpoint(leaders.where(F.col("n_members") > 1))
     followers = checkpoint(entries.join(leaders, "bucket").where(F.col("doc_id") != F.col("leader")))
 
-    # First pass: every leader against its followers from all bands.
-    stars = followers.select("leader", F.explode(F.array("leader", "doc_id")).alias("doc_id")).distinct()
+    # Every leader meets its followers from all bands.
+    stars = checkpoint(followers.select("leader", F.explode(F.array("leader", "doc_id")).alias("doc_id")).distinct())
     texts = checkpoint(docs.join(stars.select("doc_id"), "doc_id", "left_semi").distinct())
     lengths = texts.select("doc_id", F.length("text").alias("n_chars"))
-    members = stars.join(lengths, "doc_id").select(
-        F.col("leader").alias("bucket"),
-        "doc_id",
-        "n_chars",
-        F.col("doc_id").alias("component"),
-        (F.col("doc_id") == F.col("leader")).alias("probes"),
-    )
-    links = connected_components(link_in_tiles(checkpoint(members), texts, threshold, block_docs))
-
-    # Second pass: the followers outside their leader's component against all the other followers.
-    members = checkpoint(
-        followers.where(F.col("n_members") > 2)
-        .join(links.toDF("leader_component", "leader"), "leader", "left")
-        .join(links.toDF("component", "doc_id"), "doc_id", "left")
-        .join(lengths, "doc_id")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-        .withColumn("probes", F.col("component") != F.coalesce("leader_component", "leader"))
-        .select(members.columns)
-    )
-    unsettled = checkpoint(
-        members.groupBy("bucket")
-        .agg((F.min("component") < F.max("component")).alias("is_mixed"), F.count_if("probes").alias("n_probes"))
-        .where(F.col("is_mixed"))
-    )
-    members = members.join(unsettled, "bucket")
-    is_crowded = F.col("n_probes") > block_docs
-    if not unsettled.where(is_crowded).isEmpty():
-        loners = find_loners(members.where(is_crowded), texts, threshold).withColumnRenamed("doc_id", "loner")
-        members = members.join(loners, is_crowded & (F.col("doc_id") == F.col("loner")), "left_anti")
-    further = link_in_tiles(checkpoint(members), texts, threshold, block_docs)
-    links = connected_components(links.unionByName(further))
+    roles = {"bucket": F.col("leader"), "component": F.col("doc_id"), "side": F.col("doc_id") == F.col("leader")}
+    members = lay_out_tiles(checkpoint(stars.join(lengths, "doc_id").withColumns(roles)), block_docs)
+    links = connected_components(link_in_tiles(members, texts, threshold))
+
+    # Followers outside their bucket's largest component meet one block of it, and if that doesn't help, all.
+    followers = followers.where(F.col("n_members") > 2).join(lengths, "doc_id").select("bucket", "doc_id", "n_chars")
+    component = F.coalesce("component", "doc_id")
+    for all_columns in (False, True):
+        members = followers.join(links.toDF("component", "doc_id"), "doc_id", "left")
+        members = checkpoint(members.withColumns({"component": component, "side": component}))
+        members = checkpoint(lay_out_tiles(members, block_docs))
+        is_crowded = F.col("rows") > 1
+        if all_columns and not members.where(is_crowded).isEmpty():
+            loners = find_loners(members.where(is_crowded), texts, threshold).withColumnRenamed("doc_id", "loner")
+            members = members.join(loners, is_crowded & (F.col("doc_id") == F.col("loner")), "left_anti")
+            members = lay_out_tiles(checkpoint(members.drop("rows", "columns", "probes")), block_docs)
+
+        further = checkpoint(link_in_tiles(members, texts, threshold, all_columns))
+        if not further.isEmpty():
+            links = connected_components(links.unionByName(further))
+        followers = members.where(F.col("columns") > 1).select(followers.columns)
+        if followers.isEmpty():
+            break
 
     classes = originals.join(links.toDF("component", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("class_id")
