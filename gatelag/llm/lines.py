@@ -3,12 +3,12 @@
 A line is the set of its words. It goes if any earlier line of the corpus has a Jaccard similarity
 with it of at least the threshold. The join follows PPJoin (Xiao et al., 2008):
 
-1. Words are ordered from rare to common, and equal sets collapse into their first line.
+1. Equal sets collapse into their first line, and words are ordered by how many sets hold them.
 2. Two sets can match only if they share a word among their few rarest: the prefix filter.
 3. The length and bitmap filters discard nearly all such pairs inside the join.
 4. The lines that still have a candidate are read again, and the pairs that pass the positional filter verified.
 
-No filter can lose a match. Words are compared by hashes of 56 bits.
+No filter can lose a match. Words are compared by hashes of 64 bits.
 """
 
 import math
@@ -25,6 +25,8 @@ from gatelag.workspace import checkpoint
 THRESHOLD = 0.8
 # Words are counted per hash slot. Sharing a slot makes a word look commoner, which only costs time.
 SLOT_BITS = 18
+# A counting task emits a row per slot however little it has read, so it reads this many partitions.
+PARTITIONS_PER_COUNT = 8
 # A line of this many words crowds a 64-bit map. It gets a second map, and must share two prefix words.
 LONG_LINE_WORDS = 80
 DOCUMENT_KEY = ["text_hash", "id", "has_id"]
@@ -57,10 +59,10 @@ def _job_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def _single_spaced(text: Column) -> Column:
-    """Make every run of blanks one space, since splitting on a plain space needs no regular expression."""
-    is_irregular = reduce(or_, [text.contains(blanks) for blanks in ["  ", *BLANKS[1:]]])
-    return F.when(is_irregular, F.regexp_replace(text, f"[{BLANKS}]+", " ")).otherwise(text)
+def _plain_spaced(text: Column) -> Column:
+    """Make every blank a space, since splitting on a plain space needs no regular expression."""
+    is_irregular = reduce(or_, [text.contains(blank) for blank in BLANKS[1:]])
+    return F.when(is_irregular, F.regexp_replace(text, f"[{BLANKS[1:]}]", " ")).otherwise(text)
 
 
 def _bit(number: Column) -> Column:
@@ -68,50 +70,60 @@ def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number)
 
 
-def _slot(word: Column) -> Column:
-    return F.shiftrightunsigned(F.hash(word), 32 - SLOT_BITS)
+def with_word_sets(lines: DataFrame) -> DataFrame:
+    """Replace each plain-spaced `line` by the hashes of its distinct `words`, and a `set_id` blind to their order."""
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    return (
+        lines.withColumn("words", F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))))
+        .withColumn("set_id", F.aggregate("words", F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(word)))
+        .drop("line")
+    )
+
 
+def measure_rarity(sets: DataFrame) -> DataFrame:
+    """One row with an array of masks, one per slot. A word's slot is the top bits of its hash.
 
-def measure_rarity(docs: DataFrame) -> DataFrame:
-    """One row with an array that tells for each hash slot how often its words occur, on a log scale in the top byte."""
-    words = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
-    counts = words.groupBy(_slot(F.col("word")).alias("slot")).count()
-    slots = docs.sparkSession.range(1 << SLOT_BITS).select(F.col("id").cast("int").alias("slot"))
+    XOR with its mask turns the hash's top byte into the slot's level: how often sets hold its words, on a log scale.
+    """
+    spark = sets.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_COUNT
+    counts = (
+        sets.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
+        .select(F.explode("words").alias("word"))
+        .groupBy(F.shiftrightunsigned("word", 64 - SLOT_BITS).alias("slot"))
+        .count()
+    )
     level = F.floor(2 * F.log2(F.coalesce("count", F.lit(1))))
-    by_slot = F.sort_array(F.collect_list(F.shiftleft("slot", 8) + level))
+    mask = level.bitwiseXOR(F.shiftright("slot", SLOT_BITS - 8))
+    by_slot = F.sort_array(F.collect_list(F.shiftleft("slot", 8) + mask))
+    slots = spark.range(1 << SLOT_BITS).toDF("slot")
     return slots.join(counts, "slot", "left").agg(F.transform(by_slot, lambda entry: F.shiftleft(entry, 56)))
 
 
-def with_word_sets(lines: DataFrame, rarity: DataFrame, threshold: float) -> DataFrame:
-    """Turn each `place` and single-spaced `line` into its `words`, rarest first, and what the filters need of them."""
+def summarise_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Replace each set's `words` by what the filters need: its `size`, its bitmaps and the `prefix` of its rarest."""
 
     def rank(word: Column) -> Column:
-        # No level is null. Saying so lets Spark sort the words as plain numbers.
-        level = F.coalesce(F.col("levels")[_slot(word)], F.lit(0))
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        # No mask is null. Saying so lets Spark sort the words as plain numbers.
+        return word.bitwiseXOR(F.coalesce(F.col("masks")[F.shiftrightunsigned(word, 64 - SLOT_BITS)], F.lit(0)))
 
     def toggle_bit(bitmap: Column, word: Column) -> Column:
-        return bitmap.bitwiseXOR(_bit(word.bitwiseAND(63).cast("int")))
+        return bitmap.bitwiseXOR(_bit(F.hash(word)))
 
     def toggle_for_half_of_words(bitmap: Column, word: Column) -> Column:
-        return F.when(word.bitwiseAND(64) == 0, bitmap).otherwise(toggle_bit(bitmap, word))
+        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.shiftrightunsigned(word, 63), F.hash(word)))
 
     size, no_bits = F.size("words"), F.lit(0).cast("long")
     half_bitmap = F.when(size >= LONG_LINE_WORDS, F.aggregate("words", no_bits, toggle_for_half_of_words))
     prefix_length = size - F.ceil(threshold * size - SLACK).cast("int") + _meetings_needed(size)
-    return (
-        # As a scalar subquery the table reaches every task once, and is looked up in place.
-        lines.withColumn("levels", rarity.scalar())
-        .select("place", F.sort_array(F.array_distinct(F.transform(F.split(F.trim("line"), " "), rank))).alias("words"))
-        .select(
-            "place",
-            "words",
-            F.xxhash64("words").alias("set_id"),
-            size.alias("size"),
-            F.aggregate("words", no_bits, toggle_bit).alias("bitmap"),
-            half_bitmap.alias("half_bitmap"),
-            F.slice("words", 1, prefix_length).alias("prefix"),
-        )
+    # As a scalar subquery the table reaches every task once, and is looked up in place.
+    return sets.withColumn("masks", measure_rarity(sets).scalar()).select(
+        "place",
+        "set_id",
+        size.alias("size"),
+        F.aggregate("words", no_bits, toggle_bit).alias("bitmap"),
+        half_bitmap.alias("half_bitmap"),
+        F.slice(F.sort_array(F.transform("words", rank)), 1, prefix_length).alias("prefix"),
     )
 
 
@@ -172,21 +184,23 @@ def find_suspects(sets: DataFrame, threshold: float) -> DataFrame:
     return beside_early.unionByName(beside_late).unionByName(late)
 
 
-def find_later_matches(sets: DataFrame, threshold: float) -> DataFrame:
-    """The `place` of each set that is similar to an earlier one.
+def find_later_matches(sets: DataFrame, word_sets: DataFrame, threshold: float) -> DataFrame:
+    """The `place` of each summarised set that is similar to an earlier one, judged by its `words` in `word_sets`.
 
     One match settles a line. So the partners are offered in passes, a sliver of them first and in the
     end all, and a line that has matched takes no further part. In a family of a million variants each
     is then compared with a few dozen others, while a line without a match meets every candidate.
     """
-    words, position = F.col("words"), F.col("position")
-    words_before = F.when(position >= 2, F.xxhash64(F.col("prefix")[position - 1], F.col("prefix")[position - 2]))
-    entries = (
-        sets.select(*SET_SUMMARY, "place", "prefix", F.posexplode("prefix").alias("position", "word"))
-        .withColumn("words_before", words_before)
-        .drop("prefix")
-    )
-    most_per_word = entries.groupBy("word").count().agg(F.max("count")).first()[0] or 1
+
+    def list_entries(chosen: DataFrame) -> DataFrame:
+        prefix, position = F.col("prefix"), F.col("position")
+        return (
+            chosen.select(*SET_SUMMARY, "place", "prefix", F.posexplode("prefix").alias("position", "word"))
+            .withColumn("words_before", F.when(position >= 2, F.xxhash64(prefix[position - 1], prefix[position - 2])))
+            .drop("prefix")
+        )
+
+    most_per_word = list_entries(sets).groupBy("word").count().agg(F.max("count")).first()[0] or 1
     n_passes = max(1, math.ceil(math.log(most_per_word, PARTNER_GROWTH)))
 
     a_size, b_size = F.col("a.size"), F.col("b.size")
@@ -199,25 +213,25 @@ def find_later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     overlap, sizes = F.size(F.array_intersect("words", "other_words")), F.size("words") + F.size("other_words")
     ticket = F.pmod("set_id", F.lit(PARTNER_GROWTH ** (n_passes - 1)))
 
-    matched = sets.select("set_id", "place").limit(0)
+    unmatched = sets
     for offered in (PARTNER_GROWTH**number for number in range(n_passes)):
         is_offered = (ticket >= offered // PARTNER_GROWTH) & (ticket < offered)
-        partners = sets.where(is_offered).select(F.col("set_id").alias("other_id"), words.alias("other_words"))
+        partners = word_sets.where(is_offered).withColumnsRenamed({"set_id": "other_id", "words": "other_words"})
         newly_matched = (
-            entries.join(matched, "set_id", "left_anti")
+            list_entries(unmatched)
             .alias("a")
-            .join(entries.where(is_offered).alias("b"), is_candidate)
+            .join(list_entries(sets.where(is_offered)).alias("b"), is_candidate)
             .groupBy("a.set_id", F.col("b.set_id").alias("other_id"), F.least("a.size", "b.size").alias("smaller"))
             .count()
             .where(F.col("count") >= _meetings_needed(F.col("smaller")))
             .join(partners, "other_id")
-            .join(sets, "set_id")
+            .join(word_sets, "set_id")
             .where(overlap >= sizes * (threshold / (1 + threshold)) - SLACK)
-            .select("set_id", "place")
+            .select("set_id")
             .distinct()
         )
-        matched = matched.unionByName(checkpoint(newly_matched))
-    return matched.select("place")
+        unmatched = checkpoint(unmatched.join(newly_matched, "set_id", "left_anti"))
+    return sets.join(unmatched, "set_id", "left_anti").select("place")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -233,37 +247,38 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     document = {"has_id": F.isnotnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
     texts = docs.select("doc_id", "text").withColumns(document)
     place = F.struct(*document, "line_no").alias("place")
-    spaced_lines = F.split(_single_spaced(F.col("text")), "\n")
+    spaced_lines = F.split(_plain_spaced(F.col("text")), "\n")
 
     with _job_settings(docs.sparkSession):
-        rarity = checkpoint(measure_rarity(docs))
         lines = (
             texts.select(*document, F.posexplode(spaced_lines).alias("line_no", "line"))
             .where(F.trim("line") != "")
             .select(place, "line")
         )
-        distinct_sets = checkpoint(
-            with_word_sets(lines, rarity, threshold)
-            .groupBy(*SET_SUMMARY)
-            .agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
+        # The word count and the summaries both read this aggregate's shuffle, so the texts are split into words once.
+        first_lines = (
+            with_word_sets(lines)
+            .groupBy("set_id")
+            .agg(F.min(F.struct("place", "words")).alias("first"))
+            .select("set_id", "first.*")
         )
+        distinct_sets = checkpoint(summarise_sets(first_lines, threshold))
 
-        # Storing every set's words would take as much room as the corpus, so the suspects' are read again.
-        suspects = checkpoint(find_suspects(distinct_sets, threshold))
+        # Keeping every set's words would take as much room as the corpus, so the suspects' are read again.
+        suspect_ids = checkpoint(find_suspects(distinct_sets, threshold).select("set_id"))
+        suspects = checkpoint(distinct_sets.join(suspect_ids.distinct().hint("shuffle_hash"), "set_id", "left_semi"))
         suspect_lines = (
-            distinct_sets.join(suspects.hint("shuffle_hash"), "set_id", "left_semi")
-            .select("place.*")
+            suspects.select("place.*")
             .groupBy(DOCUMENT_KEY)
             .agg(F.collect_list("line_no").alias("line_nos"))
             .hint("shuffle_hash")
             .join(texts, DOCUMENT_KEY)
-            .select(*document, "line_nos", spaced_lines.alias("lines"))
+            .select("line_nos", spaced_lines.alias("lines"))
             .withColumn("line_no", F.explode("line_nos"))
-            .select(place, F.col("lines")[F.col("line_no")].alias("line"))
+            .select(F.col("lines")[F.col("line_no")].alias("line"))
             .distinct()
         )
-        suspect_sets = checkpoint(with_word_sets(suspect_lines, rarity, threshold))
-        matched = find_later_matches(suspect_sets, threshold)
+        matched = find_later_matches(suspects, checkpoint(with_word_sets(suspect_lines)), threshold)
 
     # The lines that stay, as one bit each in words of 64. A matched line comes twice, which clears its bit.
     kept = (
