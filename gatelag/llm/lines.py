@@ -149,30 +149,37 @@ def _may_match(threshold: float) -> Column:
 
 
 def find_suspects(sets: DataFrame, threshold: float) -> DataFrame:
-    """The `set_id` of every set that has a prefix entry which may match one of another set; some come repeatedly.
+    """The `set_id` of every set that has a prefix entry which may match one of another set.
 
     A semi-join stops at an entry's first candidate, so a large family of variants yields no pairs.
     """
     # The overlap that a pair needs lies in a narrow range known from either entry. Its octave joins the word
     # in the key, so that lines of very different length never meet. A short key sorts faster and loses nothing.
-    size = F.col("size")
-    most_overlap = F.least(size, size - F.col("position") + _meetings_needed(size) - 1)
-    octaves = F.sequence(F.floor(F.log2(threshold * size - SLACK)), F.floor(F.log2(most_overlap + SLACK)))
-    entries = (
-        # A set that is too small to gain a word and stay similar can only match itself.
-        sets.where(size >= threshold * (size + 1) - SLACK)
-        .select(*SET_SUMMARY, F.posexplode("prefix").alias("position", "word"))
-        .withColumn("octave", F.explode(octaves))
-        .select(*SET_SUMMARY, F.shiftrightunsigned(F.hash("word", "octave"), 1).alias("word"))
-    )
+    size, octave = F.col("size"), F.col("octave")
+    octaves = F.sequence(F.floor(F.log2(threshold * size - SLACK)), F.floor(F.log2(size + SLACK)))
+
+    def n_words_within(overlap: Column) -> Column:
+        """How far into its prefix a set can meet a partner with which it shares that many words."""
+        return size - F.ceil(overlap - SLACK).cast("int") + _meetings_needed(size)
+
+    def list_entries(words: Column) -> DataFrame:
+        return (
+            # A set that is too small to gain a word and stay similar can only match itself.
+            sets.where(size >= threshold * (size + 1) - SLACK)
+            .withColumn("octave", F.explode(octaves))
+            .withColumn("word", F.explode(words))
+            .select(*SET_SUMMARY, F.shiftrightunsigned(F.hash("word", "octave"), 1).alias("word"))
+        )
 
     # The smaller set of a pair shares one of its early entries, so two late ones needn't meet. That keeps
     # apart the countless lines of one template, whose common words come late.
-    is_early = most_overlap >= size * (2 * threshold / (1 + threshold)) - SLACK
-    early, may_match = entries.where(is_early), _may_match(threshold)
+    overlap_as_smaller = size * (2 * threshold / (1 + threshold))
+    n_early = F.when(2 ** (octave + 1) >= overlap_as_smaller - SLACK, n_words_within(overlap_as_smaller)).otherwise(0)
+    in_octave = F.slice("prefix", 1, n_words_within(2**octave))
+    early, may_match = list_entries(F.slice(in_octave, 1, n_early)), _may_match(threshold)
     # Both uses of the late suspects read this aggregate's shuffle, so their join runs once.
     late = (
-        entries.where(~is_early)
+        list_entries(F.slice(in_octave, n_early + 1, size))
         .alias("a")
         .join(early.alias("b"), may_match, "left_semi")
         .groupBy(SET_SUMMARY)
@@ -181,7 +188,7 @@ def find_suspects(sets: DataFrame, threshold: float) -> DataFrame:
     )
     beside_early = early.alias("a").join(early.alias("b"), may_match, "left_semi")
     beside_late = early.alias("a").join(late.alias("b").hint("shuffle_hash"), may_match, "left_semi")
-    return beside_early.unionByName(beside_late).unionByName(late)
+    return beside_early.unionByName(beside_late).unionByName(late).select("set_id").distinct()
 
 
 def find_later_matches(sets: DataFrame, word_sets: DataFrame, threshold: float) -> DataFrame:
@@ -247,7 +254,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     document = {"has_id": F.isnotnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
     texts = docs.select("doc_id", "text").withColumns(document)
     place = F.struct(*document, "line_no").alias("place")
-    spaced_lines = F.split(_plain_spaced(F.col("text")), "\n")
+    spaced_lines = F.transform(F.split("text", "\n"), _plain_spaced)
 
     with _job_settings(docs.sparkSession):
         lines = (
@@ -265,17 +272,17 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
         distinct_sets = checkpoint(summarise_sets(first_lines, threshold))
 
         # Keeping every set's words would take as much room as the corpus, so the suspects' are read again.
-        suspect_ids = checkpoint(find_suspects(distinct_sets, threshold).select("set_id"))
-        suspects = checkpoint(distinct_sets.join(suspect_ids.distinct().hint("shuffle_hash"), "set_id", "left_semi"))
+        suspect_ids = checkpoint(find_suspects(distinct_sets, threshold)).hint("shuffle_hash")
+        suspects = checkpoint(distinct_sets.join(suspect_ids, "set_id", "left_semi").hint("rebalance"))
         suspect_lines = (
             suspects.select("place.*")
             .groupBy(DOCUMENT_KEY)
             .agg(F.collect_list("line_no").alias("line_nos"))
             .hint("shuffle_hash")
             .join(texts, DOCUMENT_KEY)
-            .select("line_nos", spaced_lines.alias("lines"))
-            .withColumn("line_no", F.explode("line_nos"))
-            .select(F.col("lines")[F.col("line_no")].alias("line"))
+            .select("line_nos", F.split("text", "\n").alias("lines"))
+            .select(F.explode(F.transform("line_nos", lambda line_no: F.col("lines")[line_no])).alias("line"))
+            .select(_plain_spaced(F.col("line")).alias("line"))
             .distinct()
         )
         matched = find_later_matches(suspects, checkpoint(with_word_sets(suspect_lines)), threshold)
@@ -292,7 +299,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
 
     def stays(line: Column, line_no: Column) -> Column:
         bits = F.try_element_at("kept", F.shiftright(line_no, 6))
-        return (bits.bitwiseAND(_bit(line_no)) != 0) | (F.btrim(line, F.lit(BLANKS)) == "")
+        return (bits.bitwiseAND(_bit(line_no)) != 0) | (F.ltrim(line, F.lit(BLANKS)) == "")
 
     cleaned = F.col("row").withField("text", F.array_join("staying", "\n"))
     n_removed = F.coalesce(F.array_size("lines") - F.array_size("staying"), F.lit(0))

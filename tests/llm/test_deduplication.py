@@ -49,6 +49,19 @@ def test_a_line_at_exactly_the_threshold_goes_even_if_its_match_goes_too(spark):
     assert (row.text.split("\n"), row.n_removed_lines) == ([chain[0], chain[4]], 3)
 
 
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 4), Fraction(1)])
+def test_lines_of_every_length_are_judged_on_either_side_of_the_threshold(spark, threshold):
+    texts = []
+    for n_shared in [*range(1, 36), *range(60, 84), *range(124, 133)]:
+        n_spare = math.floor(n_shared / threshold) - n_shared
+        for n_first, n_second in [(0, n_spare), (n_spare, 0), (n_spare // 2, (n_spare + 1) // 2), (1, n_spare)]:
+            words = [f"t{len(texts)}w{number}" for number in range(n_first + n_shared + n_second)]
+            texts.append(" ".join(words[: n_first + n_shared]) + "\n" + " ".join(reversed(words[n_first:])))
+
+    rows = lines.remove_repeated_lines(documents(spark, texts), float(threshold)).orderBy("doc_id").collect()
+    assert [row.n_removed_lines for row in rows] == [1, 1, 1, 0] * (len(texts) // 4)
+
+
 def test_line_removal_keeps_odd_rows_and_their_columns(spark, odd_docs, no_docs):
     result = lines.remove_repeated_lines(odd_docs)
     assert result.columns == [*odd_docs.columns, "n_removed_lines"]
