@@ -5,12 +5,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from gatelag.llm.byte_bpe import token_round_trips
+from gatelag.llm.divergence import source_divergence
 from gatelag.llm.fingerprints import document_fingerprints
 from gatelag.llm.language import language_predictions
 from gatelag.llm.lines import deduplicated_lines
 from gatelag.llm.mixing import source_mix
 from gatelag.llm.near_duplicates import near_duplicate_classes
 from gatelag.llm.packing import packed_pieces
+from gatelag.llm.periodic_runs import periodic_runs
 from gatelag.llm.quality_classifier import quality_scores
 from gatelag.llm.quality_rules import quality_verdicts
 from gatelag.llm.tokens import token_counts
@@ -18,8 +21,8 @@ from gatelag.llm.toxicity import toxicity_scores
 
 JOBS = [
     *[quality_verdicts, quality_scores, language_predictions, toxicity_scores],
-    *[deduplicated_lines, near_duplicate_classes, document_fingerprints],
-    *[token_counts, source_mix, packed_pieces],
+    *[deduplicated_lines, near_duplicate_classes, document_fingerprints, periodic_runs],
+    *[source_divergence, token_counts, token_round_trips, source_mix, packed_pieces],
 ]
 
 

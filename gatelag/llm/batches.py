@@ -47,11 +47,21 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[t
     This bounds a task's working arrays. Texts stay whole, so a slice can be one text over the size.
     """
     for batch in batches:
-        texts = batch["text"].fill_null("")
-        sizes = pc.binary_length(texts).to_numpy()
-        _, starts, lengths = np.unique((np.cumsum(sizes) - sizes) // max_bytes, return_index=True, return_counts=True)
-        for start, length in zip(starts, lengths):
-            yield batch.slice(start, length), texts.slice(start, length)
+        for rows in sized_slices(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), max_bytes):
+            yield rows, rows["text"].fill_null("")
+
+
+def sized_slices(batch: pa.RecordBatch, sizes: np.ndarray, max_size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices whose rows' `sizes` add up to about `max_size`."""
+    _, starts, lengths = np.unique((np.cumsum(sizes) - sizes) // max_size, return_index=True, return_counts=True)
+    return (batch.slice(start, length) for start, length in zip(starts, lengths))
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls in a row, and the bounds between them, from 0 to the end."""
+    _, offsets, data = (texts := texts.cast(pa.large_binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def split_words(texts: pa.Array) -> Segments:

@@ -3,7 +3,10 @@
 import random
 import re
 from collections.abc import Sequence
+from hashlib import sha256
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +34,30 @@ def shingles(text: str | None) -> list[tuple[str, ...]]:
     return [tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))]
 
 
+def plain_runs(words: Sequence, min_length: int = 12) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of every maximal repetition, from trying each period at each word."""
+    periods, codes = {}, np.unique(words, return_inverse=True)[1]
+    for period in range(1, len(words) // 2 + 1):
+        matches, start = codes[period:] == codes[:-period], 0
+        if matches.sum() >= period:
+            for is_match, stretch in groupby(matches.tolist()):
+                n_words = len(list(stretch))
+                if is_match and n_words + period >= max(min_length, 2 * period):
+                    periods.setdefault((start, n_words + period), period)
+                start += n_words
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def expected_run_summary(words: Sequence[str]) -> tuple:
+    """The number of runs, the longest one with its exponent, and the checksums of all runs and of the kept words."""
+    runs = plain_runs(words)
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    longest = max(runs, key=lambda run: run[1], default=None)
+    texts = ["".join("%d,%d,%d\n" % run for run in runs), " ".join(w for at, w in enumerate(words) if at not in dropped)]
+    figures = [*longest, 1000 * longest[1] // longest[2]] if runs else [None] * 4
+    return len(runs), *figures, *[sha256(text.encode()).hexdigest() for text in texts]
+
+
 def documents(spark: SparkSession, rows: Sequence) -> DataFrame:
     """A table from rows of id, text, language and source, or from bare texts, which are numbered from 0."""
     rows = [row if isinstance(row, tuple) else (number, row, "en", "web") for number, row in enumerate(rows)]
