@@ -35,12 +35,15 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
-def fit_language_model(docs: DataFrame) -> LanguageModel:
-    """Learn from the whole `text` of every row whose `lang` is not null. A repeated row counts each time."""
+def fit_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
+    """Learn from the whole `text` of every row whose `lang` is not null. A repeated row counts each time.
+
+    Each language takes half a megabyte of the broadcast model, and labels with more than `max_languages` are refused.
+    """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    n_docs = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(n_docs) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages, too many to broadcast a model for.")
+    n_docs = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+    if len(n_docs) > max_languages:
+        raise ValueError(f"The labels name more than {max_languages} languages, too many to broadcast a model for.")
     languages = sorted(n_docs)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +78,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und` with score 0, and so is every text if the model knows
     no language. A tie goes to the first language by name. Null ids and repeated rows are scored like
-    others, and no column but `text` affects a prediction.
+    others, no column but `text` affects a prediction, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.log_priors, model.log_probabilities))
     names = np.array([*model.languages, UNDETERMINED], object)

@@ -80,17 +80,18 @@ def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mix all documents with source weights 5, 2, 1, and report how many words the mix takes from each.
 
-    One row per document: its `size` in words, its source's size and `target`, and `taken`, the words
-    of all its copies, which is 0 for a document that was thinned out. Repeated rows are summed into one.
+    One row per input row: its `size` in words, its source's size and `target`, and `taken`, the words
+    of all its copies, which is 0 for a document that was thinned out. Repeated rows are each reported.
     """
     docs = spark.read.parquet(f"{input_dir}/documents.parquet")
-    sizes = checkpoint(docs.select("doc_id", "source", count_words("text").alias("size")))
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    sizes = checkpoint(docs.select(row_id, "doc_id", "source", count_words("text").alias("size")))
     plan = plan_mix(weigh_sources(sizes))
     taken = (
         mix_sources(sizes, plan)
         .withColumn("taken", F.col("size"))
         .unionByName(sizes.withColumn("taken", F.lit(0)))
-        .groupBy("doc_id", "source", "size")
+        .groupBy("row_id", "doc_id", "source", "size")
         .agg(F.sum("taken").alias("taken"))
     )
     targets = broadcast_if_small(plan.withColumnRenamed("source", "planned_source"))

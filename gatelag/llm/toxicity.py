@@ -2,8 +2,9 @@
 
 A disguised word is treated as a plain one sent through a noisy channel. Each of its characters has a
 few readings, which form a lattice, and Viterbi decoding picks the path that the channel and a
-character language model of the corpus find likeliest. The restored text is then scored by the
-density of its *cues*: words and word beginnings that the labels show to be far commoner in toxic texts.
+character language model of the corpus find likeliest. That model is counted without the spans that look
+disguised, or it would learn them as words. The restored text is then scored by the density of its
+*cues*: words and word beginnings that the labels show to be far commoner in toxic texts.
 """
 
 import math
@@ -41,6 +42,11 @@ SUBSTITUTION_COST = 1.5
 SPACER_COST = 0.7
 STRETCH_COST = 0.7
 DOUBLING_COST = 4.0
+MAX_GAP_SPACERS = 3
+# A doubled letter or a space between words is decoded only if its surroundings are so much commoner without it.
+MIN_GAIN = 8.0
+# A longer span is decoded in parts of this length, and not cached.
+MAX_SPAN = 64
 
 MODEL_ORDER = 5
 MODEL_BITS = 21
@@ -71,14 +77,82 @@ class ToxicityModel:
     calibration: Calibration
 
 
+def _stretches(is_member: np.ndarray) -> np.ndarray:
+    """Start and end of every run of members, in a row of characters that starts and ends with none."""
+    return (np.flatnonzero(np.diff(is_member)) + 1).reshape(-1, 2)
+
+
+def _covered(stretches: np.ndarray, length: int) -> np.ndarray:
+    """Which positions lie in some of these few stretches."""
+    starts, sizes = stretches[:, 0], stretches[:, 1] - stretches[:, 0]
+    covered = np.zeros(length, bool)
+    covered[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())] = True
+    return covered
+
+
+def find_disguises(points: np.ndarray, starts: np.ndarray, ngram_counts: np.ndarray | None = None) -> np.ndarray:
+    """Start and end of each span with a sign of disguise, in lower-case texts as `code_points` lays them out.
+
+    The signs are a lookalike beside a letter, a letter three times in a row, a dot or the like within a word, and
+    three spaced-out characters. Doubled letters and single spaces are mostly meant, so those count only given
+    `ngram_counts`, and where they say that the text reads far better without.
+    """
+    is_letter = character_class(np.char.isalpha)[points]
+    ascii_points = np.minimum(points, 127).astype(np.uint8)
+    is_lookalike, is_spacer, is_mark = (
+        np.isin(np.arange(128), list(map(ord, characters)))[ascii_points]
+        for characters in (LOOKALIKES, SPACERS, SPACERS.strip())
+    )
+    is_spacer[starts] = is_spacer[starts - 1] = False
+    in_word, after_letter, before_letter = is_letter | is_lookalike, np.roll(is_letter, 1), np.roll(is_letter, -1)
+    is_doubled = is_letter & (points == np.roll(points, 1))
+    is_leet = is_lookalike & (before_letter | after_letter & (points != ord("!")))
+    is_sign = is_leet | is_doubled & np.roll(is_doubled, 1)
+
+    # A gap is a short run of spacers that a span reaches across.
+    stands_alone = in_word & ~np.roll(in_word, 1) & ~np.roll(in_word, -1)
+    runs = _stretches(is_spacer)
+    left, right = runs[:, 0] - 1, runs[:, 1]
+    is_short = (right - left <= MAX_GAP_SPACERS + 1) & in_word[left] & in_word[right]
+    is_spacing = is_short & stands_alone[left] & stands_alone[right]
+    is_inner = is_short & is_mark[left + 1] & is_mark[right - 1] & (is_letter[left] | is_letter[right])
+    is_sign[left[1:][is_spacing[1:] & is_spacing[:-1] & (left[1:] == right[:-1])]] = True
+    is_sign[left[is_inner]] = True
+    in_span = in_word | _covered(runs[is_spacing | is_inner], len(points))
+
+    if ngram_counts is not None:
+        sites = np.flatnonzero(is_doubled | is_spacer & after_letter & before_letter)
+        around = {shift: points.take(sites + shift, mode="clip") for shift in range(-3, 4)}
+
+        def count(*shifts: int) -> np.ndarray:
+            hashes = np.zeros(len(sites), np.uint64)
+            for shift in shifts:
+                hashes = (hashes + around[shift]) * np.uint64(HASH_FACTOR)
+            return ngram_counts[(hashes >> (64 - MODEL_BITS)).view(np.int64)]
+
+        without = np.minimum(count(-3, -2, -1, 1, 2), count(-2, -1, 1, 2, 3))
+        as_written = np.minimum(count(-3, -2, -1, 0, 1), count(-1, 0, 1, 2, 3))
+        doubtful = sites[without > MIN_GAIN * np.maximum(np.minimum(as_written, count(-2, -1, 0, 1, 2)), 1)]
+        is_sign[doubtful] = in_span[doubtful] = True
+
+    spans = _stretches(in_span)
+    return spans[np.unique(np.searchsorted(spans[:, 0], np.flatnonzero(is_sign), side="right") - 1)]
+
+
 def fit_character_model(docs: DataFrame) -> Broadcast:
-    """Count the lower-cased character n-grams of all texts in a hash table of fixed size, and broadcast it."""
+    """Count the lower-cased character n-grams of all texts in a hash table of fixed size, and broadcast it.
+
+    N-grams that end in or just after a span with a sign of disguise are left out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << MODEL_BITS, np.int64)
         for _, texts in text_slices(batches, SLICE_BYTES // 16):
-            for buckets in ngram_buckets(*code_points(pc.utf8_lower(texts)), MODEL_ORDER, MODEL_BITS):
-                np.add.at(totals, buckets, 1)
+            points, starts = code_points(pc.utf8_lower(texts))
+            tainted = np.minimum(find_disguises(points, starts) + [0, MODEL_ORDER - 1], len(points))
+            is_plain = ~_covered(tainted, len(points))
+            for buckets in ngram_buckets(points, starts, MODEL_ORDER, MODEL_BITS):
+                np.add.at(totals, buckets[is_plain], 1)
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"bucket": seen, "count": totals[seen]})
 
@@ -94,7 +168,7 @@ def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
     for at, seen in enumerate(span):
         readings = [(seen, 0.0), *[(letter, SUBSTITUTION_COST) for letter in LOOKALIKES.get(seen, "")]]
         if seen in SPACERS:
-            readings.append(("", SPACER_COST))
+            readings += [("", SPACER_COST), *[(" ", SPACER_COST)] * (seen != " ")]
         elif at and seen == span[at - 1]:
             readings.append(("", STRETCH_COST if seen * 3 in span[max(at - 2, 0) : at + 2] else DOUBLING_COST))
         yield readings
@@ -104,16 +178,22 @@ class Decoder:
     """Viterbi decoding of spans under the character model, with bounded caches for what comes again."""
 
     def __init__(self, ngram_counts: np.ndarray):
-        self._counts = ngram_counts
+        self.ngram_counts = ngram_counts
         self._n_characters = float(ngram_counts.sum(dtype=np.float64)) / MODEL_ORDER
         self.surprise: Callable[[str], float] = lru_cache(CACHE_ENTRIES)(self._surprise)
-        self.decode: Callable[[str], str] = lru_cache(CACHE_ENTRIES)(self._decode)
+        self._decode_cached: Callable[[str], str] = lru_cache(CACHE_ENTRIES)(self._decode)
+
+    def decode(self, span: str) -> str:
+        """The likeliest reading of a span. Memory doesn't grow with its length."""
+        if len(span) <= MAX_SPAN:
+            return self._decode_cached(span)
+        return "".join(self._decode(span[start : start + MAX_SPAN]) for start in range(0, len(span), MAX_SPAN))
 
     def _count(self, ngram: str) -> float:
         hashed = 0
         for character in ngram:
             hashed = (hashed + ord(character)) * HASH_FACTOR % (1 << 64)
-        return self._counts.item(hashed >> (64 - MODEL_BITS))
+        return self.ngram_counts.item(hashed >> (64 - MODEL_BITS))
 
     def _surprise(self, ngram: str) -> float:
         """The negative log probability of the last character after the others, interpolated over all orders."""
@@ -148,21 +228,7 @@ def restore(texts: pa.Array, decoder: Decoder) -> pa.Array:
     """Lower-case the texts, and decode every span that shows a sign of disguise. Others have only one reading."""
     texts = pc.utf8_lower(texts)
     points, starts = code_points(texts)
-    is_letter = character_class(np.char.isalpha)[points]
-    ascii_points = np.minimum(points, 127).astype(np.uint8)
-    is_lookalike, is_spacer = (
-        np.isin(np.arange(128), list(map(ord, characters)))[ascii_points] for characters in (LOOKALIKES, SPACERS)
-    )
-    in_word = is_letter | is_lookalike
-    stands_alone = in_word & ~np.roll(in_word, 1) & ~np.roll(in_word, -1)
-    is_gap = is_spacer & np.roll(stands_alone, 1) & np.roll(stands_alone, -1)
-
-    is_leet = is_lookalike & (np.roll(is_letter, -1) | np.roll(is_letter, 1) & (points != ord("!")))
-    is_stretched = is_letter & (points == np.roll(points, 1)) & (points == np.roll(points, -1))
-    is_spaced = np.roll(is_gap, 1) & np.roll(is_gap, -1)
-    spans = (np.flatnonzero(np.diff(in_word | is_gap)) + 1).reshape(-1, 2)
-    signs = np.flatnonzero(is_leet | is_stretched | is_spaced)
-    spans = spans[np.unique(np.searchsorted(spans[:, 0], signs, side="right") - 1)]
+    spans = find_disguises(points, starts, decoder.ngram_counts)
 
     restored = []
     for text, start, own in zip(texts.to_pylist(), starts, np.split(spans, np.searchsorted(spans[:, 0], starts[1:]))):
@@ -175,8 +241,13 @@ def restore(texts: pa.Array, decoder: Decoder) -> pa.Array:
 
 
 def plain_words(texts: pa.Array) -> pa.Array:
-    """Each text as its runs of letters, with one space between them."""
+    """Each text as its runs of letters, with one space between them and no letter twice in a row.
+
+    A doubling that a corpus holds often enough is a word to the character model, but remains the same cue.
+    """
     points, starts = letter_runs(texts)
+    is_new = (points != np.roll(points, 1)) | (points == ord(" "))
+    points, starts = points[is_new], np.searchsorted(np.flatnonzero(is_new), starts)
     joined = points.astype("<u4").tobytes().decode("utf-32-le")
     return pa.array([joined[start + 1 : end - 1] for start, end in zip(starts, [*starts[1:], len(joined)])])
 
@@ -281,7 +352,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row of `docs`, its `doc_id` and the `score` of its whole restored text: the probability that it is toxic.
 
     A null or empty text scores like any text without cues, and a model that has seen no labels gives
-    one half. Null ids and repeated rows are scored like others, and no column but `text` affects a score.
+    one half. Null ids and repeated rows are scored like others, no column but `text` affects a score,
+    and an empty table stays empty.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

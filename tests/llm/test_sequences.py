@@ -13,12 +13,15 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from gatelag.llm import mixing, packing, tokens
 from tests.llm.corpus import ODD_ROWS, WORD, prose
 
 TOKENIZER_FILES = ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"]
+# Spark hashes several values in turn, starting from 42. This is its state after the mix's seed of 0.
+SEED_HASH = xxh64_intdigest(bytes(4), 42)
 
 
 def tokenizer_path(name: str) -> str:
@@ -107,6 +110,26 @@ def test_underfull_bins_of_many_partitions_are_merged_up_the_tree(spark):
     assert sequence_lengths(packing.pack_documents(docs, tokenizer, capacity=32, fan_in=2).collect()) == [32, 32]
 
 
+@pytest.mark.parametrize("smallest, largest", [(1, 2048), (1025, 1400), (600, 800), (900, 1200)])
+def test_passing_up_only_the_emptiest_bins_costs_no_sequence(smallest, largest):
+    rng = np.random.default_rng(smallest)
+    leaves = [rng.integers(smallest, largest + 1, rng.integers(200, 400)) for _ in range(packing.FAN_IN**2)]
+    leaves = [np.append(sizes, rng.integers(1, 1025)) for sizes in leaves]
+
+    def count_sequences(choose_residue) -> int:
+        nodes, n_final = leaves, 0
+        while True:
+            fills = [packing.best_fit(sizes, 2048)[2] for sizes in nodes]
+            if len(nodes) == 1:
+                return n_final + len(fills[0])
+            rising = [own[choose_residue(own, 2048)] for own in fills]
+            n_final += sum(map(len, fills)) - sum(map(len, rising))
+            nodes = [np.concatenate(rising[at : at + packing.FAN_IN]) for at in range(0, len(nodes), packing.FAN_IN)]
+
+    every_underfull_bin = count_sequences(lambda fills, capacity: fills < packing.NEARLY_FULL * capacity)
+    assert count_sequences(packing.choose_residue) == every_underfull_bin
+
+
 def test_odd_rows_survive_packing_and_assembly(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(packing, "SLICE_BYTES", 100)
     monkeypatch.setattr(packing, "WINDOW_BYTES", 100)
@@ -145,6 +168,18 @@ def test_each_source_is_repeated_at_its_rate(spark, tmp_path):
     np.testing.assert_allclose(per_source.taken, per_source.target, rtol=0.08)
 
 
+def test_the_mix_reports_every_odd_row_once_and_within_its_limit(spark, odd_docs, no_docs, tmp_path):
+    odd_docs.write.parquet(f"{tmp_path}/odd/documents.parquet")
+    no_docs.write.parquet(f"{tmp_path}/none/documents.parquet")
+    rows = mixing.source_mix(spark, f"{tmp_path}/odd").collect()
+    assert Counter(row[:2] for row in rows) == Counter((row[0], len(WORD.findall(row[1] or ""))) for row in ODD_ROWS)
+    for row in rows:
+        draw = (xxh64_intdigest((row.doc_id or 0).to_bytes(8, "little", signed=True), SEED_HASH) >> 11) / 2**53
+        assert row.doc_id is None or row.taken == row.size * (math.floor(row.rate) + (draw < row.rate % 1))
+        assert row.taken <= 3 * row.size
+    assert mixing.source_mix(spark, f"{tmp_path}/none").isEmpty()
+
+
 def test_mixing_odd_rows_is_repeatable_and_keeps_their_columns(spark, odd_docs):
     plan = spark.createDataFrame([(None, 2.0), ("web", 1.5)], "source string, rate double")
     mixed = Counter(mixing.mix_sources(odd_docs, plan).collect())
