@@ -10,28 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatelag.functions.scope import Scope
 from gatelag.models import airports, datasets, explanation, selection, training
-from gatelag.plans import airport_hours, flights, incremental, merge, merged_csv, weather
+from gatelag.plans import airport_hours, flights, incremental, lookups, merge, merged_csv, refresh, weather
 from gatelag.reports import comparison, conditions, delay_patterns, quality
-from gatelag.sources import downloads, flight_files, report_pages
+from gatelag.sources import downloads, flight_files, merged_files, report_pages
 from gatelag.streaming import departures, monitors
+from gatelag.workspace import removing_intermediates
 
 JOB_MODULES = [
-    *[downloads, flight_files, report_pages],
-    *[flights, airport_hours, weather, merge, merged_csv, incremental],
+    *[downloads, flight_files, report_pages, merged_files],
+    *[flights, airport_hours, weather, merge, lookups, merged_csv, incremental, refresh],
     *[quality, delay_patterns, conditions, comparison],
     *[datasets, training, selection, airports, explanation],
     *[monitors, departures],
 ]
 
 # The options that go to a job's parameter of the same name as they are.
-PLAIN_OPTIONS = ["strict", "run_id", "from_merged", "stations", "sources", "stages", "baseline_year", "tuned_dir"]
+PLAIN_OPTIONS = [
+    *["strict", "run_id", "delivery", "from_merged", "keep_unknown"],
+    *["stations", "sources", "stages", "baseline_year", "tuned_dir"],
+]
 
-# Any session gives the same results; these settings only make the jobs faster.
+# Any session gives the same results; these settings only make the jobs faster and tidier.
 SESSION_SETTINGS = {
     # A hub can dominate a join, and splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The checkpoints behind a lazy result go once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One report compiles more than the default hundred classes, and its sections share many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -49,6 +55,7 @@ def find_jobs() -> dict[str, Callable]:
     }
 
 
+@removing_intermediates()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the start of its result. The result of a job that stores nothing itself is saved too."""
     jobs = find_jobs()
@@ -69,6 +76,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--tuned-dir", help="the output folder of tune_delay_models, whose settings to use")
     parser.add_argument("--strict", action="store_true", help="stop on bad headers or merge keys")
     parser.add_argument("--from-merged", action="store_true", help="start from the merged table in the input folder")
+    parser.add_argument("--keep-unknown", action="store_true", help="carry source columns that no drop list names")
+    parser.add_argument("--delivery", help="the name under which a delivery of pages is quarantined and audited")
     parser.add_argument("--tolerance", type=float, help="the oldest weather report to match, in minutes; 90 by default")
     parser.add_argument("--run-id", help="the name under which a resumable run records its finished stages")
     parser.add_argument("--save-result", action="store_true", help="save the returned rows as results/JOB in any case")

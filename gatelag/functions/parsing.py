@@ -49,3 +49,8 @@ def path_below(uri: Column, folder: str) -> Column:
     # In a URI a plus sign is just that, but url_decode would take it for a space.
     decoded = F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
     return F.substr(decoded, F.lit(len(folder.rstrip("/")) + 2))
+
+
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark takes literally, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"

@@ -32,6 +32,9 @@ class Scope:
             condition &= F.col("ds_year").isin(self.years)
         return condition
 
+    def covers(self, airport: str, year: int) -> bool:
+        return (not self.airports or airport in self.airports) and (not self.years or year in self.years)
+
     def require_among(self, stored: Iterable[tuple[str, int]]) -> None:
         """Refuse an airport or a year that no stored dataset has, and a choice that covers none of them."""
         stored = list(stored)
@@ -49,3 +52,8 @@ class Scope:
 
 
 ALL = Scope()
+
+
+def partition_folders(datasets: Iterable[tuple[str, int]]) -> str:
+    """A glob for the partition folders of exactly these airport-years."""
+    return "{" + ",".join(f"ds_airport={airport}/ds_year={year}" for airport, year in datasets) + "}"

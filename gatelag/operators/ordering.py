@@ -5,16 +5,18 @@ operations run their windows over *blocks* of neighbouring rows instead, and pas
 know of the others through a summary with one row per block. Group columns must not be null.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatelag.workspace import broadcast_if_small, checkpoint
+from gatelag.workspace import broadcast_if_small, checkpoint, computed_once
 
 # `src_seq` is unique, so a range of this many values holds at most this many rows.
 BLOCK_ROWS = 20_000
+SAMPLED_KEYS_PER_BLOCK = 50
 # What a block needs to know of its neighbours is about half a kilobyte.
 MAX_BROADCAST_BLOCKS = 50_000
 # The as-of join looks for successors day by day, and joins on slots that hold a report or two.
@@ -33,17 +35,64 @@ def sort_into_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpoint(ordered.withColumns({"block": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}))
 
 
-def with_position(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add `position`, which numbers each group's rows from 1 along `order`; see `sort_into_blocks`."""
-    rows = sort_into_blocks(df, [*by, *order])
-    rows_so_far = F.sum("n_rows").over(Window.partitionBy(*by).orderBy("block"))
-    shifts = (
-        rows.groupBy(*by, "block")
-        .agg(F.count("*").alias("n_rows"), F.max("row_id").alias("last_row_id"))
-        .select(*by, "block", (rows_so_far - F.col("last_row_id")).alias("shift"))
-    )
-    return rows.join(broadcast_if_small(shifts), [*by, "block"]).select(
-        *df.columns, (F.col("row_id") + F.col("shift")).alias("position")
+def _sort_key(order: Sequence[Column | str]) -> Column:
+    """One value that compares like the columns in turn, each ascending with nulls last."""
+    return F.struct(*[part for key in order for part in (F.isnull(key), key)])
+
+
+def _find_bounds(keys: DataFrame, n_rows: int, n_blocks: int) -> DataFrame:
+    """One row with the ascending `sort_key` values that cut the keys into about equal blocks, from a bounded sample."""
+    sample = keys.sample(min(1.0, SAMPLED_KEYS_PER_BLOCK * n_blocks / max(n_rows, 1)), seed=0)
+    stride = F.size("sample") / n_blocks
+    bounds = F.transform(F.sequence(F.lit(1), F.lit(n_blocks - 1)), lambda n: F.get("sample", (n * stride).cast("int")))
+    return checkpoint(sample.agg(F.sort_array(F.collect_list("sort_key")).alias("sample")).select(bounds))
+
+
+def _with_block(keyed: DataFrame, bounds: DataFrame, n_blocks: int) -> DataFrame:
+    """Add `block`, the number of bounds that `sort_key` has reached, by a binary search in generated code."""
+    keyed, block = keyed.withColumn("block", F.lit(0)), F.col("block")
+    for step in [1 << bit for bit in reversed(range((n_blocks - 1).bit_length()))]:
+        has_reached = F.col("sort_key") >= F.get(bounds.scalar(), block + step - 1)
+        keyed = keyed.withColumn("block", block + F.when(has_reached, step).otherwise(0))
+    return keyed
+
+
+def with_position(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Sort by group and then along `order`, ascending with nulls last, and add each row's `position` in its group.
+
+    `order` must end in a unique column, which keeps the blocks even however often a key repeats. One pass over
+    the keys alone fixes the blocks' bounds and sizes. The whole rows are then computed once, shuffled once
+    and never stored, so `df` must give the same rows each time. There is at most one block per shuffle partition.
+    """
+    keyed = df.withColumn("sort_key", _sort_key([*by, *order]))
+    in_order = [F.asc_nulls_last(key) for key in order]
+    with computed_once(keyed.select(*by, "sort_key")) as keys:
+        n_rows = keys.count()
+        if by and n_rows <= block_rows:
+            in_group = Window.partitionBy(*by).orderBy(*in_order)
+            return df.withColumn("position", F.row_number().over(in_group).cast("long"))
+
+        n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_blocks = max(2, min(math.ceil(n_rows / block_rows), n_partitions))
+        bounds = _find_bounds(keys, n_rows, n_blocks)
+        # Only the first group of a block can have begun before it, so this has at most one row per block.
+        earlier_blocks = Window.partitionBy(*by).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        continued = checkpoint(
+            _with_block(keys, bounds, n_blocks)
+            .groupBy(*by, "block")
+            .agg(F.count("*").alias("n_rows"))
+            .select(*by, "block", F.sum("n_rows").over(earlier_blocks).alias("rows_before"))
+            .where(F.isnotnull("rows_before"))
+        )
+    return (
+        _with_block(keyed, bounds, n_blocks)
+        .drop("sort_key")
+        .repartitionById(n_blocks, "block")
+        .withColumn("position", F.row_number().over(Window.partitionBy("block", *by).orderBy(*in_order)))
+        .join(F.broadcast(continued), [*by, "block"], "left")
+        .select(*df.columns, (F.col("position") + F.coalesce("rows_before", F.lit(0))).alias("position"))
     )
 
 
@@ -51,8 +100,8 @@ def check_source_order(
     df: DataFrame, by: Sequence[str], keys: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Per group, `in_order`: whether the keys, each with nulls last, never decrease along `src_seq`."""
-    sort_key = F.struct(*[part for key in keys for part in (F.isnull(key), key)])
-    rows = df.select(*by, "src_seq", F.floor(F.col("src_seq") / block_rows).alias("block"), sort_key.alias("key"))
+    block = F.floor(F.col("src_seq") / block_rows).alias("block")
+    rows = df.select(*by, "src_seq", block, _sort_key(keys).alias("key"))
     previous_key = F.lag("key").over(Window.partitionBy(*by, "block").orderBy("src_seq"))
     blocks = (
         rows.withColumn("steps_back", previous_key > F.col("key"))
@@ -163,7 +212,7 @@ def validity_spans(reports: DataFrame, by: Sequence[str], time: str, tolerance:
     # A report soon after midnight may end a span of the day before, so that day gets a copy to look ahead to.
     own_day = _period(start, DAY_SECONDS)
     next_start = F.lead(time).over(Window.partitionBy(*by, "day").orderBy(time))
-    slots = F.sequence(_period(start, SLOT_SECONDS), _period(F.col("valid_through"), SLOT_SECONDS))
+    slots = F.sequence(time_slot(start), time_slot(F.col("valid_through")))
     return (
         one_per_time.withColumn("day", F.explode(F.sequence(_period(start - tolerance, DAY_SECONDS), own_day)))
         .withColumn("valid_through", F.least(start + tolerance, next_start - timedelta(microseconds=1)))
@@ -179,11 +228,20 @@ def asof_join(events: DataFrame, spans: DataFrame, by: Sequence[str], event_time
     Spans never overlap, so each event comes out once. This is an equi-join on group and slot: the
     events need no window, and adaptive execution splits a slot that holds too many of them.
     """
-    left = events.withColumn("slot", _period(F.col(event_time), SLOT_SECONDS))
+    return join_spans(events.withColumn("slot", time_slot(F.col(event_time))), spans, by, event_time, report_time)
+
+
+def time_slot(time: Column) -> Column:
+    """The slot under which the span that holds `time` is listed."""
+    return _period(time, SLOT_SECONDS)
+
+
+def join_spans(slotted: DataFrame, spans: DataFrame, by: Sequence[str], event_time: str, report_time: str) -> DataFrame:
+    """`asof_join` for events that have their `slot` already, and may be partitioned by it."""
     span_keys = {key: f"span_{key}" for key in [*by, "slot"]}
     same_slot = [F.col(key) == F.col(span_key) for key, span_key in span_keys.items()]
     in_span = F.col(event_time).between(F.col(report_time), F.col("valid_through"))
-    matched = left.join(spans.drop("src_seq").withColumnsRenamed(span_keys), [*same_slot, in_span], "left")
+    matched = slotted.join(spans.drop("src_seq").withColumnsRenamed(span_keys), [*same_slot, in_span], "left")
     return matched.drop("slot", "valid_through", *span_keys.values())
 
 

@@ -1,31 +1,144 @@
-"""Changing some partitions of a table while leaving the files of all others untouched."""
+"""Changing some partitions of a table while leaving the files of all others untouched. A table has one writer."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gatelag.workspace import StoragePath, run_concurrently
+from gatelag.functions.parsing import path_below
+from gatelag.workspace import StoragePath, checkpoint, removing_intermediates, run_concurrently
 
+EVERY_PARTITION = "*"
 
-def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], covered: str, file_format: str = "parquet", **options
-) -> None:
-    """Make `rows` the whole content of the partitions whose folders match the glob `covered`.
 
-    Dynamic overwrite alone skips a partition that has no rows any more, and its old rows would live
-    on. Spark names every file anew, so such a partition is one whose files are still the same
-    afterwards. It is overwritten with an empty dataset.
+class PartitionedTable:
+    """A folder of partitions, and its *manifest*: a small Parquet table that lists the partitions which have rows.
+
+    An entry holds the partition's keys, its `folder`, its `n_rows` and the name of its `first_file`. A folder
+    alone proves nothing, since an emptied partition keeps its own. The manifest lies in `_manifest`, which
+    readers of the table skip. It only saves counting: while it is absent, or a write has begun and not
+    finished, the entries are counted from the table's files instead.
     """
-    spark = rows.sparkSession
-    table = StoragePath(spark, path)
-    earlier_files = set(table.glob(f"{covered}/part-*"))
-    rows.write.save(path, file_format, "overwrite", list(partition_by), partitionOverwriteMode="dynamic", **options)
 
-    if earlier_files:
-        emptied = {file.rpartition("/")[0] for file in earlier_files.intersection(table.glob(f"{covered}/part-*"))}
-        no_rows = rows.drop(*partition_by).limit(0)
-        run_concurrently(spark, lambda folder: no_rows.write.save(folder, file_format, "overwrite", **options), emptied)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str],
+        file_format: str = "parquet",
+        **options,
+    ):
+        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, list(partition_by)
+        self.file_format, self.options = file_format, options
+        self._root, self._manifest_path = StoragePath(spark, path), f"{path}/_manifest/entries"
+        # Rewriting the manifest clears both markers.
+        self._finished, self._begun = (StoragePath(spark, f"{self._manifest_path}/_{name}") for name in ["OK", "BEGUN"])
+
+    def read(self, covered: str = EVERY_PARTITION) -> DataFrame:
+        """The rows in the partitions whose folders match the glob `covered`. No other folder is even listed."""
+        reader = self.spark.read.schema(self.schema).options(**self.options)
+        if self.file_format == "csv":
+            reader = reader.option("multiLine", True)
+        # Without a choice in braces the glob covers everything, and Spark lists that faster from the root.
+        folders = self._root.glob(covered) if "{" in covered else [self.path] * self._root.exists()
+        return reader.load(folders, self.file_format, **({"basePath": self.path} if folders else {}))
+
+    def manifest(self) -> DataFrame:
+        """One entry per partition that has rows. An absent table has none."""
+        if self._finished.exists() and not self._begun.exists():
+            schema = StructType([self.schema[key] for key in self.partition_by])
+            schema = schema.add("folder", "string").add("n_rows", "long").add("first_file", "string")
+            return self.spark.read.schema(schema).parquet(self._manifest_path)
+        return self._count(self.read())
+
+    def _count(self, rows: DataFrame) -> DataFrame:
+        # Counting per file first keeps the aggregate over all rows in generated code.
+        files = rows.groupBy(*self.partition_by, F.col("_metadata.file_path").alias("uri")).count()
+        folder = F.regexp_replace(path_below(F.col("uri"), self._root.absolute()), "/[^/]*$", "")
+        return files.groupBy(*self.partition_by, folder.alias("folder")).agg(
+            F.sum("count").alias("n_rows"), F.min(F.substring_index("uri", "/", -1)).alias("first_file")
+        )
+
+    def _overwrite(self, rows: DataFrame) -> DataFrame | None:
+        """Replace the partitions that have `rows`, and return the entries from before, unless the table is new."""
+        earlier = checkpoint(self.manifest()) if self._root.count_entries() else None
+        self._begun.touch()
+        options = {**self.options, "partitionOverwriteMode": "dynamic"}
+        rows.write.save(self.path, self.file_format, "overwrite", self.partition_by, **options)
+        return earlier
+
+    def _record(self, entries: DataFrame) -> None:
+        entries.coalesce(1).write.mode("overwrite").parquet(self._manifest_path)
+        self._finished.touch()
+
+    @removing_intermediates()
+    def replace(self, rows: DataFrame, covered: str = EVERY_PARTITION) -> DataFrame:
+        """Make `rows` the whole content of the partitions that the glob `covered` matches, and read those back.
+
+        Dynamic overwrite alone skips a partition that has no rows any more, and its old rows would live on.
+        Spark names every file anew, so such a partition is one whose entry is still the same afterwards. It is
+        overwritten with an empty dataset and leaves the manifest, so that no later run touches it again.
+        """
+        earlier = self._overwrite(rows)
+        stored = self.read(covered)
+        if earlier is None:
+            self._record(self._count(stored))
+            return stored
+
+        found = checkpoint(self._count(stored))
+        written = found.join(earlier, ["folder", "first_file"], "left_anti")
+        emptied = found.join(written, "folder", "left_anti").select("folder").collect()
+        no_rows = rows.drop(*self.partition_by).limit(0)
+
+        def empty(entry) -> None:
+            no_rows.write.save(f"{self.path}/{entry.folder}", self.file_format, "overwrite", **self.options)
+
+        run_concurrently(self.spark, empty, emptied)
+        self._record(earlier.join(found, "folder", "left_anti").unionByName(written))
+        return self.read(covered) if emptied else stored
+
+    def rebuild(self, touched: DataFrame, rebuild: Callable[[DataFrame], DataFrame], order: Sequence[str] = ()) -> None:
+        """Replace each partition whose keys are in `touched` by what `rebuild` makes of their stored rows, in `order`.
+
+        Swapping partition folders isn't atomic, and a stop in the middle could lose stored rows. So the
+        rebuilt partitions are first staged in full beside the table. A journal gets one entry when they
+        are staged and one when they are applied, and a rebuild first finishes what an odd entry left open.
+        """
+        spark, staging = self.spark, f"{self.path}_staging"
+        journal = StoragePath(spark, f"{staging}/journal")
+
+        def record(step: str) -> None:
+            StoragePath(spark, f"{staging}/journal/{journal.count_entries():09d}_{step}").touch()
+
+        @removing_intermediates()
+        def apply_staged() -> None:
+            staged = spark.read.schema(self.schema).parquet(f"{staging}/rows")
+            rows = staged.sortWithinPartitions(*self.partition_by, *order)
+            if self._finished.exists() or self._begun.exists():
+                earlier = self._overwrite(rows)
+                found = self._count(self.read().where(touched_partitions(staged, self.partition_by)))
+                self._record(earlier.join(found, "folder", "left_anti").unionByName(found))
+            else:
+                rows.write.save(self.path, "parquet", "overwrite", self.partition_by, partitionOverwriteMode="dynamic")
+            record("applied")
+
+        if journal.count_entries() % 2 == 1:
+            apply_staged()
+
+        stored = self.read().where(touched_partitions(touched, self.partition_by))
+        rebuild(stored).hint("rebalance", *self.partition_by).write.mode("overwrite").parquet(f"{staging}/rows")
+        record("staged")
+        apply_staged()
+
+
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], covered: str, file_format: str = "parquet", **options
+) -> DataFrame:
+    """`PartitionedTable.replace` on the table at `path` that has the columns of `rows`."""
+    table = PartitionedTable(rows.sparkSession, path, rows.schema, partition_by, file_format, **options)
+    return table.replace(rows, covered)
 
 
 def touched_partitions(updates: DataFrame, partition_by: Sequence[str]) -> Column:
@@ -44,35 +157,7 @@ def merge_into_table(
     """Rebuild each partition that `updates` touch as `reconcile(stored rows, updates)`.
 
     `updates` has the table's columns and is read more than once. `reconcile` must give the same
-    rows when an update comes again, which makes a rerun harmless. A table has one writer at a time.
-
-    Swapping partition folders isn't atomic, and a stop in the middle could lose stored rows. So the
-    rebuilt partitions are first staged in full beside the table. A journal gets one entry when they
-    are staged and one when they are applied, and a merge first finishes what an odd entry left open.
+    rows when an update comes again, which makes a rerun harmless.
     """
-    spark = updates.sparkSession
-    staging = f"{path}_staging"
-    journal = StoragePath(spark, f"{staging}/journal")
-
-    def record(step: str) -> None:
-        StoragePath(spark, f"{staging}/journal/{journal.count_entries():09d}_{step}").touch()
-
-    def apply_staged() -> None:
-        (
-            spark.read.schema(updates.schema)
-            .parquet(f"{staging}/rows")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
-        record("applied")
-
-    if journal.count_entries() % 2 == 1:
-        apply_staged()
-
-    StoragePath(spark, path).make_folder()
-    stored = spark.read.schema(updates.schema).parquet(path).where(touched_partitions(updates, partition_by))
-    reconcile(stored, updates).hint("rebalance", *partition_by).write.mode("overwrite").parquet(f"{staging}/rows")
-    record("staged")
-    apply_staged()
+    table = PartitionedTable(updates.sparkSession, path, updates.schema, partition_by)
+    table.rebuild(updates, lambda stored: reconcile(stored, updates))

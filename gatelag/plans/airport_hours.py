@@ -15,7 +15,7 @@ from gatelag.functions.scope import ALL, Scope
 from gatelag.operators.audits import count_infinite, count_missing, count_repeats, find_empty_columns
 from gatelag.operators.distributions import count_values, describe
 from gatelag.operators.ordering import check_source_order, with_position
-from gatelag.operators.partitions import replace_partitions
+from gatelag.operators.unknown_columns import CARRIED, drop_empty_unknown, read_source, store_stage
 from gatelag.schemas import (
     AIRPORT_HOURS,
     CLEANED_HOURS,
@@ -25,10 +25,11 @@ from gatelag.schemas import (
     HOUR_FIGURES,
     PROCESSED_HOURS,
 )
-from gatelag.workspace import broadcast_if_small, run_concurrently, scratch_folder
+from gatelag.workspace import broadcast_if_small, removing_intermediates, run_concurrently, scratch_folder
 
 # Counts behind the metrics, on-time percentages, and the gate, airport-departure and block delays.
 UNUSED_HOUR_COLUMNS = [name for name in AIRPORT_HOURS.names if name not in PROCESSED_HOURS.names]
+HOUR_PREFIX = "apt_"
 ONE_HOUR = timedelta(hours=1)
 
 
@@ -59,22 +60,21 @@ def with_audit_time(processed: DataFrame) -> DataFrame:
 
 
 def process_airport_hours(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, scope: Scope = ALL
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, scope: Scope = ALL, keep_unknown: bool = False
 ) -> DataFrame:
     """Reduce raw hourly airport figures to the nine columns used later and store them per airport-year.
 
-    Writes `processed/airport_hours`, replacing the airport-years of the scope, and lists
-    the wholly null columns under `audits`. No row is filtered or repaired.
+    Writes `processed/airport_hours`, replacing the airport-years of the scope, and lists the wholly null
+    columns under `audits`. No row is filtered or repaired. `keep_unknown` is as in `process_flights`.
     """
     output_dir = output_dir or scratch_folder(spark, "process_airport_hours")
-    hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet").where(scope.condition)
+    hours = read_source(spark, f"{input_dir}/airport_hours.parquet", AIRPORT_HOURS, keep_unknown).where(scope.condition)
 
     audit_dir = f"{output_dir}/audits/{scope.name}/process_airport_hours"
-    find_empty_columns(hours, DATASET).write.mode("overwrite").parquet(f"{audit_dir}/empty_columns")
+    find_empty_columns(hours.drop(CARRIED), DATASET).write.mode("overwrite").parquet(f"{audit_dir}/empty_columns")
 
-    path = f"{output_dir}/processed/airport_hours"
-    replace_partitions(keep_hour_columns(hours).hint("rebalance", *DATASET), path, DATASET, scope.folders())
-    return spark.read.schema(PROCESSED_HOURS).parquet(path).where(scope.condition).select(*PROCESSED_HOURS.names)
+    kept = keep_hour_columns(drop_empty_unknown(hours, audit_dir)).hint("rebalance", *DATASET)
+    return store_stage(kept, f"{output_dir}/processed/airport_hours", PROCESSED_HOURS, scope, HOUR_PREFIX)
 
 
 def clean_airport_hours(
@@ -86,6 +86,7 @@ def clean_airport_hours(
     return run_hour_cleaning(keep_hour_columns(hours), output_dir, scope)
 
 
+@removing_intermediates()
 def run_hour_cleaning(processed: DataFrame, output_dir: str, scope: Scope) -> DataFrame:
     """Audit processed hours as they are, then write `cleaned/airport_hours` in position order and return it."""
     spark = processed.sparkSession
@@ -108,9 +109,8 @@ def run_hour_cleaning(processed: DataFrame, output_dir: str, scope: Scope) -> Da
     # The audit time is null throughout a file with mixed hours, which leaves such a file in source order.
     path = f"{output_dir}/cleaned/airport_hours"
     order = [normalize_code(F.col("airport")), "audit_time", "src_seq"]
-    numbered = with_position(with_hour_start(timed), DATASET, order).drop("audit_time")
-    replace_partitions(numbered.sortWithinPartitions(*DATASET, "position"), path, DATASET, scope.folders())
-    return spark.read.schema(CLEANED_HOURS).parquet(path).where(scope.condition).select(*CLEANED_HOURS.names)
+    ordered = with_position(with_hour_start(timed), DATASET, order).sortWithinPartitions(*DATASET, "position")
+    return store_stage(ordered, path, CLEANED_HOURS, scope, HOUR_PREFIX)
 
 
 def summarize_hours(processed: DataFrame) -> DataFrame:

@@ -14,13 +14,15 @@ from gatelag.functions.parsing import normalize_code, parse_date
 from gatelag.functions.scope import ALL, Scope
 from gatelag.operators.audits import compare_columns, count_infinite, count_missing, count_repeats, name_empty_columns
 from gatelag.operators.ordering import with_position
-from gatelag.operators.partitions import replace_partitions
+from gatelag.operators.unknown_columns import drop_empty_unknown, read_source, store_stage
 from gatelag.schemas import CLEANED_FLIGHTS, DATASET, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, PROCESSED_FLIGHTS, STATIONS
-from gatelag.workspace import checkpoint, run_concurrently, scratch_folder
+from gatelag.workspace import checkpoint, removing_intermediates, run_concurrently, scratch_folder
 
 # Identifiers that repeat what the airport codes say, and details known only once a flight is over.
 UNUSED_FLIGHT_COLUMNS = [name for name in FLIGHTS.names if name not in PROCESSED_FLIGHTS.names]
 FLIGHT_ORDER = ["flight_date", "crs_dep_time", "airline", "flight_number", "src_seq"]
+# What an unknown column gets before its name where a stage has a column of that name.
+FLIGHT_PREFIX = "flight_"
 CLOCK_COLUMNS = ["crs_dep_time", "dep_time", "wheels_off", "crs_arr_time"]
 # Two billion hours, written as HHMM. Much more than that doesn't fit in a timestamp.
 MAX_CLOCK = 2e11
@@ -75,16 +77,18 @@ def select_departures(flights: DataFrame, stations: DataFrame, scope: Scope = AL
     )
 
 
+@removing_intermediates()
 def process_flights(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, scope: Scope = ALL
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, scope: Scope = ALL, keep_unknown: bool = False
 ) -> DataFrame:
     """Reduce each airport-year's raw flights to completed flights and the 27 columns used later.
 
-    Writes `processed/flights`, replacing the airport-years of the scope, and records the
-    wholly null columns and the totals of cancelled and diverted flights under `audits`.
+    Writes `processed/flights`, replacing the airport-years of the scope, and records the wholly null columns
+    and the totals of cancelled and diverted flights under `audits`. With `keep_unknown`, columns that are
+    neither used nor on the drop list stay as they are, unless they are null in every row.
     """
     output_dir = output_dir or scratch_folder(spark, "process_flights")
-    flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
+    flights = read_source(spark, f"{input_dir}/flights.parquet", FLIGHTS, keep_unknown)
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
     assigned = assign_to_airports(flights, stations, scope)
 
@@ -98,9 +102,8 @@ def process_flights(
         .parquet(f"{audit_dir}/empty_columns")
     )
 
-    path = f"{output_dir}/processed/flights"
-    replace_partitions(keep_completed(assigned).hint("rebalance", *DATASET), path, DATASET, scope.folders())
-    return spark.read.schema(PROCESSED_FLIGHTS).parquet(path).where(scope.condition).select(*PROCESSED_FLIGHTS.names)
+    completed = keep_completed(drop_empty_unknown(assigned, audit_dir)).hint("rebalance", *DATASET)
+    return store_stage(completed, f"{output_dir}/processed/flights", PROCESSED_FLIGHTS, scope, FLIGHT_PREFIX)
 
 
 def clean_flights(spark: SparkSession, input_dir: str, output_dir: str | None = None, scope: Scope = ALL) -> DataFrame:
@@ -113,6 +116,7 @@ def clean_flights(spark: SparkSession, input_dir: str, output_dir: str | None =
     return run_flight_cleaning(processed, stored_columns, output_dir, scope)
 
 
+@removing_intermediates()
 def run_flight_cleaning(processed: DataFrame, stored_columns: list[str], output_dir: str, scope: Scope) -> DataFrame:
     """Write `cleaned/flights` in position order from processed flights, audit it and return it.
 
@@ -120,11 +124,10 @@ def run_flight_cleaning(processed: DataFrame, stored_columns: list[str], output_
     the names that the source files really hold.
     """
     spark = processed.sparkSession
-    path = f"{output_dir}/cleaned/flights"
     timed = with_scheduled_departure(processed.where(scope.condition))
     ordered = with_position(timed, DATASET, FLIGHT_ORDER).sortWithinPartitions(*DATASET, "position")
-    replace_partitions(ordered, path, DATASET, scope.folders())
-    cleaned = spark.read.schema(CLEANED_FLIGHTS).parquet(path).where(scope.condition).select(*CLEANED_FLIGHTS.names)
+    stored = store_stage(ordered, f"{output_dir}/cleaned/flights", CLEANED_FLIGHTS, scope, FLIGHT_PREFIX)
+    cleaned = stored.select(*CLEANED_FLIGHTS.names)
 
     found = [name for name in stored_columns if name not in [*UNUSED_FLIGHT_COLUMNS, "src_seq"]]
     audits = {
@@ -138,7 +141,7 @@ def run_flight_cleaning(processed: DataFrame, stored_columns: list[str], output_
     }
     audit_dir = f"{output_dir}/audits/{scope.name}/clean_flights"
     run_concurrently(spark, lambda name: audits[name].write.mode("overwrite").parquet(f"{audit_dir}/{name}"), audits)
-    return cleaned
+    return stored
 
 
 def attrition_counts() -> list[Column]:

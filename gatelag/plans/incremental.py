@@ -6,19 +6,34 @@ and in whatever batches those rows are delivered, and can be rerun after a stop
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gatelag.functions.parsing import parse_date
 from gatelag.operators.partitions import merge_into_table
 from gatelag.plans.airport_hours import keep_hour_columns
 from gatelag.plans.flights import select_departures
-from gatelag.schemas import AIRPORT_HOURS, DATASET, FLIGHTS, HOUR_FIGURES, REPORT_PAGES, STATIONS
+from gatelag.schemas import AIRPORT_HOURS, CLEANED_HOURS, DATASET, FLIGHTS, HOUR_FIGURES, REPORT_PAGES, STATIONS
 from gatelag.sources.report_pages import FAILURE_COLUMNS, explode_hours, read_reports
-from gatelag.workspace import StoragePath, broadcast_if_small, checkpoint, scratch_folder, spread_over_cores
+from gatelag.workspace import (
+    StoragePath,
+    broadcast_if_small,
+    checkpoint,
+    removing_intermediates,
+    scratch_folder,
+    spread_over_cores,
+)
 
 HOUR_KEY = ["airport", "report_date", "report_hour"]
 HOUR_PARTITIONS = ["airport", "report_year"]
 # Where a version of an hour came from, in order of precedence. Rows of the initial load have only `src_seq`.
 HOUR_VERSION = ["saved_at", "file_path", "row_no", "src_seq"]
+CURRENT_HOURS = StructType(
+    [
+        *[CLEANED_HOURS[name] for name in [*HOUR_KEY, *HOUR_FIGURES]],
+        *[REPORT_PAGES["saved_at"], REPORT_PAGES["file_path"], StructField("row_no", IntegerType())],
+        *[CLEANED_HOURS["src_seq"], StructField("report_year", IntegerType())],
+    ]
+)
 
 
 def keep_newest_hours(versions: DataFrame) -> DataFrame:
@@ -59,6 +74,20 @@ def load_initial_hours(raw_hours: DataFrame, output_dir: str) -> None:
     )
 
 
+def ensure_initial_hours(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Fill `current_hours` from the table `airport_hours`, unless an earlier run on this folder has."""
+    initial_load = StoragePath(spark, f"{output_dir}/finished/initial_hours")
+    if not initial_load.exists():
+        load_initial_hours(spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet"), output_dir)
+        initial_load.touch()
+
+
+def read_hours(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table `current_hours`: every airport-hour once, with the page or source row that it came from."""
+    return spark.read.schema(CURRENT_HOURS).parquet(f"{output_dir}/current_hours")
+
+
+@removing_intermediates()
 def apply_report_pages(pages: DataFrame, output_dir: str, delivery: str) -> DataFrame:
     """Merge a delivery of pages into `current_hours` and return that table.
 
@@ -77,7 +106,7 @@ def apply_report_pages(pages: DataFrame, output_dir: str, delivery: str) -> Data
     )
     path = f"{output_dir}/current_hours"
     merge_into_table(updates, path, HOUR_PARTITIONS, lambda stored, new: keep_newest_hours(stored.unionByName(new)))
-    return pages.sparkSession.read.schema(updates.schema).parquet(path)
+    return read_hours(pages.sparkSession, output_dir)
 
 
 def upsert_airport_hours(
@@ -88,11 +117,7 @@ def upsert_airport_hours(
     The first run on an output folder fills the table from `airport_hours`; later runs only apply pages.
     """
     output_dir = output_dir or scratch_folder(spark, "upsert_airport_hours")
-    initial_load = StoragePath(spark, f"{output_dir}/finished/initial_hours")
-    if not initial_load.exists():
-        load_initial_hours(spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet"), output_dir)
-        initial_load.touch()
-
+    ensure_initial_hours(spark, input_dir, output_dir)
     pages = spark.read.schema(REPORT_PAGES).parquet(f"{input_dir}/report_pages.parquet")
     table = apply_report_pages(spread_over_cores(pages), output_dir, delivery)
     action = F.when(F.isnull("file_path"), "kept").when(F.isnull("src_seq"), "inserted").otherwise("updated")

@@ -6,11 +6,13 @@ own airport-year. A departure without a match stays, with nulls, so the merge ne
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gatelag.functions.measures import (
     DELAYED,
@@ -21,11 +23,21 @@ from gatelag.functions.measures import (
     count_conditions,
     without_noise,
 )
+from gatelag.functions.parsing import quoted
 from gatelag.functions.scope import ALL, Scope
 from gatelag.operators.distributions import count_values, describe
 from gatelag.operators.ordering import asof_join, validity_spans, with_nearest_known
-from gatelag.operators.partitions import replace_partitions
+from gatelag.operators.partitions import PartitionedTable, replace_partitions
+from gatelag.operators.unknown_columns import (
+    CARRIED,
+    carried_names,
+    drop_empty_unknown,
+    read_source,
+    read_stage,
+    unpack,
+)
 from gatelag.plans.airport_hours import (
+    HOUR_PREFIX,
     UNUSED_HOUR_COLUMNS,
     keep_hour_columns,
     process_airport_hours,
@@ -33,6 +45,7 @@ from gatelag.plans.airport_hours import (
     with_hour_start,
 )
 from gatelag.plans.flights import (
+    FLIGHT_PREFIX,
     UNUSED_FLIGHT_COLUMNS,
     assign_to_airports,
     keep_completed,
@@ -43,6 +56,7 @@ from gatelag.plans.flights import (
 )
 from gatelag.plans.weather import (
     UNUSED_WEATHER_COLUMNS,
+    WEATHER_PREFIX,
     decode_reports,
     fill_weather_gaps,
     keep_hourly_reports,
@@ -69,12 +83,34 @@ from gatelag.schemas import (
     WEATHER_MEASURES,
     WEATHER_OBS,
 )
-from gatelag.workspace import StoragePath, checkpoint, run_concurrently, scratch_folder
+from gatelag.workspace import (
+    StoragePath,
+    checkpoint,
+    computed_once,
+    removing_intermediates,
+    run_concurrently,
+    scratch_folder,
+)
 
 logger = logging.getLogger(__name__)
 
 WEATHER_TOLERANCE = timedelta(minutes=90)
 PHASES = ["process", "clean", "merge"]
+STAGE_TABLES = {
+    "processed/flights": PROCESSED_FLIGHTS,
+    "processed/airport_hours": PROCESSED_HOURS,
+    "processed/weather": PROCESSED_WEATHER,
+    "cleaned/flights": CLEANED_FLIGHTS,
+    "cleaned/airport_hours": CLEANED_HOURS,
+    "cleaned/weather": CLEANED_WEATHER,
+    "merged": MERGED,
+}
+MERGED_ORDER = ["sched_dep", "src_seq"]
+MERGE_KEYS = {
+    "flights": ["sched_dep", "flight_date", "origin", "dest"],
+    "airport hours": ["hour_start", "airport", "report_date", "report_hour"],
+    "weather": ["obs_time"],
+}
 
 
 def index_airport_hours(hours: DataFrame) -> DataFrame:
@@ -83,7 +119,7 @@ def index_airport_hours(hours: DataFrame) -> DataFrame:
     A row counts only under its own airport's exact code. An hour that a file holds more than once
     is left out, since nothing says which version is right.
     """
-    values = ["report_date", "report_hour", *HOUR_FIGURES]
+    values = ["report_date", "report_hour", *HOUR_FIGURES, *[CARRIED] * (CARRIED in hours.columns)]
     # Grouping by `airport` too makes the later join shuffle this side again. Adaptive execution splits
     # an hour that holds too many departures only when both sides come straight from a shuffle.
     return (
@@ -96,32 +132,64 @@ def index_airport_hours(hours: DataFrame) -> DataFrame:
     )
 
 
-def attach_previous_hour(departures: DataFrame, hour_index: DataFrame) -> DataFrame:
-    """Add the figures of the last completed clock hour: 14:35 takes 13:00. An older hour never stands in."""
+def previous_hour() -> Column:
+    """The start of the last clock hour that is complete at scheduled departure: 13:00 for 14:35."""
     # date_trunc would pass through the session's zone and move the hour that daylight saving skips.
     midnight = F.col("sched_dep").cast("date").cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", F.hour("sched_dep") - 1, midnight)
+
+
+def age_minutes(time: str) -> Column:
+    """How long before scheduled departure a matched time lies."""
+    return (F.col("sched_dep") - F.col(time)).cast("long") / 60
+
+
+def attach_previous_hour(departures: DataFrame, hour_index: DataFrame) -> DataFrame:
+    """Add the figures of the `previous_hour`. An older hour never stands in."""
     return (
-        departures.withColumn("lookup_hour", F.timestamp_add("HOUR", F.hour("sched_dep") - 1, midnight))
+        departures.withColumn("lookup_hour", previous_hour())
         .join(hour_index, [*DATASET, "lookup_hour"], "left")
-        .withColumn("apt_age_minutes", (F.col("sched_dep") - F.col("apt_hour_start")).cast("long") / 60)
+        .withColumn("apt_age_minutes", age_minutes("apt_hour_start"))
     )
 
 
 def attach_latest_weather(departures: DataFrame, weather_spans: DataFrame) -> DataFrame:
     """Add the whole report that is valid at scheduled departure, and its age; see `validity_spans`."""
     matched = asof_join(departures, weather_spans, DATASET, "sched_dep", "obs_time")
-    return matched.withColumn("obs_age_minutes", (F.col("sched_dep") - F.col("obs_time")).cast("long") / 60)
+    return matched.withColumn("obs_age_minutes", age_minutes("obs_time"))
+
+
+def index_weather(weather: DataFrame, tolerance: timedelta = WEATHER_TOLERANCE) -> DataFrame:
+    """The cleaned reports that a departure can match, each with the span in which it is valid."""
+    reports = weather.drop("position").withColumnRenamed(CARRIED, WEATHER_PREFIX + CARRIED)
+    return validity_spans(reports, DATASET, "obs_time", tolerance)
+
+
+def select_merged_columns(matched: DataFrame) -> DataFrame:
+    """A row's identity and those of the 59 columns that were loaded, then any unknown columns of the three sources.
+
+    Those of the airport hours get their prefix, and the others theirs only where a name is taken.
+    """
+    packed = {CARRIED: FLIGHT_PREFIX, HOUR_PREFIX + CARRIED: HOUR_PREFIX, WEATHER_PREFIX + CARRIED: WEATHER_PREFIX}
+    loaded = set(matched.columns)
+    merged = matched.select(*[name for name in [*MERGED.names, *packed] if name in loaded])
+    for struct, prefix in packed.items():
+        if struct in loaded:
+            merged = unpack(merged, prefix, struct, always_prefix=prefix == HOUR_PREFIX)
+    return merged
 
 
 def merge_sources(
     departures: DataFrame, hours: DataFrame, weather: DataFrame, tolerance: timedelta = WEATHER_TOLERANCE
 ) -> DataFrame:
     """The merged table from cleaned departures, hours and weather: a row's identity and 59 columns."""
-    weather_spans = validity_spans(weather.drop("position"), DATASET, "obs_time", tolerance)
     with_hours = attach_previous_hour(departures, index_airport_hours(hours))
-    merged = attach_latest_weather(with_hours, weather_spans)
-    loaded = set(merged.columns)
-    return merged.select(*[name for name in MERGED.names if name in loaded])
+    return select_merged_columns(attach_latest_weather(with_hours, index_weather(weather, tolerance)))
+
+
+def merged_table(spark: SparkSession, output_dir: str, schema: StructType = MERGED) -> PartitionedTable:
+    """The table `merged` in the output folder of a merge."""
+    return PartitionedTable(spark, f"{output_dir}/merged", schema, DATASET)
 
 
 def with_analysis_columns(merged: DataFrame) -> DataFrame:
@@ -162,8 +230,9 @@ def full_analysis_view(
     in every job that takes it, `input_dir` is instead the output folder of a merge, whose table is read.
     """
     if from_merged:
-        stored = spark.read.schema(MERGED).parquet(f"{input_dir}/merged")
-        return with_analysis_columns(stored.where(scope.condition).select(*MERGED.names))
+        if not StoragePath(spark, f"{input_dir}/merged").exists():
+            raise FileNotFoundError(f"{input_dir} holds no merged table")
+        return with_analysis_columns(merged_table(spark, input_dir).read(scope.folders()).select(*MERGED.names))
 
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     raw_hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet")
@@ -182,6 +251,7 @@ def analysis_view(spark: SparkSession, input_dir: str, scope: Scope = ALL, from_
     return view.select(*DATASET, "src_seq", *[name for name in view.columns if name not in MERGED.names])
 
 
+@removing_intermediates()
 def merge_departures(
     spark: SparkSession,
     input_dir: str,
@@ -189,50 +259,101 @@ def merge_departures(
     scope: Scope = ALL,
     strict: bool = False,
     tolerance: timedelta = WEATHER_TOLERANCE,
+    keep_unknown: bool = False,
 ) -> DataFrame:
     """Attach the previous airport hour and the latest weather report within `tolerance` to every departure.
 
     Goes from the raw tables straight to `merged`; `raw_to_merged_run` gives the same rows but also stores
     and audits every stage. With `strict`, absent sources, null times or repeated hours stop it unwritten.
+    With `keep_unknown`, source columns that no drop list names follow the 59, unless they are wholly null.
     """
     output_dir = output_dir or scratch_folder(spark, "merge_departures")
-    flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
-    raw_hours = spark.read.schema(AIRPORT_HOURS).parquet(f"{input_dir}/airport_hours.parquet")
-    observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
+    flights = read_source(spark, f"{input_dir}/flights.parquet", FLIGHTS, keep_unknown)
+    raw_hours = read_source(spark, f"{input_dir}/airport_hours.parquet", AIRPORT_HOURS, keep_unknown)
+    observations = read_source(spark, f"{input_dir}/weather_obs.parquet", WEATHER_OBS, keep_unknown)
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
 
-    completed = with_scheduled_departure(keep_completed(assign_to_airports(flights, stations, scope)))
-    hours = with_hour_start(keep_hour_columns(raw_hours)).where(scope.condition)
-    weather = fill_weather_gaps(decode_reports(keep_hourly_reports(observations, stations, scope)))
-    gate = check_merge_keys(completed, hours, weather, strict)
-    departures = select_departures(flights, stations, scope)
-    return store_merge(departures, hours, weather, gate, output_dir, scope, tolerance)
+    audit_dir = f"{output_dir}/audits/{scope.name}/merge_departures"
+    assigned = drop_empty_unknown(assign_to_airports(flights, stations, scope), f"{audit_dir}/flights")
+    hours = drop_empty_unknown(keep_hour_columns(raw_hours).where(scope.condition), f"{audit_dir}/airport_hours")
+    reports = drop_empty_unknown(keep_hourly_reports(observations, stations, scope), f"{audit_dir}/weather")
+    completed = with_scheduled_departure(keep_completed(assigned))
+    weather = partial(fill_weather_gaps, decode_reports(reports))
+    return store_merge(completed, with_hour_start(hours), weather, output_dir, scope, strict, tolerance)
+
 
+def _is_departure() -> Column:
+    return (F.col("origin") == F.col("ds_airport")) & F.isnotnull("sched_dep")
 
+
+@removing_intermediates()
 def store_merge(
-    departures: DataFrame,
+    flights: DataFrame,
     hours: DataFrame,
-    weather: DataFrame,
-    gate: DataFrame,
+    load_weather: Callable[[], DataFrame],
     output_dir: str,
-    scope: Scope,
-    tolerance: timedelta,
+    scope: Scope = ALL,
+    strict: bool = False,
+    tolerance: timedelta = WEATHER_TOLERANCE,
 ) -> DataFrame:
-    """Replace the scope's airport-years in `merged` and return them. The gate, matches and ages go under `audits`."""
-    spark, path = departures.sparkSession, f"{output_dir}/merged"
-    rows = merge_sources(departures, hours, weather, tolerance).hint("rebalance", *DATASET)
-    replace_partitions(rows.sortWithinPartitions(*DATASET, "sched_dep", "src_seq"), path, DATASET, scope.folders())
+    """Gate and merge cleaned sources, replace the scope's airport-years in `merged`, and return them.
 
-    merged = spark.read.schema(MERGED).parquet(path).where(scope.condition).select(*MERGED.names)
+    The gate, the matches and their ages go under `audits`. The flights are scanned once for all of that,
+    while `load_weather` runs. The scan keeps each departure, and of any other flight only what the gate counts.
+    """
+    spark, audit_dir = flights.sparkSession, f"{output_dir}/audits/{scope.name}/merge_departures"
+    require_keys(flights, "flights")
+    departure = F.when(_is_departure(), F.struct(*flights.drop(*DATASET, "position").columns))
+    marks = {"is_untimed": F.isnull("sched_dep"), "is_departure": _is_departure(), "departure": departure}
+    with computed_once(flights.withColumns(marks).select(*DATASET, *marks)) as scanned:
+        steps = [lambda: checkpoint(tally_flights(scanned)), load_weather]
+        tally, weather = run_concurrently(spark, lambda step: step(), steps)
+        gate = judge_sources(tally, hours, weather, strict)
+
+        def store_rows() -> DataFrame:
+            departures = scanned.where("is_departure").select(*DATASET, "departure.*")
+            rows = merge_sources(departures, hours, weather, tolerance).hint("rebalance", *DATASET)
+            rows = rows.sortWithinPartitions(*DATASET, *MERGED_ORDER)
+            stored = replace_partitions(rows, f"{output_dir}/merged", DATASET, scope.folders())
+            return stored.select(*map(quoted, rows.columns))
+
+        steps = [store_rows, lambda: gate.write.mode("overwrite").parquet(f"{audit_dir}/keys")]
+        stored, _ = run_concurrently(spark, lambda step: step(), steps)
+
+    expected = tally.select(*DATASET, "departure_rows").where(F.col("departure_rows") > 0)
+    audit_stored_merge(expected, stored.select(*MERGED.names), audit_dir, tolerance)
+    return stored
+
+
+def audit_stored_merge(
+    expected: DataFrame, merged: DataFrame, audit_dir: str, tolerance: timedelta = WEATHER_TOLERANCE
+) -> None:
+    """Write `matches`, which is `check_merged`, and `match_ages`, the summary statistics of both ages."""
     quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     audits = {
-        "keys": lambda: gate,
-        "matches": lambda: check_merged(departures, merged, tolerance),
+        "matches": lambda: check_merged(expected, merged, tolerance),
         "match_ages": lambda: describe(count_values(merged, DATASET, MATCH_AGES), [*DATASET, "measure"], quartiles),
     }
-    audit_dir = f"{output_dir}/audits/{scope.name}/merge_departures"
-    run_concurrently(spark, lambda name: audits[name]().write.mode("overwrite").parquet(f"{audit_dir}/{name}"), audits)
-    return merged
+
+    def write(name: str) -> None:
+        audits[name]().write.mode("overwrite").parquet(f"{audit_dir}/{name}")
+
+    run_concurrently(merged.sparkSession, write, audits)
+
+
+def require_keys(cleaned: DataFrame, source: str) -> None:
+    """Refuse a cleaned table that lacks a column which the merge joins on."""
+    if absent := [key for key in [*DATASET, *MERGE_KEYS[source]] if key not in cleaned.columns]:
+        raise ValueError(f"The cleaned {source} table lacks the key columns {', '.join(absent)}")
+
+
+def tally_flights(marked: DataFrame) -> DataFrame:
+    """Per airport-year, all that the gate and the audit need to know of the flights."""
+    return marked.groupBy(*DATASET).agg(
+        F.count("*").alias("flight_rows"),
+        F.count_if("is_untimed").alias("null_flight_times"),
+        F.count_if("is_departure").alias("departure_rows"),
+    )
 
 
 def check_merge_keys(flights: DataFrame, hours: DataFrame, weather: DataFrame, strict: bool = False) -> DataFrame:
@@ -240,14 +361,15 @@ def check_merge_keys(flights: DataFrame, hours: DataFrame, weather: DataFrame, s
 
     An absent key column is always an error. With `strict`, so is any verdict but 'ok'.
     """
-    required = {
-        "flights": (flights, ["sched_dep", "flight_date", "origin", "dest"]),
-        "airport hours": (hours, ["hour_start", "airport", "report_date", "report_hour"]),
-        "weather": (weather, ["obs_time"]),
-    }
-    for source, (table, keys) in required.items():
-        if absent := [key for key in [*DATASET, *keys] if key not in table.columns]:
-            raise ValueError(f"The cleaned {source} table lacks the key columns {', '.join(absent)}")
+    require_keys(flights, "flights")
+    marked = flights.withColumns({"is_untimed": F.isnull("sched_dep"), "is_departure": _is_departure()})
+    return judge_sources(tally_flights(marked), hours, weather, strict)
+
+
+def judge_sources(flight_counts: DataFrame, hours: DataFrame, weather: DataFrame, strict: bool) -> DataFrame:
+    """`check_merge_keys` with the flights already tallied."""
+    require_keys(hours, "airport hours")
+    require_keys(weather, "weather")
 
     def count_times(table: DataFrame, name: str, time: str, *other_keys: str) -> DataFrame:
         count = F.col("count")
@@ -258,9 +380,6 @@ def check_merge_keys(flights: DataFrame, hours: DataFrame, weather: DataFrame, s
             F.sum(F.when(F.isnotnull(time) & (count > 1), count)).alias(f"repeated_{name}_rows"),
         )
 
-    flight_counts = flights.groupBy(*DATASET).agg(
-        F.count("*").alias("flight_rows"), F.count_if(F.isnull("sched_dep")).alias("null_flight_times")
-    )
     sizes = ["flight_rows", "hour_rows", "weather_rows"]
     null_times = ["null_flight_times", "null_hour_times", "null_weather_times"]
     verdict = (
@@ -297,9 +416,11 @@ def merge_key_gate(spark: SparkSession, input_dir: str, scope: Scope = ALL, stri
     )
 
 
-def check_merged(departures: DataFrame, merged: DataFrame, tolerance: timedelta = WEATHER_TOLERANCE) -> DataFrame:
-    """Per airport-year: rows before and after merging, missing, wrong, future and stale matches, and repeated keys."""
-    expected = departures.groupBy(*DATASET).agg(F.count("*").alias("departure_rows"))
+def check_merged(expected: DataFrame, merged: DataFrame, tolerance: timedelta = WEATHER_TOLERANCE) -> DataFrame:
+    """Per airport-year: rows before and after merging, missing, wrong, future and stale matches, and repeated keys.
+
+    `expected` gives the `departure_rows` that went into the merge.
+    """
     findings = {
         "no_hour": F.isnull("apt_hour_start"),
         "wrong_hour": F.col("apt_hour_start") != F.col("lookup_hour"),
@@ -331,8 +452,8 @@ def audit_merged(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> Dat
     """Prove that merging kept every departure and matched nothing from the future, and count what went unmatched."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    departures = select_departures(flights, stations, scope)
-    return check_merged(departures, full_analysis_view(spark, input_dir, scope, weather_columns=[]))
+    expected = select_departures(flights, stations, scope).groupBy(*DATASET).agg(F.count("*").alias("departure_rows"))
+    return check_merged(expected, full_analysis_view(spark, input_dir, scope, weather_columns=[]))
 
 
 def weather_leakage_audit(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
@@ -386,16 +507,6 @@ def validate_sources(spark: SparkSession, input_dir: str) -> None:
         raise ValueError("; ".join(problems))
 
 
-def run_merge(spark: SparkSession, output_dir: str, scope: Scope, strict: bool, tolerance: timedelta) -> None:
-    """Write and audit `merged` from the stored cleaned tables."""
-    flights = spark.read.schema(CLEANED_FLIGHTS).parquet(f"{output_dir}/cleaned/flights").where(scope.condition)
-    hours = spark.read.schema(CLEANED_HOURS).parquet(f"{output_dir}/cleaned/airport_hours").where(scope.condition)
-    weather = spark.read.schema(CLEANED_WEATHER).parquet(f"{output_dir}/cleaned/weather").where(scope.condition)
-    departures = flights.where((F.col("origin") == F.col("ds_airport")) & F.isnotnull("sched_dep"))
-    gate = check_merge_keys(flights, hours, weather, strict)
-    store_merge(departures, hours, weather, gate, output_dir, scope, tolerance)
-
-
 def run_stages(
     spark: SparkSession,
     input_dir: str,
@@ -405,6 +516,7 @@ def run_stages(
     run_id: str = "initial",
     strict: bool = False,
     tolerance: timedelta = WEATHER_TOLERANCE,
+    keep_unknown: bool = False,
 ) -> list[str]:
     """Run the unfinished stages up to the phase `stop_after`, and return the names of those that ran.
 
@@ -413,31 +525,31 @@ def run_stages(
     cut short and never reads half of one. A new `run_id` starts over, as after new raw data.
     """
     validate_sources(spark, input_dir)
-    processed = f"{output_dir}/processed"
+
+    def read(table: str) -> DataFrame:
+        return read_stage(spark, f"{output_dir}/{table}", STAGE_TABLES[table], scope, keep_unknown)
+
+    def clean(run_cleaning: Callable, table: str, source: str, declared: StructType) -> None:
+        processed, found = read(table), spark.read.parquet(f"{input_dir}/{source}.parquet").columns
+        if keep_unknown:
+            found = [*[name for name in found if name in declared.names], *carried_names(processed)]
+        run_cleaning(processed, found, output_dir, scope)
+
+    def run_merge() -> None:
+        flights, hours = read("cleaned/flights"), read("cleaned/airport_hours")
+        store_merge(flights, hours, partial(read, "cleaned/weather"), output_dir, scope, strict, tolerance)
+
     phases = {
         "process": {
-            "process_flights": lambda: process_flights(spark, input_dir, output_dir, scope),
-            "process_airport_hours": lambda: process_airport_hours(spark, input_dir, output_dir, scope),
-            "process_weather": lambda: process_weather(spark, input_dir, output_dir, scope),
+            job.__name__: partial(job, spark, input_dir, output_dir, scope, keep_unknown)
+            for job in [process_flights, process_airport_hours, process_weather]
         },
         "clean": {
-            "clean_flights": lambda: run_flight_cleaning(
-                spark.read.schema(PROCESSED_FLIGHTS).parquet(f"{processed}/flights"),
-                spark.read.parquet(f"{input_dir}/flights.parquet").columns,
-                output_dir,
-                scope,
-            ),
-            "clean_airport_hours": lambda: run_hour_cleaning(
-                spark.read.schema(PROCESSED_HOURS).parquet(f"{processed}/airport_hours"), output_dir, scope
-            ),
-            "clean_weather": lambda: run_weather_cleaning(
-                spark.read.schema(PROCESSED_WEATHER).parquet(f"{processed}/weather"),
-                spark.read.parquet(f"{input_dir}/weather_obs.parquet").columns,
-                output_dir,
-                scope,
-            ),
+            "clean_flights": lambda: clean(run_flight_cleaning, "processed/flights", "flights", FLIGHTS),
+            "clean_airport_hours": lambda: run_hour_cleaning(read("processed/airport_hours"), output_dir, scope),
+            "clean_weather": lambda: clean(run_weather_cleaning, "processed/weather", "weather_obs", WEATHER_OBS),
         },
-        "merge": {"merge_departures": lambda: run_merge(spark, output_dir, scope, strict, tolerance)},
+        "merge": {"merge_departures": run_merge},
     }
     stages = {name: stage for phase in phases.values() for name, stage in phase.items()}
     markers = {name: StoragePath(spark, f"{output_dir}/finished/{run_id}/{scope.name}/{name}") for name in stages}
@@ -463,31 +575,36 @@ def raw_to_merged_run(
     run_id: str = "initial",
     strict: bool = False,
     tolerance: timedelta = WEATHER_TOLERANCE,
+    keep_unknown: bool = False,
 ) -> DataFrame:
     """Process, clean and merge all sources, storing and auditing each stage, and return a manifest of what is stored.
 
     The run stops after cleaning and takes up the merge as a restart, from nothing but the stored
     tables and markers. Calling it again on the same folder resumes wherever it was cut short.
+    With `keep_unknown`, source columns that no drop list names pass through every stage unchanged.
     """
     output_dir = output_dir or scratch_folder(spark, "raw_to_merged_run")
-    run_stages(spark, input_dir, output_dir, scope, "clean", run_id)
-    run_stages(spark, input_dir, output_dir, scope, "merge", run_id, strict, tolerance)
+    for phase in ["clean", "merge"]:
+        run_stages(spark, input_dir, output_dir, scope, phase, run_id, strict, tolerance, keep_unknown)
 
-    flights = spark.read.schema(CLEANED_FLIGHTS).parquet(f"{output_dir}/cleaned/flights")
-    hours = spark.read.schema(CLEANED_HOURS).parquet(f"{output_dir}/cleaned/airport_hours")
-    weather = spark.read.schema(CLEANED_WEATHER).parquet(f"{output_dir}/cleaned/weather")
-    merged = spark.read.schema(MERGED).parquet(f"{output_dir}/merged")
+    sizes = {"cleaned/flights": "flight_rows", "cleaned/airport_hours": "hour_rows", "cleaned/weather": "weather_rows"}
+    counts = [F.sum(F.when(F.col("table_name") == table, F.col("n_rows"))).alias(name) for table, name in sizes.items()]
+    cleaned = stored_datasets(spark, output_dir, scope).where(F.col("table_name").isin(*sizes))
+    merged = merged_table(spark, output_dir).read(scope.folders())
     matches = merged.groupBy(*DATASET).agg(
         F.count("*").alias("merged_rows"),
         F.count("apt_hour_start").alias("with_hour"),
         F.count("obs_time").alias("with_weather"),
     )
-    return (
-        flights.groupBy(*DATASET)
-        .agg(F.count("*").alias("flight_rows"))
-        .join(hours.groupBy(*DATASET).agg(F.count("*").alias("hour_rows")), DATASET, "full")
-        .join(weather.groupBy(*DATASET).agg(F.count("*").alias("weather_rows")), DATASET, "full")
-        .join(matches, DATASET, "left")
-        .where(scope.condition)
-        .fillna(0)
-    )
+    return cleaned.groupBy(*DATASET).agg(*counts).join(matches, DATASET, "left").fillna(0)
+
+
+def stored_datasets(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:
+    """List the airport-years in each stage's table of an output folder, with their rows, from the manifests alone."""
+    manifests = [
+        PartitionedTable(spark, f"{input_dir}/{table}", schema, DATASET)
+        .manifest()
+        .select(F.lit(table).alias("table_name"), *DATASET, "n_rows")
+        for table, schema in STAGE_TABLES.items()
+    ]
+    return reduce(DataFrame.unionByName, manifests).where(scope.condition)

@@ -338,6 +338,7 @@ FROM (SELECT ds_airport, ds_year, gap_seconds, count(*) AS n_gaps FROM gaps WHER
 QUALIFY position <= 10"""
 
 MERGE_DEPARTURES = f"WITH {MERGED_CTE} SELECT * FROM merged"
+MERGE_FROM_LOOKUPS = MERGE_DEPARTURES
 
 ANALYSIS_VIEW = f"""
 WITH {MERGED_CTE}
@@ -400,8 +401,7 @@ SELECT ds_airport, ds_year, measure, count(obs_seq) AS n_matched, count(*) FILTE
 FROM (SELECT *, unnest({WEATHER_MEASURES}) AS measure FROM departures LEFT JOIN weather_matches USING (src_seq))
 LEFT JOIN provenance USING (obs_seq, measure) GROUP BY ALL"""
 
-UPSERT_AIRPORT_HOURS = f"""
-WITH {HOURS_CTE}, {PAGES_CTE},
+_VERSIONS_CTE = f"""{PAGES_CTE},
 stored AS (
     SELECT ds_airport AS airport, report_date, report_hour, {", ".join(HOUR_FIGURES)}
     FROM cleaned_hours WHERE hour_start IS NOT NULL
@@ -412,11 +412,31 @@ incoming AS (
     FROM page_hours JOIN report_pages USING (file_path) WHERE report_hour IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY airport, report_date, report_hour
                                ORDER BY saved_at DESC, file_path DESC, row_no DESC) = 1
-)
+)"""
+UPSERT_AIRPORT_HOURS = f"""
+WITH {HOURS_CTE}, {_VERSIONS_CTE}
 SELECT incoming.*, CASE WHEN stored.airport IS NULL THEN 'inserted' ELSE 'updated' END AS action
 FROM incoming LEFT JOIN stored USING (airport, report_date, report_hour)
 UNION ALL SELECT *, NULL, 'kept' FROM stored ANTI JOIN incoming USING (airport, report_date, report_hour)"""
 
+_MATCHABLE = """(
+    SELECT *, year(report_date) AS report_year, report_date + to_hours(report_hour) AS hour_start FROM {0}
+    QUALIFY count(*) OVER (PARTITION BY airport, year(report_date), report_date + to_hours(report_hour)) = 1
+) AS {1} ON {1}.airport = ds_airport AND {1}.report_year = ds_year
+    AND {1}.hour_start = date_trunc('hour', sched_dep) - INTERVAL 1 HOUR"""
+REFRESH_MERGED_DEPARTURES = f"""
+WITH {FLIGHTS_CTE}, {HOURS_CTE}, {_VERSIONS_CTE},
+updated AS (
+    SELECT * EXCLUDE (file_path) FROM incoming
+    UNION ALL SELECT * FROM stored ANTI JOIN incoming USING (airport, report_date, report_hour)
+)
+SELECT ds_airport, ds_year, src_seq, sched_dep, {each("latest.{0} AS apt_{0}", ["hour_start", *HOUR_FIGURES])},
+       CASE WHEN initial.airport IS NULL AND latest.airport IS NOT NULL THEN 'gained'
+            WHEN initial.airport IS NOT NULL AND latest.airport IS NULL THEN 'lost'
+            WHEN {each("initial.{0} IS DISTINCT FROM latest.{0}", HOUR_FIGURES, " OR ")} THEN 'revised'
+            ELSE 'same' END AS match_change
+FROM departures LEFT JOIN {_MATCHABLE.format("stored", "initial")} LEFT JOIN {_MATCHABLE.format("updated", "latest")}"""
+
 BACKFILL_LATE_FLIGHTS = f"""
 WITH {FLIGHTS_CTE}
 SELECT ds_airport, ds_year, count(*) FILTER (NOT late) AS first_rows, count(*) FILTER (late) AS late_rows,

@@ -15,7 +15,7 @@ from gatelag.functions.scope import ALL, Scope
 from gatelag.operators.audits import compare_columns, count_infinite, count_missing, count_repeats, find_empty_columns
 from gatelag.operators.distributions import count_values, describe
 from gatelag.operators.ordering import check_source_order, interpolate, sort_into_blocks, with_position
-from gatelag.operators.partitions import replace_partitions
+from gatelag.operators.unknown_columns import CARRIED, drop_empty_unknown, read_source, store_stage
 from gatelag.schemas import (
     CLEANED_WEATHER,
     DATASET,
@@ -27,10 +27,11 @@ from gatelag.schemas import (
     WEATHER_MEASURES,
     WEATHER_OBS,
 )
-from gatelag.workspace import run_concurrently, scratch_folder
+from gatelag.workspace import removing_intermediates, run_concurrently, scratch_folder
 
 # Station details, daily and monthly values, remarks and the hourly fields that nothing uses.
 UNUSED_WEATHER_COLUMNS = [name for name in WEATHER_OBS.names if name not in [*PROCESSED_WEATHER.names, "station"]]
+WEATHER_PREFIX = "obs_"
 
 # How stations write a trace of precipitation, and the inches that stand for it.
 TRACE_TEXTS = ["T", "0.00T"]
@@ -119,31 +120,31 @@ def fill_weather_gaps(decoded: DataFrame, columns: Sequence[str] = WEATHER_COLUM
         length = F.sqrt(east * east + north * north)
         speed_per_length = F.when(length >= MIN_HEADING_LENGTH, F.col("wind_speed") / length)
         results |= {"wind_x": east * speed_per_length, "wind_y": north * speed_per_length}
-    needed = {*DATASET, "src_seq", "obs_time", *columns, *series}
+    kept = [*DATASET, "src_seq", "obs_time", *columns, *[CARRIED] * (CARRIED in decoded.columns)]
     return (
-        interpolate(decoded.select([name for name in decoded.columns if name in needed]), DATASET, series)
+        interpolate(decoded.select([name for name in decoded.columns if name in [*kept, *series]]), DATASET, series)
         .withColumns({name: snap_to_zero(value) for name, value in results.items()})
-        .select(*DATASET, "src_seq", "obs_time", *columns)
+        .select(*kept)
     )
 
 
 def process_weather(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, scope: Scope = ALL
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, scope: Scope = ALL, keep_unknown: bool = False
 ) -> DataFrame:
     """Assign raw weather observations to airports and keep only the hourly fields and the rows that have any.
 
     Writes `processed/weather`, where `src_seq` keeps the source order, replacing the
     airport-years of the scope. Under `audits` go the wholly null columns, the rows without an
-    hourly value and the stations without an airport.
+    hourly value and the stations without an airport. `keep_unknown` is as in `process_flights`.
     """
     output_dir = output_dir or scratch_folder(spark, "process_weather")
-    observations = spark.read.schema(WEATHER_OBS).parquet(f"{input_dir}/weather_obs.parquet")
+    observations = read_source(spark, f"{input_dir}/weather_obs.parquet", WEATHER_OBS, keep_unknown)
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
 
     listed = observations.join(stations.withColumnRenamed("airport", "ds_airport"), "station").where(scope.condition)
     unlisted = observations.where(Scope(years=scope.years).condition).join(stations, "station", "left_anti")
     audits = {
-        "empty_columns": find_empty_columns(listed, DATASET),
+        "empty_columns": find_empty_columns(listed.drop(CARRIED), DATASET),
         "empty_rows": listed.groupBy(*DATASET).agg(
             F.count("*").alias("n_rows"), F.count_if(F.coalesce(*HOURLY_FIELDS).isNull()).alias("no_hourly_value")
         ),
@@ -152,10 +153,9 @@ def process_weather(
     audit_dir = f"{output_dir}/audits/{scope.name}/process_weather"
     run_concurrently(spark, lambda name: audits[name].write.mode("overwrite").parquet(f"{audit_dir}/{name}"), audits)
 
+    reports = drop_empty_unknown(keep_hourly_reports(observations, stations, scope), audit_dir)
     path = f"{output_dir}/processed/weather"
-    reports = keep_hourly_reports(observations, stations, scope)
-    replace_partitions(reports.hint("rebalance", *DATASET), path, DATASET, scope.folders())
-    return spark.read.schema(PROCESSED_WEATHER).parquet(path).where(scope.condition).select(*PROCESSED_WEATHER.names)
+    return store_stage(reports.hint("rebalance", *DATASET), path, PROCESSED_WEATHER, scope, WEATHER_PREFIX)
 
 
 def clean_weather(spark: SparkSession, input_dir: str, output_dir: str | None = None, scope: Scope = ALL) -> DataFrame:
@@ -167,6 +167,7 @@ def clean_weather(spark: SparkSession, input_dir: str, output_dir: str | None =
     return run_weather_cleaning(keep_hourly_reports(observations, stations), stored_columns, output_dir, scope)
 
 
+@removing_intermediates()
 def run_weather_cleaning(processed: DataFrame, stored_columns: list[str], output_dir: str, scope: Scope) -> DataFrame:
     """Write `cleaned/weather` in position order from processed reports, audit the filled values and return them.
 
@@ -174,11 +175,10 @@ def run_weather_cleaning(processed: DataFrame, stored_columns: list[str], output
     names that the source files really hold. A derived column is missing if one of its sources is.
     """
     spark = processed.sparkSession
-    path = f"{output_dir}/cleaned/weather"
     filled = fill_weather_gaps(decode_reports(processed.where(scope.condition)))
     ordered = with_position(filled, DATASET, ["obs_time", "src_seq"]).sortWithinPartitions(*DATASET, "position")
-    replace_partitions(ordered, path, DATASET, scope.folders())
-    cleaned = spark.read.schema(CLEANED_WEATHER).parquet(path).where(scope.condition).select(*CLEANED_WEATHER.names)
+    stored = store_stage(ordered, f"{output_dir}/cleaned/weather", CLEANED_WEATHER, scope, WEATHER_PREFIX)
+    cleaned = stored.select(*CLEANED_WEATHER.names)
 
     expected = ["obs_time", *WEATHER_COLUMNS]
     found = [name for name in expected if set(SOURCE_FIELDS.get(name, [name])) <= set(stored_columns)]
@@ -194,7 +194,7 @@ def run_weather_cleaning(processed: DataFrame, stored_columns: list[str], output
     }
     audit_dir = f"{output_dir}/audits/{scope.name}/clean_weather"
     run_concurrently(spark, lambda name: audits[name].write.mode("overwrite").parquet(f"{audit_dir}/{name}"), audits)
-    return cleaned
+    return stored
 
 
 def weather_condition_flags(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:

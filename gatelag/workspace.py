@@ -1,16 +1,19 @@
 """How jobs use the cluster: its shared folder, its broadcast budget and its idle cores.
 
 Whatever a job keeps between steps goes to the folder named by `spark.checkpoint.dir`, which every
-executor reaches, so losing an executor loses no intermediate result.
+executor reaches, so losing an executor loses no intermediate result. `removing_intermediates` gives
+those results a lifetime.
 """
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_ACTIONS = 9
 
+# What `checkpoint` and `store_intermediate` have made within the innermost `removing_intermediates`.
+_intermediates: ContextVar[list["StoragePath"] | None] = ContextVar("intermediates", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may leave it unset, and gets a temporary one."""
@@ -37,10 +43,48 @@ def scratch_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{job}-{uuid4().hex}"
 
 
+@contextmanager
+def removing_intermediates() -> Iterator[None]:
+    """Remove, at the end of this block or decorated job, the checkpoints and intermediate tables made within it.
+
+    Nothing else is touched, and no output folder in particular. A DataFrame that is used afterwards must
+    therefore be read from an output, as those are which the storing jobs return.
+    """
+    made = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for path in made:
+            path._file_system.delete(path._path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, refusing to go on where a cluster has none."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if (made := _intermediates.get()) is not None:
+        made.append(StoragePath(df.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+    return stored
+
+
+def store_intermediate(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, which pays off for many rows of which each reader needs only a part."""
+    spark, path = df.sparkSession, scratch_folder(df.sparkSession, name)
+    df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
+    if (made := _intermediates.get()) is not None:
+        made.append(StoragePath(spark, path))
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """Let the actions within this block share one scan. Rows of a lost executor are computed again."""
+    try:
+        yield df.persist(StorageLevel.DISK_ONLY)
+    finally:
+        df.unpersist()
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -64,24 +108,13 @@ def spread_over_cores(documents: DataFrame) -> DataFrame:
 def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Call `action` on each item from its own thread, so that independent Spark jobs share the cluster.
 
-    The threads inherit the caller's job group and scheduler pool. Results come in the items' order.
+    The threads inherit the caller's job group, scheduler pool and lifetime. Results come in the items' order.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file that a scan has listed, with those of zero bytes, which reading it skips.
-
-    `DataFrame.inputFiles` would copy each path into Python. This hands Spark's own list straight back to it.
-    """
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).toDF("uri")
-
-
 class StoragePath:
     """A path on whichever file system Spark resolves it to, for the markers and folders that no writer makes."""
 
@@ -94,6 +127,11 @@ class StoragePath:
         """The path from the root of its file system, without scheme or host."""
         return self._file_system.makeQualified(self._path).toUri().getPath()
 
+    def store(self) -> tuple[str, str]:
+        """The scheme of the path's file system, and its host or bucket."""
+        uri = self._file_system.makeQualified(self._path).toUri()
+        return uri.getScheme(), uri.getAuthority() or ""
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -47,20 +47,34 @@ def test_interpolation_matches_pandas(spark, seed, block_rows):
     np.testing.assert_allclose(filled[columns].astype(float), expected, atol=1e-9)
 
 
-@pytest.mark.parametrize("seed", SEEDS)
-def test_positions_match_a_stable_sort(spark, many_blocks, seed):
+@pytest.mark.parametrize("seed, block_rows", [(1, 1), (2, 100), (3, 10**6)])
+def test_positions_match_a_stable_sort(spark, seed, block_rows):
     rows = random_rows(seed)
-    numbered = with_position(to_spark(spark, rows), ["group"], ["dense", "src_seq"]).orderBy("src_seq").toPandas()
+    numbered = with_position(to_spark(spark, rows), ["group"], ["dense", "src_seq"], block_rows)
+    numbered = numbered.orderBy("src_seq").toPandas()
     expected = rows.sort_values("dense", kind="stable").groupby("group").cumcount().sort_index() + 1
     assert list(numbered["position"]) == list(expected)
 
 
-def test_one_group_of_equal_keys_is_numbered_by_several_tasks(spark, many_blocks):
+def test_one_group_of_equal_keys_is_numbered_by_several_tasks(spark):
     copies = spark.range(2000).select(F.lit("hub").alias("group"), F.lit(0).alias("key"), "id")
-    tasks = with_position(copies, ["group"], ["key", "id"]).groupBy(F.spark_partition_id()).count().collect()
+    tasks = with_position(copies, ["group"], ["key", "id"], 500).groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < 800
 
 
+def test_numbering_computes_whole_rows_once_and_shuffles_them_once(spark, capsys):
+    computed = spark.sparkContext.accumulator(0)
+    payload = F.udf(lambda _: computed.add(1), "string", useArrow=False)
+    rows = spark.range(300).select((F.col("id") % 3).alias("group"), "id", payload("id").alias("payload"))
+    numbered = with_position(rows, ["group"], [-F.col("id")], 50)
+    assert [row.id for row in numbered.collect()] == [id for group in range(3) for id in range(297 + group, -1, -3)]
+    assert computed.value == 300
+
+    numbered.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
 @pytest.mark.parametrize("block_rows", [1, 2, 100])
 def test_source_order_is_checked_across_block_borders(spark, block_rows):
     series = {"sorted": [1, 1, 2, None], "border": [1, 3, 2, 4], "inside": [2, 1, 3, 4], "null": [None, 1], "one": [1]}
