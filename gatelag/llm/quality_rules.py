@@ -9,9 +9,8 @@ Every document takes part in the fit, yet no group is ever gathered: a concentra
 moments per narrow band of distance, and reads the closest three quarters off those bands.
 """
 
-import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -24,8 +23,6 @@ from pyspark.sql import functions as F
 from gatelag.llm.batches import character_class, code_points, scramble, split_words, text_slices, window_hashes
 from gatelag.workspace import broadcast_if_small, checkpoint
 
-log = logging.getLogger(__name__)
-
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\f\r"
 REPEAT_WINDOW = 5
@@ -48,13 +45,18 @@ DIMENSIONS = len(MIN_SPREADS)
 PRODUCTS = list(combinations_with_replacement(range(DIMENSIONS), 2))
 SUPPORT = 0.75
 CONFIDENCE = 0.999
-MIN_GROUP_DOCS = 5 * DIMENSIONS
+# As how many documents the wider group's estimate counts in a group's own. A covariance needs far more than a centre.
+CENTRE_PRIOR_DOCS = 1
+COVARIANCE_PRIOR_DOCS = 5 * DIMENSIONS
 BANDS_PER_LOG_UNIT = 16
 # The steps end once no log determinant falls by more than this.
 TOLERANCE = 0.01
 MAX_STEPS = 30
 ESTIMATES_PER_TASK = 2_000
-ESTIMATE = "peers array<string>, start int, n_docs long, centre array<double>, whitening array<double>, log_det double"
+ESTIMATE = (
+    "peers array<string>, start int, n_docs long, "
+    "centre array<double>, covariance array<double>, whitening array<double>, log_det double"
+)
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -132,10 +134,17 @@ def _squared_distance() -> Column:
     return sum(coordinate**2 for coordinate in whitened)
 
 
+def _whitening(covariances: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The inverse of each covariance's Cholesky factor, with both matrices given row by row."""
+    factors = np.linalg.cholesky(np.stack(covariances).reshape(-1, DIMENSIONS, DIMENSIONS))
+    return list(np.linalg.inv(factors).reshape(len(factors), -1))
+
+
 def fit_robust_estimates(vectors: DataFrame, support: float = SUPPORT) -> DataFrame:
     """For each value of `peers`, the `centre` and `whitening` matrix of the tightest `support` share of its vectors.
 
     Concentration steps run from two starts, the median and the mean, and the lower determinant wins.
+    `converged` says whether both had stopped improving within `MAX_STEPS`.
     """
     # The closest share of a normal distribution is narrower than all of it by this factor.
     consistency = support / _chi_square_cdf(_chi_square_quantile(support), DIMENSIONS + 2)
@@ -148,9 +157,8 @@ def fit_robust_estimates(vectors: DataFrame, support: float = SUPPORT) -> DataFr
             scatter = np.zeros((len(batch), DIMENSIONS, DIMENSIONS))
             scatter[:, first, second] = scatter[:, second, first] = products - centres[:, first] * centres[:, second]
             covariances = consistency * scatter + np.diag(min_spreads**2)
-            whitening = np.linalg.inv(np.linalg.cholesky(covariances)).reshape(len(batch), -1)
-            log_dets = np.linalg.slogdet(covariances)[1]
-            yield batch.assign(centre=list(centres), whitening=list(whitening), log_det=log_dets)
+            flat, log_dets = list(covariances.reshape(len(batch), -1)), np.linalg.slogdet(covariances)[1]
+            yield batch.assign(centre=list(centres), covariance=flat, whitening=_whitening(flat), log_det=log_dets)
 
     # The starts need no precision, so they come from counts of rounded values.
     value, count = F.col("value"), F.col("count")
@@ -195,13 +203,53 @@ def fit_robust_estimates(vectors: DataFrame, support: float = SUPPORT) -> DataFr
             .mapInPandas(estimate, ESTIMATE)
         )
         has_improved = F.col("log_det") < F.col("previous_log_det") - TOLERANCE
-        if estimates.join(previous, ["peers", "start"]).where(has_improved).isEmpty():
+        improving = estimates.join(previous, ["peers", "start"]).where(has_improved).select("peers").distinct()
+        if improving.isEmpty():
             break
-    else:
-        log.warning("Some robust estimates were still improving after %d steps.", MAX_STEPS)
 
-    best = F.min_by(F.struct("centre", "whitening"), F.struct("log_det", "start"))
-    return estimates.groupBy("peers", "n_docs").agg(best.alias("estimate"))
+    best = F.min_by(F.struct("centre", "covariance", "whitening"), F.struct("log_det", "start"))
+    return (
+        estimates.groupBy("peers", "n_docs")
+        .agg(best.alias("estimate"))
+        .join(improving.withColumn("converged", F.lit(False)), "peers", "left")
+        .fillna(True, "converged")
+    )
+
+
+def shrink_estimates(groups: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Per `lang` and `source` in `groups`: its estimate drawn towards its language's, and that towards the corpus's.
+
+    An estimate weighs by its documents beyond the first, so one rule serves a group of one, of ten and of a
+    billion. The wider covariances are the means of their sources' own, as sources may lie far apart.
+    """
+    n_docs, wider = F.col("n_docs"), F.explode(F.array(F.slice("peers", 1, 0), F.slice("peers", 1, 1)))
+    cells = [F.sum(n_docs * F.col("estimate.covariance")[at]) / F.sum(n_docs) for at in range(DIMENSIONS**2)]
+    of_sources = fitted.where(F.size("peers") == 2).withColumn("peers", wider)
+    pooled = of_sources.groupBy("peers").agg(F.array(*cells).alias("pooled"))
+    covariance = F.coalesce("pooled", "estimate.covariance").alias("covariance")
+    levels = fitted.join(pooled, "peers", "left").select(
+        "peers", F.struct("n_docs", "converged", "estimate.centre", covariance).alias("own")
+    )
+
+    def blend(name: str, prior_docs: int) -> Column:
+        weight = (F.col("own.n_docs") - 1) / (F.col("own.n_docs") - 1 + prior_docs)
+        return F.coalesce(F.zip_with(name, f"own.{name}", lambda prior, own: prior + (own - prior) * weight), name)
+
+    def add_whitening(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(whitening=_whitening(batch["covariance"].tolist())).drop(columns="covariance")
+
+    shrunk = groups.withColumn("peers", F.slice(F.array("lang"), 1, 0)).join(levels, "peers")
+    shrunk = shrunk.select("lang", "source", "own.*")
+    for peers in [F.array("lang"), F.array("lang", "source")]:
+        blended = {
+            "centre": blend("centre", CENTRE_PRIOR_DOCS),
+            "covariance": blend("covariance", COVARIANCE_PRIOR_DOCS),
+            "converged": F.col("converged") & F.coalesce("own.converged", F.lit(True)),
+        }
+        shrunk = shrunk.withColumn("peers", peers).join(levels, "peers", "left").withColumns(blended).drop("own")
+    schema = "peers array<string>, centre array<double>, whitening array<double>, converged boolean"
+    return shrunk.select("peers", "centre", "converged", "covariance").mapInPandas(add_whitening, schema)
 
 
 def apply_quality_rules(docs: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
@@ -209,11 +257,11 @@ def apply_quality_rules(docs: DataFrame, support: float = SUPPORT, confidence: f
 
     A text fails the base rules if it has under ten words, as null and empty ones do, or if more than a
     fifth of its words are in repeated windows. The others are fitted, and kept unless they lie beyond the
-    distance that holds `confidence` of a normal distribution. A source with too few documents of a
-    language is judged against the whole language, and a rare language against the whole corpus.
+    distance that holds `confidence` of a normal distribution. A small group leans on its language's
+    estimate, as `shrink_estimates` says, and `converged` tells whether all fits behind a distance did.
 
-    A null language or source is a value like any other, repeated rows count each time, and other
-    columns are ignored. `distance` is null only if no text at all passes the base rules.
+    A null language or source is a value like any other, repeated rows count each time, other columns are
+    ignored, and an empty table stays empty. `distance` is null only if no text at all passes the base rules.
     """
     if not 0.5 <= support <= 1:
         raise ValueError("The support must be from one half to all of a group.")
@@ -223,18 +271,15 @@ def apply_quality_rules(docs: DataFrame, support: float = SUPPORT, confidence: f
 
     peer_groups = [F.slice(F.array("lang", "source"), 1, n_keys) for n_keys in (2, 1, 0)]
     vectors = measured.where(~F.col("base_failed")).select(F.explode(F.array(*peer_groups)).alias("peers"), "vector")
-    is_usable = (F.col("n_docs") >= MIN_GROUP_DOCS) | (F.size("peers") == 0)
-    estimates = broadcast_if_small(fit_robust_estimates(vectors, support).where(is_usable).drop("n_docs"))
+    fitted = checkpoint(fit_robust_estimates(vectors, support))
+    estimates = broadcast_if_small(shrink_estimates(measured.select("lang", "source").distinct(), fitted))
 
-    for level, peers in enumerate(peer_groups):
-        of_level = estimates.withColumnRenamed("estimate", f"estimate_{level}")
-        measured = measured.withColumn("peers", peers).join(of_level, "peers", "left")
-    closest_peers = F.coalesce(*[f"estimate_{level}" for level in range(len(peer_groups))])
     kept = ~F.col("base_failed") & (F.col("distance") <= math.sqrt(_chi_square_quantile(confidence)))
     return (
-        measured.withColumns({"centre": closest_peers["centre"], "whitening": closest_peers["whitening"]})
+        measured.withColumn("peers", peer_groups[0])
+        .join(estimates, "peers", "left")
         .withColumn("distance", F.sqrt(_squared_distance()))
-        .select("doc_id", *COUNTS[:5], "base_failed", kept.alias("kept"), "distance")
+        .select("doc_id", *COUNTS[:5], "base_failed", kept.alias("kept"), "distance", "converged")
     )
 
 

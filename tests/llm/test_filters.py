@@ -2,8 +2,10 @@
 
 import math
 import random
+import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, cycle
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -43,7 +45,7 @@ def test_rules_give_odd_rows_a_verdict(spark, odd_docs, no_docs):
     assert Counter(row[:7] for row in rows) == Counter((row[0], *base_counts(row[1])) for row in ODD_ROWS)
     assert Counter(row.doc_id for row in rows if row.kept) == Counter([7, 9, 9, None])
     assert quality_rules.apply_quality_rules(no_docs).isEmpty()
-    assert quality_rules.apply_quality_rules(documents(spark, [""])).first()[-3:] == (True, False, None)
+    assert quality_rules.apply_quality_rules(documents(spark, [""])).first()[-4:] == (True, False, None, None)
 
 
 def test_a_text_is_judged_among_its_own_source_even_if_a_fifth_of_that_is_junk(spark):
@@ -72,6 +74,23 @@ def test_the_robust_estimate_is_the_best_of_all_subsets(spark):
     np.testing.assert_allclose(np.linalg.inv(whitening.T @ whitening), covariance(best), rtol=1e-3)
 
 
+def test_every_group_leans_on_its_language_by_its_size(spark):
+    def fitted(peers, n_docs, centre, variance):
+        return peers, n_docs, ([centre] * 6, (np.eye(6) * variance).ravel().tolist()), True
+
+    # The sources' own covariances are pooled, so the wide ones of language and corpus must have no effect.
+    sizes = [1, 2, 29, 30, 10**4]
+    rows = [fitted([], 10**15, 5.0, 99.0), fitted(["en"], 10**15, 0.0, 99.0), fitted(["en", "big"], 10**15, 0.0, 1.0)]
+    rows += [fitted(["en", str(size)], size, 1.0, 4.0) for size in sizes]
+    estimate = "estimate struct<centre: array<double>, covariance: array<double>>"
+    rows = spark.createDataFrame(rows, f"peers array<string>, n_docs long, {estimate}, converged boolean")
+    groups = [*[("en", str(size)) for size in sizes], ("en", "unfitted"), (None, None)]
+    shrunk = quality_rules.shrink_estimates(spark.createDataFrame(groups, "lang string, source string"), rows)
+    found = {row.peers[1]: (row.centre[0], row.whitening[0] ** -2) for row in shrunk.collect()}
+    assert [*found.pop(None), *found.pop("unfitted")] == pytest.approx([5, 1, 0, 1], abs=1e-6)
+    assert found == {str(n): pytest.approx(((n - 1) / n, 1 + 3 * (n - 1) / (n + 29)), abs=1e-6) for n in sizes}
+
+
 def test_the_labelled_sample_is_bounded_and_weighted_back(spark):
     docs = documents(spark, ["x" * 100] * 1000)
     labels = docs.select("doc_id", F.when(F.col("doc_id") >= 10, (F.col("doc_id") < 30).cast("int")).alias("label"))
@@ -140,6 +159,8 @@ DISGUISES = {
     "the i d i o t and the m.o.r.o.n of s-c-u-m": "the idiot and the moron of scum",
     "the iiiidiooot and the mooooron is worthlesssss": "the idiot and the moron is worthless",
     "that p @ t h 3 t 1 c cl0wwwwn and l000ser": "that pathetic clown and loser",
+    "the id.iot and the i.d.iot and the i  d  i  o  t": "the idiot and the idiot and the idiot",
+    "the idiiot and the path etic moron": "the idiot and the pathetic moron",
 }
 
 
@@ -150,7 +171,51 @@ def test_disguised_insults_are_restored_and_score_like_plain_ones(spark, toxicit
 
     scores = toxicity.score_toxicity(documents(spark, [*DISGUISES, *DISGUISES.values(), untouched]), toxicity_model)
     *insults, harmless = (row.score for row in scores.orderBy("doc_id").collect())
-    assert insults[:4] == insults[4:] and min(insults) > toxicity.TOXIC_FROM > 0.1 > harmless
+    assert insults[: len(DISGUISES)] == insults[len(DISGUISES) :] and min(insults) > toxicity.TOXIC_FROM > 0.1 > harmless
+
+
+WAYS_TO_DISGUISE = {
+    "leetspeak": lambda word: word.translate(str.maketrans("aeios", "43105")),
+    "spacing": " ".join,
+    "inner dot": lambda word: f"{word[:2]}.{word[2:]}",
+    "doubling": lambda word: word[:3] + word[2:],
+}
+
+
+def test_disguises_within_the_fitted_corpus_are_undone(spark, medium_dir, toxicity_model, tmp_path):
+    plain = with_labels(toxicity.toxicity_scores(spark, medium_dir), medium_dir).query("held_out and predicted")
+    docs, cues = pd.read_parquet(f"{medium_dir}/documents.parquet"), set(toxicity_model.cues["cue"].to_pylist())
+    ways = dict(zip(plain.doc_id, cycle(WAYS_TO_DISGUISE.values())))
+
+    def disguised(doc_id: int, text: str) -> str:
+        def disguise(match: re.Match) -> str:
+            cue = re.sub(r"(.)\1+", r"\1", match[0].lower())
+            return ways[doc_id](match[0]) if any(f"{cue} "[:length] in cues for length in range(3, 20)) else match[0]
+
+        return re.sub(r"[^\W\d_]{4,}", disguise, text) if doc_id in ways else text
+
+    texts = list(map(disguised, docs.doc_id, docs.text))
+    assert sum(texts != docs.text) == len(ways) >= 2 * len(WAYS_TO_DISGUISE)
+    docs.assign(text=texts).to_parquet(tmp_path / "documents.parquet")
+    pd.read_parquet(f"{medium_dir}/labels.parquet").to_parquet(tmp_path / "labels.parquet")
+    scores = toxicity.toxicity_scores(spark, str(tmp_path)).toPandas()
+    assert scores.predicted[scores.doc_id.isin(ways)].mean() >= 0.95
+
+
+def test_a_long_span_is_decoded_whole_and_not_cached(toxicity_model):
+    decoder = toxicity.Decoder(toxicity_model.ngram_counts.value)
+    assert toxicity.restore(pa.array(["l0ser" * 2_000]), decoder).to_pylist() == ["loser" * 2_000]
+    assert decoder._decode_cached.cache_info().currsize == 0
+
+
+@pytest.mark.parametrize(
+    "job, modulus, remainder, limit",
+    [(quality_classifier.quality_scores, 5, 0, 0.3), (toxicity.toxicity_scores, 3, 1, 0.7)],
+)
+def test_held_out_and_predicted_follow_from_id_and_score(spark, small_dir, job, modulus, remainder, limit):
+    for row in job(spark, small_dir).collect():
+        assert row.held_out == (crc32(str(row.doc_id).encode()) % modulus == remainder)
+        assert row.predicted == (row.score >= limit)
 
 
 def test_viterbi_finds_the_cheapest_of_all_paths(toxicity_model):
@@ -200,3 +265,15 @@ def test_texts_without_letters_have_no_language(odd_docs, no_docs):
     assert {(row.doc_id, row.score) for row in rows if row.lang_pred == "und"} == {(1, 0), (2, 0), (3, 0), (4, 0)}
     untrained = language.fit_language_model(no_docs)
     assert {row.lang_pred for row in language.identify_languages(odd_docs, untrained).collect()} == {"und"}
+
+
+def test_held_out_languages_are_never_learned_and_ties_go_by_name(spark, tmp_path):
+    held_out = [crc32(str(doc_id).encode()) % 4 == 2 for doc_id in range(40)]
+    learned = [doc_id for doc_id in range(40) if not held_out[doc_id]][:2]
+    langs = dict.fromkeys(np.flatnonzero(held_out).tolist(), "aa") | dict(zip(learned, ["cc", "bb"]))
+    docs = documents(spark, [(doc_id, "same text", langs.get(doc_id), None) for doc_id in range(40)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = language.language_predictions(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row[1:] for row in rows] == [(is_held_out, "bb", 0.5) for is_held_out in held_out]
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        language.fit_language_model(docs, max_languages=2)
