@@ -46,7 +46,7 @@ class Tally(NamedTuple):
 
 
 def pack_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per length bucket of 1, 2, 4 or more words: its terms in text order, packed, and the number of each one's text."""
+    """Per length bucket of 1, 2, 4 or more words: its packed terms in order, and the number of each one's text."""
     data, bounds = text_bytes(texts)
     # A zero before each text keeps terms apart, and eight at the end let a whole word be read anywhere.
     data = np.insert(TERM_BYTES[data], np.append(bounds[:-1], [len(data)] * 8), 0)

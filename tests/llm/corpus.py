@@ -53,7 +53,8 @@ def expected_run_summary(words: Sequence[str]) -> tuple:
     runs = plain_runs(words)
     dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
     longest = max(runs, key=lambda run: run[1], default=None)
-    texts = ["".join("%d,%d,%d\n" % run for run in runs), " ".join(w for at, w in enumerate(words) if at not in dropped)]
+    kept = [word for at, word in enumerate(words) if at not in dropped]
+    texts = ["".join("%d,%d,%d\n" % run for run in runs), " ".join(kept)]
     figures = [*longest, 1000 * longest[1] // longest[2]] if runs else [None] * 4
     return len(runs), *figures, *[sha256(text.encode()).hexdigest() for text in texts]
 

@@ -171,7 +171,8 @@ def test_disguised_insults_are_restored_and_score_like_plain_ones(spark, toxicit
 
     scores = toxicity.score_toxicity(documents(spark, [*DISGUISES, *DISGUISES.values(), untouched]), toxicity_model)
     *insults, harmless = (row.score for row in scores.orderBy("doc_id").collect())
-    assert insults[: len(DISGUISES)] == insults[len(DISGUISES) :] and min(insults) > toxicity.TOXIC_FROM > 0.1 > harmless
+    assert insults[: len(DISGUISES)] == insults[len(DISGUISES) :]
+    assert min(insults) > toxicity.TOXIC_FROM > 0.1 > harmless
 
 
 WAYS_TO_DISGUISE = {
