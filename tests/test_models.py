@@ -191,6 +191,13 @@ def test_tuning_prefers_the_setting_that_learns_and_hands_it_on(spark, medium_vi
     assert sum("weightCol" in changes for changes in used) == (winners.class_weighting == "balanced").sum()
 
 
+def test_tuning_never_prefers_a_fit_that_did_not_converge(spark, merged_dir):
+    settings = [{"regParam": 0.01, "maxIter": 2}, {"regParam": 10.0}]
+    grid = {"logistic_regression": settings}
+    table = selection.tune_delay_models(spark, merged_dir, None, True, ["m1"], n_folds=1, grid=grid).toPandas()
+    assert not table.converged[table.mean_auc.idxmax()] and list(table.converged[table.selected]) == [True]
+
+
 def test_shared_and_airport_models_both_learn(spark, medium_view, tmp_path):
     # The hub never has a delay before the test period, so it can have no model of its own.
     punctual_hub = (F.col("ds_airport") == "XQZ") & (F.year("sched_dep") < 2024)
