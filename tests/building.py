@@ -100,7 +100,7 @@ def write_files(root, texts: dict[str, str]) -> str:
 
 def data_files(folder) -> set[str]:
     """The data files below a folder. Spark names every file anew, so equal names mean untouched files."""
-    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*") if "_manifest" not in path.parts}
 
 
 def tuples(df, *columns) -> list[tuple]:
