@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gatelag.models.datasets import FIRST_TEST_YEAR, cut_dataset, derive_features
 from gatelag.models.training import score_with_saved_model, train_and_save
 from gatelag.operators.ordering import validity_spans
-from gatelag.operators.partitions import merge_into_table, touched_partitions
+from gatelag.operators.partitions import PartitionedTable, merge_into_table, touched_partitions
 from gatelag.plans.airport_hours import keep_hour_columns, with_hour_start
 from gatelag.plans.flights import select_departures
 from gatelag.plans.merge import (
@@ -23,12 +23,14 @@ from gatelag.plans.merge import (
 from gatelag.plans.weather import decode_reports, fill_weather_gaps, keep_hourly_reports
 from gatelag.schemas import AIRPORT_HOURS, DATASET, FLIGHTS, STATIONS, WEATHER_OBS
 from gatelag.streaming import FILES_PER_BATCH
-from gatelag.workspace import StoragePath, checkpoint, scratch_folder
+from gatelag.workspace import StoragePath, checkpoint, removing_intermediates, scratch_folder
 
 WEATHER_MATCHES = (
     "ds_airport string, ds_year int, src_seq long, sched_dep timestamp_ntz, "
     "obs_seq long, obs_time timestamp_ntz, obs_age_minutes double"
 )
+# The weather stream keeps this many partitions per week, however many airports there are. It is part of the layout.
+AIRPORT_SHARDS = 4
 WARNINGS = "ds_airport string, src_seq long, sched_dep timestamp_ntz, probability double, warned boolean"
 
 
@@ -70,9 +72,9 @@ def stream_departure_weather(
     """Match streaming departures with the latest earlier report of a weather stream, and revise matches later.
 
     A stream-stream join can neither pick the latest report nor take a match back. So the tables
-    `reports` and `matches` are kept by airport and week. A batch matches its own departures with the
-    stored reports, and its own reports with the stored departures, and rewrites only the weeks in which
-    a row is new or improved. The result is the same in any order of arrival.
+    `reports` and `matches` are kept by week and shard of airports. A batch matches its own departures with
+    the stored reports, and its own reports with the stored departures, and rewrites only the partitions in
+    which a row is new or improved. The result is the same in any order of arrival.
     """
     root = f"{output_dir or scratch_folder(spark, 'stream_departure_weather')}/streams/departure_weather"
     flights = (
@@ -87,9 +89,9 @@ def stream_departure_weather(
     )
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
 
-    week = ["ds_airport", "week"]
+    week, shard = ["week", "shard"], F.pmod(F.hash("ds_airport"), F.lit(AIRPORT_SHARDS)).alias("shard")
     departures = select_departures(flights, stations).select(
-        *DATASET, "src_seq", "sched_dep", F.trunc("sched_dep", "week").alias("week")
+        *DATASET, "src_seq", "sched_dep", F.trunc("sched_dep", "week").alias("week"), shard
     )
     # A report late on a Sunday can also serve the first departures of the next week.
     last_use = F.col("obs_time") + WEATHER_TOLERANCE
@@ -98,7 +100,7 @@ def stream_departure_weather(
         decode_reports(keep_hourly_reports(observations, stations))
         .where(F.isnotnull("obs_time"))
         .withColumns({"obs_seq": F.col("src_seq"), "week": F.explode(served_weeks)})
-        .select(*DATASET, "src_seq", "obs_seq", "obs_time", "week")
+        .select(*DATASET, "src_seq", "obs_seq", "obs_time", "week", shard)
     )
     recency = F.struct("obs_time", "obs_seq")
 
@@ -106,16 +108,17 @@ def stream_departure_weather(
         best = F.max(F.struct("obs_time", "obs_seq", "obs_age_minutes")).alias("best")
         return stored.unionByName(changed).groupBy(departures.columns).agg(best).select(*departures.columns, "best.*")
 
+    @removing_intermediates()
     def update_matches(batch: DataFrame, _batch_id: int) -> None:
         batch = checkpoint(batch)
         new_reports = batch.where(F.isnotnull("obs_time")).select(reports.columns)
         new_departures = batch.where(F.isnotnull("sched_dep")).select(departures.columns)
         merge_into_table(new_reports, f"{root}/reports", week, lambda stored, new: stored.unionByName(new).distinct())
 
-        stored_reports = spark.read.schema(reports.schema).parquet(f"{root}/reports")
+        stored_reports = PartitionedTable(spark, f"{root}/reports", reports.schema, week).read()
         nearby_reports = stored_reports.where(touched_partitions(new_departures, week))
         known_spans, new_spans = (
-            validity_spans(rows.drop("week"), DATASET, "obs_time", WEATHER_TOLERANCE)
+            validity_spans(rows.drop(*week), DATASET, "obs_time", WEATHER_TOLERANCE)
             for rows in (nearby_reports, new_reports)
         )
         added = attach_latest_weather(new_departures, known_spans)

@@ -15,7 +15,14 @@ from gatelag.plans.weather import decode_reports, keep_hourly_reports
 from gatelag.schemas import FLIGHT_KEY, FLIGHTS, HOURLY_FIELDS, REPORT_PAGES, STATIONS, WEATHER_FLAGS, WEATHER_OBS
 from gatelag.sources.report_pages import FAILURE_COLUMNS, HOUR_ROW_COLUMNS, explode_hours, read_reports
 from gatelag.streaming import FILES_PER_BATCH
-from gatelag.workspace import StoragePath, checkpoint, run_concurrently, scratch_folder, spread_over_cores
+from gatelag.workspace import (
+    StoragePath,
+    checkpoint,
+    removing_intermediates,
+    run_concurrently,
+    scratch_folder,
+    spread_over_cores,
+)
 
 PAGE_TOTALS = (
     "file_path string, saved_at timestamp_ntz, airport string, report_date date, "
@@ -40,6 +47,7 @@ def stream_report_pages(
     root = f"{output_dir or scratch_folder(spark, 'stream_report_pages')}/streams/report_pages"
     pages = spark.readStream.schema(REPORT_PAGES).option("maxFilesPerTrigger", files_per_batch)
 
+    @removing_intermediates()
     def ingest(batch: DataFrame, batch_id: int) -> None:
         reports = checkpoint(read_reports(spread_over_cores(batch)))
         hours = explode_hours(reports)
@@ -106,6 +114,7 @@ def stream_daily_delays(
         current = [F.max_by(name, "n_flights").alias(name) for name in ["n_flights", "dep_rate", "arr_rate"]]
         return stored.unionByName(changed).groupBy("ds_airport", "dep_day", "dep_month").agg(*current)
 
+    @removing_intermediates()
     def store_changed_days(batch: DataFrame, _batch_id: int) -> None:
         merge_into_table(checkpoint(batch), f"{root}/days", ["dep_month"], keep_current)
 
@@ -218,6 +227,7 @@ def stream_repeated_flight_keys(
             )
         )
 
+    @removing_intermediates()
     def update_repeats(batch: DataFrame, batch_id: int) -> None:
         counts = checkpoint(
             batch.groupBy(*partition, *FLIGHT_KEY)

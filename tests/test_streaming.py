@@ -91,7 +91,17 @@ def test_a_one_row_batch_rewrites_only_the_week_that_it_changes(spark, tmp_path)
 
     assert tuples(matches, "src_seq", "obs_seq") == [(1, 2), (2, None), (3, None)]
     assert versions[0] == versions[1]
-    assert {file.rpartition("/")[0] for file in versions[1] ^ versions[2]} == {"ds_airport=AAA/week=2023-05-01"}
+    [rewritten] = {file.rpartition("/")[0] for file in versions[1] ^ versions[2]}
+    assert rewritten.startswith("week=2023-05-01/shard=")
+
+
+def test_the_weather_stream_has_no_more_partitions_for_more_airports(spark, tmp_path):
+    stations = [{"station": str(number), "airport": f"A{number}"} for number in range(30)]
+    flights = [flight(origin=station["airport"]) for station in stations]
+    folder = write_tables(tmp_path, flights=flights, stations=stations, weather_obs=[observation(station="7")])
+    matches = departures.stream_departure_weather(spark, folder, folder)
+    assert matches.count() == 30 and tuples(matches.dropna(), "ds_airport") == [("A7",)]
+    assert len(data_files(tmp_path / "streams/departure_weather/matches")) == departures.AIRPORT_SHARDS
 
 
 def test_a_one_row_batch_rewrites_only_the_day_of_its_key(spark, tmp_path):
