@@ -69,7 +69,9 @@ kept AS (
     WHERE fields[list_position(names, 'Year')] = year_folder
       AND year_folder NOT IN (SELECT year_folder FROM headers WHERE verdict <> 'ok')
 )
-SELECT airport AS ds_airport, kept.year_folder::INTEGER AS ds_year, file_path, record_no,
+SELECT airport AS ds_airport,
+       CASE WHEN regexp_full_match(kept.year_folder, '[0-9]+') THEN TRY_CAST(kept.year_folder AS INT) END AS ds_year,
+       file_path, record_no,
        row_number() OVER (PARTITION BY airport, kept.year_folder ORDER BY file_order, record_no) AS position,
        {", ".join(REVIEW_FIELDS)}
 FROM kept JOIN headers USING (file_path) JOIN stations ON airport IN (origin, dest)"""
