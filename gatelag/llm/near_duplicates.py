@@ -309,7 +309,10 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Keep one row of each class, that of its lowest id, with all its columns. Rows without an id all stay."""
+    """Keep one row of each class, that of its lowest id, with all its columns. Rows without an id all stay.
+
+    An id names one document, so of several rows that share it any one stays. An empty table stays empty.
+    """
     classes = find_near_duplicates(docs, threshold)
     first_of_class = classes.where(~F.col("is_duplicate")).select("doc_id")
     named = docs.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])

@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from gatelag.llm import fingerprints, lines, near_duplicates
 from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, WORD, documents, edited, prose, shingles
@@ -155,3 +157,29 @@ def test_revisions_of_odd_rows_are_compared(odd_docs):
     assert (by_id[1].near_next, by_id[2].near_next, by_id[9].near_next) == (1.0, 1.0, None)
     assert by_id[8].near_next < 0.15
     assert fingerprints.compare_revisions(revisions.limit(0)).isEmpty()
+
+
+def spark_hash(*parts: bytes) -> int:
+    """Spark's 64-bit hash of several values, each of which seeds the next. Sorts and compares as a signed number."""
+    hashed = reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42)
+    return hashed - (hashed >> 63 << 64)
+
+
+def plain_fingerprint(text: str | None) -> str:
+    def as_bytes(*numbers: int) -> list[bytes]:
+        return [number.to_bytes(8, "little", signed=True) for number in numbers]
+
+    minima = {}
+    for hashed in sorted(spark_hash(*map(str.encode, shingle)) for shingle in shingles(text)):
+        minima.setdefault((hashed >> 57) % 128, hashed)
+    digits = []
+    for own in range(128):
+        donor = min(minima, key=lambda filled: (spark_hash(*as_bytes(own, filled)) >> 7, filled))
+        digits.append(minima[own] if own in minima else spark_hash(*as_bytes(own, minima[donor])))
+    return "".join(f"{digit % 16:x}" for digit in digits)
+
+
+def test_fingerprints_equal_their_plain_definition(spark):
+    texts = [*[text for _, text, _, _ in ODD_ROWS], *[prose(random.Random(size), size) for size in [4, 5, 6, 150]]]
+    found = documents(spark, texts).orderBy("doc_id").select(fingerprints.fingerprint("text")).collect()
+    assert [fingerprint for (fingerprint,) in found] == list(map(plain_fingerprint, texts))

@@ -4,13 +4,14 @@ import math
 import random
 import re
 from collections import Counter
-from itertools import combinations, cycle
+from itertools import combinations, cycle, groupby
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from gatelag.llm import language, quality_classifier, quality_rules, supervision, toxicity
@@ -114,6 +115,37 @@ def test_quality_scores_are_accurate_and_calibrated_on_held_out_texts(spark, med
     assert scores.score.mean() == pytest.approx(scores.quality.mean(), abs=0.05)
 
 
+def logistic(calibration: supervision.Calibration, *features: float) -> float:
+    return 1 / (1 + math.exp(-calibration.intercept - float(np.dot(calibration.slopes, features))))
+
+
+def test_a_quality_score_is_the_calibrated_saving_of_the_good_dictionaries(spark, small_dir):
+    docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = quality_classifier.fit_quality_model(docs, labels)
+
+    def size(text: bytes, dictionary: bytes) -> float:
+        packer = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        cuts = np.linspace(0, len(text) + 1e-6, max(1, round(len(text) / 512)) + 1).astype(int)
+        frames = [packer.compress(text[start:end]) for start, end in zip(cuts, cuts[1:])]
+        return sum(len(frame) - len(packer.compress(b"")) for frame in frames) / len(text)
+
+    for row in quality_classifier.score_quality(docs.where("text <> ''").limit(40), model).collect():
+        bad, good = np.mean([[size(row.text.encode(), own) for own in pair] for pair in model.dictionaries], axis=0)
+        assert row.score == pytest.approx(logistic(model.calibration, bad - good, good), abs=1e-9)
+
+
+def test_a_toxicity_score_is_the_calibrated_weight_of_the_restored_cues(spark, small_dir, toxicity_model):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    weights = dict(zip(*toxicity_model.cues.to_pydict().values()))
+    scores = dict(toxicity.score_toxicity(docs, toxicity_model).collect())
+    for doc_id, text in toxicity.deobfuscate(docs, toxicity_model.ngram_counts).collect():
+        words = "".join(letter if letter.isalpha() else " " for letter, _ in groupby(text)).split()
+        forms = {word: [f"{word} ", *[f"{word} "[:length] for length in range(3, 8)]] for word in words}
+        evidence = sum(max(weights.get(cue, 0) for cue in forms[word]) * n**0.75 for word, n in Counter(words).items())
+        features = math.sqrt(evidence / (len(words) + 50)), math.log1p(evidence)
+        assert scores[doc_id] == pytest.approx(logistic(toxicity_model.calibration, *features), abs=1e-9)
+
+
 def test_toxic_texts_are_found_among_held_out_ones(spark, medium_dir):
     scores = with_labels(toxicity.toxicity_scores(spark, medium_dir), medium_dir).query("held_out")
     flagged = scores.groupby("toxic").predicted.mean()
