@@ -74,30 +74,36 @@ class PartitionedTable:
         self._finished.touch()
 
     @removing_intermediates()
-    def replace(self, rows: DataFrame, covered: str = EVERY_PARTITION) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, covered: str = EVERY_PARTITION, audit: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
         """Make `rows` the whole content of the partitions that the glob `covered` matches, and read those back.
 
         Dynamic overwrite alone skips a partition that has no rows any more, and its old rows would live on.
         Spark names every file anew, so such a partition is one whose entry is still the same afterwards. It is
         overwritten with an empty dataset and leaves the manifest, so that no later run touches it again.
+
+        `audit` is called with the rows as read back, while the manifest is being written.
         """
         earlier = self._overwrite(rows)
         stored = self.read(covered)
-        if earlier is None:
-            self._record(self._count(stored))
-            return stored
-
-        found = checkpoint(self._count(stored))
-        written = found.join(earlier, ["folder", "first_file"], "left_anti")
-        emptied = found.join(written, "folder", "left_anti").select("folder").collect()
-        no_rows = rows.drop(*self.partition_by).limit(0)
-
-        def empty(entry) -> None:
-            no_rows.write.save(f"{self.path}/{entry.folder}", self.file_format, "overwrite", **self.options)
-
-        run_concurrently(self.spark, empty, emptied)
-        self._record(earlier.join(found, "folder", "left_anti").unionByName(written))
-        return self.read(covered) if emptied else stored
+        entries = self._count(stored)
+        if earlier is not None:
+            found = checkpoint(entries)
+            written = found.join(earlier, ["folder", "first_file"], "left_anti")
+            entries = earlier.join(found, "folder", "left_anti").unionByName(written)
+            if emptied := found.join(written, "folder", "left_anti").select("folder").collect():
+                no_rows = rows.drop(*self.partition_by).limit(0)
+
+                def empty(entry) -> None:
+                    no_rows.write.save(f"{self.path}/{entry.folder}", self.file_format, "overwrite", **self.options)
+
+                run_concurrently(self.spark, empty, emptied)
+                stored = self.read(covered)
+
+        steps = [lambda: self._record(entries), lambda: audit and audit(stored)]
+        run_concurrently(self.spark, lambda step: step(), steps)
+        return stored
 
     def rebuild(self, touched: DataFrame, rebuild: Callable[[DataFrame], DataFrame], order: Sequence[str] = ()) -> None:
         """Replace each partition whose keys are in `touched` by what `rebuild` makes of their stored rows, in `order`.

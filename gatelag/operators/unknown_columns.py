@@ -4,15 +4,15 @@ Within a job they travel packed in one struct, so no step can read them, change
 that it uses itself. They are unpacked only to be stored, and packed again by whoever reads them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatelag.functions.parsing import quoted
-from gatelag.functions.scope import Scope
-from gatelag.operators.partitions import PartitionedTable, replace_partitions
+from gatelag.functions.scope import ALL, Scope
+from gatelag.operators.partitions import PartitionedTable
 from gatelag.schemas import DATASET
 from gatelag.workspace import StoragePath
 
@@ -56,9 +56,9 @@ def read_source(spark: SparkSession, path: str, declared: StructType, keep_unkno
     return pack(spark.read.schema(widen(declared, stored)).parquet(path), declared.names)
 
 
-def stored_schema(spark: SparkSession, path: str, declared: StructType, scope: Scope) -> StructType:
-    """The declared fields of a stage's table, and the unknown ones that any airport-year of the scope holds."""
-    folders = StoragePath(spark, path).glob(scope.folders())
+def stored_schema(spark: SparkSession, path: str, declared: StructType, covered: str = ALL.folders()) -> StructType:
+    """The declared fields of a stage's table, and the unknown ones in any folder that the glob `covered` matches."""
+    folders = StoragePath(spark, path).glob(covered)
     return widen(declared, spark.read.parquet(*folders, mergeSchema=True).schema) if folders else declared
 
 
@@ -66,14 +66,22 @@ def read_stage(
     spark: SparkSession, path: str, declared: StructType, scope: Scope, keep_unknown: bool = False
 ) -> DataFrame:
     """The scope's airport-years of a stage's table. With `keep_unknown`, its unknown columns come packed."""
-    schema = stored_schema(spark, path, declared, scope) if keep_unknown else declared
+    schema = stored_schema(spark, path, declared, scope.folders()) if keep_unknown else declared
     return pack(PartitionedTable(spark, path, schema, DATASET).read(scope.folders()), declared.names)
 
 
-def store_stage(rows: DataFrame, path: str, declared: StructType, scope: Scope, prefix: str) -> DataFrame:
+def store_stage(
+    rows: DataFrame,
+    path: str,
+    declared: StructType,
+    scope: Scope,
+    prefix: str,
+    audit: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     """Replace the scope's airport-years of a stage's table and read them back, with unknown columns unpacked."""
     rows = unpack(rows.select(*declared.names, *[CARRIED] * (CARRIED in rows.columns)), prefix)
-    return replace_partitions(rows, path, DATASET, scope.folders()).select(*map(quoted, rows.columns))
+    stored = PartitionedTable(rows.sparkSession, path, rows.schema, DATASET).replace(rows, scope.folders(), audit)
+    return stored.select(*map(quoted, rows.columns))
 
 
 def drop_empty_unknown(df: DataFrame, audit_dir: str) -> DataFrame:

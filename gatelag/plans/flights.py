@@ -16,7 +16,7 @@ from gatelag.operators.audits import compare_columns, count_infinite, count_miss
 from gatelag.operators.ordering import with_position
 from gatelag.operators.unknown_columns import drop_empty_unknown, read_source, store_stage
 from gatelag.schemas import CLEANED_FLIGHTS, DATASET, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, PROCESSED_FLIGHTS, STATIONS
-from gatelag.workspace import checkpoint, removing_intermediates, run_concurrently, scratch_folder
+from gatelag.workspace import checkpoint, removing_intermediates, scratch_folder, write_tables
 
 # Identifiers that repeat what the airport codes say, and details known only once a flight is over.
 UNUSED_FLIGHT_COLUMNS = [name for name in FLIGHTS.names if name not in PROCESSED_FLIGHTS.names]
@@ -123,25 +123,24 @@ def run_flight_cleaning(processed: DataFrame, stored_columns: list[str], output_
     A declared schema hides absent and surplus columns, so they are judged from `stored_columns`,
     the names that the source files really hold.
     """
-    spark = processed.sparkSession
+    found = [name for name in stored_columns if name not in [*UNUSED_FLIGHT_COLUMNS, "src_seq"]]
+
+    def audit(stored: DataFrame) -> None:
+        cleaned = stored.select(*CLEANED_FLIGHTS.names)
+        audits = {
+            "columns": compare_columns(cleaned, DATASET, found, FLIGHT_COLUMNS),
+            "dates": check_dates(cleaned),
+            "repeats": count_repeats(cleaned, DATASET, FLIGHT_KEY, FLIGHT_COLUMNS),
+            "missing_values": count_missing(cleaned, DATASET, FLIGHT_COLUMNS),
+            "numbers": count_infinite(cleaned, DATASET, FLIGHT_COLUMNS),
+            "clocks": check_clocks(cleaned),
+            "values": cleaned.groupBy(*DATASET).agg(*range_checks(), *code_checks(), *label_checks()),
+        }
+        write_tables(audits, f"{output_dir}/audits/{scope.name}/clean_flights")
+
     timed = with_scheduled_departure(processed.where(scope.condition))
     ordered = with_position(timed, DATASET, FLIGHT_ORDER).sortWithinPartitions(*DATASET, "position")
-    stored = store_stage(ordered, f"{output_dir}/cleaned/flights", CLEANED_FLIGHTS, scope, FLIGHT_PREFIX)
-    cleaned = stored.select(*CLEANED_FLIGHTS.names)
-
-    found = [name for name in stored_columns if name not in [*UNUSED_FLIGHT_COLUMNS, "src_seq"]]
-    audits = {
-        "columns": compare_columns(cleaned, DATASET, found, FLIGHT_COLUMNS),
-        "dates": check_dates(cleaned),
-        "repeats": count_repeats(cleaned, DATASET, FLIGHT_KEY, FLIGHT_COLUMNS),
-        "missing_values": count_missing(cleaned, DATASET, FLIGHT_COLUMNS),
-        "numbers": count_infinite(cleaned, DATASET, FLIGHT_COLUMNS),
-        "clocks": check_clocks(cleaned),
-        "values": cleaned.groupBy(*DATASET).agg(*range_checks(), *code_checks(), *label_checks()),
-    }
-    audit_dir = f"{output_dir}/audits/{scope.name}/clean_flights"
-    run_concurrently(spark, lambda name: audits[name].write.mode("overwrite").parquet(f"{audit_dir}/{name}"), audits)
-    return stored
+    return store_stage(ordered, f"{output_dir}/cleaned/flights", CLEANED_FLIGHTS, scope, FLIGHT_PREFIX, audit)
 
 
 def attrition_counts() -> list[Column]:

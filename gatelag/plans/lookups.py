@@ -7,6 +7,7 @@ slot is part of the key, a hub is spread over every bucket.
 """
 
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -164,6 +165,6 @@ def merge_from_lookups(
         expected = checkpoint(departures.groupBy(*DATASET).agg(F.count("*").alias("departure_rows")))
         rows = merge_with_lookups(departures, lookups).hint("rebalance", *DATASET)
         rows = rows.sortWithinPartitions(*DATASET, *MERGED_ORDER)
-        merged = merged_table(spark, output_dir).replace(rows, scope.folders()).select(*MERGED.names)
-    audit_stored_merge(expected, merged, f"{output_dir}/audits/{scope.name}/merge_from_lookups", tolerance)
-    return merged
+        audit_dir = f"{output_dir}/audits/{scope.name}/merge_from_lookups"
+        audit = partial(audit_stored_merge, expected, audit_dir=audit_dir, tolerance=tolerance)
+        return merged_table(spark, output_dir).replace(rows, scope.folders(), audit).select(*MERGED.names)

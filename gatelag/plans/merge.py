@@ -27,7 +27,7 @@ from gatelag.functions.parsing import quoted
 from gatelag.functions.scope import ALL, Scope
 from gatelag.operators.distributions import count_values, describe
 from gatelag.operators.ordering import asof_join, validity_spans, with_nearest_known
-from gatelag.operators.partitions import PartitionedTable, replace_partitions
+from gatelag.operators.partitions import PartitionedTable
 from gatelag.operators.unknown_columns import (
     CARRIED,
     carried_names,
@@ -309,27 +309,25 @@ def store_merge(
         steps = [lambda: checkpoint(tally_flights(scanned)), load_weather]
         tally, weather = run_concurrently(spark, lambda step: step(), steps)
         gate = judge_sources(tally, hours, weather, strict)
+        expected = tally.select(*DATASET, "departure_rows").where(F.col("departure_rows") > 0)
+        audit = partial(audit_stored_merge, expected, audit_dir=audit_dir, tolerance=tolerance)
 
         def store_rows() -> DataFrame:
             departures = scanned.where("is_departure").select(*DATASET, "departure.*")
             rows = merge_sources(departures, hours, weather, tolerance).hint("rebalance", *DATASET)
             rows = rows.sortWithinPartitions(*DATASET, *MERGED_ORDER)
-            stored = replace_partitions(rows, f"{output_dir}/merged", DATASET, scope.folders())
+            stored = merged_table(spark, output_dir, rows.schema).replace(rows, scope.folders(), audit)
             return stored.select(*map(quoted, rows.columns))
 
         steps = [store_rows, lambda: gate.write.mode("overwrite").parquet(f"{audit_dir}/keys")]
-        stored, _ = run_concurrently(spark, lambda step: step(), steps)
-
-    expected = tally.select(*DATASET, "departure_rows").where(F.col("departure_rows") > 0)
-    audit_stored_merge(expected, stored.select(*MERGED.names), audit_dir, tolerance)
-    return stored
+        return run_concurrently(spark, lambda step: step(), steps)[0]
 
 
 def audit_stored_merge(
     expected: DataFrame, merged: DataFrame, audit_dir: str, tolerance: timedelta = WEATHER_TOLERANCE
 ) -> None:
     """Write `matches`, which is `check_merged`, and `match_ages`, the summary statistics of both ages."""
-    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    merged, quartiles = merged.select(*MERGED.names), {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     audits = {
         "matches": lambda: check_merged(expected, merged, tolerance),
         "match_ages": lambda: describe(count_values(merged, DATASET, MATCH_AGES), [*DATASET, "measure"], quartiles),

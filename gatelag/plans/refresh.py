@@ -9,7 +9,7 @@ refresh left undone is done by the next, whichever pages that one brings.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelag.functions.scope import ALL
+from gatelag.functions.scope import partition_folders
 from gatelag.operators.partitions import touched_partitions
 from gatelag.operators.unknown_columns import pack, stored_schema
 from gatelag.plans.flights import assign_to_airports, keep_completed, with_scheduled_departure
@@ -51,7 +51,9 @@ def refresh_hour_matches(spark: SparkSession, store_dir: str, delivery: str) ->
     StoragePath(spark, state_path).make_folder()
     due = checkpoint(state.join(spark.read.schema(state.schema).parquet(state_path), state.columns, "left_anti"))
 
-    table = merged_table(spark, store_dir, stored_schema(spark, f"{store_dir}/merged", MERGED, ALL))
+    # One name per airport-year that is due reaches the driver.
+    covered = partition_folders(due.select(*DATASET).collect())
+    table = merged_table(spark, store_dir, stored_schema(spark, f"{store_dir}/merged", MERGED, covered))
     is_due, rows_before = touched_partitions(due, DATASET), []
 
     def match_again(stored: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def refresh_hour_matches(spark: SparkSession, store_dir: str, delivery: str) ->
         return select_merged_columns(attach_previous_hour(departures, index_airport_hours(hours.where(is_due))))
 
     table.rebuild(due, match_again, MERGED_ORDER)
-    audit_stored_merge(rows_before[0], table.read().where(is_due), f"{store_dir}/audits/refresh/delivery={delivery}")
+    audit_stored_merge(rows_before[0], table.read(covered), f"{store_dir}/audits/refresh/delivery={delivery}")
     state.coalesce(1).write.mode("overwrite").parquet(state_path)
 
 

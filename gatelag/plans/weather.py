@@ -27,7 +27,7 @@ from gatelag.schemas import (
     WEATHER_MEASURES,
     WEATHER_OBS,
 )
-from gatelag.workspace import removing_intermediates, run_concurrently, scratch_folder
+from gatelag.workspace import removing_intermediates, scratch_folder, write_tables
 
 # Station details, daily and monthly values, remarks and the hourly fields that nothing uses.
 UNUSED_WEATHER_COLUMNS = [name for name in WEATHER_OBS.names if name not in [*PROCESSED_WEATHER.names, "station"]]
@@ -151,7 +151,7 @@ def process_weather(
         "unlisted_stations": unlisted.groupBy("station", "ds_year").agg(F.count("*").alias("n_rows")),
     }
     audit_dir = f"{output_dir}/audits/{scope.name}/process_weather"
-    run_concurrently(spark, lambda name: audits[name].write.mode("overwrite").parquet(f"{audit_dir}/{name}"), audits)
+    write_tables(audits, audit_dir)
 
     reports = drop_empty_unknown(keep_hourly_reports(observations, stations, scope), audit_dir)
     path = f"{output_dir}/processed/weather"
@@ -174,27 +174,26 @@ def run_weather_cleaning(processed: DataFrame, stored_columns: list[str], output
     A declared schema hides absent and surplus columns, so they are judged from `stored_columns`, the
     names that the source files really hold. A derived column is missing if one of its sources is.
     """
-    spark = processed.sparkSession
-    filled = fill_weather_gaps(decode_reports(processed.where(scope.condition)))
-    ordered = with_position(filled, DATASET, ["obs_time", "src_seq"]).sortWithinPartitions(*DATASET, "position")
-    stored = store_stage(ordered, f"{output_dir}/cleaned/weather", CLEANED_WEATHER, scope, WEATHER_PREFIX)
-    cleaned = stored.select(*CLEANED_WEATHER.names)
-
     expected = ["obs_time", *WEATHER_COLUMNS]
     found = [name for name in expected if set(SOURCE_FIELDS.get(name, [name])) <= set(stored_columns)]
     found += [name for name in stored_columns if name not in [*WEATHER_OBS.names, *found]]
-    audits = {
-        "columns": compare_columns(cleaned, DATASET, found, expected),
-        "times": check_weather_times(cleaned),
-        "intervals": rank_intervals(cleaned),
-        "missing_values": count_missing(cleaned, DATASET, expected),
-        "numbers": count_infinite(cleaned, DATASET, WEATHER_COLUMNS),
-        "values": check_weather_values(cleaned),
-        "summary": summarize_weather(cleaned),
-    }
-    audit_dir = f"{output_dir}/audits/{scope.name}/clean_weather"
-    run_concurrently(spark, lambda name: audits[name].write.mode("overwrite").parquet(f"{audit_dir}/{name}"), audits)
-    return stored
+
+    def audit(stored: DataFrame) -> None:
+        cleaned = stored.select(*CLEANED_WEATHER.names)
+        audits = {
+            "columns": compare_columns(cleaned, DATASET, found, expected),
+            "times": check_weather_times(cleaned),
+            "intervals": rank_intervals(cleaned),
+            "missing_values": count_missing(cleaned, DATASET, expected),
+            "numbers": count_infinite(cleaned, DATASET, WEATHER_COLUMNS),
+            "values": check_weather_values(cleaned),
+            "summary": summarize_weather(cleaned),
+        }
+        write_tables(audits, f"{output_dir}/audits/{scope.name}/clean_weather")
+
+    filled = fill_weather_gaps(decode_reports(processed.where(scope.condition)))
+    ordered = with_position(filled, DATASET, ["obs_time", "src_seq"]).sortWithinPartitions(*DATASET, "position")
+    return store_stage(ordered, f"{output_dir}/cleaned/weather", CLEANED_WEATHER, scope, WEATHER_PREFIX, audit)
 
 
 def weather_condition_flags(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:

@@ -115,6 +115,12 @@ def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
         return [future.result() for future in futures]
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
+    """Replace the Parquet table of each name in `folder`, all at once."""
+    spark = next(iter(tables.values())).sparkSession
+    run_concurrently(spark, lambda name: tables[name].write.mode("overwrite").parquet(f"{folder}/{name}"), tables)
+
+
 class StoragePath:
     """A path on whichever file system Spark resolves it to, for the markers and folders that no writer makes."""
 
