@@ -135,10 +135,12 @@ def count_terms(docs: DataFrame) -> DataFrame:
                 yield from hand_on()
         yield from hand_on()
 
+    # The tasks have summed what they could, so their rows are shuffled as they are: one per task and group for a term.
     keys = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in GROUP]
     return (
         docs.select(*keys, "text")
         .mapInArrow(count, "lang string, source string, term string, n_occurrences long, n_docs long")
+        .repartition("lang", "term")
         .groupBy(*GROUP, "term")
         .agg(F.sum("n_occurrences").alias("n_occurrences"), F.sum("n_docs").alias("n_docs"))
     )
@@ -225,7 +227,7 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TO
     `rank` counts from 1 by falling value, and ties go by the item's UTF-8 bytes. Nulls, repeated rows and other
     columns are treated as in `count_terms`. A language's only source has no pairs, and an empty table no rows.
     """
-    # After the first aggregate a term has one row per source, however frequent it is.
+    # A term has one row per source here, however frequent it is, and those rows lie together already.
     of_term, is_term = Window.partitionBy("lang", "term"), F.col("term") != ""
     counts = checkpoint(
         count_terms(docs)
