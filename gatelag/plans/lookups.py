@@ -23,6 +23,7 @@ from gatelag.plans.merge import (
     WEATHER_TOLERANCE,
     age_minutes,
     audit_stored_merge,
+    count_departures,
     index_airport_hours,
     index_weather,
     merged_table,
@@ -162,7 +163,7 @@ def merge_from_lookups(
         lookups = open_lookups(spark, folder)
 
     with computed_once(select_departures(flights, stations, scope)) as departures:
-        expected = checkpoint(departures.groupBy(*DATASET).agg(F.count("*").alias("departure_rows")))
+        expected = checkpoint(count_departures(departures))
         rows = merge_with_lookups(departures, lookups).hint("rebalance", *DATASET)
         rows = rows.sortWithinPartitions(*DATASET, *MERGED_ORDER)
         audit_dir = f"{output_dir}/audits/{scope.name}/merge_from_lookups"

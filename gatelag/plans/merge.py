@@ -326,10 +326,10 @@ def store_merge(
 def audit_stored_merge(
     expected: DataFrame, merged: DataFrame, audit_dir: str, tolerance: timedelta = WEATHER_TOLERANCE
 ) -> None:
-    """Write `matches`, which is `check_merged`, and `match_ages`, the summary statistics of both ages."""
+    """Write `matches`, as `check_merged` gives it for the `expected` counts, and the statistics of the `match_ages`."""
     merged, quartiles = merged.select(*MERGED.names), {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     audits = {
-        "matches": lambda: check_merged(expected, merged, tolerance),
+        "matches": lambda: _check_against_counts(expected, merged, tolerance),
         "match_ages": lambda: describe(count_values(merged, DATASET, MATCH_AGES), [*DATASET, "measure"], quartiles),
     }
 
@@ -414,11 +414,17 @@ def merge_key_gate(spark: SparkSession, input_dir: str, scope: Scope = ALL, stri
     )
 
 
-def check_merged(expected: DataFrame, merged: DataFrame, tolerance: timedelta = WEATHER_TOLERANCE) -> DataFrame:
-    """Per airport-year: rows before and after merging, missing, wrong, future and stale matches, and repeated keys.
+def count_departures(departures: DataFrame) -> DataFrame:
+    """Per airport-year, the `departure_rows` that go into a merge."""
+    return departures.groupBy(*DATASET).agg(F.count("*").alias("departure_rows"))
 
-    `expected` gives the `departure_rows` that went into the merge.
-    """
+
+def check_merged(departures: DataFrame, merged: DataFrame, tolerance: timedelta = WEATHER_TOLERANCE) -> DataFrame:
+    """Per airport-year: rows before and after merging, missing, wrong, future and stale matches, and repeated keys."""
+    return _check_against_counts(count_departures(departures), merged, tolerance)
+
+
+def _check_against_counts(expected: DataFrame, merged: DataFrame, tolerance: timedelta) -> DataFrame:
     findings = {
         "no_hour": F.isnull("apt_hour_start"),
         "wrong_hour": F.col("apt_hour_start") != F.col("lookup_hour"),
@@ -450,8 +456,8 @@ def audit_merged(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> Dat
     """Prove that merging kept every departure and matched nothing from the future, and count what went unmatched."""
     flights = spark.read.schema(FLIGHTS).parquet(f"{input_dir}/flights.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{input_dir}/stations.parquet")
-    expected = select_departures(flights, stations, scope).groupBy(*DATASET).agg(F.count("*").alias("departure_rows"))
-    return check_merged(expected, full_analysis_view(spark, input_dir, scope, weather_columns=[]))
+    departures = select_departures(flights, stations, scope)
+    return check_merged(departures, full_analysis_view(spark, input_dir, scope, weather_columns=[]))
 
 
 def weather_leakage_audit(spark: SparkSession, input_dir: str, scope: Scope = ALL) -> DataFrame:

@@ -18,6 +18,7 @@ from gatelag.plans.merge import (
     MERGED_ORDER,
     attach_previous_hour,
     audit_stored_merge,
+    count_departures,
     index_airport_hours,
     merged_table,
     select_merged_columns,
@@ -57,7 +58,7 @@ def refresh_hour_matches(spark: SparkSession, store_dir: str, delivery: str) ->
     is_due, rows_before = touched_partitions(due, DATASET), []
 
     def match_again(stored: DataFrame) -> DataFrame:
-        rows_before.append(checkpoint(stored.groupBy(*DATASET).agg(F.count("*").alias("departure_rows"))))
+        rows_before.append(checkpoint(count_departures(stored)))
         departures = pack(stored, MERGED.names).drop(*HOUR_MATCH)
         return select_merged_columns(attach_previous_hour(departures, index_airport_hours(hours.where(is_due))))
 
