@@ -13,7 +13,14 @@ from gatelag.plans.merged_csv import describe_datasets, list_datasets, load_airp
 from gatelag.plans.weather import clean_weather
 from gatelag.sources import listing
 from gatelag.sources.flight_files import split_folder_tree
-from gatelag.workspace import StoragePath, checkpoint, removing_intermediates, run_concurrently, store_intermediate
+from gatelag.workspace import (
+    StoragePath,
+    checkpoint,
+    removing_intermediates,
+    run_concurrently,
+    shared_folder,
+    store_intermediate,
+)
 from tests.building import data_files, flight, observation, tuples, write_files, write_tables
 
 SCHEMA = StructType().add("value", "string").add("part", "string")
@@ -24,7 +31,8 @@ def rows_of(spark, **values):
 
 
 def shared_files(spark) -> set[Path]:
-    return {path for path in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if path.is_file()}
+    folders = [shared_folder(spark), spark.sparkContext.getCheckpointDir().removeprefix("file:")]
+    return {path for folder in folders for path in Path(folder).rglob("*") if path.is_file()}
 
 
 @pytest.mark.parametrize("file_format, options", [("parquet", {}), ("csv", {"header": True})])
