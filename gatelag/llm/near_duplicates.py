@@ -32,6 +32,8 @@ BLOCK_CHARS = 4 << 20
 SLICE_BYTES = 1 << 20
 # Every document takes about a thousand darts, however short it is, so they are thrown for a few at a time.
 DOCS_PER_THROW = 32
+# The links of one document are spread over this many keys.
+LINK_SALTS = 256
 SLACK = 1e-9
 # A uniform 64-bit number exceeds k of these with the probability that a Poisson variable of mean 1 is k.
 POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)]) * 2.0**64).astype(np.uint64)
@@ -232,9 +234,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         # Large star: a node hands its higher neighbours to its lowest one. Small star: then its lower ones.
         raised = links.join(nodes, F.col("low") == F.col("node")).select(F.col("lowest").alias("low"), "high")
-        raised = checkpoint(raised)
+        raised = checkpoint(raised.withColumn("salt", F.pmod(F.xxhash64("low"), F.lit(LINK_SALTS))))
+        lowest_of_node = (
+            raised.groupBy("high")
+            .agg(F.min("low").alias("lowest"), F.collect_set("salt").alias("salts"))
+            .select("high", "lowest", F.explode("salts").alias("salt"))
+        )
         links = checkpoint(
-            raised.join(raised.groupBy("high").agg(F.min("low").alias("lowest")), "high")
+            raised.join(lowest_of_node, ["high", "salt"])
             .select(
                 F.col("lowest").alias("low"),
                 F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low")).alias("high"),
