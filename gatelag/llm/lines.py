@@ -8,7 +8,7 @@ with it of at least the threshold. The join follows PPJoin (Xiao et al., 2008):
 3. The length and bitmap filters discard nearly all such pairs inside the join.
 4. The lines that still have a candidate are read again, and the pairs that pass the positional filter verified.
 
-No filter can lose a match. Words are compared by hashes of 64 bits.
+No filter can lose a match. Words are compared by hashes of 64 bits, and whole sets by hashes of 128.
 """
 
 import math
@@ -20,17 +20,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelag.workspace import checkpoint
+from gatelag.workspace import broadcast_if_small, checkpoint
 
 THRESHOLD = 0.8
 # Words are counted per hash slot. Sharing a slot makes a word look commoner, which only costs time.
 SLOT_BITS = 18
-# A counting task emits a row per slot however little it has read, so it reads this many partitions.
-PARTITIONS_PER_COUNT = 8
 # A line of this many words crowds a 64-bit map. It gets a second map, and must share two prefix words.
 LONG_LINE_WORDS = 80
 DOCUMENT_KEY = ["text_hash", "id", "has_id"]
+SET_KEY = ["set_id", "set_check"]
 SET_SUMMARY = ["set_id", "size", "bitmap", "half_bitmap"]
+# A key of the join with more entries is split into tiles. A sample finds such keys, which changes only the plan.
+ENTRIES_PER_TILE = 4096
+SAMPLE_ONE_IN = 64
 # Each pass of the verification offers the lines that are still open this many times more partners.
 PARTNER_GROWTH = 32
 # The ASCII white space that separates words within a line.
@@ -71,11 +73,15 @@ def _bit(number: Column) -> Column:
 
 
 def with_word_sets(lines: DataFrame) -> DataFrame:
-    """Replace each plain-spaced `line` by the hashes of its distinct `words`, and a `set_id` blind to their order."""
+    """Replace each plain-spaced `line` by the hashes of its distinct `words`, and a `SET_KEY` blind to their order.
+
+    Both halves of the key decide whether two sets are equal. The filters need only `set_id`.
+    """
     hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    words = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
     return (
-        lines.withColumn("words", F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))))
-        .withColumn("set_id", F.aggregate("words", F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(word)))
+        lines.withColumn("words", F.sort_array(words))
+        .withColumns({name: F.xxhash64(F.lit(name), "words") for name in SET_KEY})
         .drop("line")
     )
 
@@ -86,10 +92,8 @@ def measure_rarity(sets: DataFrame) -> DataFrame:
     XOR with its mask turns the hash's top byte into the slot's level: how often sets hold its words, on a log scale.
     """
     spark = sets.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_COUNT
     counts = (
-        sets.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
-        .select(F.explode("words").alias("word"))
+        sets.select(F.explode("words").alias("word"))
         .groupBy(F.shiftrightunsigned("word", 64 - SLOT_BITS).alias("slot"))
         .count()
     )
@@ -119,7 +123,7 @@ def summarise_sets(sets: DataFrame, threshold: float) -> DataFrame:
     # As a scalar subquery the table reaches every task once, and is looked up in place.
     return sets.withColumn("masks", measure_rarity(sets).scalar()).select(
         "place",
-        "set_id",
+        *SET_KEY,
         size.alias("size"),
         F.aggregate("words", no_bits, toggle_bit).alias("bitmap"),
         half_bitmap.alias("half_bitmap"),
@@ -148,6 +152,29 @@ def _may_match(threshold: float) -> Column:
     return (F.col("a.word") == F.col("b.word")) & by_bitmap & by_halves & by_length & is_other_set
 
 
+def find_crowded_keys(sample: DataFrame) -> DataFrame | None:
+    """Each `word` that needs more than one tile, with `n_tiles`, judged by a sample of the entries; None if none does.
+
+    More tiles than shuffle partitions would spread the work no further.
+    """
+    n_partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tiles = F.least(F.ceil(F.count("*") * (SAMPLE_ONE_IN / ENTRIES_PER_TILE)), F.lit(n_partitions)).cast("int")
+    crowded = broadcast_if_small(sample.groupBy("word").agg(n_tiles.alias("n_tiles")).where(F.col("n_tiles") > 1))
+    return None if crowded.isEmpty() else crowded
+
+
+def semi_join_in_tiles(seekers: DataFrame, partners: DataFrame, crowded: DataFrame | None, may_match: Column):
+    """The `seekers` that may match a partner. In a crowded key each goes to one tile, and its partners go to all."""
+    if crowded is None:
+        return seekers.alias("a").join(partners.alias("b"), may_match, "left_semi")
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    seekers = seekers.join(crowded, "word", "left").withColumn("tile", F.pmod(F.hash("set_id"), n_tiles))
+    partners = partners.join(crowded, "word", "left").withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    in_one_tile = F.col("a.tile") == F.col("b.tile")
+    matching = seekers.alias("a").join(partners.alias("b"), may_match & in_one_tile, "left_semi")
+    return matching.select(*SET_SUMMARY, "word")
+
+
 def find_suspects(sets: DataFrame, threshold: float) -> DataFrame:
     """The `set_id` of every set that has a prefix entry which may match one of another set.
 
@@ -162,10 +189,10 @@ def find_suspects(sets: DataFrame, threshold: float) -> DataFrame:
         """How far into its prefix a set can meet a partner with which it shares that many words."""
         return size - F.ceil(overlap - SLACK).cast("int") + _meetings_needed(size)
 
-    def list_entries(words: Column) -> DataFrame:
+    def list_entries(words: Column, chosen: DataFrame = sets) -> DataFrame:
         return (
             # A set that is too small to gain a word and stay similar can only match itself.
-            sets.where(size >= threshold * (size + 1) - SLACK)
+            chosen.where(size >= threshold * (size + 1) - SLACK)
             .withColumn("octave", F.explode(octaves))
             .withColumn("word", F.explode(words))
             .select(*SET_SUMMARY, F.shiftrightunsigned(F.hash("word", "octave"), 1).alias("word"))
@@ -177,17 +204,17 @@ def find_suspects(sets: DataFrame, threshold: float) -> DataFrame:
     n_early = F.when(2 ** (octave + 1) >= overlap_as_smaller - SLACK, n_words_within(overlap_as_smaller)).otherwise(0)
     in_octave = F.slice("prefix", 1, n_words_within(2**octave))
     early, may_match = list_entries(F.slice(in_octave, 1, n_early)), _may_match(threshold)
+    sampled = sets.where(F.pmod("set_id", F.lit(SAMPLE_ONE_IN)) == 0)
+    crowded = find_crowded_keys(list_entries(F.slice(in_octave, 1, n_early), sampled))
     # Both uses of the late suspects read this aggregate's shuffle, so their join runs once.
     late = (
-        list_entries(F.slice(in_octave, n_early + 1, size))
-        .alias("a")
-        .join(early.alias("b"), may_match, "left_semi")
+        semi_join_in_tiles(list_entries(F.slice(in_octave, n_early + 1, size)), early, crowded, may_match)
         .groupBy(SET_SUMMARY)
         .agg(F.collect_list("word").alias("words"))
         .select(*SET_SUMMARY, F.explode("words").alias("word"))
     )
-    beside_early = early.alias("a").join(early.alias("b"), may_match, "left_semi")
-    beside_late = early.alias("a").join(late.alias("b").hint("shuffle_hash"), may_match, "left_semi")
+    beside_early = semi_join_in_tiles(early, early, crowded, may_match)
+    beside_late = semi_join_in_tiles(early, late.hint("shuffle_hash"), crowded, may_match)
     return beside_early.unionByName(beside_late).unionByName(late).select("set_id").distinct()
 
 
@@ -202,7 +229,7 @@ def find_later_matches(sets: DataFrame, word_sets: DataFrame, threshold: float)
     def list_entries(chosen: DataFrame) -> DataFrame:
         prefix, position = F.col("prefix"), F.col("position")
         return (
-            chosen.select(*SET_SUMMARY, "place", "prefix", F.posexplode("prefix").alias("position", "word"))
+            chosen.select(*SET_SUMMARY, "set_check", "place", "prefix", F.posexplode("prefix").alias("position", "word"))
             .withColumn("words_before", F.when(position >= 2, F.xxhash64(prefix[position - 1], prefix[position - 2])))
             .drop("prefix")
         )
@@ -211,8 +238,9 @@ def find_later_matches(sets: DataFrame, word_sets: DataFrame, threshold: float)
     n_passes = max(1, math.ceil(math.log(most_per_word, PARTNER_GROWTH)))
 
     a_size, b_size = F.col("a.size"), F.col("b.size")
+    smaller = F.least(a_size, b_size)
     words_left = F.least(a_size - F.col("a.position"), b_size - F.col("b.position"))
-    most_overlap = words_left + _meetings_needed(F.least(a_size, b_size)) - 1
+    most_overlap = words_left + _meetings_needed(smaller) - 1
     by_position = most_overlap >= (a_size + b_size) * (threshold / (1 + threshold)) - SLACK
     # Two sets that also share the two words before this one have met often enough.
     is_early_meeting = F.coalesce(F.col("a.words_before") != F.col("b.words_before"), F.lit(True))
@@ -223,22 +251,22 @@ def find_later_matches(sets: DataFrame, word_sets: DataFrame, threshold: float)
     unmatched = sets
     for offered in (PARTNER_GROWTH**number for number in range(n_passes)):
         is_offered = (ticket >= offered // PARTNER_GROWTH) & (ticket < offered)
-        partners = word_sets.where(is_offered).withColumnsRenamed({"set_id": "other_id", "words": "other_words"})
+        partners = word_sets.where(is_offered).select("set_id", "words").toDF("other_id", "other_words")
         newly_matched = (
             list_entries(unmatched)
             .alias("a")
             .join(list_entries(sets.where(is_offered)).alias("b"), is_candidate)
-            .groupBy("a.set_id", F.col("b.set_id").alias("other_id"), F.least("a.size", "b.size").alias("smaller"))
+            .groupBy("a.set_id", "a.set_check", F.col("b.set_id").alias("other_id"), smaller.alias("smaller"))
             .count()
             .where(F.col("count") >= _meetings_needed(F.col("smaller")))
             .join(partners, "other_id")
-            .join(word_sets, "set_id")
+            .join(word_sets, SET_KEY)
             .where(overlap >= sizes * (threshold / (1 + threshold)) - SLACK)
-            .select("set_id")
+            .select(SET_KEY)
             .distinct()
         )
-        unmatched = checkpoint(unmatched.join(newly_matched, "set_id", "left_anti"))
-    return sets.join(unmatched, "set_id", "left_anti").select("place")
+        unmatched = checkpoint(unmatched.join(newly_matched, SET_KEY, "left_anti"))
+    return sets.join(unmatched, SET_KEY, "left_anti").select("place")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -265,9 +293,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
         # The word count and the summaries both read this aggregate's shuffle, so the texts are split into words once.
         first_lines = (
             with_word_sets(lines)
-            .groupBy("set_id")
+            .groupBy(SET_KEY)
             .agg(F.min(F.struct("place", "words")).alias("first"))
-            .select("set_id", "first.*")
+            .select(*SET_KEY, "first.*")
         )
         distinct_sets = checkpoint(summarise_sets(first_lines, threshold))
 

@@ -64,6 +64,36 @@ def test_lines_of_every_length_are_judged_on_either_side_of_the_threshold(spark,
     assert [row.n_removed_lines for row in rows] == [1, 1, 1, 0] * (len(texts) // 4)
 
 
+def test_crowded_words_are_split_into_tiles_without_changing_the_result(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SAMPLE_ONE_IN", 2)
+    monkeypatch.setattr(lines, "ENTRIES_PER_TILE", 20)
+    found, find_crowded_keys = [], lines.find_crowded_keys
+    monkeypatch.setattr(lines, "find_crowded_keys", lambda rows: found.append(find_crowded_keys(rows)) or found[0])
+    rng = random.Random(4)
+    texts = [" ".join(map(str, rng.sample(range(20), rng.randint(7, 12)))) for _ in range(900)]
+
+    rows = lines.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == without_repeated_lines(texts, Fraction(4, 5))
+    assert 20 < sum(row.n_removed_lines for row in rows) < 500
+    assert found[0].agg(F.max("n_tiles")).first()[0] == 4
+
+
+def test_lines_whose_word_hashes_cancel_out_are_still_told_apart(spark):
+    # Any 65 hashes of 64 bits have a subset whose XOR is zero. Its two halves are different lines of one XOR.
+    basis = {}
+    for word in (f"w{number}" for number in range(65)):
+        total, subset = spark_hash(word.encode()) % 2**64, {word}
+        while total.bit_length() in basis:
+            other_total, other_subset = basis[total.bit_length()]
+            total, subset = total ^ other_total, subset ^ other_subset
+        if total == 0:
+            break
+        basis[total.bit_length()] = total, subset
+    texts = [" ".join(sorted(subset)[start::2]) for start in range(2)]
+    rows = lines.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == texts
+
+
 def test_line_removal_keeps_odd_rows_and_their_columns(spark, odd_docs, no_docs):
     result = lines.remove_repeated_lines(odd_docs)
     assert result.columns == [*odd_docs.columns, "n_removed_lines"]
@@ -118,6 +148,12 @@ def test_a_long_chain_becomes_one_component(spark):
     assert sorted(map(tuple, near_duplicates.connected_components(links).collect())) == expected
 
 
+def test_a_document_linked_to_thousands_of_earlier_ones_joins_them_all(spark):
+    links = spark.range(3000).select(F.col("id").alias("low"), F.lit(3000).cast("long").alias("high"))
+    expected = [(0, node) for node in range(1, 3001)]
+    assert sorted(map(tuple, near_duplicates.connected_components(links).collect())) == expected
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(odd_docs, no_docs):
     kept = near_duplicates.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
