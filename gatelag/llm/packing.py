@@ -2,7 +2,7 @@
 
 Each task tokenises its documents, cuts those that are longer than a sequence, and packs the pieces
 by best-fit decreasing. Nearly full bins are final there, and their tokens are never shuffled. The
-underfull bins move up a tree of partitions as items of their own, in further best-fit rounds that
+underfull bins all move to a tree of partitions as items of their own, in further best-fit rounds that
 see only their sizes.
 """
 
@@ -10,6 +10,7 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,10 +29,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 NEARLY_FULL = 0.99
 # A task packs what it holds whenever that reaches this many bytes, however large its partition is.
 WINDOW_BYTES = 24 << 20
-# A node of the tree merges the residue of FAN_IN children, and each passes up its RESIDUAL_BINS emptiest
-# bins. Best fit leaves at most one bin half empty, so the fuller ones would find no partner anyway.
+# A node of the tree merges the underfull bins of this many children.
 FAN_IN = 16
-RESIDUAL_BINS = 64
 # A bin's id is its partition's number followed by a counter of this many bits.
 COUNTER_BITS = 36
 
@@ -59,13 +58,46 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
     return bins, offsets, np.bincount(bins, sizes).astype(np.int64)
 
 
-def choose_residue(fills: np.ndarray, capacity: int) -> np.ndarray:
-    """Which bins go on to the next round: the emptiest of those that aren't nearly full. All others are final."""
+def choose_residue(fills: np.ndarray, capacity: int, n_nodes: int) -> np.ndarray:
+    """Which bins of a node go on to the next round: the underfull ones that a later merger can need.
+
+    Every merger takes a bin that is at most half full, and best fit leaves one at most in each of the
+    round's `n_nodes`. So no more bins than that will ever host one, and whatever fits into a fuller bin
+    also fits into an emptier one. A node's own half-empty bin and its next `n_nodes` are therefore enough.
+    """
     residual = np.zeros(len(fills), bool)
-    residual[np.argsort(fills, kind="stable")[:RESIDUAL_BINS]] = True
+    residual[np.argsort(fills, kind="stable")[: n_nodes + 1]] = True
     return residual & (fills < NEARLY_FULL * capacity)
 
 
+def pack_windows(slices: Iterator[pa.RecordBatch], capacity: int, first_bin: int, window_bytes: int):
+    """Add to a stream of pieces their `bin`, `offset`, the bin's `fill`, and whether it is underfull, as `residual`.
+
+    The pieces of a window's underfull bins are packed again with the next window. If they would take up
+    half of it, those bins go to the tree instead, as do the ones of the last window.
+    """
+    window, n_bytes = [], 0
+    for pieces in chain(slices, [None]):
+        if pieces is not None:
+            window.append(pieces)
+            n_bytes += pieces.nbytes
+        if n_bytes == 0 or (pieces is not None and n_bytes < window_bytes):
+            continue
+
+        held = pa.Table.from_batches(window)
+        bins, offsets, fills = best_fit(held["length"].to_numpy(), capacity)
+        residual = (fills < NEARLY_FULL * capacity)[bins]
+        places = {"bin": first_bin + bins, "offset": offsets, "fill": fills[bins], "residual": residual}
+        placed = pa.table([*held.columns, *places.values()], [*held.column_names, *places])
+        waiting = held.filter(residual)
+        if pieces is not None and waiting.nbytes < window_bytes / 2:
+            placed, window, n_bytes = placed.filter(~residual), waiting.to_batches(), waiting.nbytes
+        else:
+            window, n_bytes = [], 0
+        first_bin += len(fills)
+        yield from placed.to_batches()
+
+
 def cut_pieces(doc_ids: pa.Array, texts: pa.Array, encoder: PreTokenEncoder, capacity: int, end_id: int):
     """Tokenise texts, end each with `end_id`, and cut them into a batch of pieces of at most `capacity` ids."""
     pre_tokens = encoder.split(texts)
@@ -95,6 +127,7 @@ def merge_residue(bins: DataFrame, capacity: int, fan_in: int = FAN_IN) -> DataF
     """Pack underfull bins into each other. Returns each `bin` with its `sequence_id` and its `shift` there."""
 
     def merge_node(children: pd.DataFrame) -> pd.DataFrame:
+        n_nodes = children.pop("n_nodes").iloc[0]
         items, first_row, item_of_row = np.unique(children["sequence_id"], return_index=True, return_inverse=True)
         merged, offsets, fills = best_fit(children["fill"].to_numpy()[first_row], capacity)
         # A merged bin takes the id of the item at its start.
@@ -105,7 +138,7 @@ def merge_residue(bins: DataFrame, capacity: int, fan_in: int = FAN_IN) -> DataF
             sequence_id=merged_ids[target],
             shift=children["shift"] + offsets[item_of_row],
             fill=fills[target],
-            residual=choose_residue(fills, capacity)[target],
+            residual=choose_residue(fills, capacity, n_nodes)[target],
         )
 
     rising = checkpoint(
@@ -116,6 +149,7 @@ def merge_residue(bins: DataFrame, capacity: int, fan_in: int = FAN_IN) -> DataF
     while not settled or partitions_per_node <= last_partition:
         partitions_per_node *= fan_in
         node = F.floor(F.shiftright("bin", COUNTER_BITS) / partitions_per_node)
+        rising = rising.withColumn("n_nodes", F.lit(last_partition // partitions_per_node + 1))
         merged = checkpoint(rising.groupBy(node).applyInPandas(merge_node, MOVED_BINS))
         settled.append(merged.where(~F.col("residual")))
         rising = merged.where(F.col("residual"))
@@ -138,27 +172,16 @@ def pack_documents(
     if capacity < 1 or fan_in < 2:
         raise ValueError("A sequence must hold a token, and a node of the tree must have two children.")
 
-    def pack_window(window: list[pa.RecordBatch], first_bin: int) -> Iterator[pa.RecordBatch]:
-        pieces = pa.Table.from_batches(window)
-        bins, offsets, fills = best_fit(pieces["length"].to_numpy(), capacity)
-        residual = choose_residue(fills, capacity)
-        places = {"bin": first_bin + bins, "offset": offsets, "fill": fills[bins], "residual": residual[bins]}
-        for name, values in places.items():
-            pieces = pieces.append_column(name, pa.array(values))
-        yield from pieces.to_batches()
-
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(*tokenizer.value)
-        window, first_bin = [], TaskContext.get().partitionId() << COUNTER_BITS
         for rows, texts in text_slices(batches, SLICE_BYTES):
-            window.append(cut_pieces(rows["doc_id"], texts, encoder, capacity, end_id))
+            yield cut_pieces(rows["doc_id"], texts, encoder, capacity, end_id)
             # Arrow would hold on to about a hundred megabytes of freed working memory per worker.
             pa.default_memory_pool().release_unused()
-            if sum(pieces.nbytes for pieces in window) >= WINDOW_BYTES:
-                yield from pack_window(window, first_bin)
-                window, first_bin = [], first_bin + sum(map(len, window))
-        if window:
-            yield from pack_window(window, first_bin)
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_bin = TaskContext.get().partitionId() << COUNTER_BITS
+        return pack_windows(cut_partition(batches), capacity, first_bin, WINDOW_BYTES)
 
     # The local bins are stored, so that a lost executor can't make the two reads below disagree about them.
     spark = docs.sparkSession

@@ -116,18 +116,40 @@ def test_passing_up_only_the_emptiest_bins_costs_no_sequence(smallest, largest):
     leaves = [rng.integers(smallest, largest + 1, rng.integers(200, 400)) for _ in range(packing.FAN_IN**2)]
     leaves = [np.append(sizes, rng.integers(1, 1025)) for sizes in leaves]
 
+    def every_underfull_bin(fills: np.ndarray, capacity: int, n_nodes: int) -> np.ndarray:
+        return fills < packing.NEARLY_FULL * capacity
+
     def count_sequences(choose_residue) -> int:
         nodes, n_final = leaves, 0
         while True:
             fills = [packing.best_fit(sizes, 2048)[2] for sizes in nodes]
             if len(nodes) == 1:
                 return n_final + len(fills[0])
-            rising = [own[choose_residue(own, 2048)] for own in fills]
+            choose = choose_residue if nodes is not leaves else every_underfull_bin
+            rising = [own[choose(own, 2048, len(nodes))] for own in fills]
             n_final += sum(map(len, fills)) - sum(map(len, rising))
             nodes = [np.concatenate(rising[at : at + packing.FAN_IN]) for at in range(0, len(nodes), packing.FAN_IN)]
 
-    every_underfull_bin = count_sequences(lambda fills, capacity: fills < packing.NEARLY_FULL * capacity)
-    assert count_sequences(packing.choose_residue) == every_underfull_bin
+    assert count_sequences(packing.choose_residue) == count_sequences(every_underfull_bin)
+
+
+def test_one_node_can_host_the_leftovers_of_all_others(spark):
+    hosts = [(number, 1100) for number in range(150)]
+    leftovers = [(128 * node << packing.COUNTER_BITS, 900) for node in range(1, 101)]
+    bins = spark.createDataFrame(hosts + leftovers, "bin long, fill long").withColumn("residual", F.lit(True))
+    moves = packing.merge_residue(bins, 2048, fan_in=128).collect()
+    assert len(moves) == 250 and len({move.sequence_id for move in moves}) == 150
+
+
+@pytest.mark.parametrize("n_long, n_short", [(200, 200), (3000, 0)])
+def test_underfull_bins_wait_for_the_next_window_while_there_is_room(n_long, n_short):
+    slices = [pa.record_batch({"length": [size] * 100}) for size in [60] * (n_long // 100) + [40] * (n_short // 100)]
+    if n_short:
+        slices.insert(2, pa.record_batch({"length": [100] * 300}))
+    placed = pa.Table.from_batches(packing.pack_windows(iter(slices), 100, 0, 4000)).to_pandas()
+    assert sorted(placed.length) == sorted(size for pieces in slices for size in pieces["length"].to_pylist())
+    assert (placed.groupby("bin").length.transform("sum") == placed.fill).all() and placed.fill.max() <= 100
+    assert placed.residual.sum() == n_long - n_short
 
 
 def test_odd_rows_survive_packing_and_assembly(spark, odd_docs, no_docs, monkeypatch):
