@@ -1,8 +1,9 @@
 """Changing some partitions of a table while leaving the files of all others untouched. A table has one writer."""
 
+import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +11,14 @@ from gatelag.functions.parsing import path_below
 from gatelag.workspace import StoragePath, checkpoint, removing_intermediates, run_concurrently
 
 EVERY_PARTITION = "*"
+# In the name of a partition's folder: the characters that Spark percent-encodes, and its word for a null or empty key.
+ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder_name(column: str, key: str | None) -> str:
+    """The folder in which Spark stores the rows that have this key, given as text, in a partition column."""
+    return f"{column}={ENCODED_IN_FOLDERS.sub(lambda found: f'%{ord(found[0]):02X}', key or NULL_KEY)}"
 
 
 class PartitionedTable:
@@ -38,11 +47,26 @@ class PartitionedTable:
 
     def read(self, covered: str = EVERY_PARTITION) -> DataFrame:
         """The rows in the partitions whose folders match the glob `covered`. No other folder is even listed."""
+        # Without a choice in braces the glob covers everything, and Spark lists that faster from the root.
+        return self._load(self._root.glob(covered) if "{" in covered else [self.path] * self._root.exists())
+
+    def read_touched(self, updates: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `updates` fall into, at a cost that doesn't grow with the table.
+
+        Filtering the whole table would list all of it first. The folders are named from the keys instead, so
+        only those keys reach the driver, and a batch of a stream is as quick after years as on its first day.
+        """
+        if not self._root.exists():
+            return self._load([])
+        keys = updates.select(*[F.col(name).cast(self.schema[name].dataType) for name in self.partition_by]).distinct()
+        as_text = keys.select(*[F.col(name).cast("string") for name in self.partition_by]).collect()
+        folders = sorted({"/".join(map(_folder_name, self.partition_by, key)) for key in as_text})
+        return self._load([f"{self.path}/{folder}" for folder in folders if self._root.exists(folder)])
+
+    def _load(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).options(**self.options)
         if self.file_format == "csv":
             reader = reader.option("multiLine", True)
-        # Without a choice in braces the glob covers everything, and Spark lists that faster from the root.
-        folders = self._root.glob(covered) if "{" in covered else [self.path] * self._root.exists()
         return reader.load(folders, self.file_format, **({"basePath": self.path} if folders else {}))
 
     def manifest(self) -> DataFrame:
@@ -124,7 +148,7 @@ class PartitionedTable:
             rows = staged.sortWithinPartitions(*self.partition_by, *order)
             if self._finished.exists() or self._begun.exists():
                 earlier = self._overwrite(rows)
-                found = self._count(self.read().where(touched_partitions(staged, self.partition_by)))
+                found = self._count(self.read_touched(staged))
                 self._record(earlier.join(found, "folder", "left_anti").unionByName(found))
             else:
                 rows.write.save(self.path, "parquet", "overwrite", self.partition_by, partitionOverwriteMode="dynamic")
@@ -133,7 +157,7 @@ class PartitionedTable:
         if journal.count_entries() % 2 == 1:
             apply_staged()
 
-        stored = self.read().where(touched_partitions(touched, self.partition_by))
+        stored = self.read_touched(touched)
         rebuild(stored).hint("rebalance", *self.partition_by).write.mode("overwrite").parquet(f"{staging}/rows")
         record("staged")
         apply_staged()
@@ -147,16 +171,6 @@ def replace_partitions(
     return table.replace(rows, covered)
 
 
-def touched_partitions(updates: DataFrame, partition_by: Sequence[str]) -> Column:
-    """A filter that prunes a table to the partitions which `updates` fall into.
-
-    Only the partitions' names reach the driver, which lists those of any table it reads anyway.
-    """
-    name = F.concat_ws("/", *partition_by)
-    touched = updates.select(*partition_by).distinct().select(name).collect()
-    return name.isin([row[0] for row in touched])
-
-
 def merge_into_table(
     updates: DataFrame, path: str, partition_by: Sequence[str], reconcile: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.functions.scope import partition_folders
-from gatelag.operators.partitions import touched_partitions
 from gatelag.operators.unknown_columns import pack, stored_schema
 from gatelag.plans.flights import assign_to_airports, keep_completed, with_scheduled_departure
 from gatelag.plans.incremental import HOUR_KEY, HOUR_VERSION, apply_report_pages, ensure_initial_hours, read_hours
@@ -26,7 +25,14 @@ from gatelag.plans.merge import (
 )
 from gatelag.plans.weather import decode_reports, fill_weather_gaps, keep_hourly_reports
 from gatelag.schemas import DATASET, FLIGHTS, HOUR_FIGURES, MERGED, REPORT_PAGES, STATIONS, WEATHER_OBS
-from gatelag.workspace import StoragePath, checkpoint, removing_intermediates, scratch_folder, spread_over_cores
+from gatelag.workspace import (
+    StoragePath,
+    broadcast_if_small,
+    checkpoint,
+    removing_intermediates,
+    scratch_folder,
+    spread_over_cores,
+)
 
 MATCHED_FIGURES = [f"apt_{name}" for name in HOUR_FIGURES]
 HOUR_MATCH = ["lookup_hour", *[name for name in MERGED.names if name.startswith("apt_")]]
@@ -50,17 +56,18 @@ def refresh_hour_matches(spark: SparkSession, store_dir: str, delivery: str) ->
     state = checkpoint(hours.where(F.isnotnull("file_path")).groupBy(*DATASET).agg(checksum))
     state_path = f"{store_dir}/finished/refreshed_hours"
     StoragePath(spark, state_path).make_folder()
-    due = checkpoint(state.join(spark.read.schema(state.schema).parquet(state_path), state.columns, "left_anti"))
+    refreshed = spark.read.schema(state.schema).parquet(state_path)
+    due = broadcast_if_small(state.join(refreshed, state.columns, "left_anti").select(*DATASET))
 
     # One name per airport-year that is due reaches the driver.
-    covered = partition_folders(due.select(*DATASET).collect())
+    covered = partition_folders(due.collect())
     table = merged_table(spark, store_dir, stored_schema(spark, f"{store_dir}/merged", MERGED, covered))
-    is_due, rows_before = touched_partitions(due, DATASET), []
+    due_hours, rows_before = hours.join(due, DATASET, "left_semi"), []
 
     def match_again(stored: DataFrame) -> DataFrame:
         rows_before.append(checkpoint(count_departures(stored)))
         departures = pack(stored, MERGED.names).drop(*HOUR_MATCH)
-        return select_merged_columns(attach_previous_hour(departures, index_airport_hours(hours.where(is_due))))
+        return select_merged_columns(attach_previous_hour(departures, index_airport_hours(due_hours)))
 
     table.rebuild(due, match_again, MERGED_ORDER)
     audit_stored_merge(rows_before[0], table.read(covered), f"{store_dir}/audits/refresh/delivery={delivery}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gatelag.models.datasets import FIRST_TEST_YEAR, cut_dataset, derive_features
 from gatelag.models.training import score_with_saved_model, train_and_save
 from gatelag.operators.ordering import validity_spans
-from gatelag.operators.partitions import PartitionedTable, merge_into_table, touched_partitions
+from gatelag.operators.partitions import PartitionedTable, merge_into_table
 from gatelag.plans.airport_hours import keep_hour_columns, with_hour_start
 from gatelag.plans.flights import select_departures
 from gatelag.plans.merge import (
@@ -74,7 +74,7 @@ def stream_departure_weather(
     A stream-stream join can neither pick the latest report nor take a match back. So the tables
     `reports` and `matches` are kept by week and shard of airports. A batch matches its own departures with
     the stored reports, and its own reports with the stored departures, and rewrites only the partitions in
-    which a row is new or improved. The result is the same in any order of arrival.
+    which a row is new or improved. It lists no other week. The result is the same in any order of arrival.
     """
     root = f"{output_dir or scratch_folder(spark, 'stream_departure_weather')}/streams/departure_weather"
     flights = (
@@ -115,17 +115,15 @@ def stream_departure_weather(
         new_departures = batch.where(F.isnotnull("sched_dep")).select(departures.columns)
         merge_into_table(new_reports, f"{root}/reports", week, lambda stored, new: stored.unionByName(new).distinct())
 
-        stored_reports = PartitionedTable(spark, f"{root}/reports", reports.schema, week).read()
-        nearby_reports = stored_reports.where(touched_partitions(new_departures, week))
+        nearby_reports = PartitionedTable(spark, f"{root}/reports", reports.schema, week).read_touched(new_departures)
         known_spans, new_spans = (
             validity_spans(rows.drop(*week), DATASET, "obs_time", WEATHER_TOLERANCE)
             for rows in (nearby_reports, new_reports)
         )
         added = attach_latest_weather(new_departures, known_spans)
         improved = (
-            spark.read.schema(added.schema)
-            .parquet(f"{root}/matches")
-            .where(touched_partitions(new_reports, week))
+            PartitionedTable(spark, f"{root}/matches", added.schema, week)
+            .read_touched(new_reports)
             .select(*departures.columns, recency.alias("stored_recency"))
             .transform(attach_latest_weather, new_spans)
             .where(recency > F.col("stored_recency"))
@@ -133,7 +131,6 @@ def stream_departure_weather(
         )
         merge_into_table(checkpoint(added.unionByName(improved)), f"{root}/matches", week, keep_best_match)
 
-    StoragePath(spark, f"{root}/matches").make_folder()
     (
         departures.unionByName(reports, allowMissingColumns=True)
         .writeStream.foreachBatch(update_matches)
@@ -142,6 +139,7 @@ def stream_departure_weather(
         .start()
         .awaitTermination()
     )
+    StoragePath(spark, f"{root}/matches").make_folder()
     matches = spark.read.schema(WEATHER_MATCHES).parquet(f"{root}/matches")
     return matches.select(*DATASET, "src_seq", "sched_dep", "obs_seq", "obs_time", "obs_age_minutes")
 

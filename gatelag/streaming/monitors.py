@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatelag.functions.measures import delay_rates
 from gatelag.functions.parsing import parse_date, parse_time
-from gatelag.operators.partitions import merge_into_table, touched_partitions
+from gatelag.operators.partitions import PartitionedTable, merge_into_table
 from gatelag.plans.flights import select_departures
 from gatelag.plans.weather import decode_reports, keep_hourly_reports
 from gatelag.schemas import FLIGHT_KEY, FLIGHTS, HOURLY_FIELDS, REPORT_PAGES, STATIONS, WEATHER_FLAGS, WEATHER_OBS
@@ -238,9 +238,9 @@ def stream_repeated_flight_keys(
 
         # A key never stops being repeated, so no partition of `repeats` is ever left without rows.
         (
-            spark.read.schema(counts.schema)
-            .parquet(f"{root}/keys")
-            .where(touched_partitions(counts, partition) & (F.col("n_rows") > 1))
+            PartitionedTable(spark, f"{root}/keys", counts.schema, partition)
+            .read_touched(counts)
+            .where(F.col("n_rows") > 1)
             .select(*partition, *FLIGHT_KEY, "first_seq", "last_seq", "n_rows")
             .hint("rebalance", *partition)
             .write.mode("overwrite")

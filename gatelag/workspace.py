@@ -138,8 +138,9 @@ class StoragePath:
         uri = self._file_system.makeQualified(self._path).toUri()
         return uri.getScheme(), uri.getAuthority() or ""
 
-    def exists(self) -> bool:
-        return self._file_system.exists(self._path)
+    def exists(self, below: str | None = None) -> bool:
+        """Whether this path is there, or the one of that name below it."""
+        return self._file_system.exists(self._new_path(self._path, below) if below else self._path)
 
     def count_entries(self) -> int:
         """How many files and folders lie directly in this folder; none if it is absent."""

@@ -1,5 +1,6 @@
 """Manifests, the lifetime of intermediate results, and listing folders on the executors."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatelag.functions.scope import Scope
-from gatelag.operators.partitions import PartitionedTable
+from gatelag.operators.partitions import PartitionedTable, merge_into_table
 from gatelag.plans.merge import merge_departures
 from gatelag.plans.merged_csv import describe_datasets, list_datasets, load_airport_year, merged_csv_catalog
 from gatelag.plans.weather import clean_weather
@@ -73,6 +74,30 @@ def test_a_table_without_a_manifest_gains_one_and_no_part_file_is_globbed(spark,
     assert table.replace(rows_of(spark, a=["5"])).collect() == [("5", "a")]
 
 
+def test_touched_partitions_are_found_whatever_their_keys(spark, tmp_path):
+    keys = [None, "a b+c", "x,y", "%41", *[f"k{mark}" for mark in "\t\"#%'*/:=?[\\]^{}<|~"]]
+    schema = StructType().add("value", "long").add("part", "string").add("day", "date").add("shard", "integer")
+    stored = [(number, key, date(2023, 5, 1) if number % 2 else None, -1) for number, key in enumerate(keys)]
+    table = PartitionedTable(spark, f"{tmp_path}/table", schema, ["part", "day", "shard"])
+    updates = spark.createDataFrame([*stored, (0, "", None, -1), (0, "not stored", None, 0)], schema)
+    assert table.read_touched(updates).isEmpty()
+
+    other = (-1, "k", date(2023, 5, 1), -1)
+    spark.createDataFrame([*stored, other], schema).write.partitionBy(table.partition_by).parquet(table.path)
+    assert sorted(table.read_touched(updates).collect()) == stored
+    assert table.read_touched(updates.limit(0)).isEmpty()
+
+
+def test_a_merge_lists_no_partition_but_its_own(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    rows_of(spark, a=["1"], b=["2"]).write.partitionBy("part").parquet(path)
+    # Whoever lists the whole table fails on a folder of another layout.
+    rows_of(spark, c=["3"]).write.parquet(f"{path}/other=layout")
+    merge_into_table(rows_of(spark, a=["4"], c=["5"]), path, ["part"], lambda stored, new: stored.unionByName(new))
+    merged = PartitionedTable(spark, path, SCHEMA, ["part"]).read_touched(rows_of(spark, a=[""], b=[""], c=[""]))
+    assert tuples(merged, "part", "value") == [("a", "1"), ("a", "4"), ("b", "2"), ("c", "5")]
+
+
 def test_an_emptied_export_is_neither_listed_nor_loaded(spark, tmp_path):
     later = flight("2024-05-01", flight_year=2024, origin="BBB")
     folder, root = write_tables(tmp_path, flights=[flight(), flight(origin="BBB"), later]), f"{tmp_path}/merged_csv"
