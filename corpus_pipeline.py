@@ -18,6 +18,9 @@ from gatelag.llm.quality_classifier import fit_quality_model, keep_good_document
 from gatelag.llm.tokens import broadcast_tokenizer
 from gatelag.workspace import scratch_folder
 
+# A document that loses this share of its bytes as repeated lines was a near copy of what came before it.
+COPIED_SHARE = 0.8
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the compression classifier from the labels, and drop the documents that it rejects."""
@@ -26,10 +29,17 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and drop the documents that this leaves without a word."""
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    """Remove lines that nearly repeat an earlier one, and drop the documents of which this leaves only a remnant.
+
+    Of a near copy just the most edited lines stay, and those no longer resemble the original, so the next stage
+    couldn't find it. A remnant has no word or has lost `COPIED_SHARE` of its bytes. An unchanged text always stays.
+    """
+    rest = F.struct("*").dropFields("text").alias("rest")
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.octet_length("text").alias("n_bytes"), rest))
+    n_lost = F.col("n_bytes") - F.octet_length("text")
+    is_remnant = (n_lost >= COPIED_SHARE * F.col("n_bytes")) | ~F.col("text").rlike(r"\S")
     updated = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")).select(
+    return cleaned.where((F.col("n_removed_lines") == 0) | ~is_remnant).select(
         *[updated.get(name, F.col("rest")[name]).alias(name) for name in docs.columns]
     )
 
