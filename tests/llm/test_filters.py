@@ -58,6 +58,44 @@ def test_a_text_is_judged_among_its_own_source_even_if_a_fifth_of_that_is_junk(s
     assert [row.kept for row in rows] == [True] * 88 + [False] * 13
 
 
+def plain_distances(texts: list[str]) -> np.ndarray:
+    """The robust distances within one group of one-line texts, by concentration steps on the vectors themselves."""
+
+    def vector(text: str) -> list[float]:
+        n_words, n_chars, n_symbols, _, n_repeated, _ = base_counts(text)
+        n_capitals, n_others = sum(map(str.isupper, text)), n_chars - sum(map(str.isalpha, text))
+        shares = [n_symbols / n_chars, 0, n_repeated / n_words, n_capitals / n_chars, n_others / n_chars]
+        return [math.log((n_chars + 1) / (n_words + 1)), *np.arcsin(np.sqrt(shares))]
+
+    points, floor = np.array(list(map(vector, texts))), np.diag(np.square(list(quality_rules.MIN_SPREADS.values())))
+    fits = []
+    for centre in (np.median(points, axis=0), points.mean(axis=0)):
+        covariance = floor
+        for _ in range(30):
+            squares = ((points - centre) @ np.linalg.inv(covariance) * (points - centre)).sum(axis=1)
+            closest = points[np.argsort(squares)[: math.ceil(0.75 * len(points))]]
+            centre, covariance = closest.mean(axis=0), 1.3616 * np.cov(closest.T, bias=True) + floor
+        fits.append((np.linalg.det(covariance), np.sqrt(squares)))
+    return min(fits, key=lambda fit: fit[0])[1]
+
+
+def test_a_broken_correlation_alone_makes_an_outlier(spark):
+    rng = random.Random(4)
+
+    def text(symbols: float, capitals: float) -> str:
+        """Made-up words of ten characters, with about those shares of symbols and capitals."""
+        kinds = rng.choices(["#%&", "ABCDEFGH", "abcdefgh"], [symbols, capitals, 1 - symbols - capitals], k=2000)
+        return " ".join(re.findall(".{10}", "".join(map(rng.choice, kinds))))
+
+    # Either share of the last two texts is also found in texts that are kept; only the pairing is new.
+    shares = [(share, share) for share in np.linspace(0.02, 0.48, 150)] + [(0.46, 0.03), (0.03, 0.46)]
+    texts = [text(*pair) for pair in shares]
+    verdicts = quality_rules.apply_quality_rules(documents(spark, texts)).orderBy("doc_id").toPandas()
+    assert verdicts.kept.tolist() == [True] * 150 + [False] * 2
+    # The square root of the 99.9 % quantile of chi-square with six degrees of freedom.
+    assert verdicts.kept.tolist() == (plain_distances(texts) <= 4.739).tolist()
+
+
 def test_the_robust_estimate_is_the_best_of_all_subsets(spark):
     rng = np.random.default_rng(1)
     spreads = np.array(list(quality_rules.MIN_SPREADS.values()))

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from gatelag.llm import mixing, packing, tokens
-from tests.llm.corpus import ODD_ROWS, WORD, prose
+from tests.llm.corpus import ODD_ROWS, WORD, documents, edited, prose
 
 TOKENIZER_FILES = ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"]
 # Spark hashes several values in turn, starting from 42. This is its state after the mix's seed of 0.
@@ -225,6 +225,21 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, medium_dir, tmp_path):
     assert packed == expected_pieces(mixed.doc_id, mixed.text, 2048)
 
 
+def test_no_remnant_of_a_near_copy_reaches_the_mix(spark):
+    rng = random.Random(3)
+    footer = prose(rng, 30)
+    originals = [[prose(rng, 4), *[prose(rng, 40) for _ in range(10)], footer] for _ in range(12)]
+    # A copy has a new title, one line written anew and an edit in every other; a quotation is half its own.
+    copies = [[prose(rng, 4), prose(rng, 40), *[edited(rng, line, 1) for line in lines[2:]]] for lines in originals]
+    quotations = [[*[prose(rng, 40) for _ in range(5)], *lines[1:6]] for lines in originals]
+    docs = documents(spark, list(map("\n".join, originals + copies + quotations)))
+
+    kept = dict(corpus_pipeline.deduplicate_lines(spark, docs, "").select("doc_id", "text").collect())
+    expected = {number: lines[:-1] if number else lines for number, lines in enumerate(originals)}
+    expected |= {number: lines[:5] for number, lines in enumerate(quotations, start=24)}
+    assert kept == {number: "\n".join(lines) for number, lines in expected.items()}
+
+
 @pytest.mark.parametrize("n_rows", [len(ODD_ROWS), 0])
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, odd_docs, tmp_path, n_rows):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
