@@ -12,10 +12,9 @@ No filter can lose a match. Words are compared by hashes of 64 bits, and whole s
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +41,7 @@ BLANKS = " \t\x0b\f\r"
 # Keeps rounding from losing a pair whose similarity is exactly the threshold.
 SLACK = 1e-9
 
-# These apply while the job runs, and change no result.
+# These apply to the search for matches, and change no result.
 JOB_SETTINGS = {
     # Free each action's shuffle files when it ends, and not at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -51,16 +50,16 @@ JOB_SETTINGS = {
 }
 
 
-@contextmanager
-def _job_settings(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in JOB_SETTINGS}
+def _in_own_session(df: DataFrame) -> DataFrame:
+    """The same rows in a new session with the caller's settings and `JOB_SETTINGS`, which no other job then sees."""
+    spark, own, view = df.sparkSession, df.sparkSession.newSession(), f"lines_{uuid4().hex}"
+    for name, value in (spark.conf.getAll | JOB_SETTINGS).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    df.createGlobalTempView(view)
     try:
-        for name, value in JOB_SETTINGS.items():
-            spark.conf.set(name, value)
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _plain_spaced(text: Column) -> Column:
@@ -284,40 +283,39 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     if not 0.1 <= threshold <= 1:
         raise ValueError("The threshold must be from 0.1 to 1.")
     document = {"has_id": F.isnotnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
-    texts = docs.select("doc_id", "text").withColumns(document)
+    texts = _in_own_session(docs.select("doc_id", "text").withColumns(document))
     place = F.struct(*document, "line_no").alias("place")
     spaced_lines = F.transform(F.split("text", "\n"), _plain_spaced)
 
-    with _job_settings(docs.sparkSession):
-        lines = (
-            texts.select(*document, F.posexplode(spaced_lines).alias("line_no", "line"))
-            .where(F.trim("line") != "")
-            .select(place, "line")
-        )
-        # The word count and the summaries both read this aggregate's shuffle, so the texts are split into words once.
-        first_lines = (
-            with_word_sets(lines)
-            .groupBy(SET_KEY)
-            .agg(F.min(F.struct("place", "words")).alias("first"))
-            .select(*SET_KEY, "first.*")
-        )
-        distinct_sets = checkpoint(summarise_sets(first_lines, threshold))
-
-        # Keeping every set's words would take as much room as the corpus, so the suspects' are read again.
-        suspect_ids = checkpoint(find_suspects(distinct_sets, threshold)).hint("shuffle_hash")
-        suspects = checkpoint(distinct_sets.join(suspect_ids, "set_id", "left_semi").hint("rebalance"))
-        suspect_lines = (
-            suspects.select("place.*")
-            .groupBy(DOCUMENT_KEY)
-            .agg(F.collect_list("line_no").alias("line_nos"))
-            .hint("shuffle_hash")
-            .join(texts, DOCUMENT_KEY)
-            .select("line_nos", F.split("text", "\n").alias("lines"))
-            .select(F.explode(F.transform("line_nos", lambda line_no: F.col("lines")[line_no])).alias("line"))
-            .select(_plain_spaced(F.col("line")).alias("line"))
-            .distinct()
-        )
-        matched = find_later_matches(suspects, checkpoint(with_word_sets(suspect_lines)), threshold)
+    lines = (
+        texts.select(*document, F.posexplode(spaced_lines).alias("line_no", "line"))
+        .where(F.trim("line") != "")
+        .select(place, "line")
+    )
+    # The word count and the summaries both read this aggregate's shuffle, so the texts are split into words once.
+    first_lines = (
+        with_word_sets(lines)
+        .groupBy(SET_KEY)
+        .agg(F.min(F.struct("place", "words")).alias("first"))
+        .select(*SET_KEY, "first.*")
+    )
+    distinct_sets = checkpoint(summarise_sets(first_lines, threshold))
+
+    # Keeping every set's words would take as much room as the corpus, so the suspects' are read again.
+    suspect_ids = checkpoint(find_suspects(distinct_sets, threshold)).hint("shuffle_hash")
+    suspects = checkpoint(distinct_sets.join(suspect_ids, "set_id", "left_semi").hint("rebalance"))
+    suspect_lines = (
+        suspects.select("place.*")
+        .groupBy(DOCUMENT_KEY)
+        .agg(F.collect_list("line_no").alias("line_nos"))
+        .hint("shuffle_hash")
+        .join(texts, DOCUMENT_KEY)
+        .select("line_nos", F.split("text", "\n").alias("lines"))
+        .select(F.explode(F.transform("line_nos", lambda line_no: F.col("lines")[line_no])).alias("line"))
+        .select(_plain_spaced(F.col("line")).alias("line"))
+        .distinct()
+    )
+    matched = find_later_matches(suspects, checkpoint(with_word_sets(suspect_lines)), threshold)
 
     # The lines that stay, as one bit each in words of 64. A matched line comes twice, which clears its bit.
     kept = (

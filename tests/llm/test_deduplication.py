@@ -78,6 +78,20 @@ def test_crowded_words_are_split_into_tiles_without_changing_the_result(spark, m
     assert found[0].agg(F.max("n_tiles")).first()[0] == 4
 
 
+def test_line_removal_takes_the_callers_settings_and_never_changes_them(spark, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "12345"})
+    before, seen, checkpoint = spark.conf.getAll, [], lines.checkpoint
+
+    def watch(df):
+        seen.append((spark.conf.getAll, df.sparkSession.conf.getAll))
+        return checkpoint(df)
+
+    monkeypatch.setattr(lines, "checkpoint", watch)
+    cleaned = lines.remove_repeated_lines(documents(spark, ["a b", "b a\nc"]))
+    assert cleaned.sparkSession is spark and [row.text for row in cleaned.orderBy("doc_id").collect()] == ["a b", "c"]
+    assert seen and all(settings == (before, before | lines.JOB_SETTINGS) for settings in seen)
+
+
 def test_lines_whose_word_hashes_cancel_out_are_still_told_apart(spark):
     # Any 65 hashes of 64 bits have a subset whose XOR is zero. Its two halves are different lines of one XOR.
     basis = {}
