@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatelag.functions.scope import Scope
 from gatelag.models import airports, datasets, explanation, selection, training
-from gatelag.plans import airport_hours, flights, incremental, lookups, merge, merged_csv, refresh, weather
+from gatelag.plans import airport_hours, flights, incremental, inventory, lookups, merge, merged_csv, refresh, weather
 from gatelag.reports import comparison, conditions, delay_patterns, quality
 from gatelag.sources import downloads, flight_files, merged_files, report_pages
 from gatelag.streaming import departures, monitors
@@ -18,7 +18,7 @@ from gatelag.workspace import removing_intermediates
 
 JOB_MODULES = [
     *[downloads, flight_files, report_pages, merged_files],
-    *[flights, airport_hours, weather, merge, lookups, merged_csv, incremental, refresh],
+    *[flights, airport_hours, weather, merge, lookups, merged_csv, incremental, refresh, inventory],
     *[quality, delay_patterns, conditions, comparison],
     *[datasets, training, selection, airports, explanation],
     *[monitors, departures],

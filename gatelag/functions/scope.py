@@ -1,11 +1,15 @@
 """The airport-years that a run of a job covers."""
 
 from collections.abc import Iterable
+from hashlib import sha256
 from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Most file systems allow no longer name for a folder.
+MAX_NAME_LENGTH = 255
+
 
 class Scope:
     """A choice of airports and years, such as `Scope(["jfk"], [2023])`. An empty choice means all."""
@@ -20,7 +24,8 @@ class Scope:
     def name(self) -> str:
         """The folder name under which this scope's audits and reports are kept: `all`, `JFK_2023` and so on."""
         parts = ["-".join(self.airports), "-".join(map(str, self.years))]
-        return "_".join(part for part in parts if part) or "all"
+        name = "_".join(part for part in parts if part) or "all"
+        return name if len(name) <= MAX_NAME_LENGTH else f"{name[:40]}~{sha256(name.encode()).hexdigest()[:16]}"
 
     @property
     def condition(self) -> Column:

@@ -77,6 +77,18 @@ class PartitionedTable:
             return self.spark.read.schema(schema).parquet(self._manifest_path)
         return self._count(self.read())
 
+    def verify(self, covered: str = EVERY_PARTITION) -> DataFrame:
+        """Per partition, its `listed_rows` in the manifest and its `found_rows` in the folders that `covered` matches.
+
+        Either is 0 where there are none. Where there are both, `is_rewritten` says if the first file is another one.
+        """
+        columns = [*self.partition_by, "n_rows", "first_file"]
+        listed = self.manifest().select(columns).toDF(*self.partition_by, "listed_rows", "listed_file")
+        found = self._count(self.read(covered)).select(columns).toDF(*self.partition_by, "found_rows", "found_file")
+        is_rewritten = (F.col("listed_file") != F.col("found_file")).alias("is_rewritten")
+        compared = listed.join(found, self.partition_by, "full").fillna(0, ["listed_rows", "found_rows"])
+        return compared.select(*self.partition_by, "listed_rows", "found_rows", is_rewritten)
+
     def _count(self, rows: DataFrame) -> DataFrame:
         # Counting per file first keeps the aggregate over all rows in generated code.
         files = rows.groupBy(*self.partition_by, F.col("_metadata.file_path").alias("uri")).count()

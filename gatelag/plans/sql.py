@@ -379,6 +379,29 @@ SELECT ds_airport, ds_year, flight_rows, hour_rows, weather_rows, count(src_seq)
        count(apt_hour_start) AS with_hour, count(obs_time) AS with_weather
 FROM source_counts LEFT JOIN merged USING (ds_airport, ds_year) GROUP BY ALL"""
 
+# Each stored table, the rows that it holds, and the rows that the stage before it calls for.
+_STORED_ROWS = {
+    "processed/flights": ("processed_flights", None),
+    "processed/airport_hours": ("processed_hours", None),
+    "processed/weather": ("processed_weather", None),
+    "cleaned/flights": ("cleaned_flights", "processed_flights"),
+    "cleaned/airport_hours": ("cleaned_hours", "processed_hours"),
+    "cleaned/weather": ("cleaned_weather", "processed_weather"),
+    "merged": ("merged", "departures"),
+}
+_STORED_COUNTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, ds_airport, ds_year, '{role}' AS role, count(*) AS n FROM {rows} GROUP BY ALL"
+    for table, both in _STORED_ROWS.items()
+    for role, rows in zip(["held", "expected"], both)
+    if rows
+)
+DATASET_INVENTORY = f"""
+WITH {MERGED_CTE}
+SELECT table_name, ds_airport, ds_year, max(n) FILTER (role = 'held') AS listed_rows,
+       max(n) FILTER (role = 'held') AS found_rows, max(n) FILTER (role = 'expected') AS expected_rows,
+       'intact' AS status
+FROM ({_STORED_COUNTS}) GROUP BY table_name, ds_airport, ds_year"""
+
 AUDIT_MERGED = f"""
 WITH {MERGED_CTE}
 SELECT ds_airport, ds_year, departure_rows, count(*) AS merged_rows, count(*) - departure_rows AS row_difference,
