@@ -5,6 +5,9 @@ and source, the minimum covariance determinant estimate (Rousseeuw and Van Dries
 centre and spread of the three quarters of its documents that lie closest together, so junk can't
 widen the limits that it is judged by. The Mahalanobis distance from that centre decides.
 
+Most clean texts have no symbol and no repeat at all, so the bare estimate is singular and would reject a
+single "&". It is regularised by the noise of counting in a text of the corpus's typical length.
+
 Every document takes part in the fit, yet no group is ever gathered: a concentration step sums
 moments per narrow band of distance, and reads the closest three quarters off those bands.
 """
@@ -31,17 +34,8 @@ MAX_REPEAT_PERCENT = 20
 SLICE_BYTES = 1 << 20
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letters"]
 
-# The coordinates of a document's vector, each with a spread that is added to the estimated one. Most clean
-# texts have no symbol and no repeat at all, so the bare estimate is singular and would reject a single "&".
-MIN_SPREADS = {
-    "word_length": 0.08,
-    "symbols": 0.04,
-    "repeated_lines": 0.2,
-    "repeated_words": 0.15,
-    "capitals": 0.07,
-    "non_letters": 0.08,
-}
-DIMENSIONS = len(MIN_SPREADS)
+AXES = ["word_length", "symbols", "repeated_lines", "repeated_words", "capitals", "non_letters"]
+DIMENSIONS = len(AXES)
 PRODUCTS = list(combinations_with_replacement(range(DIMENSIONS), 2))
 SUPPORT = 0.75
 CONFIDENCE = 0.999
@@ -97,7 +91,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def statistic_vector() -> Column:
-    """The coordinates of `MIN_SPREADS` from the counts. The arcsine of its root evens out a share's variance."""
+    """The coordinates on `AXES` from the counts. The arcsine of its root evens out a share's variance."""
 
     def share(part: Column, whole: str) -> Column:
         return F.asin(F.sqrt(part / F.greatest(whole, F.lit(1))))
@@ -112,6 +106,21 @@ def statistic_vector() -> Column:
     )
 
 
+def typical_length(measured: DataFrame) -> tuple[float, float]:
+    """The geometric means of words and lines per text, which a few huge texts hardly move; 1 without texts."""
+    return tuple(measured.select(*[F.exp(F.avg(F.log(name))) for name in ["n_words", "n_lines"]]).fillna(1.0).first())
+
+
+def counting_noise(n_words: float, n_lines: float) -> np.ndarray:
+    """On each of `AXES`, the spread that chance alone gives texts of that length.
+
+    The transformed share of n independent units varies by 1 / (2 sqrt(n)), whatever the share. Characters come
+    in words, so words are their unit, and a repeat comes as two windows.
+    """
+    units = {"repeated_lines": n_lines, "repeated_words": n_words / (2 * REPEAT_WINDOW)}
+    return 0.5 / np.sqrt([units.get(axis, n_words) for axis in AXES])
+
+
 def _chi_square_cdf(value: float, even_degrees: int) -> float:
     return 1 - math.exp(-value / 2) * sum((value / 2) ** k / math.factorial(k) for k in range(even_degrees // 2))
 
@@ -140,15 +149,15 @@ def _whitening(covariances: Sequence[np.ndarray]) -> list[np.ndarray]:
     return list(np.linalg.inv(factors).reshape(len(factors), -1))
 
 
-def fit_robust_estimates(vectors: DataFrame, support: float = SUPPORT) -> DataFrame:
+def fit_robust_estimates(vectors: DataFrame, noise: np.ndarray, support: float = SUPPORT) -> DataFrame:
     """For each value of `peers`, the `centre` and `whitening` matrix of the tightest `support` share of its vectors.
 
     Concentration steps run from two starts, the median and the mean, and the lower determinant wins.
+    The square of each axis's `noise` is added to its variance, which keeps every covariance invertible.
     `converged` says whether both had stopped improving within `MAX_STEPS`.
     """
     # The closest share of a normal distribution is narrower than all of it by this factor.
     consistency = support / _chi_square_cdf(_chi_square_quantile(support), DIMENSIONS + 2)
-    min_spreads = np.array(list(MIN_SPREADS.values()))
 
     def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first, second = np.array(PRODUCTS).T
@@ -156,7 +165,7 @@ def fit_robust_estimates(vectors: DataFrame, support: float = SUPPORT) -> DataFr
             centres, products = np.hsplit(np.stack(batch.pop("moments")), [DIMENSIONS])
             scatter = np.zeros((len(batch), DIMENSIONS, DIMENSIONS))
             scatter[:, first, second] = scatter[:, second, first] = products - centres[:, first] * centres[:, second]
-            covariances = consistency * scatter + np.diag(min_spreads**2)
+            covariances = consistency * scatter + np.diag(noise**2)
             flat, log_dets = list(covariances.reshape(len(batch), -1)), np.linalg.slogdet(covariances)[1]
             yield batch.assign(centre=list(centres), covariance=flat, whitening=_whitening(flat), log_det=log_dets)
 
@@ -176,7 +185,7 @@ def fit_robust_estimates(vectors: DataFrame, support: float = SUPPORT) -> DataFr
         .groupBy("peers")
         .agg(n_docs.alias("n_docs"), F.array(median, mean).alias("centres"))
         .select("peers", "n_docs", F.posexplode("centres").alias("start", "centre"))
-        .withColumns({"whitening": F.lit(np.diag(1 / min_spreads).ravel().tolist()), "log_det": F.lit(math.inf)})
+        .withColumns({"whitening": F.lit(np.diag(1 / noise).ravel().tolist()), "log_det": F.lit(math.inf)})
     )
     n_tasks = 1 + estimates.count() // ESTIMATES_PER_TASK
 
@@ -259,6 +268,7 @@ def apply_quality_rules(docs: DataFrame, support: float = SUPPORT, confidence: f
     fifth of its words are in repeated windows. The others are fitted, and kept unless they lie beyond the
     distance that holds `confidence` of a normal distribution. A small group leans on its language's
     estimate, as `shrink_estimates` says, and `converged` tells whether all fits behind a distance did.
+    The shares of a text shorter than the typical one are noisier, and its distance is scaled down by as much.
 
     A null language or source is a value like any other, repeated rows count each time, other columns are
     ignored, and an empty table stays empty. `distance` is null only if no text at all passes the base rules.
@@ -270,15 +280,17 @@ def apply_quality_rules(docs: DataFrame, support: float = SUPPORT, confidence: f
     measured = checkpoint(measure_texts(docs).withColumns({"base_failed": base_failed, "vector": statistic_vector()}))
 
     peer_groups = [F.slice(F.array("lang", "source"), 1, n_keys) for n_keys in (2, 1, 0)]
-    vectors = measured.where(~F.col("base_failed")).select(F.explode(F.array(*peer_groups)).alias("peers"), "vector")
-    fitted = checkpoint(fit_robust_estimates(vectors, support))
+    passed = measured.where(~F.col("base_failed"))
+    typical_words, typical_lines = typical_length(passed)
+    vectors = passed.select(F.explode(F.array(*peer_groups)).alias("peers"), "vector")
+    fitted = checkpoint(fit_robust_estimates(vectors, counting_noise(typical_words, typical_lines), support))
     estimates = broadcast_if_small(shrink_estimates(measured.select("lang", "source").distinct(), fitted))
 
     kept = ~F.col("base_failed") & (F.col("distance") <= math.sqrt(_chi_square_quantile(confidence)))
     return (
         measured.withColumn("peers", peer_groups[0])
         .join(estimates, "peers", "left")
-        .withColumn("distance", F.sqrt(_squared_distance()))
+        .withColumn("distance", F.sqrt(_squared_distance() * F.least(n_words / typical_words, F.lit(1.0))))
         .select("doc_id", *COUNTS[:5], "base_failed", kept.alias("kept"), "distance", "converged")
     )
 

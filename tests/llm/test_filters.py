@@ -67,7 +67,9 @@ def plain_distances(texts: list[str]) -> np.ndarray:
         shares = [n_symbols / n_chars, 0, n_repeated / n_words, n_capitals / n_chars, n_others / n_chars]
         return [math.log((n_chars + 1) / (n_words + 1)), *np.arcsin(np.sqrt(shares))]
 
-    points, floor = np.array(list(map(vector, texts))), np.diag(np.square(list(quality_rules.MIN_SPREADS.values())))
+    points, lengths = np.array(list(map(vector, texts))), np.array([len(text.split()) for text in texts])
+    typical = math.exp(np.log(lengths).mean())
+    floor = np.diag(0.25 / np.array([typical, typical, 1, typical / 10, typical, typical]))
     fits = []
     for centre in (np.median(points, axis=0), points.mean(axis=0)):
         covariance = floor
@@ -75,7 +77,7 @@ def plain_distances(texts: list[str]) -> np.ndarray:
             squares = ((points - centre) @ np.linalg.inv(covariance) * (points - centre)).sum(axis=1)
             closest = points[np.argsort(squares)[: math.ceil(0.75 * len(points))]]
             centre, covariance = closest.mean(axis=0), 1.3616 * np.cov(closest.T, bias=True) + floor
-        fits.append((np.linalg.det(covariance), np.sqrt(squares)))
+        fits.append((np.linalg.det(covariance), np.sqrt(squares * np.minimum(lengths / typical, 1))))
     return min(fits, key=lambda fit: fit[0])[1]
 
 
@@ -96,9 +98,22 @@ def test_a_broken_correlation_alone_makes_an_outlier(spark):
     assert verdicts.kept.tolist() == (plain_distances(texts) <= 4.739).tolist()
 
 
+def test_the_limits_follow_the_corpus_and_allow_for_a_short_text(spark):
+    rng = random.Random(2)
+
+    def with_symbols(n_words: int, one_in: int) -> str:
+        return " ".join("&" if at % one_in == 1 else word for at, word in enumerate(prose(rng, n_words).split()))
+
+    # A symbol for every twelfth word is chance in twelve words, and a habit in two thousand.
+    texts = [prose(rng, 2000) for _ in range(40)] + [with_symbols(12, 12), with_symbols(2000, 12)]
+    verdicts = quality_rules.apply_quality_rules(documents(spark, texts)).orderBy("doc_id").toPandas()
+    assert verdicts.kept.tolist() == [True] * 41 + [False]
+    np.testing.assert_allclose(verdicts.distance[-2:], plain_distances(texts)[-2:], rtol=0.02)
+
+
 def test_the_robust_estimate_is_the_best_of_all_subsets(spark):
     rng = np.random.default_rng(1)
-    spreads = np.array(list(quality_rules.MIN_SPREADS.values()))
+    spreads = np.array([0.08, 0.04, 0.2, 0.15, 0.07, 0.08])
     points = np.vstack([rng.normal(0, 1, (12, 6)), rng.normal(6, 3, (4, 6))]) * spreads
 
     def covariance(subset: np.ndarray) -> np.ndarray:
@@ -107,7 +122,7 @@ def test_the_robust_estimate_is_the_best_of_all_subsets(spark):
 
     best = min(map(np.array, combinations(points, 12)), key=lambda subset: np.linalg.det(covariance(subset)))
     vectors = spark.createDataFrame([(["a"], row) for row in points.tolist()], ["peers", "vector"])
-    estimate = quality_rules.fit_robust_estimates(vectors).first().estimate
+    estimate = quality_rules.fit_robust_estimates(vectors, spreads).first().estimate
     whitening = np.reshape(estimate.whitening, (6, 6))
     np.testing.assert_allclose(estimate.centre, best.mean(axis=0))
     np.testing.assert_allclose(np.linalg.inv(whitening.T @ whitening), covariance(best), rtol=1e-3)
