@@ -114,11 +114,14 @@ def summarise_sets(sets: DataFrame, threshold: float) -> DataFrame:
         # No mask is null. Saying so lets Spark sort the words as plain numbers.
         return word.bitwiseXOR(F.coalesce(F.col("masks")[F.shiftrightunsigned(word, 64 - SLOT_BITS)], F.lit(0)))
 
+    def place_of(word: Column) -> Column:
+        return word.bitwiseAND(F.lit(63).cast("long")).cast("int")
+
     def toggle_bit(bitmap: Column, word: Column) -> Column:
-        return bitmap.bitwiseXOR(_bit(F.hash(word)))
+        return bitmap.bitwiseXOR(_bit(place_of(word)))
 
     def toggle_for_half_of_words(bitmap: Column, word: Column) -> Column:
-        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.shiftrightunsigned(word, 63), F.hash(word)))
+        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.shiftrightunsigned(word, 63), place_of(word)))
 
     size, no_bits = F.size("words"), F.lit(0).cast("long")
     half_bitmap = F.when(size >= LONG_LINE_WORDS, F.aggregate("words", no_bits, toggle_for_half_of_words))
