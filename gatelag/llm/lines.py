@@ -25,7 +25,7 @@ THRESHOLD = 0.8
 # Words are counted per hash slot. Sharing a slot makes a word look commoner, which only costs time.
 SLOT_BITS = 18
 # A counting task emits a row per slot however little it has read, so it reads this many partitions.
-PARTITIONS_PER_COUNT = 8
+PARTITIONS_PER_COUNT = 2
 # A line of this many words crowds a 64-bit map. It gets a second map, and must share two prefix words.
 LONG_LINE_WORDS = 80
 DOCUMENT_KEY = ["text_hash", "id", "has_id"]
