@@ -1,5 +1,6 @@
 """Models are judged on held-out flights, and solvers and metrics against brute force."""
 
+import time
 from pathlib import Path
 
 import numpy as np
@@ -330,3 +331,32 @@ def test_without_a_delayed_flight_to_learn_from_there_is_no_model(spark, tmp_pat
     families = run(selection.compare_model_families)
     assert len(families) == 9 and {row[2:5] + row[6:] for row in families} == {(1, 1, 1, *[None] * 7, False)}
     assert not any(row.selected for row in run(selection.tune_delay_models))
+
+
+def test_tuning_runs_few_large_fits_at_once_and_keeps_no_folds_rows(spark, merged_dir, monkeypatch):
+    running, seen, stored = [], [], set()
+
+    def fit_slowly(fitting, family, **changes):
+        running.append(family)
+        seen.append(len(running))
+        stored.add(fitting.rows._jdf.logicalPlan().rdd().getCheckpointFile().get().removeprefix("file:"))
+        time.sleep(0.1)
+        running.pop()
+        return None, False
+
+    monkeypatch.setattr(selection, "fit_family", fit_slowly)
+    monkeypatch.setattr(selection, "CACHED_ROWS_PER_CORE", 1, raising=False)
+    assert selection.tune_delay_models(spark, merged_dir, None, True, ["m1"]).count() == 12
+    assert len(seen) == 24 and max(seen) == 2
+    assert len(stored) == 2 and not any(Path(folder).exists() for folder in stored)
+
+
+def test_metrics_neither_store_nor_join_the_scores(spark, capsys):
+    risk = F.col("id") % 70 / 100_000
+    scores = spark.range(300).select(F.lit("all").alias("group"), (F.col("id") % 3 % 2).alias("label"), risk)
+    scores = scores.toDF("group", "label", "probability")
+    metrics, rows = training.evaluate(scores, ["group"]), scores.toPandas()
+    metrics.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "ExistingRDD" not in plan
+    assert metrics.first().auc == pytest.approx(brute_auc(rows.label, rows.probability))
