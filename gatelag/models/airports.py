@@ -49,6 +49,29 @@ CODE_PRIOR_FLIGHTS = 40
 AIRPORT_CATEGORIES = [name for name in CATEGORIES if name != "ds_airport"]
 
 
+def describe_airports(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per `ds_airport`: its `n_flights` and `delayed_share`, and the `centres` and `scales` of its measures.
+
+    Every cell becomes a row, since four aggregates for each measure are too many for Spark's generated code.
+    """
+    scale = F.when(F.max("value") - F.min("value") >= TOLERANCE, 1 / F.stddev_pop("value")).otherwise(0.0)
+    moments = F.struct("place", F.coalesce(F.avg("value"), F.lit(0.0)).alias("centre"), scale.alias("scale"))
+    return (
+        rows.select("ds_airport", F.posexplode(F.array("label", *measures)).alias("place", "value"))
+        .groupBy("ds_airport", "place")
+        .agg(F.count("*").alias("n_flights"), moments.alias("moments"))
+        .groupBy("ds_airport", "n_flights")
+        .agg(F.sort_array(F.collect_list("moments")).alias("moments"))
+        .select(
+            "ds_airport",
+            "n_flights",
+            F.col("moments.centre")[0].alias("delayed_share"),
+            F.slice("moments.centre", 2, len(measures)).alias("centres"),
+            F.slice("moments.scale", 2, len(measures)).alias("scales"),
+        )
+    )
+
+
 def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: Column) -> DataFrame:
     """Per `ds_airport` with both labels, minimise mean log loss plus `penalty` times the squared coefficients.
 
@@ -71,8 +94,10 @@ def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: Column
             derivatives = []
             for block in batch.itertuples():
                 matrix = np.frombuffer(block.matrix).reshape(block.n_rows, -1)
-                labels, values = matrix[:, 0], np.nan_to_num((matrix[:, 1:] - block.centres) * block.scales)
-                design = np.column_stack([np.ones(block.n_rows), values])
+                labels, design = matrix[:, 0], matrix - np.r_[0, block.centres]
+                design *= np.r_[0, block.scales]
+                design[np.isnan(design)] = 0
+                design[:, 0] = 1
                 log_odds = design @ block.coefficients
                 risk = 0.5 + 0.5 * np.tanh(log_odds / 2)
                 loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
@@ -106,18 +131,9 @@ def fit_airport_models(rows: DataFrame, measures: Sequence[str], penalty: Column
         .mapInPandas(pack_blocks, "ds_airport string, n_rows int, matrix binary")
     )
 
-    scales = [
-        F.when(F.max(name) - F.min(name) >= TOLERANCE, 1 / F.stddev_pop(name)).otherwise(0.0) for name in measures
-    ]
     share = F.col("delayed_share")
     models = checkpoint(
-        rows.groupBy("ds_airport")
-        .agg(
-            F.count("*").alias("n_flights"),
-            F.avg("label").alias("delayed_share"),
-            F.array(*[F.coalesce(F.avg(name), F.lit(0.0)) for name in measures]).alias("centres"),
-            F.array(*scales).alias("scales"),
-        )
+        describe_airports(rows, measures)
         .where((share > 0) & (share < 1))
         .withColumn("coefficients", F.array_prepend(F.array_repeat(F.lit(0.0), size - 1), F.log(share / (1 - share))))
         .withColumns({"penalty": penalty, "converged": F.lit(False)})

@@ -360,3 +360,19 @@ def test_metrics_neither_store_nor_join_the_scores(spark, capsys):
     plan = capsys.readouterr().out
     assert "Join" not in plan and "ExistingRDD" not in plan
     assert metrics.first().auc == pytest.approx(brute_auc(rows.label, rows.probability))
+
+
+def test_many_measures_are_standardised_in_generated_code(spark, configure, capsys):
+    names = [f"measure_{number}" for number in range(37)]
+    rows = pd.DataFrame(np.random.default_rng(4).normal(3, 2, (60, 37)), columns=names)
+    rows = rows.mask(rows > 6).assign(measure_0=7.0, measure_1=np.nan, label=[0, 1, 0] * 20, ds_airport="AAA")
+    configure({"spark.sql.adaptive.enabled": False})
+    described = airports.describe_airports(spark.createDataFrame(pa.Table.from_pandas(rows)), names)
+    [airport] = described.collect()
+    assert (airport.n_flights, airport.delayed_share) == (60, pytest.approx(1 / 3))
+    np.testing.assert_allclose(airport.centres, rows[names].mean().fillna(0))
+    np.testing.assert_allclose(airport.scales, [0, 0, *1 / rows[names[2:]].std(ddof=0)])
+
+    described.explain()
+    [step] = [line for line in capsys.readouterr().out.splitlines() if "partial_stddev_pop" in line]
+    assert "*(" in step
