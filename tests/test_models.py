@@ -376,3 +376,19 @@ def test_many_measures_are_standardised_in_generated_code(spark, configure, caps
     described.explain()
     [step] = [line for line in capsys.readouterr().out.splitlines() if "partial_stddev_pop" in line]
     assert "*(" in step
+
+
+def test_families_are_compared_with_few_large_fits_at_once(spark, merged_dir, monkeypatch):
+    running, seen = [], []
+
+    def fit_slowly(fitting, family):
+        running.append(family)
+        seen.append(len(running))
+        time.sleep(0.2)
+        running.pop()
+        return None, False
+
+    monkeypatch.setattr(selection, "fit_family", fit_slowly)
+    monkeypatch.setattr(selection, "CACHED_ROWS_PER_CORE", 1, raising=False)
+    assert selection.compare_model_families(spark, merged_dir, from_merged=True).count() == 9
+    assert len(seen) == 9 and max(seen) <= 2
