@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructType
 
 from gatelag.functions.measures import without_noise
+from gatelag.workspace import MAX_BROADCAST_ROWS, checkpoint
 
 
 def compare_columns(df: DataFrame, by: Sequence[str], found: Sequence[str], expected: Sequence[str]) -> DataFrame:
@@ -67,16 +68,36 @@ def count_repeats(df: DataFrame, by: Sequence[str], key: Sequence[str], columns:
 
     Three rows that agree in `key` and all `columns` are 2 `surplus_rows`, 1 of the `repeated_keys`
     and 3 `repeated_key_rows`.
+
+    A first pass counts hashes of the key. Only rows that share theirs are then compared whole, so a task holds
+    few whole rows and a collision changes no count. `df` is read twice and must give the same rows each time.
     """
-    n_rows = F.col("n_rows")
-    versions = df.groupBy(*by, *key, *[column for column in columns if column not in key]).count()
+    n_rows, key_hash = F.col("n_rows"), F.xxhash64(*by, *(key or columns))
+    tally = checkpoint(
+        df.groupBy(*by, key_hash.alias("key_hash"))
+        .count()
+        .groupBy(*by, F.when(F.col("count") > 1, F.col("key_hash")).alias("shared_hash"))
+        .agg(F.sum("count").alias("n_rows"))
+    )
+    shared = tally.select("shared_hash").dropna()
+    # Neither kind of join sorts the whole rows.
+    shared = shared.hint("broadcast" if shared.count() <= MAX_BROADCAST_ROWS else "shuffle_hash")
+    suspects = df.join(shared, key_hash == F.col("shared_hash"), "left_semi")
+
+    versions = suspects.groupBy(*by, *key, *[column for column in columns if column not in key]).count()
     keys = versions.groupBy(*by, *key).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
-    return keys.groupBy(*by).agg(
-        F.sum(n_rows).alias("n_rows"),
-        F.sum(n_rows - F.col("n_versions")).alias("surplus_rows"),
-        F.count_if(n_rows > 1).alias("repeated_keys"),
-        F.sum(F.when(n_rows > 1, n_rows).otherwise(0)).alias("repeated_key_rows"),
+    is_repeated = (n_rows > 1).cast("long")
+    of_key = {"repeated_keys": is_repeated, "repeated_key_rows": is_repeated * n_rows}
+    findings = {"surplus_rows": n_rows - F.col("n_versions"), **of_key}
+    totals = (
+        keys.withColumns(findings)
+        .select(*by, *findings)
+        .unionByName(tally.drop("shared_hash"), allowMissingColumns=True)
+        .groupBy(*by)
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["n_rows", *findings]])
     )
+    # Without key columns, all rows of a group have the same key.
+    return totals if key else totals.withColumns(of_key)
 
 
 def count_distinct_values(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:

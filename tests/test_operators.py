@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gatelag.functions.parsing import normalize_code, parse_date, parse_number, parse_time
 from gatelag.functions.scope import Scope
+from gatelag.operators import audits
 from gatelag.operators.audits import compare_columns, count_infinite, count_repeats
 from gatelag.operators.distributions import box_stats, count_values, describe, histogram, trim_above_quantile
 from gatelag.operators.ordering import asof_join, check_source_order, interpolate, validity_spans, with_position
@@ -193,3 +194,18 @@ def test_a_merge_that_stopped_after_staging_is_finished_by_the_next(spark, tmp_p
     merge((4, "c"))
     assert tuples(spark.read.parquet(str(path)), "value", "part") == [(1, "a"), (2, "b"), (3, "a"), (4, "c")]
     assert data_files(path / "part=b") == untouched
+
+
+@pytest.mark.parametrize("max_rows, join", [(100, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_only_rows_that_share_a_key_hash_are_compared_whole(spark, monkeypatch, capsys, max_rows, join):
+    monkeypatch.setattr(audits, "MAX_BROADCAST_ROWS", max_rows, raising=False)
+    # A hash skips nulls, so the first two keys collide.
+    rows = [("a", 1, None, 1.0), ("a", None, 1, 1.0), ("a", 2, 2, 0.0), ("a", 2, 2, -0.0), ("a", 2, 2, 5.0)]
+    rows += [("b", 2, 2, 0.0), *[(None, None, None, float("nan"))] * 3]
+    df = spark.createDataFrame(rows, "group string, left int, right int, x double")
+    repeats = count_repeats(df, ["group"], ["left", "right"], ["x"])
+    repeats.explain()
+    assert join in capsys.readouterr().out
+    assert tuples(repeats, *repeats.columns) == [(None, 3, 2, 1, 3), ("a", 5, 1, 1, 3), ("b", 1, 0, 0, 0)]
+    keyless = count_repeats(df, ["group"], [], ["left", "right", "x"])
+    assert tuples(keyless, *keyless.columns) == [(None, 3, 2, 1, 3), ("a", 5, 1, 1, 5), ("b", 1, 0, 0, 0)]
