@@ -16,7 +16,6 @@ from gatelag.models.datasets import (
     CALENDAR_PREDICTORS,
     CLOCK_PREDICTORS,
     CONGESTION_PREDICTORS,
-    FIRST_TEST_YEAR,
     LENGTH_PREDICTORS,
     SCENARIOS,
     WEATHER_PREDICTORS,
@@ -177,7 +176,7 @@ def explain_flight_predictions(
     change = F.col("log_odds_change")
     path = f"{output_dir or scratch_folder(spark, 'explain_flight_predictions')}/explanations/{scenario}"
     (
-        features.where(F.year("sched_dep") >= FIRST_TEST_YEAR)
+        features.where(F.col("split") == "test")
         .transform(with_effects, model.stages[0].effects, CATEGORIES)
         .withColumns(risks)
         .select("ds_airport", "src_seq", "sched_dep", *risks, F.inline(F.array(*changes)))

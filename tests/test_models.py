@@ -392,3 +392,10 @@ def test_families_are_compared_with_few_large_fits_at_once(spark, merged_dir, mo
     monkeypatch.setattr(selection, "CACHED_ROWS_PER_CORE", 1, raising=False)
     assert selection.compare_model_families(spark, merged_dir, from_merged=True).count() == 9
     assert len(seen) == 9 and max(seen) <= 2
+
+
+def test_explaining_reads_only_the_files_of_the_test_flights(spark, merged_dir, monkeypatch, capsys):
+    monkeypatch.setattr(explanation, "with_effects", lambda rows, *_: rows.explain("formatted") or 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        explanation.explain_flight_predictions(spark, merged_dir, from_merged=True)
+    assert any("PartitionFilters" in line and "= test" in line for line in capsys.readouterr().out.splitlines())
