@@ -84,18 +84,25 @@ def pack_windows(slices: Iterator[pa.RecordBatch], capacity: int, first_bin: int
         if n_bytes == 0 or (pieces is not None and n_bytes < window_bytes):
             continue
 
-        held = pa.Table.from_batches(window)
-        bins, offsets, fills = best_fit(held["length"].to_numpy(), capacity)
+        lengths = np.concatenate([batch["length"].to_numpy() for batch in window])
+        bins, offsets, fills = best_fit(lengths, capacity)
         residual = (fills < NEARLY_FULL * capacity)[bins]
         places = {"bin": first_bin + bins, "offset": offsets, "fill": fills[bins], "residual": residual}
-        placed = pa.table([*held.columns, *places.values()], [*held.column_names, *places])
-        waiting = held.filter(residual)
-        if pieces is not None and waiting.nbytes < window_bytes / 2:
-            placed, window, n_bytes = placed.filter(~residual), waiting.to_batches(), waiting.nbytes
-        else:
-            window, n_bytes = [], 0
+        waiting = pa.Table.from_batches(window).filter(residual)
+        is_repacked = pieces is not None and waiting.nbytes < window_bytes / 2
+        yield from _drain(window, pa.record_batch(places), with_residual=not is_repacked)
+        window, n_bytes = (waiting.to_batches(), waiting.nbytes) if is_repacked else ([], 0)
         first_bin += len(fills)
-        yield from placed.to_batches()
+        del waiting
+
+
+def _drain(window: list[pa.RecordBatch], places: pa.RecordBatch, with_residual: bool) -> Iterator[pa.RecordBatch]:
+    """Take the batches out of a window one by one, each with its `places`, so that its tokens are never held twice."""
+    while window:
+        pieces = window.pop(0)
+        own, places = places.slice(0, len(pieces)), places.slice(len(pieces))
+        placed = pa.record_batch([*pieces.columns, *own.columns], [*pieces.column_names, *own.column_names])
+        yield placed if with_residual else placed.filter(pc.invert(own["residual"]))
 
 
 def cut_pieces(doc_ids: pa.Array, texts: pa.Array, encoder: PreTokenEncoder, capacity: int, end_id: int):

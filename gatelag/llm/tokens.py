@@ -16,6 +16,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,11 @@ from gatelag.llm.batches import Segments, text_slices
 
 TABLE_SLOTS = 1 << 18
 SLOT = np.dtype([("key", "<u8"), ("count", "<i8"), ("length", "<i4")])
-# About 150 bytes each. A longer pre-token is unlikely to come again, and is encoded without being kept.
+# About 35 bytes each. A longer pre-token is unlikely to come again, and is encoded without being kept.
 CACHE_ENTRIES = 1_000_000
 MAX_CACHED_BYTES = 48
+CACHE_SCHEMA = pa.schema({"pre_token": pa.binary(), "ids": pa.binary()})
+MAX_CACHE_CHUNKS = 256
 SLICE_BYTES = 4 << 20
 ID_BYTES = 4
 CONTEXT_TOKENS = 4096
@@ -47,7 +50,8 @@ class PreTokenEncoder:
     """A tokenizer's own library, applied to single pre-tokens behind a bounded cache."""
 
     def __init__(self, suffix: str, content: bytes):
-        self._cache: dict[bytes, bytes] = {}
+        # Flat arrays, since a dictionary of Python objects takes four times the room in every worker.
+        self._cache = CACHE_SCHEMA.empty_table()
         self._text_prefix, self._anchor = b"", ""
         if suffix == ".model":
             processor = SentencePieceProcessor(model_proto=content)
@@ -93,15 +97,26 @@ class PreTokenEncoder:
         """The ids of each pre-token, as little-endian unsigned 32-bit numbers."""
         if len(self._cache) > CACHE_ENTRIES:
             # Frequent pre-tokens turn up early, so the older half is the one worth keeping.
-            self._cache = dict(islice(self._cache.items(), CACHE_ENTRIES // 2))
-        encoded = list(map(self._cache.get, pre_tokens))
-        misses = (at for at, ids in enumerate(encoded) if ids is None)
+            self._cache = self._cache.slice(0, CACHE_ENTRIES // 2)
+        if self._cache["ids"].num_chunks > MAX_CACHE_CHUNKS:
+            self._cache = self._cache.combine_chunks()
+
+        # The cache is looked up among the wanted pre-tokens, so that only those need a hash table.
+        wanted = pa.array(pre_tokens, pa.binary())
+        places = pc.index_in(self._cache["pre_token"], wanted)
+        hits = places.drop_null().to_numpy()
+        encoded, is_miss = np.empty(len(wanted), object), np.ones(len(wanted), bool)
+        encoded[hits], is_miss[hits] = self._cache["ids"].filter(places.is_valid()).to_numpy(), False
+
+        misses = iter(np.flatnonzero(is_miss).tolist())
         while chunk := list(islice(misses, 1024)):
             for at, ids in zip(chunk, self.encode_texts([self._anchor + pre_tokens[at].decode() for at in chunk])):
                 encoded[at] = pack(f"<{len(ids) - self._anchor_ids}I", *ids[self._anchor_ids :])
-                if len(pre_tokens[at]) <= MAX_CACHED_BYTES:
-                    self._cache[pre_tokens[at]] = encoded[at]
-        return encoded
+        is_kept = is_miss & (pc.binary_length(wanted).to_numpy() <= MAX_CACHED_BYTES)
+        if is_kept.any():
+            learned = pa.table([wanted.filter(is_kept), encoded[is_kept]], schema=CACHE_SCHEMA)
+            self._cache = pa.concat_tables([self._cache, learned])
+        return encoded.tolist()
 
 
 @lru_cache(maxsize=1)

@@ -3,7 +3,10 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
+from itertools import product
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -49,6 +52,30 @@ def test_pre_tokens_encode_like_whole_texts(spark, monkeypatch, name):
         assert np.frombuffer(ids, "<u4").tolist() == expected
 
 
+def test_cached_pre_tokens_take_little_room_and_are_not_encoded_again():
+    name, words = "word_bpe_49k.json", [f" {''.join(letters)}" for letters in product("abcdefghijkl", repeat=4)]
+    encoder = tokens.PreTokenEncoder(".json", Path(tokenizer_path(name)).read_bytes())
+    encoder.encode([b" first"])
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode([word.encode() for word in words])
+    in_python = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 50 * len(words)
+
+    encoder.encode_texts = None
+    again = encoder.encode([word.encode() for word in reversed(words)])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in again] == library_ids(name, reversed(words))
+
+
+def test_packing_holds_the_tokens_of_one_window_at_a_time():
+    slices = (pa.record_batch({"length": [2048] * 8, "ids": [bytes(8192)] * 8}) for _ in range(100))
+    window_bytes, before = 2 << 20, pa.total_allocated_bytes()
+    seen = [(len(placed), pa.total_allocated_bytes()) for placed in packing.pack_windows(slices, 2048, 0, window_bytes)]
+    assert sum(n_pieces for n_pieces, _ in seen) == 800
+    assert max(n_bytes for _, n_bytes in seen) - before < 1.5 * window_bytes
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused(spark, tmp_path):
     Tokenizer(models.BPE({"f": 0, " ": 1, "f ": 2}, [("f", " ")])).save(str(tmp_path / "merging.json"))
     with pytest.raises(ValueError, match="word by word"):
