@@ -127,7 +127,8 @@ def with_nearest_known(
     """
     in_block = Window.partitionBy(*by, "block").orderBy("src_seq")
     rows = df.withColumn("block", F.floor(F.col("src_seq") / block_rows))
-    rows = rows.withColumn("row_no", F.row_number().over(in_block))
+    # The numbers beyond a block's borders are long. With one type for both, no struct is cast per row and column.
+    rows = rows.withColumn("row_no", F.row_number().over(in_block).cast("long"))
 
     # A row looks within its block first. IGNORE NULLS is written as SQL because the Python functions
     # lack it; a frame reaching to the last row would do the same, but is rescanned for every row.
@@ -203,22 +204,17 @@ def validity_spans(reports: DataFrame, by: Sequence[str], time: str, tolerance:
         raise ValueError("The tolerance must not be negative.")
     start = F.col(time)
     values = [column for column in reports.columns if column not in [*by, time]]
-    one_per_time = (
-        reports.where(start.isNotNull())
-        .groupBy(*by, time)
-        .agg(*[F.max_by(column, "src_seq").alias(column) for column in values])
-    )
 
     # A report soon after midnight may end a span of the day before, so that day gets a copy to look ahead to.
+    # One that is followed by another of the same time gets an empty span, so the same window settles repeats.
     own_day = _period(start, DAY_SECONDS)
-    next_start = F.lead(time).over(Window.partitionBy(*by, "day").orderBy(time))
+    next_start = F.lead(time).over(Window.partitionBy("day", *by).orderBy(time, "src_seq"))
     slots = F.sequence(time_slot(start), time_slot(F.col("valid_through")))
     return (
-        one_per_time.withColumn("day", F.explode(F.sequence(_period(start - tolerance, DAY_SECONDS), own_day)))
+        reports.withColumn("day", F.explode(F.sequence(_period(start - tolerance, DAY_SECONDS), own_day)))
         .withColumn("valid_through", F.least(start + tolerance, next_start - timedelta(microseconds=1)))
-        .where(F.col("day") == own_day)
-        .withColumn("slot", F.explode(slots))
-        .drop("day")
+        .where((F.col("day") == own_day) & (F.col("valid_through") >= start))
+        .select(*by, time, *values, "valid_through", F.explode(slots).alias("slot"))
     )
 
 

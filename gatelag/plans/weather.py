@@ -85,7 +85,8 @@ def decode_reports(processed: DataFrame) -> DataFrame:
     flags = {}
     for flag, code in CONDITION_CODES.items():
         pattern = code if flag == "freezing_precip" else rf"(?<![\p{{L}}\p{{N}}_]){code}(?![\p{{L}}\p{{N}}_])"
-        flags[flag] = F.when(conditions.rlike(pattern), 1).otherwise(0)
+        # Few reports hold the code at all, and the plain search spares the others the pattern.
+        flags[flag] = F.when(conditions.contains(code), conditions.rlike(pattern).cast("int")).otherwise(0)
 
     plain_numbers = ["dew_point", "dry_bulb", "humidity", "visibility", "wind_speed", "wind_direction"]
     amount_text = F.col("precipitation")

@@ -209,3 +209,15 @@ def test_only_rows_that_share_a_key_hash_are_compared_whole(spark, monkeypatch,
     assert tuples(repeats, *repeats.columns) == [(None, 3, 2, 1, 3), ("a", 5, 1, 1, 3), ("b", 1, 0, 0, 0)]
     keyless = count_repeats(df, ["group"], [], ["left", "right", "x"])
     assert tuples(keyless, *keyless.columns) == [(None, 3, 2, 1, 3), ("a", 5, 1, 1, 5), ("b", 1, 0, 0, 0)]
+
+
+def test_spans_settle_repeated_times_within_their_one_shuffle(spark, capsys):
+    rows = [(3, "2023-05-02 00:10:00"), (1, "2023-05-02 00:10:00"), (2, "2023-05-01 23:50:00"), (4, None)]
+    reports = spark.createDataFrame(rows, "src_seq long, time string").withColumn("site", F.lit("a"))
+    reports = reports.withColumn("time", F.col("time").cast("timestamp_ntz"))
+    spans = validity_spans(reports, ["site"], "time", timedelta(minutes=90))
+    spans.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    ends = spans.withColumn("end", F.col("valid_through").cast("string"))
+    in_two_slots = [(2, "2023-05-02 00:09:59.999999")] * 2
+    assert tuples(ends, "src_seq", "end") == [*in_two_slots, (3, "2023-05-02 01:40:00")]
