@@ -141,12 +141,20 @@ class PartitionedTable:
         run_concurrently(self.spark, lambda step: step(), steps)
         return stored
 
-    def rebuild(self, touched: DataFrame, rebuild: Callable[[DataFrame], DataFrame], order: Sequence[str] = ()) -> None:
+    def rebuild(
+        self,
+        touched: DataFrame,
+        rebuild: Callable[[DataFrame], DataFrame],
+        order: Sequence[str] = (),
+        in_blocks: bool = False,
+    ) -> None:
         """Replace each partition whose keys are in `touched` by what `rebuild` makes of their stored rows, in `order`.
 
         Swapping partition folders isn't atomic, and a stop in the middle could lose stored rows. So the
         rebuilt partitions are first staged in full beside the table. A journal gets one entry when they
         are staged and one when they are applied, and a rebuild first finishes what an odd entry left open.
+
+        The rebuilt rows are shuffled by partition, unless they come `in_blocks` that hold few partitions each.
         """
         spark, staging = self.spark, f"{self.path}_staging"
         journal = StoragePath(spark, f"{staging}/journal")
@@ -169,8 +177,9 @@ class PartitionedTable:
         if journal.count_entries() % 2 == 1:
             apply_staged()
 
-        stored = self.read_touched(touched)
-        rebuild(stored).hint("rebalance", *self.partition_by).write.mode("overwrite").parquet(f"{staging}/rows")
+        rebuilt = rebuild(self.read_touched(touched))
+        rebuilt = rebuilt if in_blocks else rebuilt.hint("rebalance", *self.partition_by)
+        rebuilt.write.mode("overwrite").parquet(f"{staging}/rows")
         record("staged")
         apply_staged()
 

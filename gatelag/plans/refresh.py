@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.functions.scope import partition_folders
+from gatelag.operators.time_blocks import plan_time_blocks
 from gatelag.operators.unknown_columns import pack, stored_schema
 from gatelag.plans.flights import assign_to_airports, keep_completed, with_scheduled_departure
 from gatelag.plans.incremental import HOUR_KEY, HOUR_VERSION, apply_report_pages, ensure_initial_hours, read_hours
 from gatelag.plans.merge import (
     MERGED_ORDER,
-    attach_previous_hour,
     audit_stored_merge,
     count_departures,
-    index_airport_hours,
+    match_hours_in_blocks,
     merged_table,
     select_merged_columns,
     store_merge,
@@ -67,9 +67,10 @@ def refresh_hour_matches(spark: SparkSession, store_dir: str, delivery: str) ->
     def match_again(stored: DataFrame) -> DataFrame:
         rows_before.append(checkpoint(count_departures(stored)))
         departures = pack(stored, MERGED.names).drop(*HOUR_MATCH)
-        return select_merged_columns(attach_previous_hour(departures, index_airport_hours(due_hours)))
+        blocks = plan_time_blocks(departures, DATASET, "sched_dep")
+        return select_merged_columns(match_hours_in_blocks(departures, due_hours, blocks))
 
-    table.rebuild(due, match_again, MERGED_ORDER)
+    table.rebuild(due, match_again, MERGED_ORDER, in_blocks=True)
     audit_stored_merge(rows_before[0], table.read(covered), f"{store_dir}/audits/refresh/delivery={delivery}")
     state.coalesce(1).write.mode("overwrite").parquet(state_path)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gatelag.functions.scope import Scope
@@ -178,3 +179,19 @@ def test_all_reports_run_on_one_imported_file(spark, tmp_path):
     assert reports == {"quality", "delay_patterns", "conditions", "comparison"}
     summary = spark.read.parquet(f"{out}/reports/all/comparison/summary")
     assert tuples(summary, "ds_airport", "dep_rate") == [("AAA", 50)]
+
+
+def test_a_refresh_shuffles_the_stored_departures_once(spark, tmp_path, monkeypatch, capsys):
+    table = html_table(["Hour", "Scheduled Departures", "Scheduled Arrivals"], [[9, 30, 4]])
+    folder = write_tables(tmp_path / "in", flights=[flight()], report_pages=[page("AAA_2023-05-01.html", table)])
+    write = DataFrameWriter.parquet
+
+    def explain_staging(writer, path, **options):
+        if path.endswith("merged_staging/rows"):
+            writer._df.explain()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_staging)
+    assert refresh.refresh_merged_departures(spark, folder).first().match_change == "gained"
+    path_of_departures = capsys.readouterr().out.partition("FileScan")[0]
+    assert path_of_departures.count("- Exchange ") == 1 and "REBALANCE" not in path_of_departures
