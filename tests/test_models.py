@@ -1,5 +1,6 @@
 """Models are judged on held-out flights, and solvers and metrics against brute force."""
 
+import re
 import time
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from gatelag.models import airports, explanation, selection, training
+from gatelag.models import airports, datasets, explanation, selection, training
 from gatelag.models.datasets import cut_dataset, derive_features
 from gatelag.plans.flights import with_scheduled_departure
 from gatelag.plans.merge import full_analysis_view
@@ -399,3 +400,23 @@ def test_explaining_reads_only_the_files_of_the_test_flights(spark, merged_dir,
     with pytest.raises(ZeroDivisionError):
         explanation.explain_flight_predictions(spark, merged_dir, from_merged=True)
     assert any("PartitionFilters" in line and "= test" in line for line in capsys.readouterr().out.splitlines())
+
+
+def test_features_are_derived_and_encoded_in_methods_that_the_jvm_compiles(
+    spark, small_dir, configure, monkeypatch, capsys
+):
+    configure({"spark.sql.adaptive.enabled": False})
+    store = datasets.store_intermediate
+    monkeypatch.setattr(datasets, "store_intermediate", lambda df, *rest: df.explain("codegen") or store(df, *rest))
+    rows = cut_dataset(datasets.prepare_features(spark, small_dir), "m2b")
+    training.prepare_fitting_rows(rows).encoder.transform(rows).select("label", "features").explain("codegen")
+    plans = re.split(r"Found \d+ WholeStageCodegen subtrees", capsys.readouterr().out)[1:]
+    deriving, encoding = (int(re.findall(r"maxMethodCodeSize:(\d+)", plan)[-1]) for plan in plans)
+    # HotSpot leaves a method of more bytes than this to its interpreter.
+    assert deriving <= 8000 and encoding <= 8000
+
+
+def test_only_infinite_values_are_read_as_missing(spark):
+    values = [1.5, float("inf"), float("-inf"), float("nan"), None]
+    rows = datasets.without_infinities(spark.createDataFrame(enumerate(values), "number int, `a.b` double"))
+    assert [str(value) for _, value in rows.orderBy("number").collect()] == ["1.5", "None", "None", "nan", "None"]
