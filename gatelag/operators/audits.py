@@ -4,8 +4,12 @@ Audits report and never repair. Each is an aggregate that combines before its sh
 a dominant airport nor a row with millions of copies overloads a task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructType
@@ -13,6 +17,9 @@ from pyspark.sql.types import DoubleType, NumericType, StructType
 from gatelag.functions.measures import without_noise
 from gatelag.workspace import MAX_BROADCAST_ROWS, checkpoint
 
+# A task counts the values of so many Arrow batches together.
+COUNTED_BATCHES = 4
+
 
 def compare_columns(df: DataFrame, by: Sequence[str], found: Sequence[str], expected: Sequence[str]) -> DataFrame:
     """Per group: its rows, and the column names that are missing from `found` or unexpected in it."""
@@ -100,33 +107,54 @@ def count_repeats(df: DataFrame, by: Sequence[str], key: Sequence[str], columns:
     return totals if key else totals.withColumns(of_key)
 
 
+def _encode(values: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """Each value's place among the distinct ones, and those, a null included."""
+    encoded = values.combine_chunks().dictionary_encode(null_encoding="encode")
+    return encoded.indices.to_numpy(), encoded.dictionary
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.RecordBatch]:
+    """Count each column's values, as `text` or `number`, per group of the first `n_keys` columns and run of batches."""
+    batches = filter(len, batches)
+    while run := list(islice(batches, COUNTED_BATCHES)):
+        rows = pa.Table.from_batches(run)
+        groups, first_rows = np.zeros(len(rows), np.int64), [0]
+        for codes, distinct in map(_encode, rows.columns[:n_keys]):
+            _, first_rows, groups = np.unique(groups * len(distinct) + codes, return_index=True, return_inverse=True)
+        keys = {name: rows[name].take(first_rows).combine_chunks() for name in rows.column_names[:n_keys]}
+
+        parts = []
+        for column_no, (codes, distinct) in enumerate(map(_encode, rows.columns[n_keys:])):
+            pairs, counts = pa.array(groups * len(distinct) + codes).value_counts().flatten()
+            group, code = np.divmod(pairs.to_numpy(), len(distinct))
+            values = distinct.take(code)
+            cells = {"text": pa.nulls(len(values), pa.string()), "number": pa.nulls(len(values), pa.float64())}
+            if pa.types.is_temporal(values.type):
+                values = values.view(f"int{values.type.bit_width}")
+            kind = "text" if values.type in (pa.string(), pa.large_string()) else "number"
+            cells[kind] = values.cast(cells[kind].type, safe=False)
+            cells |= {"column_no": np.full(len(values), column_no, np.int32), "count": counts}
+            parts.append(pa.record_batch({name: key.take(group) for name, key in keys.items()} | cells))
+        yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
+
+
 def count_distinct_values(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per group and column: its type and its exact counts of filled, missing and distinct values.
 
-    Every cell becomes a row that holds either text or a number, so that one aggregate serves all
-    columns and nothing is formatted as a string. Numbers are told apart at nine decimals.
+    Each task first counts its values column by column. Every counted value then becomes a row that holds either text
+    or a number, so that one aggregate serves all columns. Numbers are told apart at nine decimals.
     """
     types = dict(df.dtypes)
-    text_columns = [column for column in columns if types[column] == "string"]
-    other_columns = [column for column in columns if types[column] != "string"]
-    names = [*text_columns, *other_columns]
-
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    numbers = [F.lit(None).cast("double")] * len(text_columns)
-    for column in other_columns:
-        if types[column] == "timestamp_ntz":
-            numbers.append((F.col(column) - epoch).cast("decimal(18,6)").cast("double"))
-        else:
-            numbers.append(F.unix_date(column) if types[column] == "date" else column)
-    cells = df.select(
-        *by, F.array(*text_columns).cast("array<string>").alias("texts"), F.array(*numbers).alias("numbers")
-    ).select(*by, "texts", F.posexplode_outer("numbers").alias("column_no", "number"))
-
-    text, number = F.get("texts", "column_no").alias("text"), without_noise(F.col("number")).alias("number")
+    names = list(columns)
+    cell_fields = StructType().add("text", "string").add("number", "double").add("column_no", "integer")
+    cells = df.select(*by, *[F.col(name).alias(f"cell_{at}") for at, name in enumerate(names)]).mapInArrow(
+        partial(_count_cells, n_keys=len(by)), StructType([*df.select(*by).schema, *cell_fields]).add("count", "long")
+    )
+
     filled, count = F.isnotnull("text") | F.isnotnull("number"), F.col("count")
     return (
-        cells.groupBy(*by, "column_no", text, number)
-        .count()
+        cells.groupBy(*by, "column_no", "text", without_noise(F.col("number")).alias("number"))
+        .agg(F.sum(count).alias("count"))
         .groupBy(*by, "column_no")
         .agg(
             F.get(F.lit(names), "column_no").alias("column_name"),

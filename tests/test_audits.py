@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatelag.functions.scope import Scope
 from gatelag.models.training import baseline_risk_evaluation
+from gatelag.operators.audits import count_distinct_values
 from gatelag.plans import airport_hours, flights, merge, weather
 from gatelag.reports.quality import duplicate_flight_examples
 from gatelag.sources.flight_files import audit_mixed_types, audit_numeric_fields
@@ -129,3 +130,22 @@ def test_the_baseline_predicts_past_shares(spark, tmp_path):
     later = [flight("2024-05-01", clock, dep_del15=label) for clock, label in outcomes]
     [row] = baseline_risk_evaluation(spark, write_tables(tmp_path, flights=history + later)).collect()
     assert row[1:] == pytest.approx((4, 2, 2, 1, (0.75**2 + 0.25 + 0.25) / 4, 2.5 / 4))
+
+
+def test_distinct_values_are_counted_by_column_before_any_cell_becomes_a_row(spark, configure, capsys):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    noon = datetime(2023, 5, 1, 12)
+    rows = [
+        ("a", "x", 0.0, 1, noon, noon.date()),
+        ("a", "", -0.0, 1, noon + timedelta(microseconds=1), noon.date()),
+        ("a", None, 1e-12, None, None, None),
+        ("a", "X", float("nan"), 2, noon, date(1969, 1, 1)),
+        (None, None, None, 1, None, None),
+    ]
+    df = spark.createDataFrame(rows * 5, "site string, text string, x double, count int, time timestamp_ntz, day date")
+    counts = count_distinct_values(df, ["site"], df.columns[1:])
+    found = {(row.site, row.column_name): (row.n_filled, row.n_missing, row.n_distinct) for row in counts.collect()}
+    assert [found["a", name] for name in df.columns[1:]] == [(15, 5, 3), (20, 0, 2), *[(15, 5, 2)] * 3]
+    assert [found[None, name] for name in df.columns[1:]] == [(0, 5, 0), (0, 5, 0), (5, 0, 1), (0, 5, 0), (0, 5, 0)]
+    counts.explain()
+    assert "explode" not in capsys.readouterr().out
