@@ -52,8 +52,9 @@ def _with_block(keyed: DataFrame, bounds: DataFrame, n_blocks: int) -> DataFrame
     """Add `block`, the number of bounds that `sort_key` has reached, by a binary search in generated code."""
     keyed, block = keyed.withColumn("block", F.lit(0)), F.col("block")
     for step in [1 << bit for bit in reversed(range((n_blocks - 1).bit_length()))]:
-        has_reached = F.col("sort_key") >= F.get(bounds.scalar(), block + step - 1)
-        keyed = keyed.withColumn("block", block + F.when(has_reached, step).otherwise(0))
+        # The lower bits of `block` are still 0, so setting them adds to it without a dear check for overflow.
+        has_reached = F.col("sort_key") >= F.get(bounds.scalar(), block.bitwiseOR(step - 1))
+        keyed = keyed.withColumn("block", block.bitwiseOR(F.when(has_reached, step).otherwise(0)))
     return keyed
 
 

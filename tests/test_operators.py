@@ -221,3 +221,10 @@ def test_spans_settle_repeated_times_within_their_one_shuffle(spark, capsys):
     ends = spans.withColumn("end", F.col("valid_through").cast("string"))
     in_two_slots = [(2, "2023-05-02 00:09:59.999999")] * 2
     assert tuples(ends, "src_seq", "end") == [*in_two_slots, (3, "2023-05-02 01:40:00")]
+
+
+def test_the_search_for_a_rows_block_does_no_checked_arithmetic(spark, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": False})
+    with_position(spark.range(200), [], ["id"], 50).explain("codegen")
+    [search] = [stage for stage in capsys.readouterr().out.split("== Subtree") if "range_nextIndex" in stage]
+    assert "addExact" not in search and "subtractExact" not in search
