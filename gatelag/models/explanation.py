@@ -22,7 +22,7 @@ from gatelag.models.datasets import (
     cut_dataset,
     prepare_features,
 )
-from gatelag.models.training import CATEGORIES, fit_logistic, log_loss, with_effects
+from gatelag.models.training import CATEGORIES, fit_logistic, fit_scenarios, log_loss, with_effects
 from gatelag.operators.ordering import sort_into_blocks
 from gatelag.plans.flights import select_departures
 from gatelag.schemas import FLIGHTS, HOUR_AVERAGES, STATIONS
@@ -116,12 +116,13 @@ def factor_importance(spark: SparkSession, input_dir: str, from_merged: bool = F
     factor's part of the log odds, one number in place of all its columns.
     """
     features = prepare_features(spark, input_dir, from_merged)
+    models = fit_scenarios(features)
 
     def measure_importance(scenario: str) -> DataFrame:
         dataset = cut_dataset(features, scenario)
         factors = [factor for factor, names in FACTORS.items() if set(names) & set(ALLOWED_PREDICTORS[scenario])]
         test = dataset.where(F.col("split") == "test")
-        if (model := fit_logistic(dataset)) is None:
+        if (model := models[scenario]) is None:
             average, parts = 0.0, dict.fromkeys(factors, F.lit(None).cast("double"))
         else:
             average, parts = split_log_odds(model, FACTORS)

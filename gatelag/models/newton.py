@@ -7,7 +7,7 @@ penalised loss in about ten. The rows wait on the executors' disks as compressed
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -27,9 +27,10 @@ LAST_STEP = 1e-4
 MAX_SWEEPS = 2000
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], centres: Sequence[float]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        matrix = np.stack([column.to_numpy() for column in batch.columns])
+        matrix = np.stack([np.asarray(column, np.float64) - centre for column, centre in zip(batch.columns, centres)])
+        matrix[~np.isfinite(matrix)] = 0
         packed = pa.compress(matrix.tobytes(), "zstd", asbytes=True)
         yield pa.record_batch({"n_columns": [len(matrix)], "n_rows": [len(batch)], "packed": [packed]})
 
@@ -40,11 +41,16 @@ def _unpack(block: Row) -> np.ndarray:
 
 
 @contextmanager
-def as_matrices(rows: DataFrame) -> Iterator[RDD]:
-    """Rows of non-null doubles as matrices with one line per column, computed once for all passes within this block."""
-    blocks = rows.mapInArrow(_pack, "n_columns long, n_rows long, packed binary").rdd
+def as_matrices(rows: DataFrame, centres: Sequence[float]) -> Iterator[RDD]:
+    """Numeric rows as matrices with one line per column, computed once for all passes within this block.
+
+    Each column is given relative to its centre, which also stands in for a missing or infinite value.
+    """
+    blocks = rows.mapInArrow(partial(_pack, centres=centres), "n_columns long, n_rows long, packed binary").rdd
     try:
-        yield blocks.persist(StorageLevel.DISK_ONLY).map(_unpack)
+        # Stored first, or the tasks of one fit would hold cores while they wait for another's to store a block.
+        blocks.persist(StorageLevel.DISK_ONLY).count()
+        yield blocks.map(_unpack)
     finally:
         blocks.unpersist()
 
@@ -128,6 +134,19 @@ def fit_weights(matrices: RDD, n_features: int, delayed_share: float, settings:
     return weights
 
 
+def count_risks(matrices: RDD, weights: np.ndarray, n_steps: int) -> DataFrame:
+    """The number `n` of fitting rows per `label` and step of risk, with the step's middle as `probability`."""
+
+    def count(partition: Iterator[np.ndarray]) -> Iterator[tuple[float, int, int]]:
+        counts = np.zeros(2 * n_steps + 2, np.int64)
+        for matrix in partition:
+            steps = np.floor(np.exp(-np.logaddexp(0, -weights @ matrix[1:])) * n_steps)
+            counts += np.bincount((2 * steps + matrix[0]).astype(np.int64), minlength=len(counts))
+        return (((cell // 2 + 0.5) / n_steps, cell % 2, n) for cell, n in enumerate(counts.tolist()) if n)
+
+    return matrices.mapPartitions(count).toDF("probability double, label int, n long")
+
+
 def as_mllib_model(spark: SparkSession, intercept: float, coefficients: np.ndarray) -> LogisticRegressionModel:
     """MLlib's model with these weights. It has no public constructor, so two rows are fitted within equal bounds."""
     slopes, offset = Matrices.dense(1, len(coefficients), coefficients), Vectors.dense([intercept])
