@@ -6,7 +6,7 @@ that it uses itself. They are unpacked only to be stored, and packed again by wh
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -84,12 +84,21 @@ def store_stage(
     return stored.select(*map(quoted, rows.columns))
 
 
-def drop_empty_unknown(df: DataFrame, audit_dir: str) -> DataFrame:
-    """List the packed columns in `unknown_columns` with their types and filled rows, then drop the wholly null ones."""
+def count_unknown(df: DataFrame) -> Column:
+    """An aggregate: an array with the filled rows of each packed column."""
+    return F.array(*[F.count(F.col(CARRIED)[name]) for name in carried_names(df)])
+
+
+def drop_empty_unknown(df: DataFrame, audit_dir: str, counted: DataFrame | None = None) -> DataFrame:
+    """List the packed columns in `unknown_columns` with their types and filled rows, then drop the wholly null ones.
+
+    A caller that groups `df` anyway saves a pass by giving, as the one column of `counted`, its `count_unknown`.
+    """
     if not (names := carried_names(df)):
         return df
     fields = [F.col(CARRIED)[name] for name in names]
-    n_filled = df.agg(*map(F.count, fields)).first()
+    counted = (df.agg(count_unknown(df)) if counted is None else counted).toDF("counts")
+    n_filled = counted.agg(*[F.coalesce(F.sum(F.get("counts", at)), F.lit(0)) for at in range(len(names))]).first()
     types = [field.dataType.simpleString() for field in df.schema[CARRIED].dataType]
     listing = F.arrays_zip(F.lit(names), F.lit(types), F.lit(list(n_filled)).cast("array<long>"))
     report = df.sparkSession.range(1, numPartitions=1).select(F.inline(listing))

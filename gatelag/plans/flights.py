@@ -14,7 +14,7 @@ from gatelag.functions.parsing import normalize_code, parse_date
 from gatelag.functions.scope import ALL, Scope
 from gatelag.operators.audits import compare_columns, count_infinite, count_missing, count_repeats, name_empty_columns
 from gatelag.operators.ordering import with_position
-from gatelag.operators.unknown_columns import drop_empty_unknown, read_source, store_stage
+from gatelag.operators.unknown_columns import count_unknown, drop_empty_unknown, read_source, store_stage
 from gatelag.schemas import CLEANED_FLIGHTS, DATASET, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, PROCESSED_FLIGHTS, STATIONS
 from gatelag.workspace import checkpoint, removing_intermediates, scratch_folder, write_tables
 
@@ -93,16 +93,17 @@ def process_flights(
     assigned = assign_to_airports(flights, stations, scope)
 
     audit_dir = f"{output_dir}/audits/{scope.name}/process_flights"
-    empty = name_empty_columns(FLIGHTS).alias("empty")
-    totals = checkpoint(assigned.groupBy(*DATASET).agg(*attrition_counts(), empty))
-    totals.drop("empty").write.mode("overwrite").parquet(f"{audit_dir}/attrition")
+    empty, unknown = name_empty_columns(FLIGHTS).alias("empty"), count_unknown(assigned).alias("unknown")
+    totals = checkpoint(assigned.groupBy(*DATASET).agg(*attrition_counts(), empty, unknown))
+    totals.drop("empty", "unknown").write.mode("overwrite").parquet(f"{audit_dir}/attrition")
     (
         totals.select(*DATASET, F.explode("empty").alias("column_name"), F.col("n_extracted").alias("n_rows"))
         .write.mode("overwrite")
         .parquet(f"{audit_dir}/empty_columns")
     )
 
-    completed = keep_completed(drop_empty_unknown(assigned, audit_dir)).hint("rebalance", *DATASET)
+    kept = drop_empty_unknown(assigned, audit_dir, totals.select("unknown"))
+    completed = keep_completed(kept).hint("rebalance", *DATASET)
     return store_stage(completed, f"{output_dir}/processed/flights", PROCESSED_FLIGHTS, scope, FLIGHT_PREFIX)
 
 
