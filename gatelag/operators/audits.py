@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, NumericType, StructType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
 from gatelag.functions.measures import without_noise
 from gatelag.workspace import MAX_BROADCAST_ROWS, checkpoint
@@ -23,8 +23,13 @@ COUNTED_BATCHES = 4
 
 def compare_columns(df: DataFrame, by: Sequence[str], found: Sequence[str], expected: Sequence[str]) -> DataFrame:
     """Per group: its rows, and the column names that are missing from `found` or unexpected in it."""
-    return df.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
+    return _list_names(df.groupBy(*by).agg(F.count("*").alias("n_rows")), by, found, expected)
+
+
+def _list_names(totals: DataFrame, by: Sequence[str], found: Sequence[str], expected: Sequence[str]) -> DataFrame:
+    return totals.select(
+        *by,
+        "n_rows",
         F.lit(len(found)).alias("n_columns"),
         F.lit(sorted(set(expected) - set(found))).cast("array<string>").alias("missing_columns"),
         F.lit(sorted(set(found) - set(expected))).cast("array<string>").alias("unexpected_columns"),
@@ -33,11 +38,18 @@ def compare_columns(df: DataFrame, by: Sequence[str], found: Sequence[str], expe
 
 def count_missing(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per group and column, with the group's `n_rows` and the column's `n_missing` and `missing_pct`."""
+    return _list_missing(df.groupBy(*by).agg(*_filled_counts(columns)), by)
+
+
+def _filled_counts(columns: Sequence[str]) -> list[Column]:
+    return [F.count("*").alias("n_rows"), F.struct(*[F.count(name).alias(name) for name in columns]).alias("filled")]
+
+
+def _list_missing(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     n_missing = F.col("n_rows") - F.col("n_filled")
     return (
-        df.groupBy(*by)
-        .agg(F.count("*").alias("n_rows"), *[F.count(column).alias(column) for column in columns])
-        .unpivot([*by, "n_rows"], list(columns), "column_name", "n_filled")
+        totals.select(*by, "n_rows", "filled.*")
+        .unpivot([*by, "n_rows"], None, "column_name", "n_filled")
         .select(
             *by,
             "column_name",
@@ -65,9 +77,29 @@ def find_empty_columns(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def count_infinite(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per group and numeric column among `columns`, with its count of infinite values."""
-    numeric = [column for column in columns if isinstance(df.schema[column].dataType, NumericType)]
-    counts = [F.count_if(F.abs(F.col(column).cast("double")) == float("inf")).alias(column) for column in numeric]
-    return df.groupBy(*by).agg(*counts).unpivot(list(by), numeric, "column_name", "n_infinite")
+    return _list_infinite(df.groupBy(*by).agg(_infinite_counts(df.schema, columns)), by)
+
+
+def _infinite_counts(schema: StructType, columns: Sequence[str]) -> Column:
+    def count(name: str) -> Column:
+        may_be_infinite = isinstance(schema[name].dataType, (FloatType, DoubleType))
+        return F.count_if(F.abs(name) == float("inf")) if may_be_infinite else F.lit(0).cast("long")
+
+    numeric = [name for name in columns if isinstance(schema[name].dataType, NumericType)]
+    return F.struct(*[count(name).alias(name) for name in numeric]).alias("infinite")
+
+
+def _list_infinite(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    return totals.select(*by, "infinite.*").unpivot(list(by), None, "column_name", "n_infinite")
+
+
+def audit_columns(
+    df: DataFrame, by: Sequence[str], columns: Sequence[str], found: Sequence[str] | None = None
+) -> dict[str, DataFrame]:
+    """`count_missing`, `count_infinite` and, given the names `found`, `compare_columns`, from one pass over `df`."""
+    totals = checkpoint(df.groupBy(*by).agg(*_filled_counts(columns), _infinite_counts(df.schema, columns)))
+    audits = {"missing_values": _list_missing(totals, by), "numbers": _list_infinite(totals, by)}
+    return audits if found is None else audits | {"columns": _list_names(totals, by, found, columns)}
 
 
 def count_repeats(df: DataFrame, by: Sequence[str], key: Sequence[str], columns: Sequence[str]) -> DataFrame:

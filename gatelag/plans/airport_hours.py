@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gatelag.functions.parsing import normalize_code, parse_date
 from gatelag.functions.scope import ALL, Scope
-from gatelag.operators.audits import count_infinite, count_missing, count_repeats, find_empty_columns
+from gatelag.operators.audits import audit_columns, count_repeats, find_empty_columns
 from gatelag.operators.distributions import count_values, describe
 from gatelag.operators.ordering import check_source_order, with_position
 from gatelag.operators.unknown_columns import CARRIED, drop_empty_unknown, read_source, store_stage
@@ -99,8 +99,7 @@ def run_hour_cleaning(processed: DataFrame, output_dir: str, scope: Scope) -> Da
         "coverage": measure_coverage(timed),
         "gaps": find_gaps(timed),
         "codes": count_codes(processed),
-        "missing_values": count_missing(processed, DATASET, HOUR_COLUMNS),
-        "numbers": count_infinite(processed, DATASET, HOUR_COLUMNS),
+        **audit_columns(processed, DATASET, HOUR_COLUMNS),
         "summary": summarize_hours(processed),
     }
     audit_dir = f"{output_dir}/audits/{scope.name}/clean_airport_hours"

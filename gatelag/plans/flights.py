@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType
 from gatelag.functions.measures import TOLERANCE
 from gatelag.functions.parsing import normalize_code, parse_date
 from gatelag.functions.scope import ALL, Scope
-from gatelag.operators.audits import compare_columns, count_infinite, count_missing, count_repeats, name_empty_columns
+from gatelag.operators.audits import audit_columns, count_repeats, name_empty_columns
 from gatelag.operators.ordering import with_position
 from gatelag.operators.unknown_columns import count_unknown, drop_empty_unknown, read_source, store_stage
 from gatelag.schemas import CLEANED_FLIGHTS, DATASET, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, PROCESSED_FLIGHTS, STATIONS
@@ -129,11 +129,9 @@ def run_flight_cleaning(processed: DataFrame, stored_columns: list[str], output_
     def audit(stored: DataFrame) -> None:
         cleaned = stored.select(*CLEANED_FLIGHTS.names)
         audits = {
-            "columns": compare_columns(cleaned, DATASET, found, FLIGHT_COLUMNS),
+            **audit_columns(cleaned, DATASET, FLIGHT_COLUMNS, found),
             "dates": check_dates(cleaned),
             "repeats": count_repeats(cleaned, DATASET, FLIGHT_KEY, FLIGHT_COLUMNS),
-            "missing_values": count_missing(cleaned, DATASET, FLIGHT_COLUMNS),
-            "numbers": count_infinite(cleaned, DATASET, FLIGHT_COLUMNS),
             "clocks": check_clocks(cleaned),
             "values": cleaned.groupBy(*DATASET).agg(*range_checks(), *code_checks(), *label_checks()),
         }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gatelag.functions.measures import snap_to_zero, without_noise
 from gatelag.functions.parsing import parse_number, parse_time
 from gatelag.functions.scope import ALL, Scope
-from gatelag.operators.audits import compare_columns, count_infinite, count_missing, count_repeats, find_empty_columns
+from gatelag.operators.audits import audit_columns, count_repeats, find_empty_columns
 from gatelag.operators.distributions import count_values, describe
 from gatelag.operators.ordering import check_source_order, interpolate, sort_into_blocks, with_position
 from gatelag.operators.unknown_columns import CARRIED, drop_empty_unknown, read_source, store_stage
@@ -182,11 +182,9 @@ def run_weather_cleaning(processed: DataFrame, stored_columns: list[str], output
     def audit(stored: DataFrame) -> None:
         cleaned = stored.select(*CLEANED_WEATHER.names)
         audits = {
-            "columns": compare_columns(cleaned, DATASET, found, expected),
+            **audit_columns(cleaned, DATASET, expected, found),
             "times": check_weather_times(cleaned),
             "intervals": rank_intervals(cleaned),
-            "missing_values": count_missing(cleaned, DATASET, expected),
-            "numbers": count_infinite(cleaned, DATASET, WEATHER_COLUMNS),
             "values": check_weather_values(cleaned),
             "summary": summarize_weather(cleaned),
         }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from gatelag.operators import unknown_columns
+from gatelag.operators import audits, unknown_columns
 
 
 def test_unknown_columns_are_judged_from_counts_without_another_pass(spark, tmp_path):
@@ -14,3 +14,21 @@ def test_unknown_columns_are_judged_from_counts_without_another_pass(spark, tmp_
     assert unknown_columns.carried_names(kept) == ["slot"]
     listed = sorted(map(tuple, spark.read.parquet(f"{tmp_path}/unknown_columns").collect()))
     assert listed == [("slot", "string", 2, True), ("spare", "int", 0, False)]
+
+
+def test_the_column_audits_share_one_pass(spark):
+    rows = spark.createDataFrame([("a", 1, float("-inf")), ("a", None, 2.0)], "group string, n int, x double")
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    tables = audits.audit_columns(rows.mapInArrow(count, rows.schema), ["group"], ["n", "x"], ["n", "y"])
+    assert {name: sorted(map(tuple, table.collect())) for name, table in tables.items()} == {
+        "missing_values": [("a", "n", 2, 1, 50.0), ("a", "x", 2, 0, 0.0)],
+        "numbers": [("a", "n", 0), ("a", "x", 1)],
+        "columns": [("a", 2, 2, ["x"], ["y"])],
+    }
+    assert scanned.value == 2
