@@ -3,6 +3,9 @@
 from pyspark.sql import functions as F
 
 from gatelag.operators import audits, unknown_columns
+from gatelag.reports import quality
+from gatelag.schemas import DATASET, FLIGHT_COLUMNS, MERGED
+from tests.building import tuples
 
 
 def test_unknown_columns_are_judged_from_counts_without_another_pass(spark, tmp_path):
@@ -32,3 +35,10 @@ def test_the_column_audits_share_one_pass(spark):
         "columns": [("a", 2, 2, ["x"], ["y"])],
     }
     assert scanned.value == 2
+
+
+def test_the_quality_overview_reads_no_matched_columns(spark):
+    departures = [{"ds_airport": "AAA", "ds_year": 2023, "src_seq": seq, "humidity": 50.0} for seq in [1, 2]]
+    view = spark.createDataFrame(departures, MERGED)
+    overview = quality.summarize_quality(view[[*DATASET, "sched_dep", *FLIGHT_COLUMNS]], quality.profile_columns(view))
+    assert tuples(overview, "n_flights", "surplus_rows", "columns_with_nulls") == [(2, 1, 58)]
