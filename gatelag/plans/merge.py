@@ -7,6 +7,7 @@ own airport-year. A departure without a match stays, with nulls, so the merge ne
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -312,17 +313,20 @@ def store_merge(
     scope: Scope = ALL,
     strict: bool = False,
     tolerance: timedelta = WEATHER_TOLERANCE,
+    from_stored: bool = False,
 ) -> DataFrame:
     """Gate and merge cleaned sources, replace the scope's airport-years in `merged`, and return them.
 
     The gate, the matches and their ages go under `audits`. The flights are scanned once for all of that,
     while `load_weather` runs. The scan keeps each departure, and of any other flight only what the gate counts.
+    Flights that come straight `from_stored` Parquet are not copied like that: each count reads just its few columns.
     """
     spark, audit_dir = flights.sparkSession, f"{output_dir}/audits/{scope.name}/merge_departures"
     require_keys(flights, "flights")
     departure = F.when(_is_departure(), F.struct(*flights.drop(*DATASET, "sched_dep", "position").columns))
     marks = {"is_untimed": F.isnull("sched_dep"), "is_departure": _is_departure(), "departure": departure}
-    with computed_once(flights.withColumns(marks).select(*DATASET, "sched_dep", *marks)) as scanned:
+    marked = flights.withColumns(marks).select(*DATASET, "sched_dep", *marks)
+    with nullcontext(marked) if from_stored else computed_once(marked) as scanned:
         steps = [lambda: checkpoint(tally_flights(scanned)), load_weather]
         tally, weather = run_concurrently(spark, lambda step: step(), steps)
         gate = judge_sources(tally, hours, weather, strict)
@@ -330,7 +334,10 @@ def store_merge(
         audit = partial(audit_stored_merge, expected, audit_dir=audit_dir, tolerance=tolerance)
 
         def store_rows() -> DataFrame:
-            departures = scanned.where("is_departure").select(*DATASET, "sched_dep", "departure.*")
+            if from_stored:
+                departures = flights.where(_is_departure()).drop("position")
+            else:
+                departures = scanned.where("is_departure").select(*DATASET, "sched_dep", "departure.*")
             rows = merge_sources(departures, hours, weather, tolerance).sortWithinPartitions(*DATASET, *MERGED_ORDER)
             stored = merged_table(spark, output_dir, rows.schema).replace(rows, scope.folders(), audit)
             return stored.select(*map(quoted, rows.columns))
@@ -557,7 +564,8 @@ def run_stages(
 
     def run_merge() -> None:
         flights, hours = read("cleaned/flights"), read("cleaned/airport_hours")
-        store_merge(flights, hours, partial(read, "cleaned/weather"), output_dir, scope, strict, tolerance)
+        load_weather = partial(read, "cleaned/weather")
+        store_merge(flights, hours, load_weather, output_dir, scope, strict, tolerance, from_stored=True)
 
     phases = {
         "process": {

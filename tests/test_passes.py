@@ -1,10 +1,13 @@
 """Jobs must not read, copy or shuffle their rows more often than they need to."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from gatelag.operators import audits, unknown_columns
+from gatelag.plans import merge
 from gatelag.reports import quality
-from gatelag.schemas import DATASET, FLIGHT_COLUMNS, MERGED
+from gatelag.schemas import CLEANED_FLIGHTS, CLEANED_HOURS, CLEANED_WEATHER, DATASET, FLIGHT_COLUMNS, MERGED
 from tests.building import tuples
 
 
@@ -42,3 +45,15 @@ def test_the_quality_overview_reads_no_matched_columns(spark):
     view = spark.createDataFrame(departures, MERGED)
     overview = quality.summarize_quality(view[[*DATASET, "sched_dep", *FLIGHT_COLUMNS]], quality.profile_columns(view))
     assert tuples(overview, "n_flights", "surplus_rows", "columns_with_nulls") == [(2, 1, 58)]
+
+
+def test_stored_flights_are_merged_without_a_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(merge, "computed_once")
+    departure = {"ds_airport": "AAA", "ds_year": 2023, "src_seq": 1, "origin": "AAA", "sched_dep": datetime(2023, 5, 1)}
+    rows = [departure, departure | {"src_seq": 2, "origin": "ZZZ"}, departure | {"src_seq": 3, "sched_dep": None}]
+    flights = spark.createDataFrame(rows, CLEANED_FLIGHTS)
+    hours, weather = (spark.createDataFrame([], schema) for schema in [CLEANED_HOURS, CLEANED_WEATHER])
+    merged = merge.store_merge(flights, hours, lambda: weather, str(tmp_path), from_stored=True)
+    assert merged.columns == MERGED.names and tuples(merged, "src_seq") == [(1,)]
+    keys = spark.read.parquet(f"{tmp_path}/audits/all/merge_departures/keys")
+    assert tuples(keys, "flight_rows", "null_flight_times") == [(3, 1)]
