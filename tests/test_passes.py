@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from gatelag.operators import audits, unknown_columns
-from gatelag.plans import merge
+from gatelag.plans import merge, merged_csv
 from gatelag.reports import quality
 from gatelag.schemas import CLEANED_FLIGHTS, CLEANED_HOURS, CLEANED_WEATHER, DATASET, FLIGHT_COLUMNS, MERGED
 from tests.building import tuples
@@ -57,3 +57,17 @@ def test_stored_flights_are_merged_without_a_copy(spark, tmp_path, monkeypatch):
     assert merged.columns == MERGED.names and tuples(merged, "src_seq") == [(1,)]
     keys = spark.read.parquet(f"{tmp_path}/audits/all/merge_departures/keys")
     assert tuples(keys, "flight_rows", "null_flight_times") == [(3, 1)]
+
+
+def test_exported_lines_are_checked_before_any_shuffle(spark, capsys):
+    days = ["2023-05-02", "2023-05-01", None, "2023-04-01", "2023-05-03", "2023-05-02", "2023-05-01"]
+    rows = [("AAA", 2023, line_id // 5, line_id, day) for line_id, day in enumerate(days)]
+    columns = "ds_airport string, ds_year int, file_no int, line_id long, report_date string"
+    names = merged_csv.STAGE_FILES["airport_hours", "processed"].names
+    others = {name: F.lit(0) for name in names if name != "report_date"}
+    for arranged in [rows, rows[::2] + rows[1::2]]:
+        loaded = spark.createDataFrame(arranged, columns).withColumns(others)
+        checked = merged_csv.check_stage_csv(loaded, "airport_hours", "processed")
+        assert tuples(checked, "n_rows", "null_cells", "n_backward") == [(7, 1, 3)]
+    checked.explain()
+    assert "Exchange" not in capsys.readouterr().out.split("MapInArrow")[-1]
